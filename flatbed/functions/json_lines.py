@@ -1,0 +1,272 @@
+"""Strict decoding of JSON lines that have no declared schema.
+
+This is the one step that runs in Python, on Arrow batches, because Spark's parsers lose what a
+loader has to know. They accept the first of two objects glued on one line; ``from_json`` can't
+tell ``"7"`` from ``7`` without a schema; and ``parse_json`` drops digits of long numbers. The
+functions here only list what a line holds. Everything else is done with their output in Spark.
+
+A *record* is a line with exactly one JSON object and no key twice in any object. Its *leaves* are
+the strings, numbers, booleans and arrays reached through objects only. A null is no leaf.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from decimal import Decimal
+from json.encoder import encode_basestring as _quote
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flatbed.functions.value_types import (
+    ARRAY,
+    BOOLEAN,
+    INTEGER,
+    MAX_DECIMAL_DIGITS,
+    NUMBER,
+    OBJECT,
+    STRING,
+    WIDE_INTEGER,
+)
+
+# Executors get this module with the tasks, so the package needn't be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LEAF_TYPE = "struct<name: string, path: string, kind: smallint, text: string>"
+NAME_SEPARATOR = "__"
+
+# Written out in full, a number with a larger exponent could fill an executor's memory.
+_MAX_EXPONENT = 100_000
+
+
+def decode_record(line: Column, unnest_key: Column | None = None) -> Column:
+    """The ``leaves`` of a record, or null if the line is no record.
+
+    A leaf has a lower-case ``name`` (its keys joined with ``__``), a ``path`` (its keys as a JSON
+    array), a ``kind`` and its value ``text``. Where ``unnest_key`` isn't null, the array under
+    that key is no leaf: ``elements`` lists the leaves of each of its elements, and every leaf is
+    named by its last key alone.
+    """
+    result_type = f"struct<leaves: array<{LEAF_TYPE}>, elements: array<array<{LEAF_TYPE}>>>"
+    if unnest_key is None:
+        unnest_key = F.expr("CAST(NULL AS STRING)")
+    return _apply(_decode_records, result_type, line, unnest_key)
+
+
+def record_fields(line: Column) -> Column:
+    """The ``path`` and ``kind`` of every non-null value of a record, inside arrays too."""
+    return _apply(_list_fields, "array<struct<path: string, kind: smallint>>", line)
+
+
+def is_record(line: Column) -> Column:
+    return _apply(_check_records, "boolean", line)
+
+
+def _apply(function, result_type: str, line: Column, *arguments: Column) -> Column:
+    # Declared non-deterministic so that the optimizer never copies the call into a filter.
+    decoder = F.arrow_udf(function, result_type).asNondeterministic()
+    return decoder(F.try_validate_utf8(line), *arguments)
+
+
+class _Integer(str):
+    """The digits of a JSON integer."""
+
+    __slots__ = ()
+
+
+class _Number(str):
+    """The shortest plain decimal form of a JSON number with a point or an exponent."""
+
+    __slots__ = ()
+
+
+def _plain_number(source: str) -> _Number:
+    number = Decimal(source)
+    if not number.is_finite() or abs(number.adjusted()) > _MAX_EXPONENT:
+        raise ValueError("number out of range")
+    text = format(number, "f") if number else "0"
+    return _Number(text.rstrip("0").rstrip(".") if "." in text else text)
+
+
+def _unique_members(pairs: list[tuple]) -> dict:
+    members = dict(pairs)
+    if len(members) != len(pairs):
+        raise ValueError("repeated key")
+    return members
+
+
+def _records(lines: pa.Array):
+    """Each line's object, or None where the line is no record."""
+    decode = json.JSONDecoder(
+        object_pairs_hook=_unique_members,
+        parse_int=_Integer,
+        parse_float=_plain_number,
+        parse_constant=_plain_number,
+    ).decode
+    for line in lines.to_numpy(zero_copy_only=False):
+        try:
+            value = decode(line) if line else None
+        except (ValueError, ArithmeticError, RecursionError):
+            value = None
+        yield value if type(value) is dict else None
+
+
+def _kind(value) -> int:
+    if type(value) is not _Integer:
+        return _KINDS[type(value)]
+    if len(value) < 19 or (len(value) < 21 and -(2**63) <= int(value) < 2**63):
+        return INTEGER
+    return WIDE_INTEGER if len(value.lstrip("-")) <= MAX_DECIMAL_DIGITS else NUMBER
+
+
+_KINDS = {str: STRING, bool: BOOLEAN, _Number: NUMBER, list: ARRAY, dict: OBJECT}
+_SPELLINGS = {None: "null", True: "true", False: "false", "-0": "0"}
+
+
+def _compact_json(value) -> str:
+    if type(value) is str:
+        return _quote(value)
+    if type(value) is list:
+        return "[" + ",".join(map(_compact_json, value)) + "]"
+    if type(value) is dict:
+        keys = sorted(key for key, member in value.items() if member is not None)
+        return "{" + ",".join([f"{_quote(key)}:{_compact_json(value[key])}" for key in keys]) + "}"
+    return _SPELLINGS.get(value, value)
+
+
+def _array_text(values: list) -> str:
+    texts = [value if type(value) is str else _compact_json(value) for value in values]
+    return "[" + ",".join(map(_quote, texts)) + "]"
+
+
+def _strings(texts: list[str]) -> pa.Array:
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:
+        # JSON can spell half a surrogate pair, which UTF-8 can't hold.
+        units = [text.encode("utf-16", "surrogatepass") for text in texts]
+        return pa.array([text.decode("utf-16", "replace") for text in units], pa.string())
+
+
+class _Path(dict):
+    """A numbered key path that maps a key to the longer path, so each is spelled once a batch."""
+
+    __slots__ = ("steps", "number", "known")
+
+    def __init__(self, steps: tuple[str, ...], known: list[_Path]):
+        self.steps, self.number, self.known = steps, len(known), known
+        known.append(self)
+
+    def __missing__(self, key: str) -> _Path:
+        return self.setdefault(key, type(self)((*self.steps, key), self.known))
+
+    def name(self) -> str:
+        return NAME_SEPARATOR.join(self.steps).lower()
+
+
+class _LastKeyPath(_Path):
+    __slots__ = ()
+
+    def name(self) -> str:
+        return "".join(self.steps[-1:]).lower()
+
+
+class _LeafLists:
+    """Collects lists of leaves column by column, the way Arrow stores them."""
+
+    def __init__(self):
+        self.paths, self.kinds, self.texts, self.ends = [], [], [], [0]
+
+    def add(self, start: _Path, members: dict) -> None:
+        paths, kinds, texts = self.paths, self.kinds, self.texts
+        objects = [(start, members)]
+        for path, members in objects:
+            for key, value in members.items():
+                value_type = type(value)
+                if value_type is str:
+                    paths.append(path[key].number)
+                    kinds.append(STRING)
+                    texts.append(value)
+                elif value_type is dict:
+                    objects.append((path[key], value))
+                elif value is not None:
+                    paths.append(path[key].number)
+                    kinds.append(_kind(value))
+                    is_array = value_type is list
+                    texts.append(_array_text(value) if is_array else _SPELLINGS.get(value, value))
+        self.ends.append(len(paths))
+
+    def keep_first(self, count: int) -> None:
+        end = self.ends[count]
+        del self.paths[end:], self.kinds[end:], self.texts[end:], self.ends[count + 1 :]
+
+    def to_arrow(self, known: list[_Path]) -> pa.Array:
+        numbers = pa.array(self.paths, pa.int32())
+        fields = {
+            "name": _strings([path.name() for path in known]).take(numbers),
+            "path": _strings([_array_text(path.steps) for path in known]).take(numbers),
+            "kind": pa.array(self.kinds, pa.int16()),
+            "text": _strings(self.texts),
+        }
+        return _lists(self.ends, pa.StructArray.from_arrays(fields.values(), list(fields)))
+
+
+def _lists(ends: list[int], items: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)
+
+
+def _decode_records(lines: pa.Array, unnest_keys: pa.Array) -> pa.Array:
+    known: list[_Path] = []
+    joined_root, last_key_root = _Path((), known), _LastKeyPath((), known)
+    leaves, elements = _LeafLists(), _LeafLists()
+    element_ends, rejected = [0], []
+    for record, key in zip(_records(lines), unnest_keys.to_numpy(zero_copy_only=False)):
+        members = record or {}
+        root = joined_root if key is None else last_key_root
+        try:
+            if type(members.get(key)) is list:
+                for element in members.pop(key):
+                    elements.add(root, {key: element})
+            leaves.add(root, members)
+        except RecursionError:
+            # An array nested hundreds deep spoils its own line, not the whole batch.
+            record = None
+            elements.keep_first(element_ends[-1])
+            leaves.keep_first(len(rejected))
+            leaves.add(root, {})
+        rejected.append(record is None)
+        element_ends.append(len(elements.ends) - 1)
+    return pa.StructArray.from_arrays(
+        [leaves.to_arrow(known), _lists(element_ends, elements.to_arrow(known))],
+        ["leaves", "elements"],
+        mask=pa.array(rejected, pa.bool_()),
+    )
+
+
+def _list_fields(lines: pa.Array) -> pa.Array:
+    known: list[_Path] = []
+    root = _Path((), known)
+    numbers, kinds, ends = [], [], [0]
+    for record in _records(lines):
+        containers = [(root, record.items())] if record else []
+        for path, members in containers:
+            for key, value in members:
+                if value is None:
+                    continue
+                numbers.append(path[key].number)
+                kinds.append(_kind(value))
+                if type(value) is dict:
+                    containers.append((path[key], value.items()))
+                elif type(value) is list:
+                    containers.append((path[key], [("[]", element) for element in value]))
+        ends.append(len(numbers))
+    paths = _strings(["/".join(path.steps) for path in known]).take(pa.array(numbers, pa.int32()))
+    fields = pa.StructArray.from_arrays([paths, pa.array(kinds, pa.int16())], ["path", "kind"])
+    return _lists(ends, fields)
+
+
+def _check_records(lines: pa.Array) -> pa.Array:
+    return pa.array([record is not None for record in _records(lines)], pa.bool_())
