@@ -97,7 +97,7 @@ def table_rows(
 
     instructions = verdicts.select("file_name", "discarded", "fills")
     strategy = "broadcast" if load.instruction_bytes <= MAX_BROADCAST_BYTES else "merge"
-    joined = rows.selectExpr(*spread).join(instructions.hint(strategy), "file_name")
+    joined = rows.where("is_row").selectExpr(*spread).join(instructions.hint(strategy), "file_name")
     return joined.selectExpr(*finished).toDF(*columns)
 
 

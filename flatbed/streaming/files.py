@@ -29,7 +29,8 @@ def load_arrivals(
 
     def load_batch(arrived: DataFrame, _batch_no: int) -> None:
         listing = folder.listing()
-        loader.load(listing, only=listing.zero_byte_files().union(arrived))
+        unannounced = listing.zero_byte_files().join(loader.journal.queue(), "file_name", "anti")
+        loader.load(listing, only=unannounced.union(arrived))
 
     writer = folder.arrivals(files_per_batch).writeStream.foreachBatch(load_batch)
     return writer.option("checkpointLocation", checkpoint)
