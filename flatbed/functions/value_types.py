@@ -1,31 +1,31 @@
 """The kinds of value that feeds send, and the warehouse types that can hold them.
 
-Each kind is one bit, so ``bit_or`` sums up any number of values and merges map-side. Together
-with two sizes it decides a column's type:
-
-* ``digits``: the most digits before the point of any number;
-* ``magnitude``: the greatest 64-bit integer, a negative ``n`` counting as ``-n - 1``.
+Each kind is one bit, so ``bit_or`` sums up any number of values and merges map-side. These
+``kinds`` decide a column's type, together with ``digits``: the most digits that any of its numbers
+has before the point.
 """
 
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
 
 from pyspark.sql import types as T
 
 from flatbed.errors import UnsupportedTypeError
 
 BOOLEAN = 1
-INTEGER = 2  # fits 64 bits
-WIDE_INTEGER = 4  # beyond 64 bits, up to MAX_DECIMAL_DIGITS
-NUMBER = 8  # any other number
-TIME = 16
-DATE = 32
-STRING = 64
-ARRAY = 128
-OBJECT = 256
-
+SHORT = 2  # an integer that fits 16 bits
+INT = 4  # one that needs 32
+LONG = 8  # one that needs 64
+WIDE_INTEGER = 16  # beyond 64 bits, up to MAX_DECIMAL_DIGITS
+NUMBER = 32  # any other number
+TIME = 64
+DATE = 128
+STRING = 256
+ARRAY = 512
+OBJECT = 1024
+
+INTEGER = SHORT | INT | LONG
 ANY_INTEGER = INTEGER | WIDE_INTEGER
 ANY_NUMBER = ANY_INTEGER | NUMBER
 ANY_KIND = 2 * OBJECT - 1
@@ -62,23 +62,26 @@ _SPARK_TYPES = {
     TEXT_TYPE: T.StringType(),
 }
 
-# SQL over ``kinds`` and ``digits``: the narrowest warehouse type that takes all the values.
-NARROWEST_TYPE = f"""
-    CASE WHEN kinds = {BOOLEAN} THEN 'BOOLEAN'
-         WHEN kinds = {INTEGER} THEN 'BIGINT'
-         WHEN (kinds & ~{ANY_INTEGER}) = 0 THEN concat('DECIMAL(', digits, ',0)')
-         WHEN (kinds & ~{ANY_NUMBER}) = 0 THEN 'DOUBLE PRECISION'
-         WHEN kinds = {TIME} THEN 'TIMESTAMP'
-         WHEN kinds = {DATE} THEN 'DATE'
-         ELSE '{TEXT_TYPE}' END"""
 
+def only(allowed: int) -> str:
+    """SQL over ``kinds``: are all the values of the ``allowed`` kinds?"""
+    return f"((kinds & ~{allowed}) = 0)"
 
-class Capacity(NamedTuple):
-    """What a warehouse type takes: a set of kinds, and limits on numbers where it has any."""
 
-    kinds: int
-    digits: int | None = None
-    magnitude: int | None = None
+def some(wanted: int) -> str:
+    """SQL over ``kinds``: is there a value of the ``wanted`` kinds?"""
+    return f"((kinds & {wanted}) <> 0)"
+
+
+#: SQL over ``kinds`` and ``digits``: the narrowest warehouse type that takes all the values.
+NARROWEST_TYPE = f"""
+    CASE WHEN {only(BOOLEAN)} THEN 'BOOLEAN'
+         WHEN {only(INTEGER)} THEN 'BIGINT'
+         WHEN {only(ANY_INTEGER)} THEN concat('DECIMAL(', digits, ',0)')
+         WHEN {only(ANY_NUMBER)} THEN 'DOUBLE PRECISION'
+         WHEN {only(TIME)} THEN 'TIMESTAMP'
+         WHEN {only(DATE)} THEN 'DATE'
+         ELSE '{TEXT_TYPE}' END"""
 
 
 def sql_type_of(name: str, data_type: T.DataType) -> str:
@@ -107,7 +110,7 @@ def spark_type_of(sql_type: str) -> T.DataType:
 
 
 def kind_of(data_type: T.DataType) -> int:
-    """The kind of all values of a typed column. Whatever isn't a scalar counts as an object."""
+    """The kinds that a typed column's values can have. Any non-scalar counts as an object."""
     match data_type:
         case T.BooleanType():
             return BOOLEAN
@@ -126,17 +129,25 @@ def kind_of(data_type: T.DataType) -> int:
     return OBJECT
 
 
-def capacity_of(sql_type: str) -> Capacity:
+def kinds_taken_by(sql_type: str) -> int:
     match spark_type_of(sql_type):
         case T.StringType():
-            return Capacity(ANY_KIND)
+            return ANY_KIND
         case T.ShortType():
-            return Capacity(INTEGER, magnitude=2**15 - 1)
+            return SHORT
         case T.IntegerType():
-            return Capacity(INTEGER, magnitude=2**31 - 1)
-        case T.DecimalType(precision=precision, scale=scale):
-            return Capacity(ANY_NUMBER if scale else ANY_INTEGER, digits=precision - scale)
+            return SHORT | INT
+        case T.DecimalType(scale=0):
+            return ANY_INTEGER
         case T.FractionalType():
-            return Capacity(ANY_NUMBER)
+            return ANY_NUMBER
         case other:
-            return Capacity(kind_of(other))
+            return kind_of(other)
+
+
+def fits(sql_type: str) -> str:
+    """SQL over ``kinds`` and ``digits``: does a column of this type take all the values?"""
+    stored, right_kinds = spark_type_of(sql_type), only(kinds_taken_by(sql_type))
+    if isinstance(stored, T.DecimalType):
+        return f"({right_kinds} AND digits <= {stored.precision - stored.scale})"
+    return right_kinds

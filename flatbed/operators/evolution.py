@@ -66,7 +66,7 @@ def _fit(field: T.StructField | None, sql_type: str) -> Column:
         value = times.utc_time(value)
     if field.dataType == wanted:
         return value
-    if not value_types.kind_of(field.dataType) & value_types.capacity_of(sql_type).kinds:
+    if not value_types.kind_of(field.dataType) & value_types.kinds_taken_by(sql_type):
         raise TypeConflictError(
             f"column {field.name!r} is {field.dataType.simpleString()},"
             f" but the table has it as {sql_type}"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,11 @@ MAX_CONCURRENT_JOBS = 8
 MAX_METADATA_ROWS = 200_000
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors needn't install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the old ones back."""
