@@ -1,8 +1,8 @@
 """Strict reading of one JSON line, and the kind and text of the values in it.
 
-This runs in Python because Spark's parsers lose what a loader has to know. They accept the first
-of two objects glued on one line, ``from_json`` can't tell ``"7"`` from ``7`` without a schema, and
-``parse_json`` drops digits of long numbers.
+This uses Python's ``json`` because Spark's parsers lose what a loader has to know. They accept the
+first of two objects glued on one line, ``from_json`` can't tell ``"7"`` from ``7`` without a
+schema, and ``parse_json`` drops digits of long numbers.
 """
 
 from __future__ import annotations
@@ -28,23 +28,21 @@ from flatbed.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-#: A value's kind, its text, and the digits that it has before the point if it is a number.
-Described = tuple[int, str, int]
+# Lines beyond these limits count as malformed: they could fill an executor's memory or stack.
+MAX_EXPONENT = 100_000
+MAX_DEPTH = 200
 
-# Written out in full, a number with a larger exponent could fill an executor's memory.
-_MAX_EXPONENT = 100_000
+_KINDS = {str: STRING, bool: BOOLEAN, Decimal: NUMBER, list: ARRAY, dict: OBJECT}
+_DECIMAL_LIMIT = 10**MAX_DECIMAL_DIGITS
 
 
 def record_reader() -> Callable[[str | None], dict | None]:
     """A function that gives a line's record: exactly one object, with no key twice in any object.
 
-    Any other line gives None. Numbers come :data:`Described` already, so that no digit is lost.
+    Any other line gives None.
     """
     read_value = json.JSONDecoder(
-        object_pairs_hook=_unique_members,
-        parse_int=_integer,
-        parse_float=_fraction,
-        parse_constant=_fraction,
+        object_pairs_hook=_unique_members, parse_float=_fraction, parse_constant=_fraction
     ).raw_decode
 
     def read_record(line: str | None) -> dict | None:
@@ -53,22 +51,50 @@ def record_reader() -> Callable[[str | None], dict | None]:
             value, end = read_value(line)
         except (ValueError, ArithmeticError, RecursionError):
             return None
-        return value if type(value) is dict and end == len(line) else None
+        if type(value) is not dict or end < len(line):
+            return None
+        could_be_deep = line.count("[") + line.count("{") > MAX_DEPTH
+        return None if could_be_deep and _is_too_deep(value) else value
 
     return read_record
 
 
-def describe(value) -> Described:
-    """Describe any value of a record but null. An array's text has each element as a string."""
+def kind_of(value) -> int:
+    """The kind of any value of a record but null."""
+    if type(value) is not int:
+        return _KINDS[type(value)]
+    if -(2**31) <= value < 2**31:
+        return SHORT if -(2**15) <= value < 2**15 else INT
+    if -(2**63) <= value < 2**63:
+        return LONG
+    return WIDE_INTEGER if abs(value) < _DECIMAL_LIMIT else NUMBER
+
+
+def text_of(value) -> str:
+    """The text of a leaf. An array's is a JSON array with each element as a string."""
     value_type = type(value)
-    if value_type is tuple:
-        return value
+    if value_type is int or value_type is str:
+        return str(value)
     if value_type is list:
         elements = [quote(each if type(each) is str else _compact_json(each)) for each in value]
-        return ARRAY, f"[{','.join(elements)}]", 0
+        return f"[{','.join(elements)}]"
     if value_type is bool:
-        return BOOLEAN, "true" if value else "false", 0
-    return (STRING, value, 0) if value_type is str else (OBJECT, "", 0)
+        return "true" if value else "false"
+    plain = f"{value:f}" if value else "0"
+    return plain.rstrip("0").rstrip(".") if "." in plain else plain
+
+
+def _compact_json(value) -> str:
+    """Keys are sorted and null members left out."""
+    value_type = type(value)
+    if value_type is list:
+        return f"[{','.join(map(_compact_json, value))}]"
+    if value_type is dict:
+        keys = [key for key in sorted(value) if value[key] is not None]
+        return "{" + ",".join([f"{quote(key)}:{_compact_json(value[key])}" for key in keys]) + "}"
+    if value_type is str:
+        return quote(value)
+    return "null" if value is None else text_of(value)
 
 
 def _unique_members(pairs: list[tuple]) -> dict:
@@ -78,46 +104,16 @@ def _unique_members(pairs: list[tuple]) -> dict:
     return members
 
 
-def _integer(text: str) -> Described:
-    digits = len(text) - (text[0] == "-")
-    if digits > MAX_DECIMAL_DIGITS:
-        return NUMBER, text, digits
-    number = int(text)
-    if -(2**31) <= number < 2**31:
-        return SHORT if -(2**15) <= number < 2**15 else INT, text if number else "0", digits
-    return LONG if -(2**63) <= number < 2**63 else WIDE_INTEGER, text, digits
-
-
-def _fraction(source: str) -> Described:
-    """A number with a point or an exponent, in its shortest plain decimal form."""
-    number = Decimal(source)
-    if not number:
-        return NUMBER, "0", 0
-    if not number.is_finite() or abs(number.adjusted()) > _MAX_EXPONENT:
+def _fraction(text: str) -> Decimal:
+    number = Decimal(text)
+    if not number.is_finite() or abs(number.adjusted()) > MAX_EXPONENT:
         raise ValueError("number out of range")
-    text = format(number, "f")
-    return NUMBER, text.rstrip("0").rstrip(".") if "." in text else text, number.adjusted() + 1
+    return number
 
 
-def _compact_json(value) -> str:
-    """Keys are sorted and null members left out. No nesting is too deep, as nothing recurses."""
-    parts, pending = [], [("", value, "")]
-    while pending:
-        before, value, after = pending.pop()
-        if type(value) is dict:
-            keys = [key for key in sorted(value) if value[key] is not None]
-            (opening, closing), members = "{}", [(f"{quote(key)}:", value[key]) for key in keys]
-        elif type(value) is list:
-            (opening, closing), members = "[]", [("", element) for element in value]
-        else:
-            text = "null" if value is None else describe(value)[1]
-            parts += before, quote(text) if type(value) is str else text, after
-            continue
-        parts += before, opening
-        ending = closing + after
-        for label, member in reversed(members):
-            pending.append((label, member, ending))
-            ending = ","
-        if not members:
-            parts.append(ending)
-    return "".join(parts)
+def _is_too_deep(record: dict) -> bool:
+    level = [record]
+    for _ in range(MAX_DEPTH):
+        inside = (each.values() if type(each) is dict else each for each in level)
+        level = [each for members in inside for each in members if type(each) in (dict, list)]
+    return bool(level)

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HARMLESS_TEXT = re.compile(r"[A-Za-z0-9_ ./:\[\]-]*")
+_NEEDS_CARE = re.compile(r"'|\$\{|[^ -~]")
 
 
 def literal(text: str) -> str:
     """``text`` as a SQL expression.
 
-    Anything unusual is spelled in hex, where quotes, backslashes and Spark's ``${...}`` variable
-    substitution have no effect.
+    Anything unusual is spelled in hex, where quotes and Spark's ``${...}`` variable substitution
+    have no effect.
     """
-    if _HARMLESS_TEXT.fullmatch(text):
-        return f"'{text}'"
-    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+    if _NEEDS_CARE.search(text):
+        return f"CAST(X'{text.encode().hex()}' AS STRING)"
+    return f"r'{text}'"
 
 
 def is_one_of(expression: str, values: Iterable[str]) -> str:
@@ -28,6 +28,12 @@ def is_one_of(expression: str, values: Iterable[str]) -> str:
     return f"{expression} IN ({listed})" if listed else "false"
 
 
+def case(expression: str, results: Mapping[object, str], otherwise: str) -> str:
+    """A SQL ``CASE`` on the value of ``expression`` that also allows having no branch."""
+    branches = " ".join(f"WHEN {value} THEN {result}" for value, result in results.items())
+    return f"(CASE {expression} {branches} ELSE {otherwise} END)" if branches else otherwise
+
+
 def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -145,9 +145,7 @@ def kinds_taken_by(sql_type: str) -> int:
             return kind_of(other)
 
 
-def fits(sql_type: str) -> str:
-    """SQL over ``kinds`` and ``digits``: does a column of this type take all the values?"""
-    stored, right_kinds = spark_type_of(sql_type), only(kinds_taken_by(sql_type))
-    if isinstance(stored, T.DecimalType):
-        return f"({right_kinds} AND digits <= {stored.precision - stored.scale})"
-    return right_kinds
+def digits_taken_by(sql_type: str) -> int | None:
+    """The most digits before the point that a decimal type takes; None for other types."""
+    stored = spark_type_of(sql_type)
+    return stored.precision - stored.scale if isinstance(stored, T.DecimalType) else None

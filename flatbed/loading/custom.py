@@ -6,19 +6,20 @@ one each. The result is turned into feed rows, and from there validated and load
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatbed.errors import MissingFieldError
 from flatbed.functions import value_types as kinds
-from flatbed.functions.arrays import value_text
 from flatbed.functions.csv_lines import csv_fields
-from flatbed.functions.json_lines import LEAF_TYPE, is_record
 from flatbed.functions.sql_text import column, literal
 from flatbed.functions.times import utc_time
+from flatbed.operators.blocks import is_record
 from flatbed.operators.evolution import declare_columns
-from flatbed.operators.feed_rows import IS_BLANK
+from flatbed.operators.feed_rows import IS_BLANK, FeedRows
 from flatbed.operators.routing import Route
 from flatbed.operators.transforms import apply_transforms
 from flatbed.operators.validation import SOURCE_FILE
@@ -32,7 +33,7 @@ _WITH_LOWER_CASE_KEYS = f"""
 
 
 def transform_lines(lines: DataFrame, route: Route, folder: str) -> tuple[DataFrame, dict]:
-    """The route's feed rows, and the warehouse types that its transforms gave their columns.
+    """The route's blocks, and the warehouse types that its transforms gave their columns.
 
     Transforms get JSON keys in lower case, since files spell them in different ways, and must pass
     on the column that names each row's file. ``folder`` is scratch space for this call.
@@ -45,19 +46,15 @@ def transform_lines(lines: DataFrame, route: Route, folder: str) -> tuple[DataFr
         raise MissingFieldError(f"a transform of {route.table_name!r} dropped {SOURCE_FILE!r}")
 
     fields = [field for field in batch.schema if field.name != SOURCE_FILE]
-    rows = batch.select(
-        F.col(SOURCE_FILE).alias("file_name"),
-        F.array(*map(_cell, fields)).cast(f"array<{LEAF_TYPE}>").alias("sent"),
-    )
-    feed_rows = rows.unionByName(malformed, allowMissingColumns=True).selectExpr(
-        "*",
-        f"{literal(route.table_name)} AS table_name",
-        "sent IS NOT NULL AS is_row",
-        "sent IS NULL AS malformed",
-        f"CAST(array() AS array<{LEAF_TYPE}>) AS derived",
+    body = F.to_json(F.struct(*map(_json_member, fields)))
+    rows = batch.select(SOURCE_FILE, body).toDF("file_name", "body")
+    flat_lines = rows.union(malformed.withColumn("body", F.lit("null"))).selectExpr(
+        "*", f"{literal(route.table_name)} AS table_name"
     )
+    flat_lines = flat_lines.withColumn("line_no", F.lit(None).cast(lines.schema["line_no"].dataType))
+    blocks = FeedRows.parse(flat_lines, [replace(route, file_format="json", transforms=())]).blocks
     scalars = [field for field in fields if kinds.kind_of(field.dataType) != kinds.OBJECT]
-    return feed_rows, declare_columns(T.StructType(scalars))
+    return _with_known_kinds(blocks, fields), declare_columns(T.StructType(scalars))
 
 
 def _parse_json(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -97,13 +94,23 @@ def _parse_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return batch, lines.where("NOT is_valid_utf8(body)").select("file_name")
 
 
-def _cell(field: T.StructField) -> Column:
+def _json_member(field: T.StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, T.TimestampType):
         value = utc_time(value)
-    return F.struct(
-        F.lit(field.name.lower()).alias("name"),
-        F.lit(field.name).alias("path"),
-        F.lit(kinds.kind_of(field.dataType)).alias("kind"),
-        value_text(value, field.dataType).alias("text"),
-    )
+    is_number = isinstance(field.dataType, T.NumericType)
+    return (value if is_number else value.cast("string")).alias(field.name)
+
+
+def _with_known_kinds(blocks: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """JSON has no times or dates, so kinds come from the schema. Integers keep theirs by size."""
+    known = {field.name.lower(): kinds.kind_of(field.dataType) for field in fields}
+
+    def corrected(chunk: Column) -> Column:
+        kind = chunk["kinds"]
+        for each in (kinds.NUMBER, kinds.TIME, kinds.DATE, kinds.OBJECT):
+            names = [name for name, known_kind in known.items() if known_kind == each]
+            kind = F.when(chunk["column_name"].isin(names), each).otherwise(kind)
+        return chunk.withField("kinds", kind.cast("smallint"))
+
+    return blocks.withColumn("chunks", F.transform("chunks", corrected))

@@ -154,8 +154,8 @@ class Loader:
                 columns = self.tables[name].evolve(wanted | {SOURCE_FILE: TEXT_TYPE})
                 new_columns[name] = additions
                 sound = verdicts.where(f"appends AND {is_bound_for([target])}")
-                rows = staging.feed(target).frame
-                self.tables[name].insert(table_rows(rows, target.rules, sound, load, columns))
+                blocks = staging.feed(target).blocks
+                self.tables[name].insert(table_rows(blocks, target.rules, sound, load, columns))
             except Exception as error:
                 logger.exception("writing to %s failed", name)
                 errors[name] = error

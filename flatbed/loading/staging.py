@@ -72,7 +72,7 @@ class StagingArea:
         return FeedRows(rows, self._routes if only is None else [only])
 
     def _parse(self, lines: DataFrame) -> DataFrame:
-        return FeedRows.parse(_routed(lines, self._plain_routes), self._plain_routes).frame
+        return FeedRows.parse(_routed(lines, self._plain_routes), self._plain_routes).blocks
 
     def _new_part(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"

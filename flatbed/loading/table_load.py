@@ -11,6 +11,7 @@ from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
 from flatbed.functions.sql_text import literal
 from flatbed.functions.value_types import NARROWEST_TYPE, TEXT_TYPE, spark_type_of
 from flatbed.operators.evolution import Columns
+from flatbed.operators.feed_rows import find_chunk
 from flatbed.operators.transforms import FeedRules
 from flatbed.operators.validation import SOURCE_FILE
 from flatbed.session import collect_metadata
@@ -70,36 +71,36 @@ def summarize(verdicts: DataFrame) -> dict[str, TableLoad]:
 
 
 def table_rows(
-    rows: DataFrame, rules: FeedRules, verdicts: DataFrame, load: TableLoad, columns: Columns
+    blocks: DataFrame, rules: FeedRules, verdicts: DataFrame, load: TableLoad, columns: Columns
 ) -> DataFrame:
-    """The feed ``rows`` of the files in ``verdicts``, in a table's names, order and types.
+    """The rows in ``blocks`` of the files in ``verdicts``, in a table's names, order and types.
 
-    Cells are spread into columns before the join, so that a shuffle moves only their values.
-    Adaptive execution splits the partition of a very large file.
+    Blocks meet their file's verdict before they are unpacked into rows. Where that takes a
+    shuffle, adaptive execution splits the partition of a very large file.
     """
     derived_names = {derived.name for derived in rules.derived}
-    spread, finished = ["file_name"], []
-    for number, (spelled, sql_type) in enumerate(columns.items()):
-        name = spelled.lower()
+    texts, fills, values = {SOURCE_FILE: "array_repeat(file_name, row_count)"}, {}, []
+    for place, (spelled, sql_type) in enumerate(columns.items()):
+        name, text, fill = spelled.lower(), f"text_{place}", f"fill_{place}"
         if name == SOURCE_FILE:
-            finished.append("file_name")
+            values.append(SOURCE_FILE)
             continue
-        spread.append(f"{_text_of('sent', name)} AS sent_{number}")
-        choices = [f"IF(array_contains(discarded, {literal(name)}), NULL, sent_{number})"]
-        if name in derived_names:
-            spread.append(f"{_text_of('derived', name)} AS derived_{number}")
-            choices.append(f"derived_{number}")
+        sent = f"IF(array_contains(discarded, {literal(name)}), NULL, {find_chunk(name)}.texts)"
+        derived = f"{find_chunk(name, 'derived')}.texts" if name in derived_names else "NULL"
+        texts[text] = f"coalesce({sent}, {derived}, array())"
         if sql_type == TEXT_TYPE:
             always_array = name in (rules.array_columns or ())
-            choices.append(f"'{EMPTY_ARRAY_TEXT}'" if always_array else f"fills[{literal(name)}]")
-        spark_type = spark_type_of(sql_type).simpleString()
-        finished.append(f"CAST(coalesce({', '.join(choices)}) AS {spark_type})")
+            fills[fill] = f"'{EMPTY_ARRAY_TEXT}'" if always_array else f"fills[{literal(name)}]"
+            values.append(f"coalesce({text}, {fill})")
+        else:
+            values.append(f"CAST({text} AS {spark_type_of(sql_type).simpleString()})")
 
     instructions = verdicts.select("file_name", "discarded", "fills")
     strategy = "broadcast" if load.instruction_bytes <= MAX_BROADCAST_BYTES else "merge"
-    joined = rows.where("is_row").selectExpr(*spread).join(instructions.hint(strategy), "file_name")
-    return joined.selectExpr(*finished).toDF(*columns)
-
-
-def _text_of(cells: str, name: str) -> str:
-    return f"get({cells}.text, INT(array_position({cells}.name, {literal(name)})) - 1)"
+    return (
+        blocks.join(instructions.hint(strategy), "file_name")
+        .selectExpr(*[f"{sql} AS {alias}" for alias, sql in (texts | fills).items()])
+        .selectExpr(*fills, f"inline(arrays_zip({', '.join(texts)}))")
+        .selectExpr(*values)
+        .toDF(*columns)
+    )

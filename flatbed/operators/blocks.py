@@ -1,7 +1,8 @@
 """Raw JSON lines as blocks: up to 128 lines of one file, turned into columns.
 
-No schema is needed, and Spark then handles a row per block and column rather than one per value.
-A block never depends on other lines, so a file of any size spreads over many tasks.
+This is the one step that leaves the JVM, in Arrow batches. It needs no schema, and Spark then
+handles a row per block and column rather than one per value. A block never depends on other lines,
+so a file of any size spreads over many tasks.
 
 A record's *leaves* are its strings, numbers, booleans and arrays reached through objects only; a
 null is no leaf. A block's leaves of one name are a *chunk*:
@@ -17,7 +18,7 @@ null is no leaf. A block's leaves of one name are a *chunk*:
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from itertools import chain, groupby, repeat
 from types import NoneType
@@ -28,8 +29,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatbed.functions.json_values import describe, record_reader
-from flatbed.functions.value_types import ARRAY, STRING
+from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
+from flatbed.functions.json_values import kind_of, record_reader, text_of
+from flatbed.functions.value_types import ANY_NUMBER, STRING
 from flatbed.operators.reshape import NAME_SEPARATOR, KeyPath
 from flatbed.session import ship_with_tasks
 
@@ -37,45 +39,46 @@ ship_with_tasks(__name__)
 
 #: Chunks have a place for every row, so this bounds the waste where each line has keys of its own.
 LINES_PER_BLOCK = 128
+_LINES_PER_OUTPUT_BATCH = 1024
 
 CHUNK_TYPE = """struct<column_name: string, paths: array<string>, kinds: smallint, value_count: int,
     max_bytes: int, digits: int, texts: array<string>, value_kinds: array<smallint>>"""
 
 
 def decode_blocks(
-    lines: DataFrame, keys: Sequence[str], listed: Sequence[str] = (), unnest: str = "NULL"
+    lines: DataFrame,
+    keys: Sequence[str],
+    listed: Sequence[str] = (),
+    unnest: str = "NULL",
+    merge: bool = True,
 ) -> DataFrame:
     """Decode the ``body`` of lines into blocks whose lines agree in ``keys``.
 
-    A block has the ``keys``, the ``listed`` columns as arrays with an element per line, its
+    A block has the ``keys``, the ``listed`` columns as arrays with an element per record, its
     ``chunks``, and its numbers of ``records``, ``malformed`` lines and rows, ``row_count``.
 
     There is a row per record, and a malformed line has none. Where the SQL ``unnest`` isn't null,
     it names an array that gives a row per element instead, and leaves go by their last key alone.
+    Without ``merge``, colliding paths get a chunk each.
     """
-    lines = lines.selectExpr(
-        *keys, *listed, "try_validate_utf8(body) AS body", f"STRING({unnest}) AS unnest"
-    )
-    types = {field.name: field.dataType.simpleString() for field in lines.schema}
+    types = dict(lines.dtypes)
     schema = [
         *[f"{name} {types[name]}" for name in keys],
         *[f"{name} array<{types[name]}>" for name in listed],
         f"records int, malformed int, row_count int, chunks array<{CHUNK_TYPE}>",
     ]
-    decode = partial(map, partial(_decode_batch, list(keys), list(listed)))
-    return lines.mapInArrow(decode, ", ".join(schema))
+    extra = [*listed, f"STRING({unnest}) AS unnest"]
+    return _map_lines(lines, keys, extra, partial(_decode, list(listed), merge), schema)
 
 
 def count_fields(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per block and ``path``, inside arrays too, the ``kinds`` and ``value_count`` of its values.
+    """Per block and ``field_path``, the ``kinds`` and ``value_count`` of its non-null values.
 
-    Objects and arrays count as values. A path has its keys joined with ``/``, and ``[]`` for each
-    step into the elements of an array.
+    Objects and arrays count as values, and so does all that is inside arrays. A path has its keys
+    joined with ``/``, and ``[]`` for each step into the elements of an array.
     """
-    lines = lines.selectExpr(*keys, "try_validate_utf8(body) AS body")
-    fields = "fields array<struct<path: string, kinds: bigint, value_count: bigint>>"
-    schema = f"{lines.select(*keys).schema.toDDL()}, {fields}"
-    blocks = lines.mapInArrow(partial(map, partial(_count_batch, list(keys))), schema)
+    fields = "fields array<struct<field_path: string, kinds: bigint, value_count: bigint>>"
+    blocks = _map_lines(lines, keys, [], _count, [lines.select(*keys).schema.toDDL(), fields])
     return blocks.selectExpr(*keys, "inline(fields)")
 
 
@@ -90,58 +93,17 @@ def is_record(line: Column) -> Column:
     return F.arrow_udf(check, "boolean").asNondeterministic()(F.try_validate_utf8(line))
 
 
-def _decode_batch(keys: list[str], listed: list[str], lines: pa.RecordBatch) -> pa.RecordBatch:
-    lines = lines.sort_by([(key, "ascending") for key in keys])
-    name_of, spell = cache(_column_name), cache(json.dumps)
-    starts, record_places, counts, names, paths, values = [], [], [], [], [], []
-    for start, block in _read_blocks(lines, keys):
-        unnest = lines["unnest"][start].as_py()
-        records = [record for record in block if record is not None]
-        rows = records if unnest is None else _unnest(records, unnest)
-        chunks: dict[str, dict[str, list]] = {}
-        for path, leaves in _leaves(rows):
-            chunks.setdefault(name_of(path, unnest), {})[spell(path)] = leaves
-        starts.append(start)
-        record_places += [at for at, record in enumerate(block, start) if record is not None]
-        counts.append((len(records), len(block) - len(records), len(rows), len(chunks)))
-        names += chunks
-        paths += chunks.values()
-        values += map(_merge, chunks.values())
-
-    records, malformed, row_count, chunk_count = np.array(counts, np.int32).T
-    return pa.record_batch(
-        {name: lines[name].take(starts) for name in keys}
-        | {name: _lists(lines[name].take(np.int64(record_places)), records) for name in listed}
-        | {"records": records, "malformed": malformed, "row_count": row_count}
-        | {"chunks": _lists(_chunks(names, paths, values), chunk_count)}
-    )
-
-
-def _count_batch(keys: list[str], lines: pa.RecordBatch) -> pa.RecordBatch:
-    lines = lines.sort_by([(key, "ascending") for key in keys])
-    starts, field_counts, paths, measures = [], [], [], []
-    for start, block in _read_blocks(lines, keys):
-        fields = [((), block)]
-        for path, values in fields:
-            members: dict[str, list] = {"[]": []}
-            for value in values:
-                if type(value) is list:
-                    members["[]"] += value
-                elif type(value) is dict:
-                    for key, member in value.items():
-                        members.setdefault(key, []).append(member)
-            for key, found in members.items():
-                if present := [value for value in found if value is not None]:
-                    fields.append(((*path, key), present))
-                    kinds = {ARRAY if type(each) is list else describe(each)[0] for each in present}
-                    paths.append("/".join((*path, key)))
-                    measures.append((sum(kinds), len(present)))
-        starts.append(start)
-        field_counts.append(len(fields) - 1)
+def _map_lines(
+    lines: DataFrame, keys: Sequence[str], extra: list[str], convert: Callable, schema: list[str]
+) -> DataFrame:
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([(key, "ascending") for key in keys])
+            for start in range(0, len(batch), _LINES_PER_OUTPUT_BATCH):
+                yield convert(list(keys), batch.slice(start, _LINES_PER_OUTPUT_BATCH))
 
-    kinds, value_count = np.int64(measures).reshape(-1, 2).T
-    fields = _structs(path=_strings(paths), kinds=kinds, value_count=value_count)
-    return lines.select(keys).take(starts).append_column("fields", _lists(fields, field_counts))
+    checked = lines.selectExpr(*keys, *extra, "try_validate_utf8(body) AS body")
+    return checked.mapInArrow(convert_all, ", ".join(schema))
 
 
 def _read_blocks(lines: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[int, list]]:
@@ -154,80 +116,128 @@ def _read_blocks(lines: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[int,
             yield start, list(map(read_record, bodies[start : min(start + LINES_PER_BLOCK, end)]))
 
 
-def _unnest(records: list[dict], key: str) -> list[dict]:
-    holders = [record for record in records if type(record.get(key)) is list]
-    return [record | {key: element} for record in holders for element in record[key]]
-
-
-def _leaves(rows: list[dict]) -> Iterator[tuple[KeyPath, list]]:
-    """Each key path that leads to a leaf in some row, with every row's leaf there or None."""
+def _leaves(rows: list[dict]) -> Iterator[tuple[KeyPath, list, list]]:
+    """Each key path that leads to a leaf in some row, with every row's text and kind there."""
     levels, nothing = [((), rows)], {}
     for path, objects in levels:
         for key in set().union(*objects):
             values = list(map(dict.get, objects, repeat(key)))
-            types = set(map(type, values)) - {NoneType}
+            types = set(map(type, values))
+            types.discard(NoneType)
             if dict in types:
-                inner = [value if type(value) is dict else nothing for value in values]
+                types.remove(dict)
+                inner = [each if type(each) is dict else nothing for each in values]
                 levels.append(((*path, key), inner))
-                if len(types) > 1:
-                    yield (*path, key), [None if type(each) is dict else each for each in values]
+                values = types and [None if type(each) is dict else each for each in values]
+            if len(types) == 1 and str in types:
+                yield (*path, key), values, [STRING] * len(values)
             elif types:
-                yield (*path, key), values
+                texts = [None if each is None else text_of(each) for each in values]
+                yield (*path, key), texts, [0 if each is None else kind_of(each) for each in values]
+
+
+def _merged(leaves: list[tuple]) -> tuple[Sequence, Sequence]:
+    """The texts and kinds of the chunk that colliding leaves make."""
+    rows = [
+        sorted(values, key=lambda each: (each[0] is None, each[0] in ("", EMPTY_ARRAY_TEXT), each))
+        for values in zip(*[zip(texts, kinds) for _, texts, kinds in leaves])
+    ]
+    surplus = [each for row in rows for each in row[1:] if each[0] is not None]
+    return tuple(zip(*[row[0] for row in rows], *surplus))
 
 
 def _column_name(path: KeyPath, unnest: str | None) -> str:
     return (NAME_SEPARATOR.join(path) if unnest is None else path[-1]).lower()
 
 
-def _merge(leaves_by_path: dict[str, list]) -> list:
-    if len(leaves_by_path) == 1:
-        return next(iter(leaves_by_path.values()))
-    rows = [
-        sorted((leaf for leaf in leaves if leaf is not None), key=_fullest_first)
-        for leaves in zip(*leaves_by_path.values())
-    ]
-    return [row[0] if row else None for row in rows] + [leaf for row in rows for leaf in row[1:]]
-
+def _decode(listed: list, merge: bool, keys: list, lines: pa.RecordBatch) -> pa.RecordBatch:
+    name_of, spell = cache(_column_name), cache(json.dumps)
+    starts, record_places, counts = [], [], []
+    names, paths, sizes, texts, kinds = [], [], [], [], []
+    for start, block in _read_blocks(lines, keys):
+        rows = records = [record for record in block if record is not None]
+        if (key := lines["unnest"][start].as_py()) is not None:
+            holders = [record for record in records if type(record.get(key)) is list]
+            rows = [record | {key: element} for record in holders for element in record[key]]
+        chunks: dict[str | KeyPath, list[tuple]] = {}
+        for leaf in _leaves(rows):
+            chunks.setdefault(name_of(leaf[0], key) if merge else leaf[0], []).append(leaf)
+        for leaves in chunks.values():
+            chunk_texts, chunk_kinds = leaves[0][1:] if len(leaves) == 1 else _merged(leaves)
+            texts += chunk_texts
+            kinds += chunk_kinds
+            sizes.append(len(chunk_texts))
+            names.append(name_of(leaves[0][0], key))
+            paths.append(sorted([spell(path) for path, _, _ in leaves]))
+        starts.append(start)
+        record_places += [at for at, record in enumerate(block, start) if record is not None]
+        counts.append((len(records), len(block) - len(records), len(rows), len(chunks)))
 
-def _fullest_first(leaf) -> tuple:
-    return leaf in ("", "[]", []), describe(leaf)
+    records, malformed, row_count, chunk_count = np.array(counts, np.int32).T
+    return pa.record_batch(
+        {name: lines[name].take(starts) for name in keys}
+        | {name: _lists(lines[name].take(np.int64(record_places)), records) for name in listed}
+        | {"records": records, "malformed": malformed, "row_count": row_count}
+        | {"chunks": _lists(_chunks(names, paths, sizes, _strings(texts), kinds), chunk_count)}
+    )
 
 
-def _chunks(names: list[str], paths: list[dict], values: list[list]) -> pa.Array:
-    """All chunks of a batch at once. Strings are their own text, so only other values cost work."""
-    sizes = np.int64(list(map(len, values)))
-    texts = np.fromiter(chain.from_iterable(values), object, sizes.sum())
-    plain_kinds = {NoneType: 0, str: STRING}
-    kinds = np.fromiter(map(plain_kinds.get, map(type, texts), repeat(-1)), np.int16, len(texts))
+def _chunks(names: list, paths: list, sizes: list, texts: pa.Array, kinds: list) -> pa.Array:
+    kinds = np.fromiter(kinds, np.int16, len(kinds)) * texts.is_valid().to_numpy(zero_copy_only=False)
+    is_number = (kinds & ANY_NUMBER) > 0
+    whole_parts = pc.list_element(pc.split_pattern(texts.filter(is_number), "."), 0)
     digits = np.zeros(len(texts), np.int32)
-    if (others := np.flatnonzero(kinds < 0)).size:
-        kinds[others], texts[others], digits[others] = zip(*map(describe, texts[others]))
-    texts = _strings(texts)
-    widths = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = sizes.cumsum() - sizes
+    digits[is_number] = pc.binary_length(pc.ascii_ltrim(whole_parts, "-"))
+    starts = np.cumsum([0, *sizes])[:-1]
     return _structs(
         column_name=_strings(names),
         paths=_lists(_strings(list(chain.from_iterable(paths))), list(map(len, paths))),
         kinds=np.bitwise_or.reduceat(kinds, starts),
         value_count=np.add.reduceat(kinds > 0, starts, dtype=np.int32),
-        max_bytes=np.maximum.reduceat(widths, starts),
+        max_bytes=np.maximum.reduceat(pc.binary_length(texts).fill_null(0).to_numpy(), starts),
         digits=np.maximum.reduceat(digits, starts),
         texts=_lists(texts, sizes),
         value_kinds=_lists(pa.array(kinds), sizes),
     )
 
 
+def _count(keys: list[str], lines: pa.RecordBatch) -> pa.RecordBatch:
+    starts, field_counts, paths, measures = [], [], [], []
+    for start, block in _read_blocks(lines, keys):
+        containers, before = [((), block)], len(paths)
+        for path, values in containers:
+            members: dict[str, list] = {"[]": []}
+            for value in values:
+                if type(value) is list:
+                    members["[]"] += value
+                elif type(value) is dict:
+                    for key, member in value.items():
+                        members.setdefault(key, []).append(member)
+            for key, found in members.items():
+                if present := [value for value in found if value is not None]:
+                    paths.append("/".join((*path, key)))
+                    measures.append((sum(set(map(kind_of, present))), len(present)))
+                    if not {dict, list}.isdisjoint(map(type, present)):
+                        containers.append(((*path, key), present))
+        starts.append(start)
+        field_counts.append(len(paths) - before)
+
+    kinds, value_count = np.int64(measures).reshape(-1, 2).T
+    fields = _structs(field_path=_strings(paths), kinds=kinds, value_count=value_count)
+    return lines.select(keys).take(starts).append_column("fields", _lists(fields, field_counts))
+
+
 def _strings(texts: Sequence[str | None]) -> pa.Array:
     try:
         return pa.array(texts, pa.string())
     except UnicodeEncodeError:
         # JSON can spell half a surrogate pair, which UTF-8 can't hold.
-        units = [None if text is None else text.encode("utf-16", "surrogatepass") for text in texts]
+        units = [text and text.encode("utf-16", "surrogatepass") for text in texts]
         return pa.array([each and each.decode("utf-16", "replace") for each in units], pa.string())
 
 
 def _lists(items: pa.Array, sizes: Sequence[int]) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum(np.append(0, sizes), dtype=np.int32), items)
+    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), items)
 
 
 def _structs(**fields) -> pa.Array:

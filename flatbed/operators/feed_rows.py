@@ -2,266 +2,248 @@
 
 A transform works on one file at a time: which columns a file has, their types and how its gaps
 are filled all depend on that file alone. Inferring a schema per file would take a job per file,
-and inferring one for all would let files affect each other. So rows are kept here without a
-schema, as arrays of named cells. A file's schema is then an ordinary aggregate over its cells,
+and inferring one for all would let files affect each other. So rows are kept without a schema, in
+:mod:`~flatbed.operators.blocks`. A file's schema is then an ordinary aggregate over its chunks,
 combined map-side, and a file of any size spreads over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions import value_types as kinds
 from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
 from flatbed.functions.csv_lines import csv_fields
-from flatbed.functions.json_lines import LEAF_TYPE, decode_record
 from flatbed.functions.sql_text import is_one_of, literal
+from flatbed.operators.blocks import CHUNK_TYPE, decode_blocks
+from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR, Route, is_bound_for
-from flatbed.operators.transforms import FeedRules
+from flatbed.operators.transforms import Derived, FeedRules
 
 #: SQL: does ``body`` hold nothing but spaces and tabs?
-IS_BLANK = "btrim(body, ' \t') = ''"
+IS_BLANK = r"(body RLIKE r'\A[ \t]*+\z')"
 #: SQL: is ``text`` the empty string or an empty array?
 IS_EMPTY_TEXT = f"text IN ('', '{EMPTY_ARRAY_TEXT}')"
 
-_NO_CELLS = f"CAST(array() AS array<{LEAF_TYPE}>)"
+_FIELD = [*PAIR, "column_name", "is_derived"]
+_FIELD_MEASURES = (
+    "coalesce(sum(value_count), 0) AS value_count",
+    "bit_or(kinds) AS kinds",
+    "max(digits) AS digits",
+    "sum(IF(column_name IS NULL, row_count, 0)) AS row_count",
+    "min_by(first_line.width, first_line.line_no) AS width",
+)
 _PER_FILE = "OVER (PARTITION BY file_name, table_name)"
 
 
+class Profile(NamedTuple):
+    #: As from :meth:`FeedRows.fields`, each with its number of ``rows_with_value``.
+    fields: DataFrame
+    #: The values left after the transform: ``table_name``, ``column_name`` and ``text``, with their
+    #: ``value_count``, ``kinds`` and ``digits``. One text may take several rows.
+    values: DataFrame
+
+
 @dataclass(frozen=True)
 class FeedRows:
     """Transformed rows, with the routes that they follow.
 
-    Besides ``file_name`` and ``table_name``, ``frame`` has:
-
-    * ``is_row``: false for a line that gives no row, kept so that its file can be judged;
-    * ``malformed``: whether that line was unreadable;
-    * ``sent`` and ``derived``: arrays of cells, each with ``name``, ``path``, ``kind``, ``text``;
-    * ``csv_line_no``: the order of CSV lines, as the first sets the width of its file.
+    ``blocks`` are keyed by ``file_name`` and ``table_name``. Next to the ``chunks`` that were sent
+    they have ``derived`` ones, without paths. A block of CSV lines also tells the ``line_no`` and
+    ``width`` of its ``first_line``, as a file's first line sets its number of columns.
     """
 
-    frame: DataFrame
+    blocks: DataFrame
     routes: Sequence[Route]
 
     @classmethod
     def parse(cls, lines: DataFrame, routes: Sequence[Route]) -> FeedRows:
         """Transform routed lines: ``file_name``, ``table_name``, ``line_no`` and ``body``."""
-        return cls(_add_derived(_split_lines(lines, routes), routes), routes)
-
-    def staged(self) -> FeedRows:
-        """The same rows in shared storage, so that reading them again doesn't parse again."""
-        return replace(self, frame=storage.stage(self.frame, "feed-rows"))
+        unnest = _by_rules(routes, lambda rules: literal(rules.unnest) if rules.unnest else None)
+        records = _csv_as_json(lines.where(f"NOT {IS_BLANK}"), routes)
+        blocks = decode_blocks(records, PAIR, ["line"], unnest)
+        blocks = blocks.selectExpr("* EXCEPT (line)", "array_min(line) AS first_line")
+        return cls(_with_derived(blocks, routes), routes)
 
-    def cells(self) -> DataFrame:
-        """A row per cell, before any column goes. A line without cells keeps one row of nulls.
+    def chunks(self, wanted: str = "true") -> DataFrame:
+        """A row per chunk, before any column goes, and one without a name for each block.
 
-        Cells with ``shapes_file`` set are those from which a file's row count and surviving
-        columns are worked out. They must pass any filter put before :meth:`fields`.
+        Apart from ``wanted`` chunks, only those stay from which a file's columns are worked out.
         """
-        is_number = f"(cell.kind & {kinds.ANY_NUMBER}) <> 0"
-        integer = "CAST(cell.text AS BIGINT)"
-        is_first = (
-            "cell.path IS NULL OR array_position(sent.name, cell.name) = place - size(derived) + 1"
-        )
-        optional_sources = [
-            derived.source
-            for each in self.routes
-            for derived in each.rules.derived
-            if derived.optional
-        ]
-        return (
-            self.frame.selectExpr("*", "posexplode_outer(concat(derived, sent)) AS (place, cell)")
-            .selectExpr(
-                "* EXCEPT (sent, derived, place, cell)",
-                "cell.name AS column_name",
-                "cell.path",
-                "cell.path IS NULL AS is_derived",
-                "cell.text",
-                "IF(cell.text IS NULL, 0, cell.kind) AS kinds",
-                f"""IF({is_number}, octet_length(substring_index(cell.text, '.', 1))
-                        - INT(startswith(cell.text, '-')), NULL) AS digits""",
-                f"""IF(cell.kind = {kinds.INTEGER}, {integer} ^ shiftright({integer}, 63), NULL)
-                        AS magnitude""",
-                "is_row AND coalesce(place, 0) = 0 AS opens_row",
-                f"{is_first} AS first_of_name",
-                f"""NOT cell.{IS_EMPTY_TEXT} AND ({is_first} OR NOT exists(
-                        slice(sent, 1, place - size(derived)),
-                        other -> other.name = cell.name AND NOT other.{IS_EMPTY_TEXT}))
-                    AS first_filled_of_name""",
-                f"""coalesce(place, 0) = 0 OR csv_line_no IS NOT NULL
-                        OR {is_one_of("cell.name", sorted(set(optional_sources)))} AS shapes_file""",
-            )
+        chunks = self.blocks.selectExpr(
+            "* EXCEPT (chunks, derived)", "inline(concat(chunks, derived, array(NULL)))"
         )
+        return self.narrowed(chunks.selectExpr("*", "size(paths) <=> 0 AS is_derived"), wanted)
+
+    def narrowed(self, chunks: DataFrame, wanted: str) -> DataFrame:
+        """The ``wanted`` chunks, and those that :meth:`fields` can't do without."""
+        return chunks.where(f"({wanted}) OR column_name IS NULL OR {self.by_rules(_is_trigger)}")
 
-    def fields(self, *measures: str, cells: DataFrame | None = None) -> DataFrame:
+    def fields(self, *measures: str, chunks: DataFrame | None = None) -> DataFrame:
         """A row per file, table and column name, with sent and derived columns apart.
 
         ``kept`` tells whether the file has the column after its transform, ``file_rows`` how many
-        rows the file has, and ``fill`` what the gaps of a kept column become. ``measures`` are
-        further SQL aggregates over :meth:`cells`.
+        rows the file has, and ``fill`` what the gaps of a kept column become. The field without a
+        name has the file's ``row_count``. ``measures`` are further SQL aggregates over ``chunks``.
         """
-        aggregates = [
-            "count(text) AS value_count",
-            "bit_or(kinds) AS kinds",
-            "max(digits) AS digits",
-            "count_if(opens_row) AS rows_opened",
-            "min(csv_line_no) AS first_line_no",
-            *measures,
-        ]
-        cells = self.cells() if cells is None else cells
-        return (
-            cells.groupBy(*PAIR, "column_name", "is_derived")
-            .agg(*map(F.expr, aggregates))
-            .selectExpr(
-                "* EXCEPT (first_line_no)",
-                f"sum(rows_opened) {_PER_FILE} AS file_rows",
-                f"""value_count > 0
-                    AND first_line_no <=> min(first_line_no) {_PER_FILE}
-                    AND (is_derived OR NOT {self.by_rules(_goes, "false")}) AS kept""",
-                f"CAST({self.by_rules(_fill, 'NULL')} AS STRING) AS fill",
-            )
-        )
+        chunks = self.chunks() if chunks is None else chunks
+        return self._judged(aggregate(chunks, _FIELD, *_FIELD_MEASURES, *measures))
 
-    def columns(self, *measures: str, cells: DataFrame | None = None) -> DataFrame:
+    def columns(self, *measures: str, chunks: DataFrame | None = None) -> DataFrame:
         """The :meth:`fields` that each file has after its transform, with their ``sql_type``."""
-        kept = self.fields(*measures, cells=cells).where("kept")
+        kept = self.fields(*measures, chunks=chunks).where("kept")
         return kept.selectExpr("* EXCEPT (kept)", f"{kinds.NARROWEST_TYPE} AS sql_type")
 
-    def values(self, columns: DataFrame) -> DataFrame:
-        """The non-null :meth:`cells` that are left after the transform.
+    def profile(self, wanted: str = "true") -> Profile:
+        """Each file's fields and each table's values, gathered in one pass and stored.
 
-        Nearly all columns stay or go by their name. Only cells of the few that depend on the rest
-        of their file are joined with ``columns``, the result of :meth:`columns`.
+        Nearly all columns stay or go by their name, so their values are counted across files. Only
+        those of the few that depend on the rest of their file are kept apart until that is known.
         """
-        cells = self.candidate_values()
-        depends_on_file = (
-            f"NOT is_derived AND (csv_line_no IS NOT NULL OR {self.by_rules(_may_go, 'false')})"
+        depends_on_file = f"first_line IS NOT NULL OR NOT is_derived AND {self.by_rules(_may_go)}"
+        # Place 0 stands for the chunk as a whole.
+        staying = f"IF(value_count > 0 AND {self.may_stay}, texts, array())"
+        texts = f"posexplode(array_prepend({staying}, '')) AS (place, text)"
+        entries = (
+            self.chunks(wanted)
+            .selectExpr("*", "size(texts) - row_count AS surplus")
+            .selectExpr("* EXCEPT (texts)", texts)
+            .where("text IS NOT NULL")
+            .selectExpr(
+                "* EXCEPT (file_name, value_count, kinds)",
+                "place > 0 AS is_value",
+                f"IF(place = 0 OR {depends_on_file}, file_name, NULL) AS file_name",
+                "IF(place = 0, value_count, 1) AS value_count",
+                "IF(place = 0, kinds, value_kinds[place - 1]) AS kinds",
+            )
         )
-        keys = [*PAIR, "column_name", "is_derived"]
-        confirmed = cells.where(depends_on_file).join(columns.select(*keys), keys, "left_semi")
-        return cells.where(f"NOT ({depends_on_file})").unionByName(confirmed)
-
-    def candidate_values(self) -> DataFrame:
-        """The non-null :meth:`cells`, less those of columns that go from every file."""
-        always_goes = self.by_rules(_always_goes, "false")
-        return self.cells().where(f"text IS NOT NULL AND (is_derived OR NOT {always_goes})")
-
-    def by_rules(self, expression_for: Callable[[FeedRules], str], otherwise: str) -> str:
-        """SQL that gives each row the expression for the rules of its table."""
+        rows = "sum(value_count - surplus) FILTER (WHERE NOT is_value) AS rows_with_value"
+        tallies = aggregate(entries, ["is_value", *_FIELD, "text"], *_FIELD_MEASURES, rows)
+        tallies = storage.stage(tallies, "profile")
+
+        fields, values = self._judged(tallies.where("NOT is_value")), tallies.where("is_value")
+        confirmed = values.join(fields.where("kept").select(_FIELD), _FIELD, "left_semi")
+        return Profile(fields, values.where("file_name IS NULL").unionByName(confirmed))
+
+    def by_rules(
+        self, expression_for: Callable[[FeedRules], str | None], otherwise: str = "false"
+    ) -> str:
+        """SQL that gives each row the expression for the rules of its table, if they have one."""
         return _by_rules(self.routes, expression_for, otherwise)
 
+    @property
+    def may_stay(self) -> str:
+        """SQL over a chunk: is its column one that at least some files keep?"""
+        return f"(is_derived OR NOT {self.by_rules(_always_goes)})"
+
+    def _judged(self, fields: DataFrame) -> DataFrame:
+        file_width = f"max(IF(column_name IS NULL, width, NULL)) {_PER_FILE}"
+        is_surplus = f"INT(nvl2(width, substr(column_name, 3), NULL)) >= {file_width}"
+        return fields.selectExpr(
+            "* EXCEPT (width)",
+            f"sum(row_count) {_PER_FILE} AS file_rows",
+            f"""value_count > 0 AND ({is_surplus}) IS NOT TRUE
+                AND (is_derived OR NOT {self.by_rules(_goes)}) AS kept""",
+            f"{self.by_rules(_fill, 'STRING(NULL)')} AS fill",
+        )
 
-def raw_leaves(lines: DataFrame) -> DataFrame:
-    """Replace each record's ``body`` by a row per leaf: ``column_name``, ``kind`` and ``text``."""
-    decoded = lines.withColumn("body", decode_record(F.col("body")))
-    leaves = "inline(body.leaves) AS (column_name, path, kind, text)"
-    return decoded.selectExpr("* EXCEPT (body)", leaves).drop("path")
+
+def find_chunk(name: str, chunks: str = "chunks") -> str:
+    """SQL for the one of a block's ``chunks`` that has this name, or null."""
+    return f"get({chunks}, INT(array_position({chunks}.column_name, {literal(name)})) - 1)"
 
 
 def _by_rules(
-    routes: Sequence[Route], expression_for: Callable[[FeedRules], str], otherwise: str
+    routes: Sequence[Route],
+    expression_for: Callable[[FeedRules], str | None],
+    otherwise: str = "NULL",
 ) -> str:
     cases = [
-        f"WHEN {is_bound_for(each for each in routes if each.rules == rules)}"
-        f" THEN {expression_for(rules)}"
+        f"WHEN {is_bound_for(each for each in routes if each.rules == rules)} THEN {expression}"
         for rules in dict.fromkeys(each.rules for each in routes)
+        if (expression := expression_for(rules)) not in (None, otherwise)
     ]
     return f"(CASE {' '.join(cases)} ELSE {otherwise} END)" if cases else otherwise
 
 
-def _split_lines(lines: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """A row per CSV line, JSON record or unnested element, with the cells that were ``sent``."""
-    is_json = is_bound_for(each for each in routes if each.is_json)
-    unnest_key = _by_rules(
-        routes, lambda rules: literal(rules.unnest) if rules.unnest else "NULL", "STRING(NULL)"
-    )
-    if any(each.is_json for each in routes):
-        record = decode_record(F.expr(f"IF({is_json}, body, NULL)"), F.expr(unnest_key))
-    else:
-        record = F.expr(f"named_struct('leaves', {_NO_CELLS}, 'elements', array({_NO_CELLS}))")
-    csv_cells = f"""
-        transform({csv_fields("body")}, (text, place) -> named_struct(
-            'name', concat('_c', place), 'path', '', 'kind', {kinds.STRING}S, 'text', text))"""
+def _csv_as_json(lines: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Turn CSV lines into records with the keys ``_c0``, ``_c1`` and so on, and note their size."""
     is_csv = is_bound_for(each for each in routes if not each.is_json)
-    return (
-        lines.where(f"NOT {IS_BLANK}")
-        .withColumn("record", record)
-        .selectExpr(
-            *PAIR,
-            f"IF({is_csv}, line_no, NULL) AS csv_line_no",
-            f"IF({is_csv}, NOT is_valid_utf8(body), record IS NULL) AS malformed",
-            f"IF({is_csv}, {csv_cells}, record.leaves) AS leaves",
-            "record.elements",
-        )
-        .selectExpr("* EXCEPT (elements)", "explode_outer(elements) AS element")
-        .selectExpr(
-            "* EXCEPT (leaves, element)",
-            f"NOT malformed AND ({unnest_key} IS NULL OR element IS NOT NULL) AS is_row",
-            """CASE WHEN NOT is_row THEN NULL
-                    WHEN element IS NULL THEN leaves
-                    ELSE concat(leaves, element) END AS sent""",
-        )
+    members = "transform(fields, (field, place) -> struct(concat('_c', place), field))"
+    fields = f"IF({is_csv} AND is_valid_utf8(body), {csv_fields('body')}, NULL) AS fields"
+    return lines.selectExpr("*", fields).selectExpr(
+        *PAIR,
+        f"IF({is_csv}, to_json(map_from_entries({members})), body) AS body",
+        "nvl2(fields, struct(line_no, size(fields) AS width), NULL) AS line",
     )
 
 
-def _add_derived(rows: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Add the ``derived`` cells. They have no path, and no text where their source gives none."""
-    distinct = dict.fromkeys(derived for each in routes for derived in each.rules.derived)
-    numbers = {derived: number for number, derived in enumerate(distinct)}
-    sources, values = [], []
-    for derived, number in numbers.items():
-        applies = is_bound_for(each for each in routes if derived in each.rules.derived)
-        place = f"INT(array_position(sent.name, {literal(derived.source)})) - 1"
-        sources.append(f"IF({applies}, get(sent, {place}), NULL) AS source_{number}")
-        usable = f"(source_{number}.kind & {derived.source_kinds}) <> 0"
-        text = F.expr(f"IF({usable}, source_{number}.text, NULL)")
-        values.append(derived.compute(text).alias(f"value_{number}"))
-
-    def derived_cells(rules: FeedRules) -> str:
-        cells = [
-            f"named_struct('name', {literal(derived.name)}, 'path', STRING(NULL),"
-            f" 'kind', {derived.kind}S, 'text', STRING(value_{numbers[derived]}))"
-            for derived in rules.derived
-        ]
-        return f"array({', '.join(cells)})" if cells else _NO_CELLS
-
+def _with_derived(blocks: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Add a chunk for each derived column to the blocks that have its source."""
+    derived = dict.fromkeys(each for route in routes for each in route.rules.derived)
+    sources, texts, chunks = [], [], []
+    for number, each in enumerate(derived):
+        applies = is_bound_for(route for route in routes if each in route.rules.derived)
+        sources.append(f"IF({applies}, {find_chunk(each.source)}, NULL) AS source_{number}")
+        texts.append(_derived_texts(each, f"source_{number}").alias(f"texts_{number}"))
+        chunks.append(_derived_chunk(each, f"texts_{number}"))
+    added = f"array_compact(CAST(array({', '.join(chunks)}) AS array<{CHUNK_TYPE}>))"
     return (
-        rows.selectExpr("*", *sources)
-        .select("*", *values)
-        .selectExpr(*rows.columns, f"{_by_rules(routes, derived_cells, _NO_CELLS)} AS derived")
+        blocks.selectExpr("*", *sources)
+        .select(*blocks.columns, *texts)
+        .selectExpr(*blocks.columns, f"{added} AS derived")
     )
 
 
+def _derived_texts(derived: Derived, source: str) -> Column:
+    def derive(text: Column, place: Column) -> Column:
+        if derived.integers_only:
+            kind = F.col(f"{source}.value_kinds")[place]
+            text = F.when(kind.bitwiseAND(kinds.INTEGER) != 0, text)
+        return derived.compute(text).cast("string")
+
+    return F.transform(F.expr(f"slice({source}.texts, 1, row_count)"), derive)
+
+
+def _derived_chunk(derived: Derived, texts: str) -> str:
+    return f"""IF({texts} IS NULL, NULL, CAST(struct(
+        {literal(derived.name)}, array(), {derived.kind}, size(array_compact({texts})),
+        array_max(transform({texts}, text -> octet_length(text))), 0,
+        {texts}, array_repeat({derived.kind}S, row_count)) AS {CHUNK_TYPE}))"""
+
+
+def _is_trigger(rules: FeedRules) -> str:
+    """SQL: is ``column_name`` the source of an optional column, which makes others go?"""
+    return is_one_of("column_name", [each.source for each in rules.derived if each.optional])
+
+
 def _always_goes(rules: FeedRules) -> str:
-    """SQL: does the sent column ``column_name`` go from every file?"""
+    """SQL: does the sent column ``column_name`` go from every file that has it?"""
     names = list(rules.dropped)
-    for derived in rules.derived:
-        if not derived.optional:
-            names += [derived.name, *derived.consumes]
+    for each in rules.derived:
+        names += [name for name in each.displaced if not each.optional or name == each.source]
     return is_one_of("column_name", names)
 
 
 def _may_go(rules: FeedRules) -> str:
     """SQL: does the sent column go from files that have the source of an optional column?"""
-    optional = [derived for derived in rules.derived if derived.optional]
-    return is_one_of(
-        "column_name", [name for derived in optional for name in (derived.name, *derived.consumes)]
-    )
+    optional = [each for each in rules.derived if each.optional]
+    return is_one_of("column_name", [name for each in optional for name in each.displaced])
 
 
 def _goes(rules: FeedRules) -> str:
     """SQL over the fields of one file: does the sent column go from this file?"""
     reasons = [_always_goes(rules)]
-    for derived in rules.derived:
-        if derived.optional:
-            affected = is_one_of("column_name", (derived.name, *derived.consumes))
-            has_source = f"bool_or(column_name = {literal(derived.source)}) {_PER_FILE}"
-            reasons.append(f"({affected} AND {has_source})")
+    for each in rules.derived:
+        if each.optional:
+            has_source = f"bool_or(column_name = {literal(each.source)}) {_PER_FILE}"
+            reasons.append(f"({is_one_of('column_name', each.displaced)} AND {has_source})")
     return " OR ".join(reasons)
 
 

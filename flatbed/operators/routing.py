@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from flatbed.functions.sql_text import is_one_of, literal
-from flatbed.operators.transforms import FeedRules, Transform, resolve
+from flatbed.operators.transforms import UNCHANGED, FeedRules, Transform, resolve
 
 FILE_FORMATS = ("json", "csv")
 
@@ -50,7 +50,7 @@ class Route:
     @property
     def rules(self) -> FeedRules:
         """The rules that apply to the route's raw lines; none for CSV and custom routes."""
-        return self.transforms[0] if self.is_json and not self.is_custom else FeedRules()
+        return self.transforms[0] if self.is_json and not self.is_custom else UNCHANGED
 
 
 def route(files: DataFrame, routes: Sequence[Route], keep_unrouted: bool = False) -> DataFrame:

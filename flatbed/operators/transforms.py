@@ -28,8 +28,8 @@ class Derived:
     kind: int
     source: str
     compute: Callable[[Column], Column]
-    #: In raw lines, source values of other kinds give null.
-    source_kinds: int = value_types.ANY_KIND
+    #: Whether, in raw lines, a source value that isn't a JSON integer gives null.
+    integers_only: bool = False
     #: An optional column is only derived from input that has its source; others need the source.
     optional: bool = False
     #: Columns that go once this one has been derived.
@@ -42,6 +42,11 @@ class Derived:
         derived = batch.withColumn(self.name, self.compute(source))
         return reshape.drop_columns(derived, self.consumes) if self.consumes else derived
 
+    @property
+    def displaced(self) -> tuple[str, ...]:
+        """The sent columns that this one replaces or consumes."""
+        return (self.name, *self.consumes)
+
 
 @dataclass(frozen=True)
 class FeedRules:
@@ -90,11 +95,7 @@ COLLECTOR_TIME = Derived(
 )
 OPENING_TIME = Derived(TIME_COLUMN, value_types.TIME, "openedat", times.parse_iso_seconds)
 EPOCH_TIME = Derived(
-    TIME_COLUMN,
-    value_types.TIME,
-    "timestamp",
-    times.parse_epoch_seconds,
-    source_kinds=value_types.INTEGER,
+    TIME_COLUMN, value_types.TIME, "timestamp", times.parse_epoch_seconds, integers_only=True
 )
 ARTICLE_ID = Derived("article_id", value_types.STRING, "articleid", links.article_id)
 VIDEO_ID = Derived("video_id", value_types.STRING, "articleid", links.video_id)
@@ -111,6 +112,8 @@ READER = FeedRules(
 )
 #: Email delivery and engagement events.
 EMAIL = FeedRules(derived=(EPOCH_TIME,), dropped=("smtp-id",), dropped_when_parsed=("smtp_id",))
+#: Rows that are flat already and are loaded as they are.
+UNCHANGED = FeedRules(array_columns=())
 
 BUILT_IN = {"analytics": ANALYTICS, "reader": READER, "email": EMAIL}
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatbed.functions import value_types as kinds
-from flatbed.functions.sql_text import is_one_of, literal
+from flatbed.functions.sql_text import case, is_one_of, literal
 from flatbed.operators.feed_rows import FeedRows
+from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR
 from flatbed.operators.transforms import FeedRules
 from flatbed.session import MAX_METADATA_ROWS, local_table
@@ -22,33 +23,33 @@ OWN_COLUMN_PREFIX = "_flatbed_"
 #: The file that a row came from.
 SOURCE_FILE = f"{OWN_COLUMN_PREFIX}file"
 
-#: SQL over :func:`with_catalog_types`: is there a value that the table's column doesn't take?
-TYPE_CONFLICT = """coalesce(
-    (kinds & ~allowed_kinds) <> 0 OR digits > allowed_digits OR magnitude > allowed_magnitude,
-    false)"""
+
+def type_conflict(value_kinds: str = "kinds", digits: str = "digits") -> str:
+    """SQL over :func:`with_catalog_types`: is there a value that the table's column won't take?"""
+    return f"((({value_kinds} & ~allowed_kinds) <> 0 OR {digits} > allowed_digits) IS TRUE)"
 
 
 def is_new_column(catalog: Catalog) -> str:
     """SQL: does the table ``table_name`` exist, but without the column ``column_name``?"""
-    cases = [
-        f"WHEN {literal(table)} THEN NOT {is_one_of('column_name', map(str.lower, columns))}"
+    lacks = {
+        literal(table): f"NOT {is_one_of('column_name', map(str.lower, columns))}"
         for table, columns in catalog.items()
-    ]
-    return f"(CASE table_name {' '.join(cases)} ELSE false END)" if cases else "false"
+    }
+    return case("table_name", lacks, "false")
 
 
 def with_catalog_types(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Add each ``column_name``'s ``catalog_type`` and its limits; null where the table lacks it."""
     entries = [
-        (table, name.lower(), sql_type, *kinds.capacity_of(sql_type))
+        (table, name.lower(), kind, kinds.kinds_taken_by(kind), kinds.digits_taken_by(kind))
         for table, columns in catalog.items()
-        for name, sql_type in columns.items()
+        for name, kind in columns.items()
     ]
     types = local_table(
         rows.sparkSession,
         entries,
         "table_name string, column_name string, catalog_type string,"
-        " allowed_kinds int, allowed_digits int, allowed_magnitude bigint",
+        " allowed_kinds int, allowed_digits int",
     )
     if len(entries) <= MAX_METADATA_ROWS:
         types = F.broadcast(types)
@@ -62,46 +63,44 @@ def inspect_files(feed: FeedRows, catalog: Catalog) -> DataFrame:
     * ``row_count``: its rows after the transform;
     * ``new_columns``: ``name``, ``kinds`` and ``digits`` of its columns that the table lacks;
     * ``discarded``: names that it sent but that its transform removes or replaces;
-    * ``fills``: what the gaps of each text or array column become.
+    * ``fills``: what the gaps of each text or array column become, where it has any.
 
     Files without a nonblank line don't appear.
     """
     fields = feed.fields(
-        "bool_or(malformed) AS malformed",
-        "bool_or(NOT malformed) AS has_record",
-        "min(xxhash64(path)) <> max(xxhash64(path)) AS collides",
-        "max(octet_length(text)) AS max_bytes",
-        "max(magnitude) AS magnitude",
+        "max(malformed) > 0 AS has_malformed",
+        "max(records) > 0 AS has_record",
+        "max(size(paths)) > 1 OR min(xxhash64(paths)) < max(xxhash64(paths)) AS collides",
+        "max(max_bytes) AS max_bytes",
     )
-    is_required = feed.by_rules(lambda rules: is_one_of("column_name", rules.required), "false")
+    is_required = feed.by_rules(lambda rules: is_one_of("column_name", rules.required))
     required_count = feed.by_rules(lambda rules: str(len(rules.required)), "0")
     checks = {
-        "malformed_line": "bool_or(malformed)",
-        "name_collision": f"""bool_or(
-            collides OR startswith(column_name, {literal(OWN_COLUMN_PREFIX)}))""",
+        "malformed_line": "bool_or(has_malformed)",
+        "name_collision": f"bool_or(collides OR startswith(column_name, '{OWN_COLUMN_PREFIX}'))",
         "missing_field": f"""bool_or(has_record)
             AND count_if(NOT is_derived AND {is_required}) < {required_count}""",
-        "unsupported_type": f"bool_or(kept AND {feed.by_rules(_stays_nested, 'false')})",
+        "unsupported_type": f"bool_or(kept AND {feed.by_rules(_stays_nested)})",
         "too_wide": f"bool_or(kept AND max_bytes > {kinds.MAX_TEXT_BYTES})",
-        "type_conflict": f"bool_or(kept AND {TYPE_CONFLICT})",
+        "type_conflict": f"bool_or(kept AND {type_conflict()})",
     }
     defects = ", ".join(f"IF({check}, '{reason}', NULL)" for reason, check in checks.items())
-    findings = [
+    return aggregate(
+        with_catalog_types(fields, catalog),
+        PAIR,
         f"array_compact(array({defects})) AS defects",
-        "max(file_rows) AS row_count",
+        "sum(row_count) AS row_count",
         """collect_list(struct(column_name AS name, kinds, digits))
                FILTER (WHERE kept AND catalog_type IS NULL) AS new_columns""",
         "collect_list(column_name) FILTER (WHERE NOT kept AND NOT is_derived) AS discarded",
         """map_from_entries(collect_list(struct(column_name, fill))
-               FILTER (WHERE kept AND fill IS NOT NULL)) AS fills""",
-    ]
-    return with_catalog_types(fields, catalog).groupBy(*PAIR).agg(*map(F.expr, findings))
+               FILTER (WHERE kept AND fill IS NOT NULL AND value_count < file_rows)) AS fills""",
+    )
 
 
 def _stays_nested(rules: FeedRules) -> str:
     """SQL over one field of one file: has it a value that the transform leaves non-scalar?"""
-    nested = f"(kinds & {kinds.OBJECT}) <> 0"
     if rules.array_columns is None:
-        return nested
+        return "false"
     becomes_text = is_one_of("column_name", rules.array_columns)
-    return f"{nested} OR ((kinds & {kinds.ARRAY}) <> 0 AND NOT {becomes_text})"
+    return f"{kinds.some(kinds.ARRAY | kinds.OBJECT)} AND NOT {becomes_text}"

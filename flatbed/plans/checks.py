@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions import value_types as kinds
-from flatbed.functions.json_lines import is_record
 from flatbed.functions.sql_text import literal
+from flatbed.operators.blocks import is_record
 from flatbed.operators.feed_rows import IS_BLANK
 from flatbed.operators.grouping import aggregate, top_per_group
 from flatbed.operators.routing import PAIR, is_routed, route
-from flatbed.operators.validation import TYPE_CONFLICT, inspect_files, with_catalog_types
+from flatbed.operators.validation import inspect_files, type_conflict, with_catalog_types
 from flatbed.sources.archive import Archive
 
 _PLAIN_IDENTIFIER = literal(r"\A[a-z_][a-z0-9_]*\z")
@@ -67,9 +67,9 @@ def quarantine_malformed_lines(
 def detect_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns into which different fields of one file would collapse, with those fields' paths."""
     archive = Archive(spark, data_dir)
-    sent = archive.feed_rows(archive.json_routes).cells().where("NOT is_derived")
-    paths = sent.select(*PAIR, "column_name", "path").distinct()
-    collisions = aggregate(paths, [*PAIR, "column_name"], "collect_list(path) AS paths")
+    chunks = archive.feed_rows(archive.json_routes).chunks()
+    paths = chunks.selectExpr(*PAIR, "column_name", "explode(paths) AS path")
+    collisions = aggregate(paths, [*PAIR, "column_name"], "collect_set(path) AS paths")
     dotted = "transform(paths, path -> array_join(from_json(path, 'array<string>'), '.'))"
     return archive.landed(collisions.where("size(paths) > 1")).selectExpr(
         *PAIR, "column_name", f"sort_array({dotted}) AS key_paths"
@@ -80,12 +80,16 @@ def detect_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, how many values the existing column can't hold, and one of them."""
     archive = Archive(spark, data_dir)
     feed = archive.feed_rows()
-    cells = with_catalog_types(feed.cells(), archive.catalog)
+    chunks = feed.narrowed(with_catalog_types(feed.chunks(), archive.catalog), type_conflict())
+    is_bad = type_conflict("value_kinds[place]", "length(ltrim('-', substring_index(text, '.', 1)))")
     columns = feed.columns(
         "max(catalog_type) AS catalog_type",
-        "count_if(conflicts) AS bad_values",
-        "min(text) FILTER (WHERE conflicts) AS example",
-        cells=cells.selectExpr("*", f"{TYPE_CONFLICT} AS conflicts").where("conflicts OR shapes_file"),
+        "sum(array_size(bad)) AS bad_values",
+        "min(array_min(bad)) AS example",
+        chunks=chunks.selectExpr(
+            "* EXCEPT (texts, value_kinds)",
+            f"filter(texts, (text, place) -> text IS NOT NULL AND {is_bad}) AS bad",
+        ),
     )
     return archive.landed(columns.where("bad_values > 0")).selectExpr(
         *PAIR, "column_name", "catalog_type AS sql_type", "bad_values", "example"
@@ -97,14 +101,20 @@ def enforce_string_width(
 ) -> DataFrame:
     """The widest value of each text column in UTF-8 bytes, and the files that exceed the limit."""
     archive = Archive(spark, data_dir)
-    width = f"IF((kinds & {kinds.STRING | kinds.ARRAY}) <> 0, octet_length(text), NULL)"
+    is_text = kinds.STRING | kinds.ARRAY
+    sizes = f"""transform(texts, (text, place) ->
+        IF((value_kinds[place] & {is_text}) <> 0, octet_length(text), NULL))"""
+    # A chunk's own summary usually answers both questions without a look at its values.
     columns = archive.feed_rows().columns(
-        f"max({width}) AS width", f"count_if({width} > {max_bytes}) AS wide"
+        f"""max(CASE WHEN {kinds.only(is_text)} THEN max_bytes
+                     WHEN {kinds.some(is_text)} THEN array_max({sizes}) END) AS bytes""",
+        f"""sum(IF(max_bytes > {max_bytes}, size(filter({sizes}, size -> size > {max_bytes})), 0))
+            AS wide""",
     )
     return aggregate(
-        archive.landed(columns.where("width IS NOT NULL")),
+        archive.landed(columns.where("bytes IS NOT NULL")),
         ["table_name", "column_name"],
-        "BIGINT(max(width)) AS max_bytes",
+        "BIGINT(max(bytes)) AS max_bytes",
         "sum(wide) AS wide_values",
         "count_if(wide > 0) AS wide_files",
         "min(file_name) FILTER (WHERE wide > 0) AS first_wide_file",
@@ -114,8 +124,10 @@ def enforce_string_width(
 def sample_illegal_columns(spark: SparkSession, data_dir: str, samples: int = 20) -> DataFrame:
     """The first few values of each column whose name isn't a plain SQL identifier."""
     archive = Archive(spark, data_dir)
-    # Columns whose fate depends on their file all have plain names, so candidates are enough.
-    values = archive.feed_rows().candidate_values()
-    illegal = archive.landed(values.where(f"column_name NOT RLIKE {_PLAIN_IDENTIFIER}"))
-    first = top_per_group(illegal, ["table_name", "column_name"], "text", samples, "sample_no")
-    return first.selectExpr("table_name", "column_name", "sample_no", "text AS value_text")
+    is_illegal = f"column_name NOT RLIKE {_PLAIN_IDENTIFIER}"
+    feed = archive.feed_rows()
+    # Columns whose fate depends on their file all have plain names, so no file needs summing up.
+    illegal = archive.landed(feed.chunks().where(f"{is_illegal} AND {feed.may_stay}"))
+    values = illegal.selectExpr("*", "explode(array_compact(texts)) AS value_text")
+    first = top_per_group(values, ["table_name", "column_name"], "value_text", samples, "sample_no")
+    return first.select("table_name", "column_name", "sample_no", "value_text")

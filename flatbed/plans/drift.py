@@ -21,7 +21,7 @@ def detect_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the columns that its existing table lacks, with the type that each would get."""
     archive = Archive(spark, data_dir)
     feed, is_new = archive.feed_rows(), is_new_column(archive.catalog)
-    columns = feed.columns(cells=feed.cells().where(f"shapes_file OR {is_new}")).where(is_new)
+    columns = feed.columns(chunks=feed.chunks(is_new)).where(is_new)
     return archive.landed(columns).select(*PAIR, "column_name", "sql_type", "value_count")
 
 
@@ -29,14 +29,11 @@ def profile_new_columns(spark: SparkSession, data_dir: str, top: int = 20) -> Da
     """The most frequent values of each new column, over the rows of the files that have it."""
     archive = Archive(spark, data_dir)
     is_new = is_new_column(archive.catalog)
-    feed = archive.feed_rows(landed_only=True).staged()
-    columns = feed.columns(
-        "count(text) FILTER (WHERE first_of_name) AS rows_with_value",
-        cells=feed.cells().where(f"shapes_file OR {is_new}"),
-    ).where(is_new)
-    columns = storage.checkpoint(columns)
-    sent = feed.values(columns).where(is_new).selectExpr(*_COLUMN, "text", "1L AS rows")
-    gaps = columns.selectExpr(*_COLUMN, "fill AS text", "file_rows - rows_with_value AS rows")
+    profile = archive.feed_rows(landed_only=True).profile(is_new)
+    sent = profile.values.where(is_new).selectExpr(*_COLUMN, "text", "value_count AS rows")
+    gaps = profile.fields.where(f"kept AND {is_new}").selectExpr(
+        *_COLUMN, "fill AS text", "file_rows - rows_with_value AS rows"
+    )
     counts = aggregate(
         sent.union(gaps.where("rows > 0")),
         [*_COLUMN, "text AS value_text"],
@@ -135,8 +132,7 @@ def suggest_column_renames(
     in, and those sets are counted; their number depends on a table's width, not on its length.
     """
     archive = Archive(spark, data_dir)
-    feed = archive.feed_rows(landed_only=True).staged()
-    columns = storage.checkpoint(feed.columns().select(*PAIR, "column_name", "is_derived"))
+    profile = archive.feed_rows(landed_only=True).profile()
     is_new = is_new_column(archive.catalog)
 
     def count_column_sets(rows: DataFrame, by: str) -> DataFrame:
@@ -153,7 +149,7 @@ def suggest_column_renames(
             "table_name", "old_column", "explode(new) AS new_column", "count"
         )
 
-    values = feed.values(columns).where(f"NOT {IS_EMPTY_TEXT}")
+    values = profile.values.where(f"NOT {IS_EMPTY_TEXT}")
     value_sets = storage.checkpoint(count_column_sets(values, "text"))
     sizes = aggregate(
         value_sets.selectExpr("*", "explode(concat(old, new)) AS column_name"), _COLUMN, "sum(count)"
@@ -169,5 +165,5 @@ def suggest_column_renames(
             "shared_values / (old_values + new_values - shared_values) AS similarity",
         )
         .where(F.col("similarity") >= min_similarity)
-        .join(old_with_new(count_column_sets(columns, "file_name")), pair, "left_anti")
+        .join(old_with_new(count_column_sets(profile.fields.where("kept"), "file_name")), pair, "left_anti")
     )

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatbed import storage
-from flatbed.functions.json_lines import decode_record
 from flatbed.functions.sql_text import literal
+from flatbed.operators.blocks import decode_blocks
 from flatbed.operators.components import connected_components
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR, sole_table
@@ -32,10 +31,10 @@ def learn_file_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     route; files of some landing days are kept out of that, with the role ``test``.
     """
     archive = Archive(spark, data_dir)
-    records = archive.lines().withColumn("record", decode_record(F.col("body")))
+    blocks = decode_blocks(archive.lines(), ["file_name"]).where("records > 0")
     # Every file gets a field that no feed can send, so that all files meet all tables in the join.
-    fields = records.selectExpr(
-        "file_name", "explode(array_append(record.leaves.name, 'ANY')) AS field"
+    fields = blocks.selectExpr(
+        "file_name", "explode(array_append(chunks.column_name, 'ANY')) AS field"
     )
     files = archive.files().selectExpr(
         "file_name",

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions import value_types as kinds
-from flatbed.functions.json_lines import decode_record, record_fields
-from flatbed.operators.feed_rows import IS_EMPTY_TEXT, raw_leaves
+from flatbed.operators.blocks import count_fields, decode_blocks
+from flatbed.operators.feed_rows import IS_EMPTY_TEXT
 from flatbed.operators.grouping import SKETCH_PRECISION, aggregate
-from flatbed.operators.routing import route
+from flatbed.operators.routing import PAIR, route
 from flatbed.session import collect_metadata, local_table
 from flatbed.sources.archive import Archive
 
@@ -19,39 +19,50 @@ _COLUMN = ["table_name", "column_name"]
 
 def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every JSON record as a row, so that new fields need no schema change."""
-    return raw_leaves(Archive(spark, data_dir).lines()).selectExpr(
+    blocks = decode_blocks(Archive(spark, data_dir).lines(), ["file_name"], ["line_no"], merge=False)
+    leaves = blocks.selectExpr("file_name", "line_no", "inline(chunks)").selectExpr(
+        "file_name",
+        "column_name",
+        "inline(arrays_zip(line_no, value_kinds, texts)) AS (line_no, kinds, text)",
+    )
+    return leaves.where("text IS NOT NULL").selectExpr(
         "file_name",
         "line_no",
         "column_name",
-        f"""CASE kind WHEN {kinds.STRING} THEN 'string'
-                      WHEN {kinds.BOOLEAN} THEN 'boolean'
-                      WHEN {kinds.ARRAY} THEN 'array'
-                      ELSE 'number' END AS json_type""",
+        f"""CASE kinds WHEN {kinds.STRING} THEN 'string'
+                       WHEN {kinds.BOOLEAN} THEN 'boolean'
+                       WHEN {kinds.ARRAY} THEN 'array'
+                       ELSE 'number' END AS json_type""",
         "text AS value_text",
     )
 
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON feed's whole nested schema, inside arrays too, with how common each field is."""
-    fields = _json_lines(spark, data_dir).withColumn("fields", record_fields(F.col("body")))
     per_file = aggregate(
-        fields.selectExpr("file_name", "table_name", "inline(fields)"),
-        ["file_name", "table_name", "path"],
-        "bit_or(kind) AS kinds",
-        "count(*) AS value_count",
+        count_fields(_json_lines(spark, data_dir), PAIR),
+        [*PAIR, "field_path"],
+        "bit_or(kinds) AS kinds",
+        "sum(value_count) AS value_count",
     )
     return aggregate(
         per_file,
-        ["table_name", "path AS field_path"],
-        f"""CASE WHEN bit_or(kinds) = {kinds.OBJECT} THEN 'struct'
-                 WHEN bit_or(kinds) = {kinds.ARRAY} THEN 'array'
-                 WHEN bit_or(kinds) = {kinds.BOOLEAN} THEN 'boolean'
-                 WHEN bit_or(kinds) = {kinds.INTEGER} THEN 'bigint'
-                 WHEN (bit_or(kinds) & ~{kinds.ANY_INTEGER}) = 0 THEN 'decimal'
-                 WHEN (bit_or(kinds) & ~{kinds.ANY_NUMBER}) = 0 THEN 'double'
-                 ELSE 'string' END AS field_type""",
+        ["table_name", "field_path"],
+        "bit_or(kinds) AS kinds",
         "sum(value_count) AS value_count",
         "count(*) AS file_count",
+    ).selectExpr(
+        "table_name",
+        "field_path",
+        f"""CASE WHEN {kinds.only(kinds.OBJECT)} THEN 'struct'
+                 WHEN {kinds.only(kinds.ARRAY)} THEN 'array'
+                 WHEN {kinds.only(kinds.BOOLEAN)} THEN 'boolean'
+                 WHEN {kinds.only(kinds.INTEGER)} THEN 'bigint'
+                 WHEN {kinds.only(kinds.ANY_INTEGER)} THEN 'decimal'
+                 WHEN {kinds.only(kinds.ANY_NUMBER)} THEN 'double'
+                 ELSE 'string' END AS field_type""",
+        "value_count",
+        "file_count",
     )
 
 
@@ -70,13 +81,12 @@ def infer_schema_from_sample(
     sample = lines.join(F.broadcast(sizes), "table_name").where(
         f"{draw} < greatest({share}D, {min_lines} / table_lines)"
     )
-    records = sample.withColumn("record", decode_record(F.col("body"))).where("record IS NOT NULL")
-    # Every record also counts under a null name, which gives the sample's size in the same pass.
-    names = "explode(array_append(array_distinct(record.leaves.name), NULL)) AS column_name"
+    keys = ["table_name", "table_lines"]
+    # Each block's records also count under a null name, which gives the sample's size in one pass.
+    chunks = decode_blocks(sample, keys).selectExpr("*", "inline(array_append(chunks, NULL))")
+    having = "sum(coalesce(value_count - (size(texts) - row_count), records)) AS count"
     return (
-        records.selectExpr("table_name", "table_lines", names)
-        .groupBy("table_name", "table_lines", "column_name")
-        .count()
+        aggregate(chunks, [*keys, "column_name"], having)
         .selectExpr(
             *_COLUMN,
             "count / max(count) OVER (PARTITION BY table_name) AS approx_share",
@@ -88,15 +98,15 @@ def infer_schema_from_sample(
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every column after the transform: type, fill, distinct values, range."""
-    feed = Archive(spark, data_dir).feed_rows(landed_only=True).staged()
+    profile = Archive(spark, data_dir).feed_rows(landed_only=True).profile()
     per_value = aggregate(
-        feed.values(feed.columns()),
+        profile.values,
         [*_COLUMN, "text"],
-        "count(*) AS occurrences",
+        "sum(value_count) AS occurrences",
         "bit_or(kinds) AS kinds",
         "max(digits) AS digits",
     )
-    number = f"IF((kinds & {kinds.ANY_NUMBER}) <> 0, DOUBLE(text), NULL)"
+    number = f"IF({kinds.some(kinds.ANY_NUMBER)}, DOUBLE(text), NULL)"
     per_column = aggregate(
         per_value,
         _COLUMN,
@@ -108,7 +118,7 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         f"min({number}) AS min_number",
         f"max({number}) AS max_number",
     )
-    sizes = aggregate(feed.frame, ["table_name"], "count_if(is_row) AS table_rows")
+    sizes = aggregate(profile.fields, ["table_name"], "sum(row_count) AS table_rows")
     return per_column.join(sizes, "table_name").selectExpr(
         *_COLUMN,
         f"{kinds.NARROWEST_TYPE} AS sql_type",
@@ -124,15 +134,15 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_fill_rates_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """By landing day, the share of each table's rows that fill each column that it ever had."""
     archive = Archive(spark, data_dir)
-    fields = archive.feed_rows().fields("count_if(first_filled_of_name) AS filled")
+    filled = f"array_size(filter(slice(texts, 1, row_count), text -> NOT {IS_EMPTY_TEXT}))"
+    fields = archive.feed_rows().fields(f"sum(coalesce({filled}, row_count)) AS filled")
     daily = aggregate(
-        fields.join(archive.files(), "file_name"),
-        ["table_name", "to_date(landed_at) AS day", "IF(kept, column_name, NULL) AS column_name"],
+        fields.where("kept OR column_name IS NULL").join(archive.files(), "file_name"),
+        ["table_name", "to_date(landed_at) AS day", "column_name"],
         "sum(filled) AS filled",
-        "sum(rows_opened) AS rows_opened",
     )
-    daily = storage.checkpoint(daily)
-    days = aggregate(daily, ["table_name", "day"], "sum(rows_opened) AS total_rows")
+    daily = storage.stage(daily, "daily")
+    days = daily.where("column_name IS NULL").selectExpr("table_name", "day", "filled AS total_rows")
     columns = daily.where("column_name IS NOT NULL").select(*_COLUMN).distinct()
     return (
         days.where("total_rows > 0")
@@ -152,7 +162,7 @@ def column_fill_rates_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each raw field's distinct values. Only fixed-size sketches are shuffled."""
     # The sketch passes over empty strings, so it is given hashes.
-    hashes = raw_leaves(_json_lines(spark, data_dir)).selectExpr(*_COLUMN, "xxhash64(text) AS hash")
+    hashes = _raw_values(spark, data_dir).selectExpr(*_COLUMN, "xxhash64(text) AS hash")
     return aggregate(
         hashes,
         _COLUMN,
@@ -170,7 +180,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     tolerance = share / 10
     candidates, tracked = int(1 / (share - 2 * tolerance)) + 1, int(4 / tolerance)
     sketches = aggregate(
-        raw_leaves(_json_lines(spark, data_dir)),
+        _raw_values(spark, data_dir),
         _COLUMN,
         f"approx_top_k(text, {candidates}, {tracked}) AS top",
         "count(*) AS column_values",
@@ -183,3 +193,10 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
 def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     return route(archive.lines(), archive.json_routes)
+
+
+def _raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``table_name``, ``column_name`` and ``text`` of every leaf in the JSON feeds."""
+    blocks = decode_blocks(_json_lines(spark, data_dir), ["table_name"])
+    chunks = blocks.selectExpr("table_name", "inline(chunks)")
+    return chunks.selectExpr(*_COLUMN, "explode(texts) AS text").where("text IS NOT NULL")

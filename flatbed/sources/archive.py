@@ -87,11 +87,16 @@ class Archive:
     def feed_rows(self, routes: list[Route] | None = None, landed_only: bool = False) -> FeedRows:
         """The transformed rows of the files of all routes, or of the given ones.
 
-        A job that sums rows up per file should apply :meth:`landed` afterwards. That is cheaper
-        than ``landed_only``, which joins every line.
+        A job that sums rows up per file should apply :meth:`landed` afterwards, which saves the
+        extra look at the file names that ``landed_only`` takes.
         """
         routes = self.routes if routes is None else routes
-        lines = self.landed(self.lines()) if landed_only else self.lines()
+        lines = self.lines()
+        if landed_only:
+            # Once stored, the few unlisted files have a known size, which spares the lines a shuffle.
+            names = self.table("feed_lines").select("file_name").distinct()
+            unlisted = storage.stage(names.join(self.files(), "file_name", "left_anti"), "unlisted")
+            lines = lines.join(unlisted, "file_name", "left_anti")
         return FeedRows.parse(route(lines, routes), routes)
 
     def scan(self, consume: Callable[[DataFrame], None], only: DataFrame | None = None) -> None:

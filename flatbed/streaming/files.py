@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flatbed.functions.sql_text import is_one_of
 from flatbed.loading.loader import Loader
-from flatbed.operators.feed_rows import raw_leaves
+from flatbed.operators.blocks import decode_blocks
 from flatbed.operators.grouping import aggregate
-from flatbed.operators.routing import Route, route
+from flatbed.operators.routing import PAIR, Route, route
 from flatbed.operators.transforms import BUILT_IN
 from flatbed.operators.validation import Catalog, is_new_column
 from flatbed.sources.landing import LandingFolder
@@ -50,18 +50,14 @@ def watch_drift(
         if each.is_json and not each.rules.unnest and each.table_name in catalog
     ]
     removed = sorted({name for rules in BUILT_IN.values() for name in rules.removable})
-    leaves = raw_leaves(route(lines, watched))
-    unknown = leaves.where(f"{is_new_column(catalog)} AND NOT {is_one_of('column_name', removed)}")
+    chunks = decode_blocks(route(lines, watched), PAIR).selectExpr(*PAIR, "inline(chunks)")
+    unknown = chunks.where(f"{is_new_column(catalog)} AND NOT {is_one_of('column_name', removed)}")
 
     def merge(fields: DataFrame) -> DataFrame:
-        key = ["table_name", "column_name"]
-        # Summing by file first uses a hash table; a minimum of strings needs sorted input.
-        per_file = aggregate(fields, [*key, "example_file"], "sum(value_count) AS value_count")
-        return aggregate(
-            per_file, key, "sum(value_count) AS value_count", "min(example_file) AS example_file"
-        )
+        measures = "sum(value_count) AS value_count", "min(example_file) AS example_file"
+        return aggregate(fields, ["table_name", "column_name"], *measures)
 
     sightings = unknown.selectExpr(
-        "table_name", "column_name", "1L AS value_count", "file_name AS example_file"
+        "table_name", "column_name", "BIGINT(value_count) AS value_count", "file_name AS example_file"
     )
     return merging_job(sightings, merge, folder)
