@@ -1,48 +1,34 @@
-"""The command line: ``python -m flatbed --config FILE COMMAND``, or the same under spark-submit."""
+"""The command line: ``python -m flatbed COMMAND``, or the same under spark-submit."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from flatbed.loading.loader import REPLAY_ERRORS, Loader, LoadReport
+from flatbed.loading.loader import REPLAY_ERRORS, Loader
 from flatbed.loading.snapshot import write_snapshot
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import Route
+from flatbed.plans import all_jobs
 from flatbed.session import collect_metadata
 from flatbed.sinks.catalog import CatalogWarehouse
 from flatbed.sinks.jdbc import JdbcWarehouse
 from flatbed.sinks.journal import Journal
+from flatbed.sources.archive import Archive
 from flatbed.sources.landing import LandingFolder
+from flatbed.sources.restore import restore_files
 from flatbed.streaming.files import load_arrivals
-from flatbed.streaming.jobs import catch_up
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a load left files in the queue."""
     options = _parser().parse_args(arguments)
-    config = json.loads(options.config.read_text())
-    spark = SparkSession.builder.appName("flatbed").getOrCreate()
-    loader = build_loader(spark, config)
-    landing = LandingFolder(spark, config["landing"])
-
-    if options.command == "load":
-        if options.name is None:
-            return _print_summary(loader.load(landing.listing(), force=options.force))
-        return _print_summary(loader.run(landing, options.name, force=options.force))
-    if options.command == "snapshot":
-        write_snapshot(loader, landing.listing(), options.folder)
-        return 0
-    watcher = load_arrivals(loader, landing, f"{config['journal']}/watcher")
-    if options.every is None:
-        catch_up(watcher)
-    else:
-        watcher.trigger(processingTime=options.every).start().awaitTermination()
-    return 0
+    return options.run(options) or 0
 
 
 def build_loader(spark: SparkSession, config: Mapping) -> Loader:
@@ -58,10 +44,16 @@ def build_loader(spark: SparkSession, config: Mapping) -> Loader:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("flatbed", description="Load event feeds into flat tables.")
-    parser.add_argument("--config", type=Path, required=True, help="folders and routes, as JSON")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add_command(name: str, run, needs_config: bool = False) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        if needs_config:
+            command.add_argument("config", type=_read_json, help="folders and routes, as JSON")
+        return command
 
-    load = commands.add_parser("load", help="load landed files, or replay failed ones")
+    load = add_command("load", _load, needs_config=True)
     load.add_argument(
         "name",
         nargs="?",
@@ -69,15 +61,32 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--force", action="store_true", help="also load files that loaded before")
 
-    watch = commands.add_parser("watch", help="load files as they land")
+    watch = add_command("watch", _watch, needs_config=True)
     watch.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
 
-    snapshot = commands.add_parser("snapshot", help="write an archive for the checks and reports")
-    snapshot.add_argument("folder", help="a folder that doesn't hold an archive yet")
+    snapshot = add_command("snapshot", _snapshot, needs_config=True)
+    snapshot.add_argument("archive", help="a folder that doesn't hold an archive yet")
+
+    restore = add_command("restore", _restore)
+    restore.add_argument("archive")
+    restore.add_argument("folder", help="a new landing folder")
+
+    run = add_command("run", _run)
+    run.add_argument("job", choices=all_jobs(), metavar="job", help="see the command 'jobs'")
+    run.add_argument("archive")
+    run.add_argument("--output", help="a new folder for the result; default: show its first rows")
+
+    add_command("jobs", _list_jobs)
     return parser
 
 
-def _print_summary(report: LoadReport) -> int:
+def _load(options: argparse.Namespace) -> int:
+    """Load landed files, or replay failed ones."""
+    loader, landing = _open(options.config)
+    if options.name is None:
+        report = loader.load(landing.listing(), force=options.force)
+    else:
+        report = loader.run(landing, options.name, force=options.force)
     totals = aggregate(
         report.outcomes,
         ["coalesce(table_name, '-') AS table_name", "status"],
@@ -88,3 +97,49 @@ def _print_summary(report: LoadReport) -> int:
     for table, status, files, rows in summary:
         print(f"{table}\t{status}\t{files} files\t{rows} rows")
     return int(any(row.status in ("failed", "missing") for row in summary))
+
+
+def _watch(options: argparse.Namespace) -> None:
+    """Load files as they land."""
+    load_arrivals(*_open(options.config), f"{options.config['journal']}/watcher", options.every)
+
+
+def _snapshot(options: argparse.Namespace) -> None:
+    """Store landed files, routes, table layouts, log and queue as an archive."""
+    loader, landing = _open(options.config)
+    write_snapshot(loader, landing.listing(), options.archive)
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Write an archive's files back to a landing folder."""
+    archive = Archive(_session(), options.archive)
+    restore_files(archive.files(), archive.table("feed_lines"), options.folder)
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Run a check, report or trial load on an archive."""
+    result = all_jobs()[options.job](_session(), options.archive)
+    if options.output is None:
+        result.show(truncate=60)
+    else:
+        result.write.parquet(options.output)
+
+
+def _list_jobs(_options: argparse.Namespace) -> None:
+    """List the jobs that the command 'run' takes."""
+    for name, job in all_jobs().items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _open(config: Mapping) -> tuple[Loader, LandingFolder]:
+    spark = _session()
+    landing = LandingFolder(spark, config["landing"], config.get("percent_encoded", False))
+    return build_loader(spark, config), landing
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.getOrCreate()
+
+
+def _read_json(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))

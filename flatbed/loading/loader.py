@@ -37,6 +37,14 @@ class LoadReport:
     outcomes: DataFrame
     #: Per table, the columns that the run added to it or created it with.
     new_columns: Mapping[str, Sequence[NewColumn]]
+    #: Per table, what its transforms or its warehouse raised. All its files have failed then.
+    table_errors: Mapping[str, Exception]
+
+    def checked(self) -> LoadReport:
+        """This report, unless a whole table failed: then that table's error is raised."""
+        for error in self.table_errors.values():
+            raise error
+        return self
 
 
 class Loader:
@@ -87,13 +95,12 @@ class Loader:
         """
         catalog = {name: table.columns() for name, table in self.tables.items()}
         skips = not force and self.journal.has_events()
-        plan, wanted = self._plan(source, only, skips), None
-        if skips or only is not None:
-            plan = storage.stage(plan, "plan")
-            wanted = plan.where("status IS NULL").select("file_name")
-
-        with storage.temporary_folder(self._spark, "staging") as folder:
-            staging = StagingArea(self._spark, self.routes, folder)
+        with storage.scratch_scope():
+            plan, wanted = self._plan(source, only, skips), None
+            if skips or only is not None:
+                plan = storage.stage(plan, "plan")
+                wanted = plan.where("status IS NULL").select("file_name")
+            staging = StagingArea(self._spark, self.routes)
             unreadable = source.scan(staging.add, wanted)
             staging.run_custom_transforms()
             findings = plan.join(inspect_files(staging.feed(), catalog), PAIR, "left")
@@ -177,7 +184,7 @@ class Loader:
             self.journal.enqueue(failures.selectExpr("file_name", f"{now} AS sent_at"))
         extended = {name: columns for name, columns in new_columns.items() if catalog[name]}
         self.journal.log(_audit_events(outcomes, extended).selectExpr("*", f"{now} AS logged_at"))
-        return LoadReport(outcomes, new_columns)
+        return LoadReport(outcomes, new_columns, staging.errors | errors)
 
 
 def _mark(rows: DataFrame, members: DataFrame | None, keys: list[str], flag: str) -> DataFrame:

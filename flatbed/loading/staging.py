@@ -25,9 +25,9 @@ logger = logging.getLogger(__name__)
 
 
 class StagingArea:
-    """Feed rows in an empty scratch ``folder``, those of each route in a subfolder of their own."""
+    """Feed rows in the scratch space, those of each route in a subfolder of their own."""
 
-    def __init__(self, spark: SparkSession, routes: Sequence[Route], folder: str):
+    def __init__(self, spark: SparkSession, routes: Sequence[Route]):
         #: Per table, the column types that its custom transforms produced.
         self.declared_types: dict[str, dict[str, str]] = {}
         #: Per table, the error that its custom transforms raised.
@@ -36,7 +36,7 @@ class StagingArea:
         self._routes = list(routes)
         self._plain_routes = [each for each in routes if not each.is_custom]
         self._custom_routes = [each for each in routes if each.is_custom]
-        self._folder = folder
+        self._folder = storage.scratch_folder(spark, "staging")
         self._row_parts: list[str] = []
         self._line_parts: list[str] = []
         self._row_schema: StructType | None = None

@@ -30,7 +30,7 @@ def compact(
     place = F.expr("xxhash64(_metadata.file_path, _metadata.row_index)")
     rows = table.withColumns({**partition_by, "_place": place})
     rows = rows.withColumn("_partition", F.struct(*partition_by))
-    piece = F.lit(0)
+    piece, rows_per_file = F.lit(0), 0
     if (stored_bytes := input_bytes(table)) > target_file_bytes:
         rows_per_file = max(1, table.count() * target_file_bytes // stored_bytes)
         large = (
@@ -43,5 +43,7 @@ def compact(
         piece = F.expr("pmod(_place, coalesce(_files, 1))")
 
     grouped = rows.repartition("_partition", piece).drop("_partition", "_place", "_files")
-    grouped.write.partitionBy(*partition_by).parquet(folder)
+    # Pieces of one partition that meet in a task would otherwise end up in one oversized file.
+    writer = grouped.write.option("maxRecordsPerFile", rows_per_file * 3 // 2)
+    writer.partitionBy(*partition_by).parquet(folder)
     return table.sparkSession.read.schema(grouped.schema).parquet(storage.escape_glob(folder))

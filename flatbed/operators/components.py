@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatbed import storage
+from flatbed.session import ship_with_tasks
 
-# Executors get this module with the tasks, so the package needn't be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 #: A graph that has shrunk to this many edges, 16 MB, is finished in a single task.
 MAX_LOCAL_EDGES = 1_000_000
@@ -28,7 +26,7 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     a constant factor, so passes grow with the logarithm of the largest component (Lacki, Mirrokni
     and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 
-    Both sides of every join are checkpointed. That keeps plans short, and lets adaptive execution
+    Both sides of every join are stored. That keeps plans short, and lets adaptive execution
     split the partition of a node with very many edges.
     """
     edges = _simplify(edges)
@@ -38,24 +36,23 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
         merges.append(merge)
         edges = _simplify(_rename(_rename(edges, "a", merge), "b", merge))
 
-    components = storage.checkpoint(
-        edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
-    )
+    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
+    components = storage.stage(labels, "components")
     for merge in reversed(merges):
-        components = storage.checkpoint(_rename(merge, "component", components))
+        components = storage.stage(_rename(merge, "component", components), "components")
     return components
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return storage.checkpoint(ordered.distinct())
+    return storage.stage(ordered.distinct(), "edges")
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     first_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
     candidates = edges.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS candidate")
     first = F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS component")
-    return storage.checkpoint(candidates.groupBy("node").agg(first))
+    return storage.stage(candidates.groupBy("node").agg(first), "merges")
 
 
 def _rename(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ def with_row_number(rows: DataFrame, group: str, order: Sequence[str], name: str
 def _in_ranges(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Cut the sorted rows into numbered ranges of about equal size.
 
-    The cuts come from a sample, so they are checkpointed: every reader, and every retried task,
-    must see the same ones.
+    The cuts come from a sample, so they are stored: every reader, and every retried task, must
+    see the same ones.
     """
     ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
-    return storage.checkpoint(ranged)
+    return storage.stage(ranged, "ranges")

@@ -6,7 +6,26 @@ tests compare the two.
 
 from __future__ import annotations
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """The public functions of this package that take ``spark`` and ``data_dir``, by name."""
+    modules = [import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def sql_statements() -> dict[str, str]:

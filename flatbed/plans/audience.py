@@ -99,12 +99,12 @@ def stitch_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(archive.table("reader_envelopes").selectExpr("user_id", "coalesce(device.deviceId, '')"))
         .where("user_id IS NOT NULL")
     )
-    sightings = storage.checkpoint(sightings.distinct())
+    sightings = storage.stage(sightings.distinct(), "sightings")
     devices = with_group_totals(
         sightings.where("device <> ''"), ["device"], "user_id", {"owner": ("min", "user_id")}
     )
     deviceless = sightings.where("device = ''").selectExpr("user_id", "BIGINT(NULL)")
-    links = storage.checkpoint(devices.select("user_id", "owner").union(deviceless))
+    links = storage.stage(devices.select("user_id", "owner").union(deviceless), "links")
     components = connected_components(links.toDF("a", "b")).toDF("user_id", "component")
 
     # A device counts for its owner alone, so a group's devices are a plain sum.

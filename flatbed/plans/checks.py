@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions import value_types as kinds
-from flatbed.functions.sql_text import literal
+from flatbed.functions.sql_text import is_one_of, literal
 from flatbed.operators.blocks import is_record
 from flatbed.operators.feed_rows import IS_BLANK
 from flatbed.operators.grouping import aggregate, top_per_group
@@ -38,6 +38,31 @@ def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.landed(findings.selectExpr(*PAIR, "explode(defects) AS reason"))
 
 
+def audit_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads that a run would log: each sound file's rows per table, after the transform."""
+    files = _inspected_files(Archive(spark, data_dir))
+    return files.where("error IS NULL").selectExpr(*PAIR, "coalesce(row_count, 0) AS row_count")
+
+
+def audit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors that a run would log: each defective file's first defect, and the rows held up."""
+    files = _inspected_files(Archive(spark, data_dir))
+    return files.where("error IS NOT NULL").selectExpr(*PAIR, "error", "row_count AS rows_held_up")
+
+
+def audit_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a run would add to existing tables, each with the file that brings it."""
+    archive = Archive(spark, data_dir)
+    extends_table = f"error IS NULL AND {is_one_of('table_name', archive.catalog)}"
+    return aggregate(
+        _inspected_files(archive).where(extends_table).selectExpr("*", "inline(new_columns)"),
+        ["table_name", "name AS column_name"],
+        "bit_or(kinds) AS kinds",
+        "max(digits) AS digits",
+        "min(struct(landed_at, file_name)).file_name AS file_name",
+    ).selectExpr("table_name", "column_name", f"{kinds.NARROWEST_TYPE} AS sql_type", "file_name")
+
+
 def quarantine_malformed_lines(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -131,3 +156,10 @@ def sample_illegal_columns(spark: SparkSession, data_dir: str, samples: int = 20
     values = illegal.selectExpr("*", "explode(array_compact(texts)) AS value_text")
     first = top_per_group(values, ["table_name", "column_name"], "value_text", samples, "sample_no")
     return first.select("table_name", "column_name", "sample_no", "value_text")
+
+
+def _inspected_files(archive: Archive) -> DataFrame:
+    """Each landed file and route, empty files too, with its findings and its first ``error``."""
+    findings = inspect_files(archive.feed_rows(), archive.catalog)
+    files = route(archive.files(), archive.routes).join(findings, PAIR, "left")
+    return files.selectExpr("*", "get(defects, 0) AS error")

@@ -150,7 +150,7 @@ def suggest_column_renames(
         )
 
     values = profile.values.where(f"NOT {IS_EMPTY_TEXT}")
-    value_sets = storage.checkpoint(count_column_sets(values, "text"))
+    value_sets = storage.stage(count_column_sets(values, "text"), "column-sets")
     sizes = aggregate(
         value_sets.selectExpr("*", "explode(concat(old, new)) AS column_name"), _COLUMN, "sum(count)"
     )

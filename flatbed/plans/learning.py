@@ -87,9 +87,11 @@ def cluster_error_messages(
     per_file = aggregate(
         errors, [*PAIR, "signature"], "count(*) AS errors", "max(logged_at) AS last_seen_at"
     )
-    per_file = storage.checkpoint(per_file)
-    signatures = aggregate(per_file, ["signature"], "sum(errors) AS errors")
-    signatures = storage.checkpoint(signatures.selectExpr("*", "xxhash64(signature) AS node"))
+    per_file = storage.stage(per_file, "errors")
+    signatures = aggregate(
+        per_file, ["signature", "xxhash64(signature) AS node"], "sum(errors) AS errors"
+    )
+    signatures = storage.stage(signatures, "signatures")
 
     components = connected_components(_similar_signatures(signatures, min_similarity))
     members = signatures.join(components, "node", "left").selectExpr(
@@ -100,7 +102,7 @@ def cluster_error_messages(
         "signature", "top.signature AS cause", "cluster_errors"
     )
     return aggregate(
-        per_file.join(storage.checkpoint(clusters), "signature"),
+        per_file.join(storage.stage(clusters, "clusters"), "signature"),
         ["xxhash64(cause) AS cluster_id", "cause", "cluster_errors", *PAIR],
         "sum(errors) AS errors",
         "max(last_seen_at) AS last_seen_at",

@@ -28,9 +28,6 @@ from flatbed.sources.archive import Archive
 from flatbed.sources.landing import LandingFolder
 from flatbed.sources.restore import restore_files
 
-#: The session setting that names the database for :func:`load_email_feed_jdbc`.
-JDBC_URL_SETTING = "spark.flatbed.jdbc.url"
-
 BACKFILL_FILE = "feeds/raw/api/ga/backfill/ga-backfill-2024-11-10.json"
 AUDITED_RUN_TIME = datetime(2024, 11, 11, 6, 30, 45, tzinfo=timezone.utc)
 COLLECTION_TABLES = ("ad_requests", "ads", "video_page_impressions")
@@ -79,7 +76,7 @@ def load_one_file(spark: SparkSession, data_dir: str, name: str = BACKFILL_FILE)
         storage.scratch_folder(spark, "landing"),
     )
     loader = trial_loader(archive, [each.table_name for each in archive.routes if each.dir in name])
-    loader.run(folder, name)
+    loader.run(folder, name).checked()
     return loader.journal.events().select("table_name", "msg_type", "column_name", "row_count")
 
 
@@ -115,13 +112,8 @@ def load_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_email_feed_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the email events into a SQL database over JDBC and read them back from there.
-
-    The database is the one in ``spark.flatbed.jdbc.url``. Without that setting a local session
-    uses an embedded one.
-    """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    warehouse = JdbcWarehouse(spark, url) if url else JdbcWarehouse.embedded(spark)
+    """Load the email events into a SQL database over JDBC and read them back from there."""
+    warehouse = JdbcWarehouse.scratch(spark)
     return _load_table(spark, data_dir, "sendgrid", _EXTERNAL_EMAIL_COLUMNS, warehouse)
 
 
@@ -129,7 +121,7 @@ def load_collection_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ad requests, ad impressions and video pages in one run; read all three tables back."""
     archive = Archive(spark, data_dir)
     loader = trial_loader(archive, COLLECTION_TABLES)
-    loader.load(archive)
+    loader.load(archive).checked()
     tables = [
         _read_back(loader, name, _COLLECTION_COLUMNS).selectExpr(f"'{name}' AS table_name", "*")
         for name in COLLECTION_TABLES
@@ -156,7 +148,7 @@ def write_audit_log(
     """Load all feeds at ``run_time`` and return the audit table: loads, errors, added columns."""
     archive = Archive(spark, data_dir)
     loader = trial_loader(archive, clock=lambda: run_time)
-    loader.load(archive)
+    loader.load(archive).checked()
     return loader.journal.events()
 
 
@@ -164,7 +156,7 @@ def dead_letter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all feeds and return the files that this queued for a replay, with table and reason."""
     archive = Archive(spark, data_dir)
     loader = trial_loader(archive)
-    failures = loader.load(archive).outcomes.where("error IS NOT NULL")
+    failures = loader.load(archive).checked().outcomes.where("error IS NOT NULL")
     queued = failures.join(loader.journal.queue(), "file_name", "left_semi")
     return queued.selectExpr(*PAIR, "error AS reason")
 
@@ -173,7 +165,7 @@ def evolve_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all feeds and describe every column afterwards: its type, its origin, how full it is."""
     archive = Archive(spark, data_dir)
     loader = trial_loader(archive)
-    report = loader.load(archive)
+    report = loader.load(archive).checked()
 
     def describe(name: str) -> DataFrame:
         first_files = {each.name: each.first_file for each in report.new_columns.get(name, ())}
@@ -232,7 +224,7 @@ def _load_table(
 ) -> DataFrame:
     archive = Archive(spark, data_dir)
     loader = trial_loader(archive, [name], warehouse)
-    loader.load(archive)
+    loader.load(archive).checked()
     return _read_back(loader, name, columns)
 
 
@@ -252,4 +244,4 @@ def _read_back(loader: Loader, name: str, columns: str) -> DataFrame:
 
 
 def _statuses(report: LoadReport) -> DataFrame:
-    return report.outcomes.drop("error")
+    return report.checked().outcomes.drop("error")

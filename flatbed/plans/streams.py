@@ -23,7 +23,7 @@ from flatbed.sinks.journal import IS_ERROR, IS_LOAD
 from flatbed.sources.archive import Archive
 from flatbed.sources.restore import restore_files
 from flatbed.streaming import events, files
-from flatbed.streaming.jobs import catch_up
+from flatbed.streaming.jobs import run_stream
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("landed_at") <= F.lit(middle).cast("timestamp_ntz")
     for arrivals in (archive.files().where(is_early), archive.files().where(~is_early)):
         landing = restore_files(arrivals, archive.table("feed_lines"), f"{folder}/landing")
-        catch_up(files.load_arrivals(loader, landing, f"{folder}/checkpoint"))
+        files.load_arrivals(loader, landing, f"{folder}/checkpoint")
     return _table_totals(loader)
 
 
@@ -53,7 +53,7 @@ def stream_normalize_reader_events(
     job = events.append_normalized(arriving, READER, storage.scratch_folder(spark, "stream"))
     for delivery in in_batches(envelopes, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        catch_up(job.writer)
+        run_stream(job.writer)
     return job.read().select(
         "envelope_id",
         "user_id",

@@ -22,6 +22,11 @@ MAX_CONCURRENT_JOBS = 8
 MAX_METADATA_ROWS = 200_000
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's code along with the tasks that use it, so executors needn't install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -45,10 +45,11 @@ class BatchTable:
         self._schema = schema
         self._merge = merge
 
-    def add(self, rows: DataFrame, batch_no: int) -> None:
+    def add(self, rows: DataFrame, batch_no: int) -> bool:
+        """Take in a batch. False means that it was in already, and its rows weren't looked at."""
         parts = self._parts()
         if parts and parts[0].last >= batch_no:
-            return
+            return False
         first, absorbed = batch_no, []
         if self._merge:
             while parts and parts[0].last - parts[0].first <= batch_no - first:
@@ -57,6 +58,12 @@ class BatchTable:
             rows = self._merge(rows.unionByName(self._read(absorbed)) if absorbed else rows)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder}/batches-{first}-{batch_no}-{uuid.uuid4().hex}")
+        return True
+
+    def append(self, rows: DataFrame) -> None:
+        """Take in rows as the batch after the last one."""
+        parts = self._parts()
+        self.add(rows, parts[0].last + 1 if parts else 0)
 
     def read(self) -> DataFrame:
         parts = self._parts()

@@ -14,8 +14,12 @@ from flatbed import storage
 from flatbed.functions.value_types import TEXT_TYPE, declared_type_of
 from flatbed.operators.evolution import Columns
 from flatbed.operators.validation import OWN_COLUMN_PREFIX
+from flatbed.session import is_local
 from flatbed.sinks.base import Table
 
+#: The session setting that names a database for trial loads.
+URL_SETTING = "spark.flatbed.jdbc.url"
+
 # Which connection wrote a row. It lets a read split evenly, whatever the data holds.
 _SLICE = f"{OWN_COLUMN_PREFIX}slice"
 _SLICE_COLUMN = {_SLICE: "INTEGER"}
@@ -34,18 +38,24 @@ class JdbcWarehouse:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    schema_prefix: str = ""
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> JdbcWarehouse:
-        """An empty Derby database inside this process, which only a local session can reach."""
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("executors can't reach an embedded database; give a JDBC URL")
+    def scratch(cls, spark: SparkSession) -> JdbcWarehouse:
+        """An empty warehouse: schemas of its own in the database that ``spark.flatbed.jdbc.url`` names.
+
+        Without that setting, a local session gets a Derby database inside its own process.
+        """
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(spark, url, schema_prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        if not is_local(spark):
+            raise RuntimeError(f"executors can't reach an embedded database; set {URL_SETTING}")
         folder = storage.scratch_folder(spark, "database").removeprefix("file:")
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/{{database}};create=true")
 
     def table(self, name: str, database: str = "prod", schema: str = "etl") -> JdbcTable:
-        return JdbcTable(self, database, schema, name)
+        return JdbcTable(self, database, self.schema_prefix + schema, name)
 
 
 class JdbcTable(Table):

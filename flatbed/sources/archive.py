@@ -6,7 +6,6 @@ called ``name`` is the file or folder ``name.parquet``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from flatbed.operators.feed_rows import FeedRows
 from flatbed.operators.routing import Route, route
 from flatbed.operators.validation import Catalog
 from flatbed.session import collect_metadata
-from flatbed.sources.base import spread_lines
+from flatbed.sources.base import Consumer, spread_lines
 
 #: The tables whose shape is fixed. Parsed event tables bring their own schemas.
 SCHEMAS = {
@@ -99,6 +98,6 @@ class Archive:
             lines = lines.join(unlisted, "file_name", "left_anti")
         return FeedRows.parse(route(lines, routes), routes)
 
-    def scan(self, consume: Callable[[DataFrame], None], only: DataFrame | None = None) -> None:
+    def scan(self, consume: Consumer, only: DataFrame | None = None) -> None:
         lines = self.lines()
         consume(lines if only is None else lines.join(only, "file_name", "left_semi"))

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from flatbed.session import input_bytes
 
-_MIN_BYTES_PER_TASK = 1 << 20
-_LINES_PER_BLOCK = 1024
+Consumer = Callable[[DataFrame], None]
+
+_MIN_BYTES_PER_TASK = 512 << 10
+_LINES_PER_RUN = 1024
 
 
 class FileSource(Protocol):
     def files(self) -> DataFrame:
         """A row per landed file, empty ones too: ``file_name`` and ``landed_at``."""
 
-    def scan(
-        self, consume: Callable[[DataFrame], None], only: DataFrame | None = None
-    ) -> DataFrame | None:
+    def scan(self, consume: Consumer, only: DataFrame | None = None) -> DataFrame | None:
         """Hand the lines of all files, or of the ``file_name`` values in ``only``, to ``consume``.
 
         Lines have ``file_name``, ``line_no`` and ``body``. They may come in several portions, and
@@ -32,11 +32,11 @@ class FileSource(Protocol):
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Share out a scan that has too few splits to keep the cores busy with parsing.
 
-    Only small inputs are shuffled. Blocks of consecutive lines stay together, so that per-file
+    Only small inputs are shuffled. Runs of consecutive lines stay together, so that per-file
     aggregates still combine map-side while a large file is split.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, input_bytes(lines) // _MIN_BYTES_PER_TASK + 1)
     if tasks < 2 or 2 * lines.rdd.getNumPartitions() > tasks:
         return lines
-    return lines.repartition(tasks, "file_name", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
+    return lines.repartition(tasks, "file_name", F.expr(f"line_no DIV {_LINES_PER_RUN}"))

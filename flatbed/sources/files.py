@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatbed.errors import NameCollisionError
 from flatbed.functions.csv_lines import csv_fields
 from flatbed.operators.validation import SOURCE_FILE
 from flatbed.session import settings
 
-_WITH_SOURCE = ("*", f"_metadata.file_path AS {SOURCE_FILE}")
+_SOURCE = f"_metadata.file_path AS {SOURCE_FILE}"
 _LISTING_OPTIONS = {"recursiveFileLookup", "pathGlobFilter", "modifiedAfter", "modifiedBefore"}
 
 
 def read_json(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
-    """JSON lines with an inferred nested schema. Bad lines show up in ``_corrupt_record``."""
+    """JSON lines with an inferred nested schema. Bad lines show up in ``_corrupt_record``.
+
+    Left to itself, Spark merges keys that differ only in letter case and reads one of them as null.
+    Here each gets a field of its own: ``URL`` and ``url`` become ``URL`` and ``url~2``.
+    """
+    reader = spark.read.options(**options)
     schema = infer_json_schema(spark, paths, **options)
-    return spark.read.options(**options).json(paths, schema).selectExpr(*_WITH_SOURCE)
+    if (renamed := _with_distinct_names(schema)) == schema:
+        return reader.json(paths, schema).selectExpr("*", _SOURCE)
+    lines = reader.text(paths).where(r"value RLIKE r'\S'").selectExpr("value", _SOURCE)
+    record = F.from_json("value", schema, options).cast(renamed)
+    return lines.withColumn("value", record).select("value.*", SOURCE_FILE)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
@@ -31,29 +43,29 @@ def read_csv(spark: SparkSession, paths: str | list[str], **options: str) -> Dat
         lines = spark.read.options(**options).text(paths)
         (width,) = lines.selectExpr(f"max(size({csv_fields('value')}))").first()
         reader = reader.schema(", ".join(f"_c{place} string" for place in range(width or 1)))
-    return reader.csv(paths).selectExpr(*_WITH_SOURCE)
+    return reader.csv(paths).selectExpr("*", _SOURCE)
 
 
 def infer_json_schema(spark: SparkSession, paths: str | list[str], **options: str) -> T.StructType:
-    """The schema of all records, refusing keys that differ only in letter case.
-
-    Left to itself, Spark merges such keys into one column and reads one of them as null.
-    """
+    """The schema of all records, with keys as they are spelled. Without files it is empty."""
     with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        schema = spark.read.options(**options).json(paths).schema
-    _refuse_case_variants(schema)
-    return schema
+        try:
+            return spark.read.options(**options).json(paths).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return T.StructType()
 
 
-def _refuse_case_variants(data_type: T.DataType, prefix: str = "") -> None:
+def _with_distinct_names(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
-        _refuse_case_variants(data_type.elementType, prefix)
-    elif isinstance(data_type, T.StructType):
-        spellings: dict[str, str] = {}
-        for field in data_type:
-            other = spellings.setdefault(field.name.lower(), field.name)
-            if other != field.name:
-                raise NameCollisionError(
-                    f"{prefix + other!r} and {prefix + field.name!r} differ only in letter case"
-                )
-            _refuse_case_variants(field.dataType, f"{prefix}{field.name}.")
+        return T.ArrayType(_with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    renamed, seen = T.StructType(), Counter()
+    for field in data_type:
+        seen[field.name.lower()] += 1
+        number = seen[field.name.lower()]
+        name = field.name if number == 1 else f"{field.name}~{number}"
+        renamed.add(name, _with_distinct_names(field.dataType))
+    return renamed

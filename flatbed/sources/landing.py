@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions.sql_text import literal
 from flatbed.functions.times import utc_time
 from flatbed.session import local_table, settings
+from flatbed.sources.base import Consumer
 from flatbed.sources.file_names import SEGMENT_SUFFIX, encode_name
 
 logger = logging.getLogger(__name__)
@@ -28,7 +30,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _FAILED_READ = re.compile(
     r"Encountered error while reading file (\S+?)\.\s|Path does not exist: (.+?)\. SQLSTATE"
 )
-_MAX_PROBED_BYTES = 8 << 20
+_MAX_WHOLE_BYTES = 4 << 20
+# Opening a file as text costs milliseconds, so small uncompressed files are read as bytes instead.
+_IS_SMALL_AND_PLAIN = rf"(length <= {_MAX_WHOLE_BYTES} AND path RLIKE r'\.(jsonl?|csv|txt)\z')"
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,20 @@ class LandingFolder:
             self, [path for each in patterns for path in storage.glob(self.spark, self.root, each)]
         )
 
+    @contextmanager
+    def tuned(self) -> Iterator[None]:
+        """Settings for many tiny files, for the length of a block.
+
+        By default Spark reads at most 32 of them in a task, and looks up each in a task of its own.
+        """
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        values = {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        }
+        with settings(self.spark, values):
+            yield
+
     def arrivals(self, files_per_batch: int) -> DataFrame:
         """A stream with the ``file_name`` of each file as it lands. No content is read.
 
@@ -98,25 +116,25 @@ class LandingFolder:
 class Listing:
     """Files of a landing folder as they were at one moment, ready to be loaded.
 
-    Names and lines come from the same listing, so a file that lands meanwhile is in neither.
+    A file that lands later is left for the next listing.
     """
 
     def __init__(self, folder: LandingFolder, locations: list[str]):
         self._folder = folder
         self._spark = folder.spark
         self._root = storage.qualify(self._spark, folder.root).rstrip("/")
-        self._text = self._read("text", locations)
-        # A scan leaves out zero-byte files; only the listing itself has them.
-        uris = self._text.inputFiles()
+        self._locations = locations
+        with folder.tuned():
+            self._index = self._read("binaryFile", locations)
+            # A scan leaves out zero-byte files; only its list of inputs has them.
+            uris = storage.input_files(self._index)
+            listed = local_table(self._spark, [(uri,) for uri in uris], "uri string")
+            details = self._named(self._index).select(
+                "path", "length", utc_time(F.col("modificationTime")).alias("landed_at")
+            )
+            pieces = folder.with_names(listed).join(details, "path", "left").fillna({"length": 0})
+            self._pieces = storage.stage(pieces, "listing")
         self.is_empty = not uris
-        listed = local_table(self._spark, [(uri,) for uri in uris], "uri string")
-        described = self._read("binaryFile", locations).select(
-            F.col("_metadata.file_path").alias("uri"),
-            "length",
-            utc_time(F.col("modificationTime")).alias("landed_at"),
-        )
-        details = folder.with_names(described).select("path", "length", "landed_at")
-        self._pieces = folder.with_names(listed).join(details, "path", "left").fillna({"length": 0})
 
     def files(self) -> DataFrame:
         return self._pieces.where("segment = 0").select("file_name", "landed_at")
@@ -126,53 +144,53 @@ class Listing:
 
     def lines(self) -> DataFrame:
         """All lines. ``line_no`` ascends within a file, with gaps."""
-        return self._as_lines(self._text)
-
-    def scan(
-        self, consume: Callable[[DataFrame], None], only: DataFrame | None = None
-    ) -> DataFrame | None:
-        # Feed files are tiny, and Spark's default would put no more than 32 of them in a task.
-        with settings(self._spark, {"spark.sql.files.openCostInBytes": "128k"}):
-            if only is None and self._failed_path(lambda: consume(self.lines())) is None:
-                return None
+        return self._text_lines(self._read("text", self._locations))
+
+    def scan(self, consume: Consumer, only: DataFrame | None = None) -> DataFrame | None:
+        with self._folder.tuned():
             pieces = self._pieces.where("length > 0")
             if only is not None:
                 pieces = pieces.join(only, "file_name", "left_semi")
-            wanted = pieces.select("path", "file_name", "length").toLocalIterator()
-            failures = []
+            else:
+                bulk = self._whole_lines(self._index.where(_IS_SMALL_AND_PLAIN))
+                if self._failed_path(partial(consume, bulk)) is None:
+                    pieces = pieces.where(f"NOT {_IS_SMALL_AND_PLAIN}")
+            described = pieces.selectExpr("*", f"{_IS_SMALL_AND_PLAIN} AS as_bytes")
+            wanted = described.drop("landed_at").toLocalIterator(prefetchPartitions=True)
+            failures = set()
             while portion := list(islice(wanted, self._folder.paths_per_scan)):
-                if names := self._scan_portion(consume, portion):
-                    failures.append(local_table(self._spark, names, "file_name string"))
-            return reduce(DataFrame.union, failures).distinct() if failures else None
+                failures.update(piece.file_name for piece in self._scan_portion(consume, portion))
+        names = [(name,) for name in failures]
+        return local_table(self._spark, names, "file_name string") if names else None
 
-    def _scan_portion(self, consume: Callable[[DataFrame], None], portion: list) -> list[tuple]:
-        """Consume what can be read of the pieces, and return the file names of the rest.
+    def _scan_portion(self, consume: Consumer, pieces: list[Row], probed: bool = False) -> list[Row]:
+        """Consume those of the pieces that can be read, and return the others.
 
         A failed read names one file. To avoid an attempt for each, the first failure has all small
-        files probed at once; only large ones are then dropped one by one.
+        files probed at once. After any further one the rest is halved, so that most of it succeeds.
         """
-        paths = {piece.path for piece in portion}
-        unprobed = {piece.path for piece in portion if piece.length <= _MAX_PROBED_BYTES}
-        probe_first = False
-
-        def attempt() -> None:
-            if probe_first and (small := unprobed & paths):
-                paths.difference_update(small - self._readable(small))
-                unprobed.clear()
-            if paths:
-                consume(self._as_lines(self._read("text", self._locations(paths))))
-
-        while (failed := self._failed_path(attempt)) is not None:
-            paths.remove(failed)
-            probe_first = True
-        return [(piece.file_name,) for piece in portion if piece.path not in paths]
-
-    def _readable(self, paths: set[str]) -> set[str]:
-        """Read each file whole while ignoring errors: only one read to its end gives a row."""
+        failed = self._failed_path(lambda: consume(self._lines_of(pieces))) if pieces else None
+        if failed is None:
+            return []
+        bad = {failed} if probed else {failed} | self._unreadable_small_files(pieces)
+        rest = [piece for piece in pieces if piece.path not in bad]
+        if len(rest) == len(pieces):
+            raise RuntimeError(f"reading failed on {failed!r}, which wasn't asked for")
+        failures = [piece for piece in pieces if piece.path in bad]
+        for part in (rest[::2], rest[1::2]) if probed else (rest,):
+            failures += self._scan_portion(consume, part, probed=True)
+        return failures
+
+    def _unreadable_small_files(self, pieces: list[Row]) -> set[str]:
+        """Read each small file whole, ignoring errors: only one read to its end gives a row."""
+        small = {piece.path for piece in pieces if piece.length <= _MAX_WHOLE_BYTES}
         options = {"wholetext": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-        whole = self._read("text", self._locations(paths), **options)
-        named = self._folder.with_names(whole.selectExpr("_metadata.file_path AS uri"))
-        return {row.path for row in named.select("path").collect()}
+        # One path that has vanished would fail the lookup of all, so the folder is listed anew.
+        listed = self._named(self._read("binaryFile", self._locations)).select("path")
+        wanted = local_table(self._spark, [(path,) for path in small], "path string")
+        present = [row.path for row in listed.join(wanted, "path", "left_semi").collect()]
+        whole = self._named(self._read("text", self._absolute(present), **options))
+        return small - {row.path for row in whole.select("path").collect()}
 
     def _failed_path(self, job: Callable[[], None]) -> str | None:
         """Run ``job``. If a landed file can't be read, return its path; raise any other error."""
@@ -187,34 +205,50 @@ class Listing:
             return location.removeprefix(f"{self._root}/")
         return None
 
-    def _locations(self, paths: set[str]) -> list[str]:
+    def _lines_of(self, pieces: list[Row]) -> DataFrame:
+        parts = []
+        if paths := self._absolute(piece.path for piece in pieces if piece.as_bytes):
+            parts.append(self._whole_lines(self._read("binaryFile", paths)))
+        if paths := self._absolute(piece.path for piece in pieces if not piece.as_bytes):
+            parts.append(self._text_lines(self._read("text", paths)))
+        return reduce(DataFrame.union, parts)
+
+    def _whole_lines(self, files: DataFrame) -> DataFrame:
+        # Like the text reader, this takes any kind of line break and skips a byte order mark. Text
+        # that isn't UTF-8 stays in one piece, since splitting would repair it and hide the damage.
+        text = "STRING(IF(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content))"
+        lines = r"IF(is_valid_utf8(text), split(replace(text, '\r', '\n'), '\n'), array(text))"
+        named = self._named(files).selectExpr("file_name", "segment", f"{text} AS text")
+        return _numbered(named.selectExpr("*", f"posexplode({lines}) AS (place, body)"))
+
+    def _text_lines(self, text: DataFrame) -> DataFrame:
+        # A split has no more lines than bytes, and all but a file's last split fill a task alone.
+        # So the split's offset plus the row's place in its task orders lines without a shuffle.
+        split = self._named(text.withColumn("offset", F.col("_metadata.file_block_start")))
+        place = f"offset + (monotonically_increasing_id() & {2**33 - 1}) AS place"
+        return _numbered(split.selectExpr("*", "value AS body", place))
+
+    def _named(self, scan: DataFrame) -> DataFrame:
+        located = scan.withColumn("uri", F.col("_metadata.file_path"))
+        return self._folder.with_names(located.drop("path"))
+
+    def _absolute(self, paths: Iterable[str]) -> list[str]:
         return [f"{self._root}/{path}" for path in sorted(paths)]
 
     def _read(self, file_format: str, locations: list[str], **options: bool) -> DataFrame:
         strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-        reader = (
+        return (
             self._spark.read.format(file_format)
             .schema("value string" if file_format == "text" else _FILE_SCHEMA)
             .options(recursiveFileLookup=True, **(strict | options))
+            .load([storage.escape_glob(location) for location in locations])
         )
-        # Left alone, Spark looks up a list of paths with a task for each.
-        tasks = str(self._spark.sparkContext.defaultParallelism)
-        lookup = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with settings(self._spark, lookup):
-            return reader.load([storage.escape_glob(location) for location in locations])
 
-    def _as_lines(self, text: DataFrame) -> DataFrame:
-        # A split has no more lines than bytes, and all but a file's last split fill a task alone.
-        # So the split's offset plus the row's place in its task orders lines without a shuffle.
-        placed = text.selectExpr(
-            "_metadata.file_path AS uri", "_metadata.file_block_start AS offset", "value AS body"
-        )
-        return self._folder.with_names(placed).selectExpr(
-            "file_name",
-            f"""CAST(segment AS DECIMAL(19, 0)) * {10**17}BD
-                + (offset + (monotonically_increasing_id() & {2**33 - 1})) AS line_no""",
-            "body",
-        )
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Give each line a ``line_no`` from its ``segment`` and its ``place`` in that."""
+    line_no = f"CAST(segment AS DECIMAL(19, 0)) * {10**17}BD + BIGINT(place) AS line_no"
+    return lines.selectExpr("file_name", line_no, "body")
 
 
 def _decoded(text: str) -> str:

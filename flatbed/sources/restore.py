@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -12,15 +11,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from flatbed import storage
+from flatbed.session import ship_with_tasks
 from flatbed.sources.file_names import encode_name, segment_path
 from flatbed.sources.landing import LandingFolder
 
-# Executors get this module with the tasks, so the package needn't be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 LINES_PER_SEGMENT = 250_000
 
@@ -36,8 +34,10 @@ def restore_files(
     """
     spark = lines.sparkSession
     root = storage.qualify(spark, root)
+    # At the start of a file, readers would skip a byte order mark that belongs to the line.
+    body = r"IF(startswith(body, '\uFEFF'), concat('\n', body), body) AS body"
     content = lines.join(files, "file_name", "left_semi").selectExpr(
-        "file_name", f"line_no DIV {lines_per_segment} AS segment", "line_no", "body"
+        "file_name", f"line_no DIV {lines_per_segment} AS segment", "line_no", body
     )
     openers = files.selectExpr("file_name", "0L AS segment")
     (

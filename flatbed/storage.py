@@ -6,21 +6,27 @@ reach, so losing an executor never loses them.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatbed.session import is_local
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="flatbed-")
     if context.getCheckpointDir() is None:
@@ -29,37 +35,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder in the shared space. It lasts until the application ends."""
+    """Make a new folder in the shared space.
+
+    It lasts until the application ends, or the innermost :func:`scratch_scope` does.
+    """
     file_system, path = _locate(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if (scope := _scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.callback(file_system.delete, path, True)
     return file_system.makeQualified(path).toString()
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new folder in the shared space and remove it when the block ends."""
-    folder = scratch_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, reliably."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the scratch folders that this thread made in it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: smaller, and readers can skip columns."""
+    """Compute ``rows`` once, into a scratch table.
+
+    That cuts their lineage and gives them a size that the optimizer can check before a broadcast.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -83,6 +88,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs behind a file scan, fetched in one call; ``inputFiles`` takes a call for each."""
+    writer = getattr(scan.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(writer.writeValueAsString(scan._jdf.inputFiles()))
+
+
 def escape_glob(location: str) -> str:
     """Keep Spark's readers from taking brackets, braces or stars in a path for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs. Each returns a writer: give it a trigger and start it.
+"""Structured Streaming jobs.
 
 All of them resume from their checkpoint without losing or repeating input, and none drops an
 event for being late.

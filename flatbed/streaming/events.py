@@ -125,9 +125,10 @@ def match_ad_impressions(analytics_events: DataFrame, folder: str) -> StreamJob:
     history = DailyTable(spark, f"{folder}/history", _AD_HISTORY, "event_time")
     matches = BatchTable(spark, f"{folder}/table", _AD_MATCHES)
 
+    @storage.scratch_scope()
     def match_batch(batch: DataFrame, batch_no: int) -> None:
         counted = aggregate(batch, batch.columns, "count(*) AS copies", f"{batch_no}L AS batch_no")
-        fresh = storage.checkpoint(counted)
+        fresh = storage.stage(counted, "ad-events")
         # A batch that ran twice is in the history twice.
         earlier = history.read_around(fresh, MAX_AD_DELAY_SECONDS).where(f"batch_no < {batch_no}")
         earlier = earlier.distinct()

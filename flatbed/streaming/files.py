@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from flatbed import storage
 from flatbed.functions.sql_text import is_one_of
 from flatbed.loading.loader import Loader
 from flatbed.operators.blocks import decode_blocks
@@ -15,25 +15,31 @@ from flatbed.operators.routing import PAIR, Route, route
 from flatbed.operators.transforms import BUILT_IN
 from flatbed.operators.validation import Catalog, is_new_column
 from flatbed.sources.landing import LandingFolder
-from flatbed.streaming.jobs import StreamJob, merging_job
+from flatbed.streaming.jobs import StreamJob, merging_job, run_stream
 
 
 def load_arrivals(
-    loader: Loader, folder: LandingFolder, checkpoint: str, files_per_batch: int = 50_000
-) -> DataStreamWriter:
-    """Load files as they land.
+    loader: Loader,
+    folder: LandingFolder,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_batch: int = 200_000,
+) -> None:
+    """Load files as they land: ``every`` so often and for good, or else until all are handled.
 
     Only names are streamed. Each batch reads its files without a schema, so a field is picked up
     whenever it first appears. A batch that runs again skips what its first run had loaded.
     """
 
+    @storage.scratch_scope()
     def load_batch(arrived: DataFrame, _batch_no: int) -> None:
         listing = folder.listing()
         unannounced = listing.zero_byte_files().join(loader.journal.queue(), "file_name", "anti")
         loader.load(listing, only=unannounced.union(arrived))
 
-    writer = folder.arrivals(files_per_batch).writeStream.foreachBatch(load_batch)
-    return writer.option("checkpointLocation", checkpoint)
+    with folder.tuned():
+        writer = folder.arrivals(files_per_batch).writeStream.foreachBatch(load_batch)
+        run_stream(writer.option("checkpointLocation", checkpoint), every)
 
 
 def watch_drift(

@@ -26,13 +26,14 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process the input that has come since the last run, stop, and return the table."""
-        catch_up(self.writer)
+        run_stream(self.writer)
         return self.read()
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint and stop it when it has processed all present input."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run_stream(writer: DataStreamWriter, every: str | None = None) -> None:
+    """Run a stream from its checkpoint: ``every`` so often, or until it has caught up."""
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    writer.trigger(**trigger).start().awaitTermination()
 
 
 def merging_job(
@@ -43,5 +44,11 @@ def merging_job(
 ) -> StreamJob:
     """Merge each batch of ``rows`` into a keyed table; see :class:`BatchTable` for ``merge``."""
     table = BatchTable(rows.sparkSession, f"{folder}/table", rows.schema, merge)
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(table.add)
+
+    def merge_batch(batch: DataFrame, batch_no: int) -> None:
+        if not table.add(batch, batch_no):
+            # A stream's state only moves on when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(merge_batch)
     return StreamJob.in_folder(folder, writer, table.read)

@@ -3,11 +3,16 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.support.archives import write_archive, write_awkward_archive
 from tests.support.model import Model, model_of
 
+# Spark jobs, and the first use of the Unicode tables, take longer than Hypothesis expects.
+settings.register_profile("spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

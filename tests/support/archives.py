@@ -91,6 +91,7 @@ AWKWARD_FILES = {
         '{"user_id":1.0,"event_id":9223372036854775808,"action":{"value":"1"}}',
         '{"user_id":"0","event_id":[1]}',
     ],
+    SITE + "marked.json": ['\ufeff{"event_id":1}'],
     SITE + "empty.json": [],
     SITE + "blank.json": ["", "\t"],
     SITE + "copy/" + READER + "both.json": ['{"user_id":1,"events":[{%s}]}' % _READ],

@@ -296,4 +296,14 @@ def pooled(files) -> dict[str, list]:
     return columns
 
 
+def connected_groups(edges) -> list[set]:
+    groups: dict[object, set] = {}
+    for ends in edges:
+        small, large = sorted((groups.setdefault(end, {end}) for end in ends), key=len)
+        if small is not large:
+            large |= small
+            groups.update(dict.fromkeys(small, large))
+    return list({id(group): group for group in groups.values()}.values())
+
+
 model_of = cache(Model)

@@ -15,6 +15,24 @@ def test_validation_reports_every_defect(spark, data_dir, model):
     assert_same_rows(checks.validate_landed_files(spark, data_dir), expected)
 
 
+def test_a_dry_run_foretells_the_audit_log(spark, data_dir, model):
+    loads = [(file.name, file.table, len(file.rows)) for file in model.files if not file.defects]
+    errors = [
+        (file.name, file.table, file.defects[0], len(file.rows))
+        for file in model.files
+        if file.defects
+    ]
+    columns = [
+        (table, name, sql_type, model.first_file(table, name))
+        for table in model.tables
+        for name, sql_type in model.types_after_load(table).items()
+        if model.is_new(table, name)
+    ]
+    assert_same_rows(checks.audit_loads(spark, data_dir), loads)
+    assert_same_rows(checks.audit_errors(spark, data_dir), errors)
+    assert_same_rows(checks.audit_new_columns(spark, data_dir), columns)
+
+
 def test_each_nonblank_line_ends_in_one_output(spark, data_dir, model, tmp_path):
     names = {file.name for file in model.json_files}
     lines = [

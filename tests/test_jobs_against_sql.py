@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import duckdb
 import pytest
 
@@ -15,21 +12,13 @@ from tests.support.compare import assert_same_rows, rows_of
 STATEMENTS = plans.sql_statements()
 
 
-def find_job(name: str):
-    modules = [
-        importlib.import_module(f"{plans.__name__}.{module.name}")
-        for module in pkgutil.iter_modules(plans.__path__)
-    ]
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, data_dir, name):
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    actual = find_job(name)(spark, data_dir).toArrow()
+    actual = plans.all_jobs()[name](spark, data_dir).toArrow()
 
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
