@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from flatbed import storage
 from flatbed.loading.loader import REPLAY_ERRORS, Loader
 from flatbed.loading.snapshot import write_snapshot
 from flatbed.operators.grouping import aggregate
@@ -26,7 +27,7 @@ from flatbed.streaming.files import load_arrivals
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load left files in the queue."""
+    """Run one command. The exit status is 1 if files failed to load or to verify."""
     options = _parser().parse_args(arguments)
     return options.run(options) or 0
 
@@ -64,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     watch = add_command("watch", _watch, needs_config=True)
     watch.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
 
+    add_command("verify", _verify, needs_config=True)
+
     snapshot = add_command("snapshot", _snapshot, needs_config=True)
     snapshot.add_argument("archive", help="a folder that doesn't hold an archive yet")
 
@@ -104,6 +107,16 @@ def _watch(options: argparse.Namespace) -> None:
     load_arrivals(*_open(options.config), f"{options.config['journal']}/watcher", options.every)
 
 
+def _verify(options: argparse.Namespace) -> int:
+    """Check that the tables hold as many rows of each file as the log says."""
+    loader, _ = _open(options.config)
+    differences = storage.stage(loader.verify(), "differences")
+    if count := differences.count():
+        differences.show(truncate=False)
+    print(f"{count} files differ")
+    return int(count > 0)
+
+
 def _snapshot(options: argparse.Namespace) -> None:
     """Store landed files, routes, table layouts, log and queue as an archive."""
     loader, landing = _open(options.config)

@@ -52,7 +52,7 @@ def utc_time(instant: Column) -> Column:
 
 
 def truncated(time: str, unit: str) -> str:
-    """SQL for ``time`` cut to a whole unit. ``date_trunc`` would pass through the session's zone."""
+    """SQL for ``time`` cut to a whole unit. ``date_trunc`` would go through the session zone."""
     return f"timestampadd({unit}, timestampdiff({unit}, {_FIRST_TIME}, {time}), {_FIRST_TIME})"
 
 

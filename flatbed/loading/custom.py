@@ -49,9 +49,10 @@ def transform_lines(lines: DataFrame, route: Route, folder: str) -> tuple[DataFr
     body = F.to_json(F.struct(*map(_json_member, fields)))
     rows = batch.select(SOURCE_FILE, body).toDF("file_name", "body")
     flat_lines = rows.union(malformed.withColumn("body", F.lit("null"))).selectExpr(
-        "*", f"{literal(route.table_name)} AS table_name"
+        "*",
+        f"{literal(route.table_name)} AS table_name",
+        f"CAST(NULL AS {dict(lines.dtypes)['line_no']}) AS line_no",
     )
-    flat_lines = flat_lines.withColumn("line_no", F.lit(None).cast(lines.schema["line_no"].dataType))
     blocks = FeedRows.parse(flat_lines, [replace(route, file_format="json", transforms=())]).blocks
     scalars = [field for field in fields if kinds.kind_of(field.dataType) != kinds.OBJECT]
     return _with_known_kinds(blocks, fields), declare_columns(T.StructType(scalars))

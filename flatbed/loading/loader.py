@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions.sql_text import literal
 from flatbed.functions.value_types import TEXT_TYPE
 from flatbed.loading.staging import StagingArea
-from flatbed.loading.table_load import NewColumn, TableLoad, summarize, table_rows
+from flatbed.loading.table_load import NewColumn, summarize, table_rows
+from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR, Route, is_bound_for, route
 from flatbed.operators.validation import SOURCE_FILE, Catalog, inspect_files
 from flatbed.session import collect_metadata, local_table, run_concurrently
 from flatbed.sinks.base import Table, Warehouse
-from flatbed.sinks.journal import ADDED_COLUMN, ERROR, LOAD, Journal
+from flatbed.sinks.journal import ADDED_COLUMN, ERROR, IS_LOAD, LOAD, Journal
 from flatbed.sources.base import FileSource
 from flatbed.sources.landing import LandingFolder
 
@@ -32,7 +32,7 @@ REPLAY_ERRORS = "REPLAY_ERRORS"
 
 @dataclass(frozen=True)
 class LoadReport:
-    #: A row per file and route: ``file_name``, ``table_name``, ``status``, ``row_count``, ``error``.
+    #: Per file and route: ``file_name``, ``table_name``, ``status``, ``row_count`` and ``error``.
     #: The status is ``loaded``, ``failed``, ``missing``, ``skipped`` or ``unrouted``.
     outcomes: DataFrame
     #: Per table, the columns that the run added to it or created it with.
@@ -78,7 +78,7 @@ class Loader:
             return self.replay(folder.listing())
         listing = folder.listing(argument)
         absent = local_table(self._spark, [(argument,)], "file_name string")
-        return self.load(listing, absent if listing.is_empty else None, force)
+        return self.load(listing, None if listing.path_count else absent, force)
 
     def replay(self, source: FileSource, only: DataFrame | None = None) -> LoadReport:
         """Try each queued file once more, or those of them whose ``file_name`` is in ``only``."""
@@ -105,17 +105,35 @@ class Loader:
             staging.run_custom_transforms()
             findings = plan.join(inspect_files(staging.feed(), catalog), PAIR, "left")
             findings = _mark(findings, unreadable, ["file_name"], "unreadable")
-            findings = self._count_unlogged_rows(findings, None if force else plan, catalog)
+            findings = self._count_unlogged_rows(findings, None if force else plan)
             with self.journal.open_run(_judge(findings, staging.errors)) as verdicts:
                 return self._write(staging, verdicts, catalog)
 
+    def verify(self) -> DataFrame:
+        """Scan all tables for files whose ``table_rows`` differ from their ``logged_rows``."""
+        loads = self.journal.events().where(IS_LOAD)
+        logged = aggregate(loads, PAIR, "sum(row_count) AS logged_rows")
+        compared = logged.join(self._rows_by_file(self.tables), PAIR, "full").fillna(0)
+        return compared.where(f"{is_bound_for(self.routes)} AND logged_rows <> table_rows")
+
+    def _rows_by_file(self, names: Iterable[str]) -> DataFrame:
+        """The ``table_rows`` that each file has in the named tables."""
+        origins = [
+            self.tables[name].read().selectExpr(SOURCE_FILE, literal(name))
+            for name in names
+            if SOURCE_FILE in self.tables[name].columns()
+        ]
+        none = local_table(self._spark, [], "file_name string, table_name string")
+        return aggregate(reduce(DataFrame.union, origins, none), PAIR, "count(*) AS table_rows")
+
     def _plan(self, source: FileSource, only: DataFrame | None, skips: bool) -> DataFrame:
         """A row per file and route. Those with a null ``status`` are to be read."""
         files = source.files().selectExpr("*", "true AS landed")
         if only is not None:
             files = only.select("file_name").distinct().join(files, "file_name", "left")
         pairs = route(files, self.routes, keep_unrouted=True)
-        return _mark(pairs, self.journal.loaded_pairs() if skips else None, PAIR, "done").selectExpr(
+        done = self.journal.loaded_pairs() if skips else None
+        return _mark(pairs, done, PAIR, "done").selectExpr(
             *PAIR,
             "landed_at",
             """CASE WHEN table_name IS NULL THEN 'unrouted'
@@ -123,25 +141,18 @@ class Loader:
                     WHEN landed IS NULL THEN 'missing' END AS status""",
         )
 
-    def _count_unlogged_rows(
-        self, findings: DataFrame, plan: DataFrame | None, catalog: Catalog
-    ) -> DataFrame:
+    def _count_unlogged_rows(self, findings: DataFrame, plan: DataFrame | None) -> DataFrame:
         """Add ``unlogged_rows``: rows that a stopped run appended but never got to log.
 
         A table is only scanned if such a run meant to give it a file that is now planned again.
         """
         stopped = None if plan is None else self.journal.stopped_runs()
-        counts = []
-        if stopped is not None:
-            doubtful = stopped.where("appends").join(plan.where("status IS NULL"), PAIR, "semi")
-            for (name,) in collect_metadata(doubtful.select("table_name").distinct(), "tables"):
-                if SOURCE_FILE in catalog[name]:
-                    origins = f"{SOURCE_FILE} AS file_name", f"{literal(name)} AS table_name"
-                    counts.append(self.tables[name].read().selectExpr(*origins))
-        if not counts:
+        if stopped is None:
             return findings.selectExpr("*", "BIGINT(NULL) AS unlogged_rows")
-        present = reduce(DataFrame.union, counts).groupBy(*PAIR)
-        return findings.join(present.agg(F.expr("count(*) AS unlogged_rows")), PAIR, "left")
+        doubtful = stopped.where("appends").join(plan.where("status IS NULL"), PAIR, "semi")
+        tables = collect_metadata(doubtful.select("table_name").distinct(), "tables")
+        present = self._rows_by_file(name for (name,) in tables).toDF(*PAIR, "unlogged_rows")
+        return findings.join(present, PAIR, "left")
 
     def _write(self, staging: StagingArea, verdicts: DataFrame, catalog: Catalog) -> LoadReport:
         """Append to all tables side by side; then queue the failures and log what happened."""
@@ -167,7 +178,8 @@ class Loader:
                 logger.exception("writing to %s failed", name)
                 errors[name] = error
 
-        targets = [each for each in self.routes if loads.get(each.table_name, TableLoad()).row_count]
+        with_rows = {name for name, load in loads.items() if load.row_count}
+        targets = [each for each in self.routes if each.table_name in with_rows]
         run_concurrently(self._spark, write_table, targets)
 
         outcomes = verdicts.selectExpr(

@@ -31,10 +31,11 @@ def write_snapshot(loader: Loader, listing: Listing, folder: str) -> Archive:
         place = each.table_name, each.dir, each.database_name, each.schema_name
         return (*place, each.file_format, [names[rules] for rules in each.transforms])
 
+    catalog = {each.table_name: loader.tables[each.table_name].columns() for each in routes}
     columns = [
-        (each.table_name, name, ordinal, sql_type)
-        for each in routes
-        for ordinal, (name, sql_type) in enumerate(loader.tables[each.table_name].columns().items(), 1)
+        (table, name, ordinal, sql_type)
+        for table, layout in catalog.items()
+        for ordinal, (name, sql_type) in enumerate(layout.items(), 1)
         if not name.startswith(OWN_COLUMN_PREFIX)
     ]
     lines = listing.lines().withColumnRenamed("line_no", "position")

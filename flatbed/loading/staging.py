@@ -23,6 +23,9 @@ from flatbed.sources.archive import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
+# A reader decodes thousands of rows at once, but never past a row group. Blocks are large rows.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.row.count.limit": 500}
+
 
 class StagingArea:
     """Feed rows in the scratch space, those of each route in a subfolder of their own."""
@@ -81,7 +84,7 @@ class StagingArea:
         tables = ", ".join(literal(each.table_name) for each in self._routes)
         part = self._new_part()
         numbered = rows.selectExpr("*", f"array_position(array({tables}), table_name) AS route")
-        numbered.write.partitionBy("route").parquet(part)
+        numbered.write.options(**_SMALL_ROW_GROUPS).partitionBy("route").parquet(part)
         return part
 
     def _read(self, parts: list[str], schema: StructType, only: Route | None) -> DataFrame:

@@ -183,7 +183,8 @@ def _decode(listed: list, merge: bool, keys: list, lines: pa.RecordBatch) -> pa.
 
 
 def _chunks(names: list, paths: list, sizes: list, texts: pa.Array, kinds: list) -> pa.Array:
-    kinds = np.fromiter(kinds, np.int16, len(kinds)) * texts.is_valid().to_numpy(zero_copy_only=False)
+    is_value = texts.is_valid().to_numpy(zero_copy_only=False)
+    kinds = np.fromiter(kinds, np.int16, len(kinds)) * is_value
     is_number = (kinds & ANY_NUMBER) > 0
     whole_parts = pc.list_element(pc.split_pattern(texts.filter(is_number), "."), 0)
     digits = np.zeros(len(texts), np.int32)

@@ -2,6 +2,9 @@
 
 Each keeps its table's nested columns and adds ``event_time``, so that a report reads from disk
 only the fields that it goes on to use.
+
+The optimizer copies the parsing of a time into any filter on it. So reports leave out events
+without a time after they have aggregated, where that is possible.
 """
 
 from __future__ import annotations

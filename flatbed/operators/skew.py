@@ -27,10 +27,10 @@ def with_group_totals(
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
     pieces = salted.groupBy(*group, "_salt").agg(
-        *[F.expr(f"{function}({value}) AS {name}") for name, (function, value) in totals.items()]
+        *[F.expr(f"{how}({value}) AS {name}") for name, (how, value) in totals.items()]
     )
     whole_group = f"OVER (PARTITION BY {', '.join(group)})"
-    merged = [f"{function}({name}) {whole_group} AS {name}" for name, (function, _) in totals.items()]
+    merged = [f"{how}({name}) {whole_group} AS {name}" for name, (how, _) in totals.items()]
     return salted.join(pieces.selectExpr(*group, "_salt", *merged), [*group, "_salt"]).drop("_salt")
 
 
@@ -78,8 +78,8 @@ def with_row_number(rows: DataFrame, group: str, order: Sequence[str], name: str
 def _in_ranges(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Cut the sorted rows into numbered ranges of about equal size.
 
-    The cuts come from a sample, so they are stored: every reader, and every retried task, must
-    see the same ones.
+    The cuts come from a sample, so they are stored: every reader, and every retried task, must see
+    the same ones.
     """
     ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     return storage.stage(ranged, "ranges")

@@ -15,16 +15,15 @@ from flatbed.operators.grouping import SKETCH_PRECISION, aggregate
 from flatbed.operators.skew import with_group_totals
 from flatbed.sources.archive import Archive
 
-_HAS_USER_AND_TIME = "user_id IS NOT NULL AND event_time IS NOT NULL"
-
 
 def ab_test_conversion(
     spark: SparkSession, data_dir: str, tests: Sequence[str] = ("headline", "paywall")
 ) -> DataFrame:
     """Per test and variant, how many of the users who saw it first went on to purchase."""
     events = site_events(Archive(spark, data_dir).table("analytics_events"))
-    variants = [f"{literal(test)}, nullif(active_ab_tests.{identifier(test)}, '')" for test in tests]
-    sightings = events.where(_HAS_USER_AND_TIME).selectExpr(
+    variants = [f"{literal(name)}, nullif(shown.{identifier(name)}, '')" for name in tests]
+    events = events.where("user_id IS NOT NULL").withColumnRenamed("active_ab_tests", "shown")
+    sightings = events.selectExpr(
         "user_id",
         "event_time",
         "action.type = 'purchase' AS purchased",
@@ -35,7 +34,7 @@ def ab_test_conversion(
         ["user_id", "test_name", "variant"],
         "min(event_time) AS first_seen_at",
         "max(event_time) FILTER (WHERE purchased) AS last_purchase_at",
-    )
+    ).where("first_seen_at IS NOT NULL")
     per_user = aggregate(
         per_variant,
         ["user_id", "test_name"],
@@ -65,13 +64,13 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -
         reading.selectExpr("user_id", "event_time", "false")
     )
     spans = aggregate(
-        events.where(_HAS_USER_AND_TIME),
+        events.where("user_id IS NOT NULL"),
         ["user_id", f"{time_bucket('event_time', gap_seconds)} AS span"],
         "min(event_time) AS first",
         "max(event_time) AS last",
         "count_if(on_site) AS on_site",
         "count_if(NOT on_site) AS in_app",
-    )
+    ).where("first IS NOT NULL")
     in_order = "OVER (PARTITION BY user_id ORDER BY span)"
     numbered = spans.selectExpr(
         "*", f"timestampdiff(SECOND, lag(last) {in_order}, first) > {gap_seconds} AS after_gap"
@@ -93,12 +92,9 @@ def stitch_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     public terminal adds one edge per user.
     """
     archive = Archive(spark, data_dir)
-    sightings = (
-        archive.table("analytics_events")
-        .selectExpr("user_id", "coalesce(visitor.device_id, '') AS device")
-        .union(archive.table("reader_envelopes").selectExpr("user_id", "coalesce(device.deviceId, '')"))
-        .where("user_id IS NOT NULL")
-    )
+    site = archive.table("analytics_events").selectExpr("user_id", "visitor.device_id AS device")
+    app = archive.table("reader_envelopes").select("user_id", "device.deviceId")
+    sightings = site.union(app).where("user_id IS NOT NULL").fillna({"device": ""})
     sightings = storage.stage(sightings.distinct(), "sightings")
     devices = with_group_totals(
         sightings.where("device <> ''"), ["device"], "user_id", {"owner": ("min", "user_id")}
@@ -133,9 +129,9 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(mail_events(archive.table("email_events")).select("user_id", "event_time"))
     )
     days = aggregate(
-        events.where(_HAS_USER_AND_TIME),
+        events.where("user_id IS NOT NULL"),
         ["to_date(event_time) AS active_day"],
-        "count(*) AS day_events",
+        "count(event_time) AS day_events",
         f"hll_sketch_agg(user_id, {SKETCH_PRECISION}) AS users",
     )
     return aggregate(

@@ -106,7 +106,8 @@ def detect_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     feed = archive.feed_rows()
     chunks = feed.narrowed(with_catalog_types(feed.chunks(), archive.catalog), type_conflict())
-    is_bad = type_conflict("value_kinds[place]", "length(ltrim('-', substring_index(text, '.', 1)))")
+    digits = "length(ltrim('-', substring_index(text, '.', 1)))"
+    is_bad = type_conflict("value_kinds[place]", digits)
     columns = feed.columns(
         "max(catalog_type) AS catalog_type",
         "sum(array_size(bad)) AS bad_values",

@@ -65,7 +65,8 @@ def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name",
         {"alike": ("sum", "1")},
     ).where("alike > 1")
-    suspects = storage.stage(suspects.select("file_name").join(archive.files(), "file_name"), "alike")
+    suspects = suspects.select("file_name").join(archive.files(), "file_name")
+    suspects = storage.stage(suspects, "alike")
 
     digests = lines.selectExpr("file_name", "line_no", "body").join(suspects, "file_name")
     digests = digests.selectExpr("* EXCEPT (body)", "sha2(body, 256) AS digest")
@@ -118,8 +119,9 @@ def forecast_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     determinant = "(var_pop(t) * var_pop(w) - pow(covar_pop(t, w), 2))"
 
     def coefficient(own: str, other: str) -> str:
-        numerator = f"covar_pop({own}, y) * var_pop({other}) - covar_pop({other}, y) * covar_pop(t, w)"
-        return f"try_divide({numerator}, {determinant})"
+        direct = f"covar_pop({own}, y) * var_pop({other})"
+        shared = f"covar_pop({other}, y) * covar_pop(t, w)"
+        return f"try_divide({direct} - {shared}, {determinant})"
 
     fits = aggregate(
         points,
@@ -171,7 +173,7 @@ def event_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(reading_events(envelopes).selectExpr("'an'", "openedAt IS NULL", "event_time"))
         .union(mail.selectExpr("'sendgrid'", "timestamp IS NULL", "event_time"))
     )
-    outcome = "CASE WHEN missing THEN 'missing' WHEN event_time IS NULL THEN 'unusable' ELSE 'parsed' END"
+    outcome = "IF(missing, 'missing', IF(event_time IS NULL, 'unusable', 'parsed'))"
     return aggregate(
         events,
         ["feed", f"{outcome} AS outcome"],
@@ -184,13 +186,14 @@ def event_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the delay from an event to its arrival, to within 0.1% in rank."""
     lags = arrival_lags(Archive(spark, data_dir).table("analytics_events"))
-    return aggregate(
-        lags.where("lag_ms IS NOT NULL"),
+    days = aggregate(
+        lags,
         ["feed", "to_date(arrived_at) AS day"],
-        "count(*) AS events",
+        "count(lag_ms) AS events",
         "percentile_approx(lag_ms, array(0.5, 0.95, 0.99), 1000) AS p",
         "max(lag_ms) AS max_ms",
-    ).selectExpr(
+    )
+    return days.where("events > 0").selectExpr(
         "feed", "day", "events", "p[0] AS p50_ms", "p[1] AS p95_ms", "p[2] AS p99_ms", "max_ms"
     )
 

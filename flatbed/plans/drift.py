@@ -81,7 +81,9 @@ def schema_changes_between_files(spark: SparkSession, data_dir: str) -> DataFram
         .selectExpr(
             "*", "explode(array_union(map_keys(types), map_keys(previous.types))) AS column_name"
         )
-        .selectExpr("*", "previous.types[column_name] AS old_type", "types[column_name] AS new_type")
+        .selectExpr(
+            "*", "previous.types[column_name] AS old_type", "types[column_name] AS new_type"
+        )
         .where("old_type IS DISTINCT FROM new_type")
         .selectExpr(
             "table_name",
@@ -151,9 +153,9 @@ def suggest_column_renames(
 
     values = profile.values.where(f"NOT {IS_EMPTY_TEXT}")
     value_sets = storage.stage(count_column_sets(values, "text"), "column-sets")
-    sizes = aggregate(
-        value_sets.selectExpr("*", "explode(concat(old, new)) AS column_name"), _COLUMN, "sum(count)"
-    )
+    members = value_sets.selectExpr("*", "explode(concat(old, new)) AS column_name")
+    sizes = aggregate(members, _COLUMN, "sum(count)")
+    in_one_file = old_with_new(count_column_sets(profile.fields.where("kept"), "file_name"))
     pair = ["table_name", "old_column", "new_column"]
     return (
         aggregate(old_with_new(value_sets), pair, "sum(count) AS shared_values")
@@ -165,5 +167,5 @@ def suggest_column_renames(
             "shared_values / (old_values + new_values - shared_values) AS similarity",
         )
         .where(F.col("similarity") >= min_similarity)
-        .join(old_with_new(count_column_sets(profile.fields.where("kept"), "file_name")), pair, "left_anti")
+        .join(in_one_file, pair, "left_anti")
     )

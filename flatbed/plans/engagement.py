@@ -23,12 +23,12 @@ def top_articles_daily(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     reads = reading_events(envelopes, "articleId", "activeSeconds")
     reads = reads.withColumn("article_id", links.article_id(F.col("articleId")))
     articles = aggregate(
-        reads.where("event_time IS NOT NULL AND article_id <> ''"),
+        reads,
         ["to_date(event_time) AS day", "article_id"],
-        "count(*) AS reads",
+        "count_if(event_time IS NOT NULL AND article_id <> '') AS reads",
         "count(DISTINCT user_id) AS readers",
         "coalesce(sum(activeSeconds), 0) AS active_seconds",
-    )
+    ).where("reads > 0")
     ranked = top_per_group(articles, ["day"], "reads DESC, article_id", top, "read_rank")
     return ranked.select("day", "read_rank", "article_id", "reads", "readers", "active_seconds")
 
@@ -101,11 +101,12 @@ def video_reach_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's previews in the reading app, its page impressions, and the users of both."""
     archive = Archive(spark, data_dir)
     after_mark = f"substr(link, instr(link, '{_PREVIEW_MARK}') + {len(_PREVIEW_MARK)})"
+    video_id = f"substring_index({after_mark}, '?', 1)"
     previews = (
         archive.table("reader_envelopes")
         .selectExpr("user_id", "explode(events.articleId) AS link")
         .where(f"contains(link, '{_PREVIEW_MARK}')")
-        .selectExpr(f"substring_index({after_mark}, '?', 1) AS video_id", "user_id", "true AS in_app")
+        .selectExpr(f"{video_id} AS video_id", "user_id", "true AS in_app")
     )
     impressions = (
         archive.table("analytics_events")

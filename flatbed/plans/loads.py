@@ -206,7 +206,8 @@ def trial_loader(
     """
     spark = archive.spark
     routes = [each for each in archive.routes if tables is None or each.table_name in tables]
-    journal = Journal(spark, storage.scratch_folder(spark, "journal"), archive if continues else None)
+    earlier = archive if continues else None
+    journal = Journal(spark, storage.scratch_folder(spark, "journal"), earlier)
     loader = Loader(routes, warehouse or CatalogWarehouse.scratch(spark), journal, **options)
     for name, table in loader.tables.items():
         table.evolve(archive.catalog.get(name, {}))

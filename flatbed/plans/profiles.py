@@ -19,7 +19,8 @@ _COLUMN = ["table_name", "column_name"]
 
 def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every JSON record as a row, so that new fields need no schema change."""
-    blocks = decode_blocks(Archive(spark, data_dir).lines(), ["file_name"], ["line_no"], merge=False)
+    lines = Archive(spark, data_dir).lines()
+    blocks = decode_blocks(lines, ["file_name"], listed=["line_no"], merge=False)
     leaves = blocks.selectExpr("file_name", "line_no", "inline(chunks)").selectExpr(
         "file_name",
         "column_name",
@@ -142,7 +143,9 @@ def column_fill_rates_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(filled) AS filled",
     )
     daily = storage.stage(daily, "daily")
-    days = daily.where("column_name IS NULL").selectExpr("table_name", "day", "filled AS total_rows")
+    days = daily.where("column_name IS NULL").selectExpr(
+        "table_name", "day", "filled AS total_rows"
+    )
     columns = daily.where("column_name IS NOT NULL").select(*_COLUMN).distinct()
     return (
         days.where("total_rows > 0")

@@ -70,7 +70,8 @@ def stream_schema_drift(spark: SparkSession, data_dir: str, folder: str | None =
     """Follow the raw lines and keep the list of fields that the warehouse doesn't know."""
     archive = Archive(spark, data_dir)
     lines = archive.stream("feed_lines")
-    return files.watch_drift(lines, archive.routes, archive.catalog, _state(spark, folder)).catch_up()
+    job = files.watch_drift(lines, archive.routes, archive.catalog, _state(spark, folder))
+    return job.catch_up()
 
 
 def stream_dedupe_email_events(
@@ -110,13 +111,12 @@ def _state(spark: SparkSession, folder: str | None) -> str:
 def _table_totals(loader: Loader) -> DataFrame:
     """Per route: its loaded and failed files by the log, and its rows and columns by the table."""
     catalog = {name: table.columns() for name, table in loader.tables.items()}
+    names = {
+        table: sorted(name.lower() for name in columns if not name.startswith(OWN_COLUMN_PREFIX))
+        for table, columns in catalog.items()
+    }
     layouts = local_table(
-        loader.journal.spark,
-        [
-            (name, sorted(each.lower() for each in columns if not each.startswith(OWN_COLUMN_PREFIX)))
-            for name, columns in catalog.items()
-        ],
-        "table_name string, column_names array<string>",
+        loader.journal.spark, list(names.items()), "table_name string, column_names array<string>"
     )
     rows = [
         table.read().selectExpr(literal(name), "'row'")
@@ -130,4 +130,5 @@ def _table_totals(loader: Loader) -> DataFrame:
         f"count_if({IS_ERROR}) AS failed_files",
         "count_if(msg_type = 'row') AS table_rows",
     )
-    return layouts.join(totals, "table_name", "left").fillna(0).select(*totals.columns, "column_names")
+    described = layouts.join(totals, "table_name", "left").fillna(0)
+    return described.select(*totals.columns, "column_names")

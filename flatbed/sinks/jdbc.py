@@ -42,7 +42,7 @@ class JdbcWarehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> JdbcWarehouse:
-        """An empty warehouse: schemas of its own in the database that ``spark.flatbed.jdbc.url`` names.
+        """An empty warehouse: new schemas in the database that ``spark.flatbed.jdbc.url`` names.
 
         Without that setting, a local session gets a Derby database inside its own process.
         """
@@ -77,7 +77,8 @@ class JdbcTable(Table):
         rows = self._select()
         if _SLICE in rows.columns:
             slices = self._warehouse.connections
-            rows = self._select(column=_SLICE, lowerBound=0, upperBound=slices, numPartitions=slices)
+            bounds = {"lowerBound": 0, "upperBound": slices}
+            rows = self._select(column=_SLICE, numPartitions=slices, **bounds)
         return rows.drop(_SLICE)
 
     def insert(self, rows: DataFrame) -> None:

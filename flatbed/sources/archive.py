@@ -92,7 +92,7 @@ class Archive:
         routes = self.routes if routes is None else routes
         lines = self.lines()
         if landed_only:
-            # Once stored, the few unlisted files have a known size, which spares the lines a shuffle.
+            # Stored, the few unlisted files have a known size, which spares the lines a shuffle.
             names = self.table("feed_lines").select("file_name").distinct()
             unlisted = storage.stage(names.join(self.files(), "file_name", "left_anti"), "unlisted")
             lines = lines.join(unlisted, "file_name", "left_anti")

@@ -30,6 +30,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _FAILED_READ = re.compile(
     r"Encountered error while reading file (\S+?)\.\s|Path does not exist: (.+?)\. SQLSTATE"
 )
+# The optimizer is slow on local tables of many rows.
+_URIS_PER_ROW = 5000
+# When this share of a listing is wanted, reading all its small files beats looking each one up.
+_BULK_SHARE = 0.25
 _MAX_WHOLE_BYTES = 4 << 20
 # Opening a file as text costs milliseconds, so small uncompressed files are read as bytes instead.
 _IS_SMALL_AND_PLAIN = rf"(length <= {_MAX_WHOLE_BYTES} AND path RLIKE r'\.(jsonl?|csv|txt)\z')"
@@ -128,13 +132,15 @@ class Listing:
             self._index = self._read("binaryFile", locations)
             # A scan leaves out zero-byte files; only its list of inputs has them.
             uris = storage.input_files(self._index)
-            listed = local_table(self._spark, [(uri,) for uri in uris], "uri string")
+            packs = [(uris[at : at + _URIS_PER_ROW],) for at in range(0, len(uris), _URIS_PER_ROW)]
+            listed = local_table(self._spark, packs, "uris array<string>")
+            listed = listed.selectExpr("explode(uris) AS uri")
             details = self._named(self._index).select(
                 "path", "length", utc_time(F.col("modificationTime")).alias("landed_at")
             )
             pieces = folder.with_names(listed).join(details, "path", "left").fillna({"length": 0})
             self._pieces = storage.stage(pieces, "listing")
-        self.is_empty = not uris
+        self.path_count = len(uris)
 
     def files(self) -> DataFrame:
         return self._pieces.where("segment = 0").select("file_name", "landed_at")
@@ -144,16 +150,17 @@ class Listing:
 
     def lines(self) -> DataFrame:
         """All lines. ``line_no`` ascends within a file, with gaps."""
-        return self._text_lines(self._read("text", self._locations))
+        return _text_lines(self._named(self._read("text", self._locations)))
 
     def scan(self, consume: Consumer, only: DataFrame | None = None) -> DataFrame | None:
         with self._folder.tuned():
             pieces = self._pieces.where("length > 0")
+            small_files = self._named(self._index.where(_IS_SMALL_AND_PLAIN))
             if only is not None:
-                pieces = pieces.join(only, "file_name", "left_semi")
-            else:
-                bulk = self._whole_lines(self._index.where(_IS_SMALL_AND_PLAIN))
-                if self._failed_path(partial(consume, bulk)) is None:
+                pieces = storage.stage(pieces.join(only, "file_name", "left_semi"), "wanted")
+                small_files = small_files.join(pieces, "path", "left_semi")
+            if only is None or pieces.count() >= _BULK_SHARE * self.path_count:
+                if self._failed_path(partial(consume, _whole_lines(small_files))) is None:
                     pieces = pieces.where(f"NOT {_IS_SMALL_AND_PLAIN}")
             described = pieces.selectExpr("*", f"{_IS_SMALL_AND_PLAIN} AS as_bytes")
             wanted = described.drop("landed_at").toLocalIterator(prefetchPartitions=True)
@@ -163,7 +170,9 @@ class Listing:
         names = [(name,) for name in failures]
         return local_table(self._spark, names, "file_name string") if names else None
 
-    def _scan_portion(self, consume: Consumer, pieces: list[Row], probed: bool = False) -> list[Row]:
+    def _scan_portion(
+        self, consume: Consumer, pieces: list[Row], probed: bool = False
+    ) -> list[Row]:
         """Consume those of the pieces that can be read, and return the others.
 
         A failed read names one file. To avoid an attempt for each, the first failure has all small
@@ -208,28 +217,15 @@ class Listing:
     def _lines_of(self, pieces: list[Row]) -> DataFrame:
         parts = []
         if paths := self._absolute(piece.path for piece in pieces if piece.as_bytes):
-            parts.append(self._whole_lines(self._read("binaryFile", paths)))
+            parts.append(_whole_lines(self._named(self._read("binaryFile", paths))))
         if paths := self._absolute(piece.path for piece in pieces if not piece.as_bytes):
-            parts.append(self._text_lines(self._read("text", paths)))
+            parts.append(_text_lines(self._named(self._read("text", paths))))
         return reduce(DataFrame.union, parts)
 
-    def _whole_lines(self, files: DataFrame) -> DataFrame:
-        # Like the text reader, this takes any kind of line break and skips a byte order mark. Text
-        # that isn't UTF-8 stays in one piece, since splitting would repair it and hide the damage.
-        text = "STRING(IF(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content))"
-        lines = r"IF(is_valid_utf8(text), split(replace(text, '\r', '\n'), '\n'), array(text))"
-        named = self._named(files).selectExpr("file_name", "segment", f"{text} AS text")
-        return _numbered(named.selectExpr("*", f"posexplode({lines}) AS (place, body)"))
-
-    def _text_lines(self, text: DataFrame) -> DataFrame:
-        # A split has no more lines than bytes, and all but a file's last split fill a task alone.
-        # So the split's offset plus the row's place in its task orders lines without a shuffle.
-        split = self._named(text.withColumn("offset", F.col("_metadata.file_block_start")))
-        place = f"offset + (monotonically_increasing_id() & {2**33 - 1}) AS place"
-        return _numbered(split.selectExpr("*", "value AS body", place))
-
     def _named(self, scan: DataFrame) -> DataFrame:
-        located = scan.withColumn("uri", F.col("_metadata.file_path"))
+        located = scan.selectExpr(
+            "*", "_metadata.file_path AS uri", "_metadata.file_block_start AS offset"
+        )
         return self._folder.with_names(located.drop("path"))
 
     def _absolute(self, paths: Iterable[str]) -> list[str]:
@@ -245,6 +241,22 @@ class Listing:
         )
 
 
+def _whole_lines(files: DataFrame) -> DataFrame:
+    # Like the text reader, this takes any kind of line break and skips a byte order mark. Text
+    # that isn't UTF-8 stays in one piece, since splitting would repair it and hide the damage.
+    text = "STRING(IF(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content))"
+    lines = r"IF(is_valid_utf8(text), split(replace(text, '\r', '\n'), '\n'), array(text))"
+    named = files.selectExpr("file_name", "segment", f"{text} AS text")
+    return _numbered(named.selectExpr("*", f"posexplode({lines}) AS (place, body)"))
+
+
+def _text_lines(text: DataFrame) -> DataFrame:
+    # A split has no more lines than bytes, and all but a file's last split fill a task alone.
+    # So the split's offset plus the row's place in its task orders lines without a shuffle.
+    place = f"offset + (monotonically_increasing_id() & {2**33 - 1}) AS place"
+    return _numbered(text.selectExpr("*", "value AS body", place))
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Give each line a ``line_no`` from its ``segment`` and its ``place`` in that."""
     line_no = f"CAST(segment AS DECIMAL(19, 0)) * {10**17}BD + BIGINT(place) AS line_no"

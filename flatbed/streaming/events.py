@@ -65,10 +65,12 @@ def count_hourly_events(analytics_events: DataFrame, folder: str) -> StreamJob:
     """
     key = ["feed", "hour_start"]
     hour = f"{truncated('happened_at', 'HOUR')} AS hour_start"
-    events = arrival_lags(analytics_events).where("happened_at IS NOT NULL").selectExpr("*", hour)
     totals = aggregate(
-        events, key, "count(*) AS events", f"count_if(lag_ms > {LATE_AFTER_MS}) AS late_events"
-    )
+        arrival_lags(analytics_events).selectExpr("*", hour),
+        key,
+        "count(happened_at) AS events",
+        f"count_if(lag_ms > {LATE_AFTER_MS}) AS late_events",
+    ).where("events > 0")
 
     def latest(counts: DataFrame) -> DataFrame:
         return aggregate(counts, key, "max(events) AS events", "max(late_events) AS late_events")

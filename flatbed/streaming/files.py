@@ -64,6 +64,9 @@ def watch_drift(
         return aggregate(fields, ["table_name", "column_name"], *measures)
 
     sightings = unknown.selectExpr(
-        "table_name", "column_name", "BIGINT(value_count) AS value_count", "file_name AS example_file"
+        "table_name",
+        "column_name",
+        "BIGINT(value_count) AS value_count",
+        "file_name AS example_file",
     )
     return merging_job(sightings, merge, folder)

@@ -95,7 +95,9 @@ AWKWARD_FILES = {
     SITE + "empty.json": [],
     SITE + "blank.json": ["", "\t"],
     SITE + "copy/" + READER + "both.json": ['{"user_id":1,"events":[{%s}]}' % _READ],
-    BACKFILL_FILE: ['{%s,"event_id":%d,"Late":{"Field":%d}}' % (_KEEN, n, n % 25) for n in range(60)],
+    BACKFILL_FILE: [
+        '{%s,"event_id":%d,"Late":{"Field":%d}}' % (_KEEN, n, n % 25) for n in range(60)
+    ],
     READER + "plain.json": [
         '{"device":{"app":{"APPVERSION":4.10}},"events":[{%s,"timestamp":1},null,{}]}' % _READ,
         '{"events":[{"articleId":"a/previews/v?x=previews/w","video_id":"own","authors":"Bo"}]}',
@@ -109,7 +111,10 @@ AWKWARD_FILES = {
     READER + "array.json": ['{"events":[{%s,"marks":[]}]}' % _READ],
     READER + "collides.json": ['{"a.b":{"c":1},"a":{"b":{"c":2}},"events":[{%s,"C":3}]}' % _READ],
     READER + "only-junk.json": ["<html>"],
-    PUSH + "first.json": ['{%s,"timestamp":1,"push":{"id":1,"title":"🔔"}}' % _KEEN, '{"timestamp":2}'],
+    PUSH + "first.json": [
+        '{%s,"timestamp":1,"push":{"id":1,"title":"🔔"}}' % _KEEN,
+        '{"timestamp":2}',
+    ],
     PUSH + "second.json": ['{"action":{"value":1},"push":{"buttons":["a"]}}', "{}"],
     PUSH + "third.json": ['{"action":{"value":1.5}}'],
     EMAIL + "plain.json": [
@@ -125,7 +130,13 @@ AWKWARD_FILES = {
     EMAIL + "bad-times.json": ['{"timestamp":1729695496000000}'],
     ADS + "trace.json": ['{"trace_no":1000000001000100059143,"ad":{"deal":17}}', '{"trace_no":5}'],
     ADS + "deal.json": ['{"ad":{"deal":"deal-7"}}', "{}"],
-    CSV + "narrow.csv": ["", "id,name", '1,"Doe, \\"J\\"",surplus', "2", ' 3 ,NULL,%s' % ("x" * 9000)],
+    CSV + "narrow.csv": [
+        "",
+        "id,name",
+        '1,"Doe, \\"J\\"",surplus',
+        "2",
+        " 3 ,NULL," + "x" * 9000,
+    ],
     CSV + "wide.csv": [",,,,,,", '007,"",a,b,c,d,e,f', '{"json":1}'],
     CSV + "too-wide.csv": ["a," + "x" * 8193],
     CSV + "again.csv": ["b", "a"],
@@ -169,7 +180,8 @@ def write_awkward_archive(folder: Path, like: str) -> str:
         return maybe([maybe(pick(values)) for _ in range(draw.randrange(4))])
 
     def iso(fraction: str) -> str | None:
-        time = START + timedelta(days=pick([0, 0, 1, 9]), seconds=pick([0, 1, 600, 601, 2401, 4202]))
+        days, seconds = pick([0, 0, 1, 9]), pick([0, 1, 600, 601, 2401, 4202])
+        time = START + timedelta(days=days, seconds=seconds)
         odd = ["2024-10-14T23:59:60", "0000-01-01T00:00:00", "0001-01-01T00:00:00", "２024", ""]
         return maybe(pick([f"{time:%Y-%m-%dT%H:%M:%S}"] * 12 + odd) + fraction + pick("ZZZZZZZZZz"))
 
@@ -187,12 +199,16 @@ def write_awkward_archive(folder: Path, like: str) -> str:
         times = {"timestamp": iso(pick([".000", ".999"])), "created_at": iso(".001")}
         return {
             "event_id": maybe(draw.randrange(3)),
-            "feed": pick(["ga", "ads", "ad_requests", "video_page_impressions", "", "a/b=007", "an"]),
+            "feed": pick(
+                ["ga", "ads", "ad_requests", "video_page_impressions", "", "a/b=007", "an"]
+            ),
             "user_id": user(),
             "keen": maybe({"id": maybe(pick(["", "a", "A", "b"])), **times}),
             "visitor": maybe({"device_id": device(), "geo": maybe({"country": maybe("É")})}),
             "page": maybe({"url": maybe(pick(["", "u", "\uffff", "😀"])), "referrer": "r" * 9000}),
-            "action": maybe({"type": maybe(pick(["", "purchase", "Purchase"])), "value": maybe(0.1)}),
+            "action": maybe(
+                {"type": maybe(pick(["", "purchase", "Purchase"])), "value": maybe(0.1)}
+            ),
             "tags": some("a\\b", 'q"', "tab\t", "é/"),
             "active_ab_tests": maybe({"headline": maybe(pick("ab")), "paywall": pick(["", "x"])}),
             "ad": {
@@ -207,10 +223,11 @@ def write_awkward_archive(folder: Path, like: str) -> str:
 
     def envelope() -> dict:
         links = ["articles//", "articles/9", "Articles/1/", "previews/", "previews/v1?previews/v2"]
+        links += [f"articles/{number:02}/articles/5/" for number in range(14)]
         events = [
             {
                 "eventId": maybe(1),
-                "articleId": maybe(pick([*links, *[f"articles/{n:02}/articles/5/" for n in range(14)]])),
+                "articleId": maybe(pick(links)),
                 "openedAt": iso(""),
                 "activeSeconds": maybe(draw.randrange(9)),
                 "meta": maybe({"authors": some("Ann", "ann", ""), "sections": some("x", "y")}),
@@ -219,7 +236,8 @@ def write_awkward_archive(folder: Path, like: str) -> str:
             for _ in range(3)
         ]
         hardware = maybe({"deviceId": device(), "app": maybe({"appVersion": "1"})})
-        return {"envelope_id": 1, "user_id": user(), "device": hardware, "events": some(*events, {})}
+        sender = {"envelope_id": 1, "user_id": user(), "device": hardware}
+        return sender | {"events": some(*events, {})}
 
     def email_event() -> dict:
         return {

@@ -1,4 +1,4 @@
-"""The loader's rules by brute force: one file at a time, in plain Python, sharing no code with it."""
+"""The loader's rules by brute force: one file at a time, in plain Python, with code of its own."""
 
 from __future__ import annotations
 
@@ -181,7 +181,8 @@ class RoutedFile:
         return [reason for reason, found in checks.items() if found]
 
     def _csv_rows(self) -> list[Row]:
-        split = [next(csv.reader([line], escapechar="\\", doublequote=False)) for line in self.lines]
+        dialect = {"escapechar": "\\", "doublequote": False}
+        split = [next(csv.reader([line], **dialect)) for line in self.lines]
         return [
             {f"_c{place}": [text] for place, text in enumerate(fields[: len(split[0])]) if text}
             for fields in split

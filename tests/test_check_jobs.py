@@ -81,7 +81,8 @@ def test_widths_are_measured_in_bytes(spark, data_dir, model):
     expected = []
     for column, measured in widths.items():
         wide = [name for width, name in measured if width > 8192]
-        expected.append((*column, max(measured)[0], len(wide), len(set(wide)), min(wide, default=None)))
+        wide_files = len(set(wide)), min(wide, default=None)
+        expected.append((*column, max(measured)[0], len(wide), *wide_files))
     assert_same_rows(checks.enforce_string_width(spark, data_dir), expected)
 
 

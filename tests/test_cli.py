@@ -26,7 +26,8 @@ def test_load_snapshot_report_restore_and_replay(spark, tmp_path, capsys):
         (tmp_path / "landing" / name).write_text(content)
 
     assert run("load", config) == 1
-    assert capsys.readouterr().out == "mail\tfailed\t1 files\t0 rows\nmail\tloaded\t1 files\t2 rows\n"
+    summary = capsys.readouterr().out.splitlines()
+    assert summary == ["mail\tfailed\t1 files\t0 rows", "mail\tloaded\t1 files\t2 rows"]
 
     assert run("snapshot", config, archive) == 0
     assert run("run", "pending_failed_files", archive, "--output", tmp_path / "pending") == 0
@@ -39,6 +40,7 @@ def test_load_snapshot_report_restore_and_replay(spark, tmp_path, capsys):
     (tmp_path / "landing/mail/bad.json").write_text('{"timestamp":2}')
     assert run("load", config, "REPLAY_ERRORS") == 0
     assert capsys.readouterr().out == "mail\tloaded\t1 files\t1 rows\n"
+    assert run("verify", config) == 0
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -83,7 +83,8 @@ def test_renames_match_comparing_all_pairs_of_columns(spark, data_dir, model):
     for table in filter(model.catalog.__contains__, model.tables):
         files = model.in_order(table)
         texts = {name: set(map(text_of, v)) - {"", "[]"} for name, v in pooled(files).items()}
-        for old, new in product(model.catalog[table].keys() & texts, texts - model.catalog[table].keys()):
+        listed = model.catalog[table].keys()
+        for old, new in product(listed & texts, texts - listed):
             shared, either = len(texts[old] & texts[new]), len(texts[old] | texts[new])
             together = any(old in file.columns and new in file.columns for file in files)
             if shared and 2 * shared >= either and not together:

@@ -49,13 +49,15 @@ def test_filling_and_stringifying_touch_only_their_own_types(spark, data_dir, mo
 
 def test_promoting_the_time_is_that_step_of_the_whole_transform(spark, data_dir):
     promoted = normalization.promote_event_timestamp(spark, data_dir)
-    whole = normalization.normalize_analytics_events(spark, data_dir).select("event_id", "timestamp")
+    whole = normalization.normalize_analytics_events(spark, data_dir)
+    whole = whole.select("event_id", "timestamp")
     assert KEEN_COLUMNS.isdisjoint(promoted.columns)
     assert_same_rows(promoted.select(whole.columns), rows_of(whole))
 
 
 def test_conforming_follows_the_catalog(spark, data_dir):
-    types = {name.lower(): kind for name, kind in Archive(spark, data_dir).catalog["sendgrid"].items()}
+    target = Archive(spark, data_dir).catalog["sendgrid"]
+    types = {name.lower(): sql_type for name, sql_type in target.items()}
     events = normalization.normalize_email_events(spark, data_dir).toArrow().to_pylist()
     expected = [
         {
@@ -77,10 +79,11 @@ def test_appended_rows_read_back_unchanged(spark, data_dir, job):
 
 
 def test_upserts_go_on_from_an_earlier_run(spark, small_archive, awkward_archive, tmp_path):
-    separate = [tables.upsert_email_status(spark, each) for each in (small_archive, awkward_archive)]
+    first = tables.upsert_email_status(spark, small_archive)
+    second = tables.upsert_email_status(spark, awkward_archive)
     for archive in (small_archive, awkward_archive, small_archive):
         result = tables.upsert_email_status(spark, archive, str(tmp_path))
-    assert_same_rows(result, rows_of(separate[0].union(separate[1])))
+    assert_same_rows(result, rows_of(first.union(second)))
 
 
 def test_users_are_grouped_through_any_chain_of_devices(spark, data_dir, model):

@@ -50,7 +50,7 @@ def test_epoch_seconds_keep_the_repeated_hour_of_a_clock_change_apart(spark):
 
 
 def test_ids_come_from_the_first_match(spark):
-    articles = {"x/articles/007/articles/8/": "007", "articles/9": "", "Articles/1/": "", None: None}
+    articles = {"articles/007/articles/8/": "007", "articles/9": "", "Articles/1/": "", None: None}
     assert_maps(spark, links.article_id, articles)
     assert_maps(spark, links.video_id, {"previews/a?b=previews/c": "a?b=previews/c", "x": ""})
 

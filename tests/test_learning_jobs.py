@@ -45,7 +45,8 @@ def test_held_out_files_get_their_own_table(spark, sample_archive):
 def test_names_play_no_part_in_a_suggestion(spark, small_archive, tmp_path):
     files = {SITE + "a": ['{"page":1}'], EMAIL + "b": ['{"to":1}'], "inbox/ga": ['{"to":2,"x":1}']}
     landed = [{"file_name": name, "landed_at": START} for name in files]
-    archive = write_archive(tmp_path, small_archive, landed_files=landed, feed_lines=line_rows(files))
+    lines = line_rows(files)
+    archive = write_archive(tmp_path, small_archive, landed_files=landed, feed_lines=lines)
     result = learning.learn_file_routes(spark, archive).where("role = 'unlabelled'")
     assert_same_rows(result, [("inbox/ga", "unlabelled", None, "sendgrid")])
 
@@ -73,4 +74,5 @@ def test_wordings_of_one_cause_share_a_cluster(spark, small_archive, tmp_path):
 def test_clusters_account_for_every_error(spark, data_dir, model):
     events = {tuple(event.values()) for event in model.table("audit_events")}
     result = learning.cluster_error_messages(spark, data_dir).select("errors")
-    assert sum(errors for (errors,) in rows_of(result)) == sum(each[0] == "error" for each in events)
+    logged = sum(event[0] == "error" for event in events)
+    assert sum(errors for (errors,) in rows_of(result)) == logged

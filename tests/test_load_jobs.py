@@ -12,12 +12,15 @@ from tests.support.compare import assert_same_rows
 
 
 def outcome(file) -> tuple:
-    return (file.name, file.table, *(("failed", None) if file.defects else ("loaded", len(file.rows))))
+    if file.defects:
+        return file.name, file.table, "failed", None
+    return file.name, file.table, "loaded", len(file.rows)
 
 
 def logged_loads(model) -> set[tuple]:
     events = model.table("audit_events")
-    return {(each["file_name"], each["table_name"]) for each in events if each["msg_type"] == "load"}
+    loaded = [each for each in events if each["msg_type"] == "load"]
+    return {(each["file_name"], each["table_name"]) for each in loaded}
 
 
 def as_read(rows: list[dict], fields: list[T.StructField]) -> list[tuple]:
@@ -88,7 +91,9 @@ def test_replay_takes_each_queued_file_once(spark, data_dir, model):
 def test_resuming_skips_what_the_log_shows_as_loaded(spark, data_dir, model):
     done = logged_loads(model)
     expected = [
-        (file.name, file.table, "skipped", None) if (file.name, file.table) in done else outcome(file)
+        (file.name, file.table, "skipped", None)
+        if (file.name, file.table) in done
+        else outcome(file)
         for file in model.files
     ]
     assert_same_rows(loads.resume_interrupted_load(spark, data_dir), expected)

@@ -73,6 +73,7 @@ def test_a_stop_between_append_and_log_duplicates_nothing(site, monkeypatch):
 
     assert site.load() == {"web/1.json": 2, "web/rewritten.json": "partly_loaded"}
     assert site.values("web", "id") == [1, 1, 2]
+    assert_same_rows(site.loader.verify(), [("web/rewritten.json", "web", 0, 1)])
 
 
 def test_a_table_that_fails_holds_up_no_other(site, monkeypatch):
@@ -115,7 +116,7 @@ def test_files_are_read_however_they_are_stored(site):
 
 def test_unreadable_files_are_queued_and_the_rest_loads(spark, site):
     large = gzip.compress(b'{"id":0}\n' * 600_000, compresslevel=0)
-    damaged = {"web/cut-1.gz": CUT_OFF_GZIP, "web/cut-2.gz": CUT_OFF_GZIP, "web/large.gz": large[:-9]}
+    damaged = {"web/1.gz": CUT_OFF_GZIP, "web/2.gz": CUT_OFF_GZIP, "web/large.gz": large[:-9]}
     for name, content in damaged.items():
         site.land(name, content)
     site.land("web/good.json", '{"id":1}')

@@ -98,7 +98,8 @@ def test_a_keyed_table_takes_each_batch_once_and_survives_a_failed_one(spark, tm
 
 
 def test_compaction_splits_only_large_partitions_and_keeps_every_row(spark, tmp_path):
-    rows = spark.range(6000).selectExpr("IF(id % 100 = 0, 'quiet', NULL) AS feed", "md5(STRING(id)) AS x")
+    feed = "IF(id % 100 = 0, 'quiet', NULL) AS feed"
+    rows = spark.range(6000).selectExpr(feed, "md5(STRING(id)) AS x")
     rows.write.parquet(f"{tmp_path}/grown")
     grown = spark.read.parquet(f"{tmp_path}/grown")
 
