@@ -34,6 +34,7 @@ def restore_files(
     """
     spark = lines.sparkSession
     root = storage.qualify(spark, root)
+    storage.make_folder(spark, root)
     # At the start of a file, readers would skip a byte order mark that belongs to the line.
     body = r"IF(startswith(body, '\uFEFF'), concat('\n', body), body) AS body"
     content = lines.join(files, "file_name", "left_semi").selectExpr(

@@ -67,6 +67,11 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
