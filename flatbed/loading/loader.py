@@ -73,11 +73,12 @@ class Loader:
         self._clock = clock
 
     def run(self, folder: LandingFolder, argument: str, force: bool = False) -> LoadReport:
-        """Load the file or subfolder called ``argument``, or replay if it is ``REPLAY_ERRORS``."""
+        """Load the file or subfolder at ``argument``, or replay if that is ``REPLAY_ERRORS``."""
         if argument == REPLAY_ERRORS:
             return self.replay(folder.listing())
-        listing = folder.listing(argument)
-        absent = local_table(self._spark, [(argument,)], "file_name string")
+        name = argument.removeprefix(f"{folder.root.rstrip('/')}/")
+        listing = folder.listing(name)
+        absent = local_table(self._spark, [(name,)], "file_name string")
         return self.load(listing, None if listing.path_count else absent, force)
 
     def replay(self, source: FileSource, only: DataFrame | None = None) -> LoadReport:

@@ -69,7 +69,7 @@ class FeedRows:
         records = _csv_as_json(lines.where(f"NOT {IS_BLANK}"), routes)
         blocks = decode_blocks(records, PAIR, ["line"], unnest)
         blocks = blocks.selectExpr("* EXCEPT (line)", "array_min(line) AS first_line")
-        return cls(_with_derived(blocks, routes), routes)
+        return cls(_without_discarded(_with_derived(blocks, routes), routes), routes)
 
     def chunks(self, wanted: str = "true") -> DataFrame:
         """A row per chunk, before any column goes, and one without a name for each block.
@@ -108,8 +108,7 @@ class FeedRows:
         """
         depends_on_file = f"first_line IS NOT NULL OR NOT is_derived AND {self.by_rules(_may_go)}"
         # Place 0 stands for the chunk as a whole.
-        staying = f"IF(value_count > 0 AND {self.may_stay}, texts, array())"
-        texts = f"posexplode(array_prepend({staying}, '')) AS (place, text)"
+        texts = "posexplode(array_prepend(coalesce(texts, array()), '')) AS (place, text)"
         entries = (
             self.chunks(wanted)
             .selectExpr("*", "size(texts) - row_count AS surplus")
@@ -137,11 +136,6 @@ class FeedRows:
         """SQL that gives each row the expression for the rules of its table, if they have one."""
         return _by_rules(self.routes, expression_for, otherwise)
 
-    @property
-    def may_stay(self) -> str:
-        """SQL over a chunk: is its column one that at least some files keep?"""
-        return f"(is_derived OR NOT {self.by_rules(_always_goes)})"
-
     def _judged(self, fields: DataFrame) -> DataFrame:
         file_width = f"max(IF(column_name IS NULL, width, NULL)) {_PER_FILE}"
         is_surplus = f"INT(nvl2(width, substr(column_name, 3), NULL)) >= {file_width}"
@@ -149,7 +143,7 @@ class FeedRows:
             "* EXCEPT (width)",
             f"sum(row_count) {_PER_FILE} AS file_rows",
             f"""value_count > 0 AND ({is_surplus}) IS NOT TRUE
-                AND (is_derived OR NOT {self.by_rules(_goes)}) AS kept""",
+                AND (is_derived OR NOT {self.by_rules(_goes_from_file)}) AS kept""",
             f"{self.by_rules(_fill, 'STRING(NULL)')} AS fill",
         )
 
@@ -218,33 +212,44 @@ def _derived_chunk(derived: Derived, texts: str) -> str:
         {texts}, array_repeat({derived.kind}S, row_count)) AS {CHUNK_TYPE}))"""
 
 
+def _without_discarded(blocks: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Empty the chunks that are sure to go. Their names and paths stay, to check the file by."""
+    emptied = "struct(chunk.column_name, chunk.paths, 0, 0, 0, 0, array(), array())"
+    goes = _by_rules(routes, _goes_from_block, "false")
+    chunks = f"transform(chunks, chunk -> IF({goes}, CAST({emptied} AS {CHUNK_TYPE}), chunk))"
+    return blocks.withColumn("chunks", F.expr(chunks))
+
+
 def _is_trigger(rules: FeedRules) -> str:
     """SQL: is ``column_name`` the source of an optional column, which makes others go?"""
     return is_one_of("column_name", [each.source for each in rules.derived if each.optional])
 
 
-def _always_goes(rules: FeedRules) -> str:
-    """SQL: does the sent column ``column_name`` go from every file that has it?"""
-    names = list(rules.dropped)
-    for each in rules.derived:
-        names += [name for name in each.displaced if not each.optional or name == each.source]
-    return is_one_of("column_name", names)
-
-
 def _may_go(rules: FeedRules) -> str:
     """SQL: does the sent column go from files that have the source of an optional column?"""
     optional = [each for each in rules.derived if each.optional]
     return is_one_of("column_name", [name for each in optional for name in each.displaced])
 
 
-def _goes(rules: FeedRules) -> str:
-    """SQL over the fields of one file: does the sent column go from this file?"""
-    reasons = [_always_goes(rules)]
-    for each in rules.derived:
-        if each.optional:
-            has_source = f"bool_or(column_name = {literal(each.source)}) {_PER_FILE}"
-            reasons.append(f"({is_one_of('column_name', each.displaced)} AND {has_source})")
-    return " OR ".join(reasons)
+def _goes_from_file(rules: FeedRules) -> str:
+    return _goes(rules, "column_name", lambda name: f"bool_or(column_name = {name}) {_PER_FILE}")
+
+
+def _goes_from_block(rules: FeedRules) -> str:
+    return _goes(
+        rules, "chunk.column_name", lambda name: f"array_contains(chunks.column_name, {name})"
+    )
+
+
+def _goes(rules: FeedRules, name: str, is_present: Callable[[str], str]) -> str:
+    """SQL: does the sent column ``name`` go, given SQL for whether another column is present?"""
+    always = [column for each in rules.derived if not each.optional for column in each.displaced]
+    reasons = [
+        f"({is_one_of(name, each.displaced)} AND {is_present(literal(each.source))})"
+        for each in rules.derived
+        if each.optional
+    ]
+    return " OR ".join([is_one_of(name, [*rules.dropped, *always]), *reasons])
 
 
 def _fill(rules: FeedRules) -> str:

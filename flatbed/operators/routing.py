@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -72,8 +73,14 @@ def sole_table(routes: Sequence[Route]) -> str:
 
 
 def is_routed(routes: Iterable[Route]) -> str:
-    """SQL: does any of the routes claim ``file_name``?"""
-    return "(" + (" OR ".join(map(_claims, routes)) or "false") + ")"
+    """SQL: does any of the routes claim ``file_name``?
+
+    The name is mentioned once, as the optimizer copies its whole derivation into each mention.
+    """
+    routes = list(routes)
+    if len(routes) < 2:
+        return _claims(routes[0]) if routes else "false"
+    return f"(file_name RLIKE {literal('|'.join(re.escape(each.dir) for each in routes))})"
 
 
 def is_bound_for(routes: Iterable[Route]) -> str:

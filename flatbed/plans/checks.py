@@ -150,10 +150,9 @@ def enforce_string_width(
 def sample_illegal_columns(spark: SparkSession, data_dir: str, samples: int = 20) -> DataFrame:
     """The first few values of each column whose name isn't a plain SQL identifier."""
     archive = Archive(spark, data_dir)
-    is_illegal = f"column_name NOT RLIKE {_PLAIN_IDENTIFIER}"
-    feed = archive.feed_rows()
     # Columns whose fate depends on their file all have plain names, so no file needs summing up.
-    illegal = archive.landed(feed.chunks().where(f"{is_illegal} AND {feed.may_stay}"))
+    chunks = archive.feed_rows().chunks()
+    illegal = archive.landed(chunks.where(f"column_name NOT RLIKE {_PLAIN_IDENTIFIER}"))
     values = illegal.selectExpr("*", "explode(array_compact(texts)) AS value_text")
     first = top_per_group(values, ["table_name", "column_name"], "value_text", samples, "sample_no")
     return first.select("table_name", "column_name", "sample_no", "value_text")

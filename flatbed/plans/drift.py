@@ -139,10 +139,10 @@ def suggest_column_renames(
 
     def count_column_sets(rows: DataFrame, by: str) -> DataFrame:
         sets = aggregate(
-            rows.select(*_COLUMN, by).distinct(),
+            rows,
             ["table_name", by],
-            f"sort_array(collect_list(column_name) FILTER (WHERE NOT {is_new})) AS old",
-            f"sort_array(collect_list(column_name) FILTER (WHERE {is_new})) AS new",
+            f"sort_array(collect_set(column_name) FILTER (WHERE NOT {is_new})) AS old",
+            f"sort_array(collect_set(column_name) FILTER (WHERE {is_new})) AS new",
         )
         return sets.groupBy("table_name", "old", "new").count()
 

@@ -99,21 +99,12 @@ class LandingFolder:
     def with_names(self, pieces: DataFrame) -> DataFrame:
         """Work out the relative ``path``, ``file_name`` and ``segment`` of each ``uri``."""
         prefix = storage.uri_without_scheme(self.spark, self.root).rstrip("/") + "/"
-        segmented = f"contains(path, '{SEGMENT_SUFFIX}') AND path RLIKE {_SEGMENT}"
-        return (
-            pieces.selectExpr(
-                "*", f"substr(uri, instr(uri, {literal(prefix)}) + {len(prefix)}) AS relative_uri"
-            )
-            .selectExpr("* EXCEPT (uri, relative_uri)", f"{_decoded('relative_uri')} AS path")
-            .selectExpr(
-                "*",
-                f"IF({segmented}, regexp_replace(path, {_SEGMENT}, ''), path) AS whole",
-                f"IF({segmented}, BIGINT(regexp_extract(path, {_SEGMENT})), 0) AS segment",
-            )
-            .selectExpr(
-                "* EXCEPT (whole)",
-                f"{_decoded('whole') if self.percent_encoded else 'whole'} AS file_name",
-            )
+        path = _decoded(f"substr(uri, instr(uri, {literal(prefix)}) + {len(prefix)})")
+        name = f"regexp_replace(path, {_SEGMENT}, '')"
+        return pieces.selectExpr("* EXCEPT (uri)", f"{path} AS path").selectExpr(
+            "*",
+            f"{_decoded(name) if self.percent_encoded else name} AS file_name",
+            f"coalesce(BIGINT(nullif(regexp_extract(path, {_SEGMENT}), '')), 0) AS segment",
         )
 
 
@@ -265,4 +256,4 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 def _decoded(text: str) -> str:
     """SQL that undoes percent-encoding, in which a plus sign stands for itself."""
-    return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
+    return f"url_decode(replace({text}, '+', '%2B'))"

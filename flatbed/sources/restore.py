@@ -30,7 +30,7 @@ def restore_files(
 
     Spark's writers choose their own file names, so the tasks write these themselves. A long file
     is cut into segments, which keeps any one task's share bounded. ``root`` must be storage that
-    all executors share.
+    all executors share. A file that is already there is left as it is.
     """
     spark = lines.sparkSession
     root = storage.qualify(spark, root)
@@ -69,6 +69,8 @@ def _write_segments(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     )
     for (name, segment), lines in groupby(rows, key=lambda row: row[:2]):
         path = f"{base}/{segment_path(encode_name(name), segment)}"
+        if file_system.get_file_info(path).is_file:
+            continue
         folder = posixpath.dirname(path)
         draft = f"{folder}/.{uuid.uuid4().hex}"
         file_system.create_dir(folder)

@@ -43,7 +43,8 @@ def test_a_later_load_extends_the_table_and_repeats_nothing(site):
         ],
     )
 
-    assert outcomes(site.loader.run(site.landing, "web/1.json", force=True)) == {"web/1.json": 1}
+    forced = site.loader.run(site.landing, f"{site.root}/web/1.json", force=True)
+    assert outcomes(forced) == {"web/1.json": 1}
     assert site.values("web", "id") == [1, 1, 2, 3]
 
 
