@@ -36,18 +36,18 @@ _KINDS = {str: STRING, bool: BOOLEAN, Decimal: NUMBER, list: ARRAY, dict: OBJECT
 _DECIMAL_LIMIT = 10**MAX_DECIMAL_DIGITS
 
 
-def record_reader() -> Callable[[str | None], dict | None]:
+def record_reader() -> Callable[[bytes | None], dict | None]:
     """A function that gives a line's record: exactly one object, with no key twice in any object.
 
-    Any other line gives None.
+    Any other line gives None, as does one that isn't UTF-8.
     """
     read_value = json.JSONDecoder(
         object_pairs_hook=_unique_members, parse_float=_fraction, parse_constant=_fraction
     ).raw_decode
 
-    def read_record(line: str | None) -> dict | None:
-        line = (line or "").strip(" \t\r\n")
+    def read_record(raw: bytes | None) -> dict | None:
         try:
+            line = (raw or b"").decode().strip(" \t\r\n")
             value, end = read_value(line)
         except (ValueError, ArithmeticError, RecursionError):
             return None

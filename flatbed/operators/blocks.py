@@ -90,7 +90,7 @@ def is_record(line: Column) -> Column:
         return pa.array([record is not None for record in records], pa.bool_())
 
     # Declared non-deterministic so that the optimizer never copies the call into a filter.
-    return F.arrow_udf(check, "boolean").asNondeterministic()(F.try_validate_utf8(line))
+    return F.arrow_udf(check, "boolean").asNondeterministic()(line.cast("binary"))
 
 
 def _map_lines(
@@ -102,8 +102,8 @@ def _map_lines(
             for start in range(0, len(batch), _LINES_PER_OUTPUT_BATCH):
                 yield convert(list(keys), batch.slice(start, _LINES_PER_OUTPUT_BATCH))
 
-    checked = lines.selectExpr(*keys, *extra, "try_validate_utf8(body) AS body")
-    return checked.mapInArrow(convert_all, ", ".join(schema))
+    raw = lines.selectExpr(*keys, *extra, "BINARY(body) AS body")
+    return raw.mapInArrow(convert_all, ", ".join(schema))
 
 
 def _read_blocks(lines: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[int, list]]:

@@ -130,7 +130,10 @@ def load_collection_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try every queued file again, except for the tables that it has reached since."""
+    """Try every queued file again, except for the tables that it has reached since.
+
+    This is what the argument ``REPLAY_ERRORS`` runs on a landing folder.
+    """
     archive = Archive(spark, data_dir)
     return _statuses(trial_loader(archive, continues=True).replay(archive))
 

@@ -32,12 +32,12 @@ LINES = st.builds(json.dumps, st.dictionaries(KEYS, VALUES), ensure_ascii=st.boo
 @given(LINES, st.integers(0, 40), st.sampled_from(["", "}", ",", '"', "{}", " ", "\\", "0"]))
 def test_damaged_lines_are_records_exactly_when_the_model_says_so(line, place, junk):
     damaged = line[:place] + junk + line[place + 1 :]
-    assert json_values.record_reader()(damaged) == model.parse_record(damaged)
+    assert json_values.record_reader()(damaged.encode()) == model.parse_record(damaged)
 
 
 @given(LINES)
 def test_leaves_have_the_text_that_the_model_gives_them(line):
-    for _, value in model.leaves(json_values.record_reader()(line)):
+    for _, value in model.leaves(json_values.record_reader()(line.encode())):
         assert json_values.text_of(value) == model.text_of(value)
 
 

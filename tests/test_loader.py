@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import gzip
+import json
 from pathlib import Path
 
 import pytest
 
-from flatbed import REPLAY_ERRORS, LandingFolder, Loader, Route, storage
+from flatbed import (
+    REPLAY_ERRORS,
+    CatalogWarehouse,
+    JdbcWarehouse,
+    LandingFolder,
+    Loader,
+    Route,
+    storage,
+)
 from flatbed.loading import table_load
+from flatbed.operators.validation import SOURCE_FILE
 from flatbed.streaming.files import load_arrivals
 from tests.support.compare import assert_same_rows
 from tests.support.sites import Site, outcomes
@@ -155,6 +165,28 @@ def test_a_large_file_is_judged_as_a_whole_without_a_broadcast(site, monkeypatch
     assert_same_rows(rows.groupBy("tags", "name").count(), [("[]", "", 5000), ('["1"]', "n", 1)])
 
 
+@pytest.mark.parametrize("warehouse", [CatalogWarehouse, JdbcWarehouse])
+def test_any_key_can_create_or_extend_a_table(spark, tmp_path, warehouse):
+    route = Route("web", "web/", transforms=["analytics"])
+    site = Site(spark, tmp_path, route, warehouse=warehouse.scratch(spark))
+    first = {" ": 1, "a\nb": 2, "_metadata": 3, "*": 4, "file_name": 5}
+    second = {"x,y;{}=": 6, "\t": 7, "0": 8, "?": 9, ":name": 10}
+    for number, record in enumerate([first, second]):
+        site.land(f"web/{number}.json", json.dumps(record))
+        site.loader.load(site.landing.listing()).checked()
+
+    rows = site.tables["web"].read().drop(SOURCE_FILE).toArrow().to_pylist()
+    filled = [{name: value for name, value in row.items() if value} for row in rows]
+    assert filled in ([first, second], [second, first])
+
+
+def test_a_very_wide_record_loads(site):
+    record = {f"key{number}": number for number in range(600)} | {"": 600}
+    site.land("web/wide.json", json.dumps(record))
+    assert site.load() == {"web/wide.json": 1}
+    assert site.tables["web"].read().drop(SOURCE_FILE).toArrow().to_pylist() == [record]
+
+
 def test_narrow_columns_refuse_only_what_they_cannot_hold(site):
     site.tables["web"].evolve({"s": "SMALLINT", "i": "INTEGER", "d": "DECIMAL(4,1)"})
     site.land("web/fits.json", '{"s":-32768,"i":2147483647,"d":-999.5}')
