@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
 from flatbed.functions.sql_text import literal
 from flatbed.functions.value_types import NARROWEST_TYPE, TEXT_TYPE, spark_type_of
 from flatbed.operators.evolution import Columns
-from flatbed.operators.feed_rows import find_chunk
+from flatbed.operators.grouping import aggregate
 from flatbed.operators.transforms import FeedRules
 from flatbed.operators.validation import SOURCE_FILE
 from flatbed.session import collect_metadata
@@ -23,6 +22,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 _INSTRUCTION_BYTES = """
     128 + 48 * (size(discarded) + size(fills))
         + octet_length(concat_ws('', file_name, discarded, map_keys(fills)))"""
+_KEPT_TEXTS = """
+    map_concat(map_filter(sent, (name, texts) -> NOT array_contains(discarded, name)), derived)"""
 
 
 @dataclass(frozen=True)
@@ -45,20 +46,18 @@ class TableLoad:
 
 def summarize(verdicts: DataFrame) -> dict[str, TableLoad]:
     """Sum up the verdicts on all files by table. Only a row per table and new column is fetched."""
-    summary = (
-        verdicts.where("table_name IS NOT NULL")
-        .selectExpr("*", "inline(array_append(IF(appends, new_columns, array()), NULL))")
-        .groupBy("table_name", "name")
-        .agg(
-            F.expr("bit_or(kinds) AS kinds"),
-            F.expr("max(digits) AS digits"),
-            F.expr("min(struct(landed_at, file_name)).file_name AS first_file"),
-            F.expr("sum(IF(appends, row_count, 0)) AS row_count"),
-            F.expr("count(error) AS failed_files"),
-            F.expr(f"sum(IF(appends AND name IS NULL, {_INSTRUCTION_BYTES}, 0)) AS bytes"),
-        )
-        .selectExpr("*", f"{NARROWEST_TYPE} AS sql_type")
-    )
+    # A column without a name stands for the file itself.
+    columns = "inline(array_append(IF(appends, new_columns, array()), NULL))"
+    summary = aggregate(
+        verdicts.where("table_name IS NOT NULL").selectExpr("*", columns),
+        ["table_name", "name"],
+        "bit_or(kinds) AS kinds",
+        "max(digits) AS digits",
+        "min(struct(landed_at, file_name)).file_name AS first_file",
+        "sum(IF(appends, row_count, 0)) AS row_count",
+        "count(error) AS failed_files",
+        f"sum(IF(appends AND name IS NULL, {_INSTRUCTION_BYTES}, 0)) AS bytes",
+    ).selectExpr("*", f"{NARROWEST_TYPE} AS sql_type")
     loads: dict[str, TableLoad] = {}
     for row in sorted(collect_metadata(summary, "new columns"), key=lambda row: row.name or ""):
         load = loads.setdefault(row.table_name, TableLoad())
@@ -78,16 +77,13 @@ def table_rows(
     Blocks meet their file's verdict before they are unpacked into rows. Where that takes a
     shuffle, adaptive execution splits the partition of a very large file.
     """
-    derived_names = {derived.name for derived in rules.derived}
     texts, fills, values = {SOURCE_FILE: "array_repeat(file_name, row_count)"}, {}, []
     for place, (spelled, sql_type) in enumerate(columns.items()):
         name, text, fill = spelled.lower(), f"text_{place}", f"fill_{place}"
         if name == SOURCE_FILE:
             values.append(SOURCE_FILE)
             continue
-        sent = f"IF(array_contains(discarded, {literal(name)}), NULL, {find_chunk(name)}.texts)"
-        derived = f"{find_chunk(name, 'derived')}.texts" if name in derived_names else "NULL"
-        texts[text] = f"coalesce({sent}, {derived}, array())"
+        texts[text] = f"coalesce(texts[{literal(name)}], array())"
         if sql_type == TEXT_TYPE:
             always_array = name in (rules.array_columns or ())
             fills[fill] = f"'{EMPTY_ARRAY_TEXT}'" if always_array else f"fills[{literal(name)}]"
@@ -98,7 +94,14 @@ def table_rows(
     instructions = verdicts.select("file_name", "discarded", "fills")
     strategy = "broadcast" if load.instruction_bytes <= MAX_BROADCAST_BYTES else "merge"
     return (
-        blocks.join(instructions.hint(strategy), "file_name")
+        blocks.selectExpr(
+            "file_name",
+            "row_count",
+            "map_from_arrays(chunks.column_name, chunks.texts) AS sent",
+            "map_from_arrays(derived.column_name, derived.texts) AS derived",
+        )
+        .join(instructions.hint(strategy), "file_name")
+        .selectExpr("*", f"{_KEPT_TEXTS} AS texts")
         .selectExpr(*[f"{sql} AS {alias}" for alias, sql in (texts | fills).items()])
         .selectExpr(*fills, f"inline(arrays_zip({', '.join(texts)}))")
         .selectExpr(*values)

@@ -148,11 +148,6 @@ class FeedRows:
         )
 
 
-def find_chunk(name: str, chunks: str = "chunks") -> str:
-    """SQL for the one of a block's ``chunks`` that has this name, or null."""
-    return f"get({chunks}, INT(array_position({chunks}.column_name, {literal(name)})) - 1)"
-
-
 def _by_rules(
     routes: Sequence[Route],
     expression_for: Callable[[FeedRules], str | None],
@@ -184,7 +179,8 @@ def _with_derived(blocks: DataFrame, routes: Sequence[Route]) -> DataFrame:
     sources, texts, chunks = [], [], []
     for number, each in enumerate(derived):
         applies = is_bound_for(route for route in routes if each in route.rules.derived)
-        sources.append(f"IF({applies}, {find_chunk(each.source)}, NULL) AS source_{number}")
+        place = f"INT(array_position(chunks.column_name, {literal(each.source)})) - 1"
+        sources.append(f"IF({applies}, get(chunks, {place}), NULL) AS source_{number}")
         texts.append(_derived_texts(each, f"source_{number}").alias(f"texts_{number}"))
         chunks.append(_derived_chunk(each, f"texts_{number}"))
     added = f"array_compact(CAST(array({', '.join(chunks)}) AS array<{CHUNK_TYPE}>))"

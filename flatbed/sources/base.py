@@ -12,6 +12,8 @@ from flatbed.session import input_bytes
 
 Consumer = Callable[[DataFrame], None]
 
+# Spark cuts no split smaller than this, but far fewer compressed lines are worth a task.
+_MIN_BYTES_PER_SPLIT = 4 << 20
 _MIN_BYTES_PER_TASK = 512 << 10
 _LINES_PER_RUN = 1024
 
@@ -35,8 +37,8 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     Only small inputs are shuffled. Runs of consecutive lines stay together, so that per-file
     aggregates still combine map-side while a large file is split.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, input_bytes(lines) // _MIN_BYTES_PER_TASK + 1)
-    if tasks < 2 or 2 * lines.rdd.getNumPartitions() > tasks:
+    size, cores = input_bytes(lines), lines.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK + 1)
+    if tasks < 2 * (size // _MIN_BYTES_PER_SPLIT + 1):
         return lines
     return lines.repartition(tasks, "file_name", F.expr(f"line_no DIV {_LINES_PER_RUN}"))
