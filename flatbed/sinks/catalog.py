@@ -52,9 +52,11 @@ class CatalogTable(Table):
         return {field.name: declared_type_of(field.name, field.dataType) for field in schema}
 
     def insert(self, rows: DataFrame) -> None:
-        rows.write.insertInto(self.name)
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.name)
+        # ``insertInto`` would ignore the options.
+        options = ", ".join(f"'{key}' '{value}'" for key, value in storage.append_options().items())
+        statement = f"INSERT INTO IDENTIFIER(:name) WITH ({options}) TABLE {{rows}}"
+        rows.sparkSession.sql(statement, {"name": self.name}, rows=rows)
+        self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         self._exists()

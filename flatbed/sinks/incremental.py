@@ -101,7 +101,8 @@ class DailyTable:
     def append(self, rows: DataFrame) -> None:
         # Rebalancing gives a quiet day one file and shares a busy day among tasks.
         by_day = rows.selectExpr("*", f"to_date({self._time}) AS day").hint("rebalance", "day")
-        by_day.write.mode("append").partitionBy("day").parquet(self._folder)
+        writer = by_day.write.mode("append").options(**storage.append_options())
+        writer.partitionBy("day").parquet(self._folder)
 
     def read(self) -> DataFrame:
         return self._read(storage.glob(self._spark, self._folder, "day=*"))

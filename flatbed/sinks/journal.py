@@ -89,7 +89,7 @@ class Journal:
         return self.spark.read.parquet(*map(storage.escape_glob, runs)) if runs else None
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._own.path(name))
+        rows.write.mode("append").options(**storage.append_options()).parquet(self._own.path(name))
 
     def _archives_with(self, name: str) -> list[Archive]:
         archives = filter(None, (self._earlier, self._own))

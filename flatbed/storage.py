@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -66,6 +67,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def append_options() -> dict[str, str]:
+    """Options for one write to a folder that other writes have used.
+
+    By default all writes to a folder gather their tasks' files in the same place, so one would also
+    commit what a killed write had left there. An attempt number of its own prevents that.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1)}
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _locate(spark, location)
     file_system.mkdirs(path)

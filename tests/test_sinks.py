@@ -5,15 +5,16 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from flatbed import CatalogWarehouse, JdbcWarehouse
+from flatbed import CatalogWarehouse, JdbcWarehouse, Journal
 from flatbed.errors import NameCollisionError, TypeConflictError, UnsupportedTypeError
 from flatbed.operators.compaction import compact
 from flatbed.session import local_table
-from flatbed.sinks.incremental import BatchTable
+from flatbed.sinks.incremental import BatchTable, DailyTable
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -84,6 +85,32 @@ def test_a_session_without_a_metastore_finds_its_tables_again(spark, tmp_path):
     assert_same_rows(opened().read(), [(1, None), (None, "x")])
 
 
+def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tmp_path):
+    def leave_behind(folder: Path) -> None:
+        """Copy the stored rows to where a finished task's output waits for its job's commit."""
+        for file in list(folder.rglob("part-*.parquet")):
+            copy = folder / "_temporary/0/task_1_0001_m_000000" / file.relative_to(folder)
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            copy.with_name(f"part-left-{file.name}").write_bytes(file.read_bytes())
+
+    row = spark.sql("SELECT 'a.json' AS file_name, TIMESTAMP_NTZ '2024-10-14' AS sent_at")
+    table = CatalogWarehouse(spark, tmp_path, f"killed_{uuid.uuid4().hex}").table("events")
+    journal = Journal(spark, str(tmp_path))
+    daily = DailyTable(spark, f"{tmp_path}/daily", row.schema, "sent_at")
+    counts = []
+    for append, read, folder in [
+        (table.append, table.read, "prod/etl/events"),
+        (journal.enqueue, journal.queue, "failed_queue.parquet"),
+        (daily.append, daily.read, "daily"),
+    ]:
+        append(row)
+        leave_behind(tmp_path / folder)
+        append(row)
+        counts.append(read().count())
+
+    assert counts == [2, 2, 2]
+
+
 def test_a_keyed_table_takes_each_batch_once_and_survives_a_failed_one(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
