@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from flatbed import storage
-from flatbed.functions.sql_text import literal
+from flatbed.functions.sql_text import case, is_one_of, literal
 from flatbed.functions.value_types import TEXT_TYPE
+from flatbed.loading import recovery
 from flatbed.loading.staging import StagingArea
-from flatbed.loading.table_load import NewColumn, summarize, table_rows
+from flatbed.loading.table_load import NewColumn, TableLoad, summarize, table_rows
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR, Route, is_bound_for, route
 from flatbed.operators.validation import SOURCE_FILE, Catalog, inspect_files
-from flatbed.session import collect_metadata, local_table, run_concurrently
+from flatbed.session import local_table, run_concurrently
 from flatbed.sinks.base import Table, Warehouse
 from flatbed.sinks.journal import ADDED_COLUMN, ERROR, IS_LOAD, LOAD, Journal
 from flatbed.sources.base import FileSource
@@ -106,27 +106,31 @@ class Loader:
             staging.run_custom_transforms()
             findings = plan.join(inspect_files(staging.feed(), catalog), PAIR, "left")
             findings = _mark(findings, unreadable, ["file_name"], "unreadable")
-            findings = self._count_unlogged_rows(findings, None if force else plan)
-            with self.journal.open_run(_judge(findings, staging.errors)) as verdicts:
-                return self._write(staging, verdicts, catalog)
+            stopped = None if force else self.journal.stopped_runs()
+            findings = recovery.with_unlogged_rows(findings, plan, stopped, self.tables)
+            run = self.journal.open_run(_judge(findings, catalog, staging.errors))
+            loads = summarize(run.verdicts)
+            report = self._write(staging, run.verdicts, loads, catalog)
+
+        events = _audit_events(report, catalog)
+        if stopped is not None:
+            overdue = recovery.unlogged_columns(stopped, catalog, self.journal)
+            events = events.unionByName(overdue, allowMissingColumns=True)
+        has_failures = report.table_errors or any(load.failed_files for load in loads.values())
+        self._record(events, report.outcomes.where("error IS NOT NULL") if has_failures else None)
+        # A write that raised may still have been committed.
+        if not report.table_errors:
+            run.close()
+        return report
 
     def verify(self) -> DataFrame:
         """Scan all tables for files whose ``table_rows`` differ from their ``logged_rows``."""
         loads = self.journal.events().where(IS_LOAD)
         logged = aggregate(loads, PAIR, "sum(row_count) AS logged_rows")
-        compared = logged.join(self._rows_by_file(self.tables), PAIR, "full").fillna(0)
+        present = recovery.rows_by_file(self._spark, self.tables)
+        compared = logged.join(present, PAIR, "full").fillna(0)
         return compared.where(f"{is_bound_for(self.routes)} AND logged_rows <> table_rows")
 
-    def _rows_by_file(self, names: Iterable[str]) -> DataFrame:
-        """The ``table_rows`` that each file has in the named tables."""
-        origins = [
-            self.tables[name].read().selectExpr(SOURCE_FILE, literal(name))
-            for name in names
-            if SOURCE_FILE in self.tables[name].columns()
-        ]
-        none = local_table(self._spark, [], "file_name string, table_name string")
-        return aggregate(reduce(DataFrame.union, origins, none), PAIR, "count(*) AS table_rows")
-
     def _plan(self, source: FileSource, only: DataFrame | None, skips: bool) -> DataFrame:
         """A row per file and route. Those with a null ``status`` are to be read."""
         files = source.files().selectExpr("*", "true AS landed")
@@ -142,22 +146,14 @@ class Loader:
                     WHEN landed IS NULL THEN 'missing' END AS status""",
         )
 
-    def _count_unlogged_rows(self, findings: DataFrame, plan: DataFrame | None) -> DataFrame:
-        """Add ``unlogged_rows``: rows that a stopped run appended but never got to log.
-
-        A table is only scanned if such a run meant to give it a file that is now planned again.
-        """
-        stopped = None if plan is None else self.journal.stopped_runs()
-        if stopped is None:
-            return findings.selectExpr("*", "BIGINT(NULL) AS unlogged_rows")
-        doubtful = stopped.where("appends").join(plan.where("status IS NULL"), PAIR, "semi")
-        tables = collect_metadata(doubtful.select("table_name").distinct(), "tables")
-        present = self._rows_by_file(name for (name,) in tables).toDF(*PAIR, "unlogged_rows")
-        return findings.join(present, PAIR, "left")
-
-    def _write(self, staging: StagingArea, verdicts: DataFrame, catalog: Catalog) -> LoadReport:
-        """Append to all tables side by side; then queue the failures and log what happened."""
-        loads = summarize(verdicts)
+    def _write(
+        self,
+        staging: StagingArea,
+        verdicts: DataFrame,
+        loads: Mapping[str, TableLoad],
+        catalog: Catalog,
+    ) -> LoadReport:
+        """Extend all tables and append to them, side by side."""
         new_columns: dict[str, list[NewColumn]] = {}
         errors: dict[str, Exception] = {}
 
@@ -191,13 +187,14 @@ class Loader:
             "IF(write_error IS NULL, row_count, NULL) AS row_count",
             "coalesce(write_error, error) AS error",
         )
+        return LoadReport(outcomes, new_columns, staging.errors | errors)
+
+    def _record(self, events: DataFrame, failures: DataFrame | None) -> None:
         now = f"TIMESTAMP_NTZ '{self._clock().astimezone(timezone.utc):%Y-%m-%d %H:%M:%S}'"
-        if errors or any(load.failed_files for load in loads.values()):
-            failures = outcomes.where("error IS NOT NULL")
+        # Queueing comes first: a failure that is logged but not queued would never be replayed.
+        if failures is not None:
             self.journal.enqueue(failures.selectExpr("file_name", f"{now} AS sent_at"))
-        extended = {name: columns for name, columns in new_columns.items() if catalog[name]}
-        self.journal.log(_audit_events(outcomes, extended).selectExpr("*", f"{now} AS logged_at"))
-        return LoadReport(outcomes, new_columns, staging.errors | errors)
+        self.journal.log(events.selectExpr("*", f"{now} AS logged_at"))
 
 
 def _mark(rows: DataFrame, members: DataFrame | None, keys: list[str], flag: str) -> DataFrame:
@@ -207,8 +204,11 @@ def _mark(rows: DataFrame, members: DataFrame | None, keys: list[str], flag: str
     return rows.join(members.selectExpr(*keys, f"true AS {flag}"), keys, "left")
 
 
-def _judge(findings: DataFrame, transform_errors: Mapping[str, Exception]) -> DataFrame:
+def _judge(
+    findings: DataFrame, catalog: Catalog, transform_errors: Mapping[str, Exception]
+) -> DataFrame:
     """Settle each file's ``status`` and ``error``, and whether the run ``appends`` rows of it."""
+    existing = [table for table, columns in catalog.items() if columns]
     return findings.selectExpr(
         "*",
         f"""CASE WHEN status = 'missing' THEN 'missing_file'
@@ -226,6 +226,7 @@ def _judge(findings: DataFrame, transform_errors: Mapping[str, Exception]) -> Da
         "IF(sound, coalesce(row_count, 0), NULL) AS row_count",
         "error",
         "sound AND coalesce(row_count, 0) > 0 AND unlogged_rows IS NULL AS appends",
+        f"{is_one_of('table_name', existing)} AS table_existed",
         "new_columns",
         "discarded",
         "fills",
@@ -234,11 +235,10 @@ def _judge(findings: DataFrame, transform_errors: Mapping[str, Exception]) -> Da
 
 def _error_by_table(reason: str, errors: Mapping[str, Exception]) -> str:
     """SQL for the text of the error that hit a row's table, or null."""
-    cases = " ".join(
-        f"WHEN {literal(name)} THEN {literal(f'{reason}: {_headline(error)}')}"
-        for name, error in errors.items()
-    )
-    return f"CASE table_name {cases} END" if cases else "STRING(NULL)"
+    texts = {
+        literal(name): literal(f"{reason}: {_headline(error)}") for name, error in errors.items()
+    }
+    return case("table_name", texts, "STRING(NULL)")
 
 
 def _headline(error: Exception) -> str:
@@ -246,15 +246,17 @@ def _headline(error: Exception) -> str:
     return f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
 
 
-def _audit_events(outcomes: DataFrame, added: Mapping[str, Sequence[NewColumn]]) -> DataFrame:
-    per_file = outcomes.where("status = 'loaded' OR error IS NOT NULL").selectExpr(
+def _audit_events(report: LoadReport, catalog: Catalog) -> DataFrame:
+    """An event per loaded or failed file, and per column added to a table that existed."""
+    per_file = report.outcomes.where("status = 'loaded' OR error IS NOT NULL").selectExpr(
         f"IF(error IS NULL, '{LOAD}', '{ERROR}') AS msg_type", *PAIR, "row_count", "error"
     )
     per_column = local_table(
-        outcomes.sparkSession,
+        per_file.sparkSession,
         [
             (ADDED_COLUMN, column.first_file, table, column.name)
-            for table, columns in added.items()
+            for table, columns in report.new_columns.items()
+            if catalog[table]
             for column in columns
         ],
         "msg_type string, file_name string, table_name string, column_name string",

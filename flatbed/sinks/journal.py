@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,12 @@ _QUEUE = "failed_queue"
 _OPTIONAL_FIELDS = {"row_count": "BIGINT", "error": "STRING", "column_name": "STRING"}
 
 
+class Run(NamedTuple):
+    verdicts: DataFrame
+    #: To be called once the log tells all that the run has done.
+    close: Callable[[], None]
+
+
 class Journal:
     """Keeps both tables in ``folder``, laid out as an archive so that the audit reports read it.
 
@@ -69,18 +75,17 @@ class Journal:
         message_id = f"xxhash64('{uuid.uuid4()}', file_name, sent_at) AS message_id"
         self._append(_QUEUE, messages.selectExpr(message_id, "*"))
 
-    @contextmanager
-    def open_run(self, verdicts: DataFrame) -> Iterator[DataFrame]:
-        """Store what a run is about to do, and mark the run as open until the block completes.
+    def open_run(self, verdicts: DataFrame) -> Run:
+        """Store what a run is about to do, and mark the run as open until it is closed.
 
-        Rows and their load events are separate commits. The mark tells a later run to look for
-        rows that this one appended without logging them.
+        Rows and their audit events are separate commits. The mark tells a later run to look for
+        rows and columns that this one added without logging them.
         """
         run_id = uuid.uuid4().hex
-        stored = f"{self._own.folder}/runs/{run_id}"
-        verdicts.write.parquet(stored)
-        with storage.marked_until_done(self.spark, f"{self._own.folder}/open", run_id):
-            yield self.spark.read.schema(verdicts.schema).parquet(storage.escape_glob(stored))
+        folder = f"{self._own.folder}/runs/{run_id}"
+        verdicts.write.parquet(folder)
+        stored = self.spark.read.schema(verdicts.schema).parquet(storage.escape_glob(folder))
+        return Run(stored, storage.new_marker(self.spark, f"{self._own.folder}/open", run_id))
 
     def stopped_runs(self) -> DataFrame | None:
         """What the runs that are still marked as open were about to do, if there are any."""

@@ -11,9 +11,10 @@ import re
 import secrets
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,14 +87,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-@contextmanager
-def marked_until_done(spark: SparkSession, folder: str, name: str) -> Iterator[None]:
-    """Create a new, empty marker file, and take it back only if the block ends without an error."""
+def new_marker(spark: SparkSession, folder: str, name: str) -> Callable[[], None]:
+    """Create an empty file that didn't exist, and return a function that takes it back."""
     file_system, marker = _locate(spark, f"{folder}/{name}")
     if not file_system.createNewFile(marker):
         raise FileExistsError(marker.toString())
-    yield
-    file_system.delete(marker, False)
+    return partial(file_system.delete, marker, False)
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatbed import Derived, FeedRules, Route
 from flatbed.functions import value_types
 from tests.support.compare import assert_same_rows
-from tests.support.sites import Site
+from tests.support.sites import Site, outcomes
 
 TYPED_COLUMNS = {
     "tiny": ("TINYINT(n)", "SMALLINT", 7),
@@ -71,6 +71,10 @@ def test_each_route_succeeds_or_fails_on_its_own(spark, tmp_path):
     assert_same_rows(chained, [("5", '["25","50"]'), ("", "[]")])
     assert site.values("named", "name") == ["Doe, J", "Roe"]
 
+    site.land("untouched/alone.json", '{"id":2}')
+    report = site.loader.run(site.landing, "untouched/alone.json").checked()
+    assert outcomes(report) == {"untouched/alone.json": 1}
+
 
 def test_own_rules_work_alike_on_raw_lines_and_parsed_batches(spark, tmp_path):
     code = Derived("code", value_types.STRING, "sku", F.upper, consumes=("sku",))

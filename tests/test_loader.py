@@ -103,6 +103,37 @@ def test_a_table_that_fails_holds_up_no_other(site, monkeypatch):
     assert outcomes(site.loader.run(site.landing, REPLAY_ERRORS)) == {"web/1.json": 1}
 
 
+def test_a_write_that_fails_after_its_commit_is_not_repeated(site, monkeypatch):
+    insert = site.tables["web"].insert
+
+    def lose_the_answer(rows):
+        insert(rows)
+        raise TimeoutError
+
+    site.land("web/1.json", '{"id":1}')
+    with monkeypatch.context() as patch:
+        patch.setattr(site.tables["web"], "insert", lose_the_answer)
+        assert site.load()["web/1.json"].startswith("write_failed")
+
+    assert outcomes(site.loader.run(site.landing, REPLAY_ERRORS)) == {"web/1.json": 1}
+    assert site.values("web", "id") == [1]
+
+
+def test_a_column_added_just_before_a_stop_is_logged_once(site, monkeypatch):
+    site.tables["web"].evolve({"id": "BIGINT"})
+    site.land("web/1.json", '{"id":1,"new":true}')
+    site.land("people/1.csv", "creates,its,table")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(site.journal, "log", stop)
+        site.load()
+
+    site.load()
+    site.load()
+
+    added = site.journal.events().where("msg_type = 'missing_column'")
+    assert_same_rows(added.select("file_name", "column_name"), [("web/1.json", "new")])
+
+
 def test_files_are_read_however_they_are_stored(site):
     site.land("web/marked.json", b'\xef\xbb\xbf{"id":1}\r\n{"id":2}\r{"id":3}')
     site.land("web/packed.json.gz", gzip.compress(b'{"id":4}\n'))
