@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatbed import storage
+from flatbed.functions.value_types import NARROWEST_TYPE
 from flatbed.operators.feed_rows import IS_EMPTY_TEXT
 from flatbed.operators.grouping import aggregate, top_per_group
 from flatbed.operators.routing import PAIR
 from flatbed.operators.skew import with_previous, with_row_number
-from flatbed.operators.validation import is_new_column
+from flatbed.operators.validation import is_new_column, type_conflict, with_catalog_types
 from flatbed.session import local_table
 from flatbed.sources.archive import Archive
 
@@ -125,6 +126,25 @@ def find_stale_columns(spark: SparkSession, data_dir: str, hours: int = 168) ->
     )
 
 
+def suggest_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column that refuses values, the narrowest type that would take them too.
+
+    Loads never change a column's type, so this is for the person who decides whether to.
+    """
+    archive = Archive(spark, data_dir)
+    columns = with_catalog_types(archive.feed_rows().columns(), archive.catalog)
+    return aggregate(
+        archive.landed(columns.where(type_conflict())),
+        [*_COLUMN, "catalog_type AS sql_type"],
+        "bit_or(kinds | allowed_kinds) AS kinds",
+        "max(greatest(digits, allowed_digits)) AS digits",
+        "count(*) AS refused_files",
+        "sum(file_rows) AS refused_rows",
+    ).selectExpr(
+        *_COLUMN, "sql_type", f"{NARROWEST_TYPE} AS wider_type", "refused_files", "refused_rows"
+    )
+
+
 def suggest_column_renames(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from flatbed.sources.landing import LandingFolder
 
 ship_with_tasks(__name__)
 
-LINES_PER_SEGMENT = 250_000
+LINES_PER_SEGMENT = 50_000
 
 
 def restore_files(

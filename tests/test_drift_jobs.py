@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from itertools import pairwise, product
 
 from flatbed.plans import drift, streams
+from tests.support.archives import START
 from tests.support.compare import assert_same_rows
 from tests.support.model import KEEN_COLUMNS, flat_name, leaves, pooled, text_of, type_of
 
@@ -78,6 +80,20 @@ def test_columns_unfed_for_a_week_are_stale(spark, data_dir, model):
     assert_same_rows(drift.find_stale_columns(spark, data_dir), expected)
 
 
+def test_a_wider_type_takes_old_and_refused_values(spark, data_dir, model):
+    held = {"BOOLEAN": True, "BIGINT": 2**62, "DOUBLE PRECISION": Decimal(1), "TIMESTAMP": START}
+    refused = defaultdict(list)
+    for file in model.files:
+        for name in file.conflicts:
+            refused[file.table, name, file.catalog[name]].append(file)
+    expected = []
+    for (table, name, sql_type), files in refused.items():
+        wider = type_of([held[sql_type], *pooled(files)[name]])
+        rows = sum(len(file.rows) for file in files)
+        expected.append((table, name, sql_type, wider, len(files), rows))
+    assert_same_rows(drift.suggest_column_types(spark, data_dir), expected)
+
+
 def test_renames_match_comparing_all_pairs_of_columns(spark, data_dir, model):
     expected = []
     for table in filter(model.catalog.__contains__, model.tables):
