@@ -19,3 +19,8 @@ class UnsupportedTypeError(SchemaError):
 
 class TypeConflictError(SchemaError):
     """An existing warehouse column can't hold the batch's values."""
+
+
+def error_text(reason: str, error: Exception) -> str:
+    """A log entry for an error, without the Java stack trace that may follow its message."""
+    return f"{reason}: {type(error).__name__}: {error}".partition("\n\tat ")[0]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatbed import storage
 from flatbed.errors import MissingFieldError
 from flatbed.functions import value_types as kinds
 from flatbed.functions.csv_lines import csv_fields
@@ -59,7 +60,10 @@ def transform_lines(lines: DataFrame, route: Route, folder: str) -> tuple[DataFr
 
 
 def _parse_json(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The parsed records, and the ``file_name`` of each other line."""
+    """The parsed records, and the ``file_name`` of each other line.
+
+    Spark infers schemas from files, so the lines are written out, each wrapped with its file name.
+    """
     spark = lines.sparkSession
     (
         lines.selectExpr("file_name", f"{_WITH_LOWER_CASE_KEYS} AS body")
@@ -87,6 +91,7 @@ def _parse_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines cut to the width of their file's first, and the ``file_name`` of each bad one."""
     split = lines.selectExpr("file_name", "line_no", f"{csv_fields('body')} AS fields")
     widths = split.groupBy("file_name").agg(F.expr("min_by(size(fields), line_no) AS width"))
+    widths = storage.stage(widths, "widths")
     widest = widths.agg(F.max("width")).first()[0] or 0
     batch = split.join(widths, "file_name").selectExpr(
         f"file_name AS {SOURCE_FILE}",

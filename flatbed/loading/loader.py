@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from flatbed import storage
+from flatbed.errors import error_text
 from flatbed.functions.sql_text import case, is_one_of, literal
 from flatbed.functions.value_types import TEXT_TYPE
 from flatbed.loading import recovery
 from flatbed.loading.staging import StagingArea
 from flatbed.loading.table_load import NewColumn, TableLoad, summarize, table_rows
 from flatbed.operators.grouping import aggregate
-from flatbed.operators.routing import PAIR, Route, is_bound_for, route
+from flatbed.operators.routing import PAIR, Route, is_bound_for, is_routed, route
 from flatbed.operators.validation import SOURCE_FILE, Catalog, inspect_files
 from flatbed.session import local_table, run_concurrently
 from flatbed.sinks.base import Table, Warehouse
@@ -37,7 +38,7 @@ class LoadReport:
     outcomes: DataFrame
     #: Per table, the columns that the run added to it or created it with.
     new_columns: Mapping[str, Sequence[NewColumn]]
-    #: Per table, what its transforms or its warehouse raised. All its files have failed then.
+    #: Per table, what its warehouse raised. All its files have failed then.
     table_errors: Mapping[str, Exception]
 
     def checked(self) -> LoadReport:
@@ -102,13 +103,14 @@ class Loader:
                 plan = storage.stage(plan, "plan")
                 wanted = plan.where("status IS NULL").select("file_name")
             staging = StagingArea(self._spark, self.routes)
-            unreadable = source.scan(staging.add, wanted)
-            staging.run_custom_transforms()
+            unreadable = source.scan(staging.add, is_routed(self.routes), wanted)
+            untransformed = staging.run_custom_transforms()
             findings = plan.join(inspect_files(staging.feed(), catalog), PAIR, "left")
-            findings = _mark(findings, unreadable, ["file_name"], "unreadable")
+            findings = _look_up(findings, unreadable, ["file_name"], "true", "unreadable")
+            findings = _look_up(findings, untransformed, PAIR, "transform_error", "transform_error")
             stopped = None if force else self.journal.stopped_runs()
             findings = recovery.with_unlogged_rows(findings, plan, stopped, self.tables)
-            run = self.journal.open_run(_judge(findings, catalog, staging.errors))
+            run = self.journal.open_run(_verdicts(findings, catalog))
             loads = summarize(run.verdicts)
             report = self._write(staging, run.verdicts, loads, catalog)
 
@@ -138,11 +140,11 @@ class Loader:
             files = only.select("file_name").distinct().join(files, "file_name", "left")
         pairs = route(files, self.routes, keep_unrouted=True)
         done = self.journal.loaded_pairs() if skips else None
-        return _mark(pairs, done, PAIR, "done").selectExpr(
+        return _look_up(pairs, done, PAIR, "true", "done").selectExpr(
             *PAIR,
             "landed_at",
             """CASE WHEN table_name IS NULL THEN 'unrouted'
-                    WHEN done THEN 'skipped'
+                    WHEN done IS NOT NULL THEN 'skipped'
                     WHEN landed IS NULL THEN 'missing' END AS status""",
         )
 
@@ -159,9 +161,8 @@ class Loader:
 
         def write_table(target: Route) -> None:
             name, load = target.table_name, loads[target.table_name]
-            declared = staging.declared_types.get(name, {})
             additions = [
-                NewColumn(each.name, declared.get(each.name, each.sql_type), each.first_file)
+                replace(each, sql_type=staging.declared_type(name, each.name) or each.sql_type)
                 for each in load.new_columns
             ]
             try:
@@ -179,15 +180,19 @@ class Loader:
         targets = [each for each in self.routes if each.table_name in with_rows]
         run_concurrently(self._spark, write_table, targets)
 
+        texts = {
+            literal(name): literal(error_text("write_failed", error))
+            for name, error in errors.items()
+        }
         outcomes = verdicts.selectExpr(
-            "*", f"IF(appends, {_error_by_table('write_failed', errors)}, NULL) AS write_error"
+            "*", f"IF(appends, {case('table_name', texts, 'NULL')}, NULL) AS write_error"
         ).selectExpr(
             *PAIR,
             "IF(write_error IS NULL, status, 'failed') AS status",
             "IF(write_error IS NULL, row_count, NULL) AS row_count",
             "coalesce(write_error, error) AS error",
         )
-        return LoadReport(outcomes, new_columns, staging.errors | errors)
+        return LoadReport(outcomes, new_columns, errors)
 
     def _record(self, events: DataFrame, failures: DataFrame | None) -> None:
         now = f"TIMESTAMP_NTZ '{self._clock().astimezone(timezone.utc):%Y-%m-%d %H:%M:%S}'"
@@ -197,24 +202,24 @@ class Loader:
         self.journal.log(events.selectExpr("*", f"{now} AS logged_at"))
 
 
-def _mark(rows: DataFrame, members: DataFrame | None, keys: list[str], flag: str) -> DataFrame:
-    """Add ``flag``: true where the row's keys are among the distinct ``members``, else null."""
-    if members is None:
-        return rows.selectExpr("*", f"BOOLEAN(NULL) AS {flag}")
-    return rows.join(members.selectExpr(*keys, f"true AS {flag}"), keys, "left")
+def _look_up(
+    rows: DataFrame, other: DataFrame | None, keys: list[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the SQL ``value`` for the one row of ``other`` with the same keys, or null."""
+    if other is None:
+        return rows.selectExpr("*", f"NULL AS {name}")
+    return rows.join(other.selectExpr(*keys, f"{value} AS {name}"), keys, "left")
 
 
-def _judge(
-    findings: DataFrame, catalog: Catalog, transform_errors: Mapping[str, Exception]
-) -> DataFrame:
+def _verdicts(findings: DataFrame, catalog: Catalog) -> DataFrame:
     """Settle each file's ``status`` and ``error``, and whether the run ``appends`` rows of it."""
     existing = [table for table, columns in catalog.items() if columns]
     return findings.selectExpr(
         "*",
         f"""CASE WHEN status = 'missing' THEN 'missing_file'
                  WHEN status IS NULL THEN coalesce(
-                     IF(unreadable, 'unreadable_file', NULL),
-                     {_error_by_table("transform_failed", transform_errors)},
+                     nvl2(unreadable, 'unreadable_file', NULL),
+                     transform_error,
                      get(defects, 0),
                      IF(unlogged_rows <> coalesce(row_count, 0), 'partly_loaded', NULL))
             END AS error""",
@@ -233,19 +238,6 @@ def _judge(
     )
 
 
-def _error_by_table(reason: str, errors: Mapping[str, Exception]) -> str:
-    """SQL for the text of the error that hit a row's table, or null."""
-    texts = {
-        literal(name): literal(f"{reason}: {_headline(error)}") for name, error in errors.items()
-    }
-    return case("table_name", texts, "STRING(NULL)")
-
-
-def _headline(error: Exception) -> str:
-    """An error's message without the Java stack trace that may follow it."""
-    return f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
-
-
 def _audit_events(report: LoadReport, catalog: Catalog) -> DataFrame:
     """An event per loaded or failed file, and per column added to a table that existed."""
     per_file = report.outcomes.where("status = 'loaded' OR error IS NOT NULL").selectExpr(

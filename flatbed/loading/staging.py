@@ -1,4 +1,4 @@
-"""The first half of a load: parse every line once and keep the rows until they are judged.
+"""The first half of a load: parse every line once and keep the rows until they are checked.
 
 Validation and the appends both read the staged rows. So what is written is exactly what was
 checked, even if a landed file is rewritten meanwhile.
@@ -8,21 +8,27 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flatbed import storage
+from flatbed.errors import error_text
 from flatbed.functions.sql_text import literal
 from flatbed.loading import custom
 from flatbed.operators.feed_rows import FeedRows
-from flatbed.operators.routing import Route, is_routed, route
+from flatbed.operators.routing import PAIR, Route, route
 from flatbed.session import local_table
 from flatbed.sources.archive import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
+#: Enough to find one bad file among millions; it limits the cost of a transform that always fails.
+MAX_TRANSFORM_SPLITS = 32
+
 # A reader decodes thousands of rows at once, but never past a row group. Blocks are large rows.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.row.count.limit": 500}
 
@@ -31,10 +37,6 @@ class StagingArea:
     """Feed rows in the scratch space, those of each route in a subfolder of their own."""
 
     def __init__(self, spark: SparkSession, routes: Sequence[Route]):
-        #: Per table, the column types that its custom transforms produced.
-        self.declared_types: dict[str, dict[str, str]] = {}
-        #: Per table, the error that its custom transforms raised.
-        self.errors: dict[str, Exception] = {}
         self._spark = spark
         self._routes = list(routes)
         self._plain_routes = [each for each in routes if not each.is_custom]
@@ -44,27 +46,31 @@ class StagingArea:
         self._line_parts: list[str] = []
         self._row_schema: StructType | None = None
         self._line_schema: StructType | None = None
+        self._declared_types: dict[tuple[str, str], set[str]] = defaultdict(set)
 
     def add(self, lines: DataFrame) -> None:
         """Stage a portion of lines. If this raises, none of the portion counts as staged."""
         rows = self._parse(lines)
         row_parts = [self._write(rows)] if self._plain_routes else []
         if self._custom_routes:
-            self._line_parts.append(self._write(_routed(lines, self._custom_routes)))
+            self._line_parts.append(self._write(route(lines, self._custom_routes)))
         self._row_parts += row_parts
         self._row_schema, self._line_schema = rows.schema, lines.schema
 
-    def run_custom_transforms(self) -> None:
-        """Transform the lines of custom routes. One that fails doesn't hold up the others."""
-        for each in self._custom_routes if self._line_parts else ():
-            lines = self._read(self._line_parts, self._line_schema, each)
-            try:
-                rows, declared = custom.transform_lines(lines, each, self._new_part())
-                self._row_parts.append(self._write(rows))
-                self.declared_types[each.table_name] = declared
-            except Exception as error:
-                logger.exception("the transforms of %s failed", each.table_name)
-                self.errors[each.table_name] = error
+    def run_custom_transforms(self) -> DataFrame | None:
+        """Transform the lines of custom routes.
+
+        Returns each file and table on which that failed, with the ``transform_error``; None if
+        there is none.
+        """
+        routes = self._custom_routes if self._line_parts else []
+        failures = [files for each in routes for files in self._transform(each)]
+        return reduce(DataFrame.union, failures) if failures else None
+
+    def declared_type(self, table: str, column: str) -> str | None:
+        """The warehouse type that custom transforms gave a column, if they gave it just one."""
+        types = self._declared_types.get((table, column), ())
+        return next(iter(types)) if len(types) == 1 else None
 
     def feed(self, only: Route | None = None) -> FeedRows:
         """The staged rows of all routes, or of one."""
@@ -74,8 +80,36 @@ class StagingArea:
         rows = self._read(self._row_parts, self._row_schema, only)
         return FeedRows(rows, self._routes if only is None else [only])
 
+    def _transform(self, target: Route) -> Iterator[DataFrame]:
+        """Transform all files of a route together, and yield those for which that fails.
+
+        An error doesn't say which file caused it, so a failing group of files is halved by a bit of
+        their names' hashes. When the splits are used up, a group fails as a whole.
+        """
+        groups = deque([(self._read(self._line_parts, self._line_schema, target), 0)])
+        splits_left = MAX_TRANSFORM_SPLITS
+        while groups:
+            lines, depth = groups.popleft()
+            try:
+                blocks, declared = custom.transform_lines(lines, target, self._new_part())
+                self._row_parts.append(self._write(blocks))
+            except Exception as error:
+                files = lines.select("file_name").distinct()
+                if splits_left and files.count() > 1:
+                    splits_left -= 1
+                    bit = f"getbit(xxhash64(file_name), {depth})"
+                    groups += [(lines.where(f"{bit} = {half}"), depth + 1) for half in (0, 1)]
+                else:
+                    logger.exception("the transforms of %s failed", target.table_name)
+                    text = literal(error_text("transform_failed", error))
+                    table = literal(target.table_name)
+                    yield files.selectExpr("*", table, text).toDF(*PAIR, "transform_error")
+            else:
+                for name, sql_type in declared.items():
+                    self._declared_types[target.table_name, name].add(sql_type)
+
     def _parse(self, lines: DataFrame) -> DataFrame:
-        return FeedRows.parse(_routed(lines, self._plain_routes), self._plain_routes).blocks
+        return FeedRows.parse(route(lines, self._plain_routes), self._plain_routes).blocks
 
     def _new_part(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
@@ -91,8 +125,3 @@ class StagingArea:
         pattern = f"route={'*' if only is None else self._routes.index(only) + 1}"
         folders = [path for part in parts for path in storage.glob(self._spark, part, pattern)]
         return self._spark.read.schema(schema).parquet(*map(storage.escape_glob, folders))
-
-
-def _routed(lines: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    # The filter reaches the scan, so files that no route claims are never opened.
-    return route(lines.where(is_routed(routes)), routes)

@@ -93,7 +93,7 @@ class FeedRows:
         name has the file's ``row_count``. ``measures`` are further SQL aggregates over ``chunks``.
         """
         chunks = self.chunks() if chunks is None else chunks
-        return self._judged(aggregate(chunks, _FIELD, *_FIELD_MEASURES, *measures))
+        return self._in_their_files(aggregate(chunks, _FIELD, *_FIELD_MEASURES, *measures))
 
     def columns(self, *measures: str, chunks: DataFrame | None = None) -> DataFrame:
         """The :meth:`fields` that each file has after its transform, with their ``sql_type``."""
@@ -126,7 +126,8 @@ class FeedRows:
         tallies = aggregate(entries, ["is_value", *_FIELD, "text"], *_FIELD_MEASURES, rows)
         tallies = storage.stage(tallies, "profile")
 
-        fields, values = self._judged(tallies.where("NOT is_value")), tallies.where("is_value")
+        fields = self._in_their_files(tallies.where("NOT is_value"))
+        values = tallies.where("is_value")
         confirmed = values.join(fields.where("kept").select(_FIELD), _FIELD, "left_semi")
         return Profile(fields, values.where("file_name IS NULL").unionByName(confirmed))
 
@@ -136,7 +137,8 @@ class FeedRows:
         """SQL that gives each row the expression for the rules of its table, if they have one."""
         return _by_rules(self.routes, expression_for, otherwise)
 
-    def _judged(self, fields: DataFrame) -> DataFrame:
+    def _in_their_files(self, fields: DataFrame) -> DataFrame:
+        """Add what depends on a field's whole file. The window holds a row per column, not line."""
         file_width = f"max(IF(column_name IS NULL, width, NULL)) {_PER_FILE}"
         is_surplus = f"INT(nvl2(width, substr(column_name, 3), NULL)) >= {file_width}"
         return fields.selectExpr(

@@ -75,10 +75,10 @@ def quarantine_malformed_lines(
     folder = folder or f"{storage.scratch_folder(spark, 'quarantine')}/lines"
     lines = archive.lines().where(f"{is_routed(archive.json_routes)} AND NOT {IS_BLANK}")
     verdict = F.when(is_record(F.col("body")), "record").otherwise("malformed")
-    judged = lines.withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(folder)
+    checked = lines.withColumn("verdict", verdict)
+    checked.write.partitionBy("verdict").parquet(folder)
 
-    stored = spark.read.schema(judged.schema).parquet(storage.escape_glob(folder))
+    stored = spark.read.schema(checked.schema).parquet(storage.escape_glob(folder))
     counts = stored.where("verdict = 'record'").groupBy("file_name").count()
     # A side that ends in an aggregate would keep adaptive execution from splitting a hot file.
     counts = storage.stage(counts, "record-counts")

@@ -98,6 +98,6 @@ class Archive:
             lines = lines.join(unlisted, "file_name", "left_anti")
         return FeedRows.parse(route(lines, routes), routes)
 
-    def scan(self, consume: Consumer, only: DataFrame | None = None) -> None:
-        lines = self.lines()
+    def scan(self, consume: Consumer, condition: str, only: DataFrame | None) -> None:
+        lines = self.lines().where(condition)
         consume(lines if only is None else lines.join(only, "file_name", "left_semi"))

@@ -22,8 +22,10 @@ class FileSource(Protocol):
     def files(self) -> DataFrame:
         """A row per landed file, empty ones too: ``file_name`` and ``landed_at``."""
 
-    def scan(self, consume: Consumer, only: DataFrame | None = None) -> DataFrame | None:
-        """Hand the lines of all files, or of the ``file_name`` values in ``only``, to ``consume``.
+    def scan(self, consume: Consumer, condition: str, only: DataFrame | None) -> DataFrame | None:
+        """Hand ``consume`` the lines of the files whose ``file_name`` meets the SQL ``condition``.
+
+        Unless ``only`` is None, the name must also be among its rows.
 
         Lines have ``file_name``, ``line_no`` and ``body``. They may come in several portions, and
         a portion on which ``consume`` raised a read error comes again without the files at fault.

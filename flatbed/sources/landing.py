@@ -143,10 +143,11 @@ class Listing:
         """All lines. ``line_no`` ascends within a file, with gaps."""
         return _text_lines(self._named(self._read("text", self._locations)))
 
-    def scan(self, consume: Consumer, only: DataFrame | None = None) -> DataFrame | None:
+    def scan(self, consume: Consumer, condition: str, only: DataFrame | None) -> DataFrame | None:
+        """Read small plain files in one scan, and the rest in portions. See :class:`FileSource`."""
         with self._folder.tuned():
-            pieces = self._pieces.where("length > 0")
-            small_files = self._named(self._index.where(_IS_SMALL_AND_PLAIN))
+            pieces = self._pieces.where("length > 0").where(condition)
+            small_files = self._named(self._index.where(_IS_SMALL_AND_PLAIN)).where(condition)
             if only is not None:
                 pieces = storage.stage(pieces.join(only, "file_name", "left_semi"), "wanted")
                 small_files = small_files.join(pieces, "path", "left_semi")

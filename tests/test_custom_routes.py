@@ -76,6 +76,22 @@ def test_each_route_succeeds_or_fails_on_its_own(spark, tmp_path):
     assert outcomes(report) == {"untouched/alone.json": 1}
 
 
+def test_a_file_that_breaks_a_transform_fails_alone(spark, tmp_path):
+    def refuse_zero(batch):
+        return batch.withColumn("n", F.expr("IF(n = 0, raise_error('zero'), n)"))
+
+    site = Site(spark, tmp_path, Route("t", "t/", transforms=[refuse_zero]))
+    numbers = (0, 1, 2.5, 3)
+    for number in numbers:
+        site.land(f"t/{number}.json", f'{{"n":{number}}}')
+
+    result = site.load()
+
+    assert "zero" in result.pop("t/0.json")
+    assert list(result.values()) == [1, 1, 1]
+    assert site.values("t", "n") == [1, 2.5, 3]
+
+
 def test_own_rules_work_alike_on_raw_lines_and_parsed_batches(spark, tmp_path):
     code = Derived("code", value_types.STRING, "sku", F.upper, consumes=("sku",))
     rules = FeedRules(unnest="items", derived=(code,), dropped=("card",), fills_text=True)

@@ -176,7 +176,7 @@ def test_unreadable_files_are_queued_and_the_rest_loads(spark, site):
     assert_same_rows(site.journal.queue().select("file_name"), zip(unreadable))
 
 
-def test_a_large_file_is_judged_as_a_whole_without_a_broadcast(site, monkeypatch):
+def test_a_large_file_is_checked_as_a_whole_without_a_broadcast(site, monkeypatch):
     """What only the last line tells must reach rows that other tasks have read."""
     monkeypatch.setattr(table_load, "MAX_BROADCAST_BYTES", 0)
     filler = ('{"keen":{"id":"k"},"padding":"%s"}\n' % ("x" * 1000)) * 5000
