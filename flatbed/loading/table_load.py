@@ -72,7 +72,7 @@ def summarize(verdicts: DataFrame) -> dict[str, TableLoad]:
 def table_rows(
     blocks: DataFrame, rules: FeedRules, verdicts: DataFrame, load: TableLoad, columns: Columns
 ) -> DataFrame:
-    """The rows in ``blocks`` of the files in ``verdicts``, in a table's names, order and types.
+    """The rows of the sound files in ``verdicts``, in a table's names, order and types.
 
     Blocks meet their file's verdict before they are unpacked into rows. Where that takes a
     shuffle, adaptive execution splits the partition of a very large file.

@@ -2,7 +2,8 @@
 
 A plain window sends a whole group to one task. That is fatal when the group is a feed's every
 file, so these split each group, work on the pieces, and join the pieces up through one summary
-row each.
+row each. Those are merge joins: a large group's rows can compress so well that the optimizer would
+take them for small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -23,15 +24,17 @@ def with_group_totals(
     """Add aggregates of each row's whole group, whose keys must not be null.
 
     ``totals`` maps a new column to ``sum``, ``min`` or ``max`` and the SQL expression to apply it
-    to. ``spread_by`` is a column with many values in a large group. ``rows`` are read twice.
+    to. ``spread_by`` is a column with many values in a large group.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
+    salt = f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt"
+    salted = storage.stage(rows.selectExpr("*", salt), "salted")
     pieces = salted.groupBy(*group, "_salt").agg(
         *[F.expr(f"{how}({value}) AS {name}") for name, (how, value) in totals.items()]
     )
     whole_group = f"OVER (PARTITION BY {', '.join(group)})"
     merged = [f"{how}({name}) {whole_group} AS {name}" for name, (how, _) in totals.items()]
-    return salted.join(pieces.selectExpr(*group, "_salt", *merged), [*group, "_salt"]).drop("_salt")
+    by_piece = pieces.selectExpr(*group, "_salt", *merged).hint("merge")
+    return salted.join(by_piece, [*group, "_salt"]).drop("_salt")
 
 
 def with_previous(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -69,7 +72,7 @@ def with_row_number(rows: DataFrame, group: str, order: Sequence[str], name: str
     )
     within_range = Window.partitionBy(group, "_range").orderBy(*order)
     return (
-        ranged.join(offsets, [group, "_range"])
+        ranged.join(offsets.hint("merge"), [group, "_range"])
         .withColumn(name, F.col("_offset") + F.row_number().over(within_range))
         .drop("_range", "_offset")
     )

@@ -60,10 +60,7 @@ def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         lines, ["file_name"], "count(*) AS line_count", f"{_exact_sum('xxhash64(body)')} AS hashes"
     )
     suspects = with_group_totals(
-        storage.stage(rough, "line-sums"),
-        ["line_count", "hashes"],
-        "file_name",
-        {"alike": ("sum", "1")},
+        rough, ["line_count", "hashes"], "file_name", {"alike": ("sum", "1")}
     ).where("alike > 1")
     suspects = suspects.select("file_name").join(archive.files(), "file_name")
     suspects = storage.stage(suspects, "alike")

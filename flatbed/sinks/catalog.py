@@ -80,6 +80,7 @@ class CatalogTable(Table):
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self._namespace} LOCATION ?", [self._namespace_folder]
         )
+        storage.make_folder(self.spark, self.folder)
         self.spark.catalog.createTable(self.name, self.folder, "parquet", schema)
 
     def _add_columns(self, columns: Columns) -> None:

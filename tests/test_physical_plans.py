@@ -6,6 +6,11 @@ import re
 
 import pytest
 
+from flatbed import Archive, storage
+from flatbed.functions.value_types import TEXT_TYPE
+from flatbed.loading.table_load import MAX_BROADCAST_BYTES, TableLoad, table_rows
+from flatbed.operators.feed_rows import FeedRows
+from flatbed.operators.validation import inspect_files
 from flatbed.plans import all_jobs, checks, engagement, normalization
 from flatbed.session import settings
 from tests.support.compare import physical_plan
@@ -43,3 +48,21 @@ def test_filters_and_nested_columns_reach_the_scan(spark, small_archive):
     assert "In(feed, [ad_requests,ads])" in ads
     assert not re.search("bids|visitor|created_at", ads.partition("ReadSchema")[2])
     assert not re.search("meta|scrollMarks|device", articles.partition("ReadSchema")[2])
+
+
+def test_a_large_file_is_split_when_verdicts_are_too_many_to_broadcast(spark, sample_archive):
+    archive = Archive(spark, sample_archive)
+    (route,) = [each for each in archive.routes if each.table_name == "ga"]
+    blocks = storage.stage(archive.feed_rows([route]).blocks.repartition(8), "blocks")
+    findings = inspect_files(FeedRows(blocks, [route]), archive.catalog)
+    verdicts = storage.stage(findings.where("size(defects) = 0"), "verdicts")
+    load = TableLoad(instruction_bytes=MAX_BROADCAST_BYTES + 1)
+    scaled_down = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, scaled_down):
+        rows = table_rows(blocks, route.rules, verdicts, load, {"page__url": TEXT_TYPE})
+        assert len(rows.collect()) == verdicts.selectExpr("sum(row_count)").first()[0]
+    assert "SortMergeJoin(skew=true)" in physical_plan(rows)
