@@ -41,3 +41,11 @@ def identifier(name: str) -> str:
 def column(name: str) -> Column:
     """The top-level column of this name, even if the name holds dots or backticks."""
     return F.col(identifier(name))
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, lengthened until it differs from all of ``taken`` in more than letter case."""
+    lowered = {each.lower() for each in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name

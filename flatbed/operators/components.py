@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,66 +10,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatbed import storage
+from flatbed.operators.skew import lookup
 from flatbed.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-#: A graph that has shrunk to this many edges, 16 MB, is finished in a single task.
-MAX_LOCAL_EDGES = 1_000_000
 
-
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``a``-``b`` a ``component``: the id of one of its members.
 
-    A node whose only edges lead to itself is left out. In each pass every node merges into the
-    neighbour, or itself, that a fresh hash ranks first. That shrinks chains as well as clusters by
-    a constant factor, so passes grow with the logarithm of the largest component (Lacki, Mirrokni
-    and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
-
-    Both sides of every join are stored. That keeps plans short, and lets adaptive execution
-    split the partition of a node with very many edges.
+    A node whose only edges lead to itself is left out. In each pass a fresh hash ranks the nodes,
+    and every node merges into the first that it can reach within some batch of edges, which is at
+    least as good as its first neighbour. That shrinks chains as well as clusters by a constant
+    factor, so passes grow with the logarithm of the largest component (Lacki, Mirrokni and
+    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
     edges = _simplify(edges)
     merges = []
-    while edges.count() > max_local_edges:
+    while not merges or not edges.isEmpty():
         merge = _choose_representatives(edges, seed=len(merges))
         merges.append(merge)
-        edges = _simplify(_rename(_rename(edges, "a", merge), "b", merge))
+        edges = _simplify(_rename(_rename(edges, "a", merge, "b"), "b", merge, "a"))
 
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
-    components = storage.stage(labels, "components")
+    components = merges.pop()
     for merge in reversed(merges):
-        components = storage.stage(_rename(merge, "component", components), "components")
+        components = storage.stage(_rename(merge, "component", components, "node"), "components")
     return components
 
 
+def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each index below ``size``, the smallest one that the edges ``a``-``b`` connect it to."""
+    roots = np.arange(size)
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return storage.stage(ordered.distinct(), "edges")
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
-    candidates = edges.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS candidate")
+    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS x", f"xxhash64(b, {seed}) AS y")
+    candidates = ranked.mapInArrow(partial(map, _first_reachable), "node bigint, candidate bigint")
     first = F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS component")
     return storage.stage(candidates.groupBy("node").agg(first), "merges")
 
 
-def _rename(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
+def _first_reachable(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends, ranks = np.concatenate([each.to_numpy() for each in edges.columns]).reshape(2, -1)
+    nodes, firsts, indexes = np.unique(ends, return_index=True, return_inverse=True)
+    by_rank = np.argsort(ranks[firsts])
+    roots = smallest_connected(len(nodes), *np.argsort(by_rank)[indexes].reshape(2, -1))
+    return pa.record_batch({"node": nodes[by_rank], "candidate": nodes[by_rank][roots]})
+
+
+def _rename(rows: DataFrame, name: str, components: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in the column ``name`` by their components, where they have one."""
-    joined = rows.join(components.toDF(name, "_new"), name, "left")
-    return joined.withColumn(name, F.coalesce("_new", name)).select(rows.columns)
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, indexes = np.unique(np.hstack(ends), return_inverse=True)
-    a, b = indexes.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+    joined = lookup(rows, components.toDF(name, "_new"), [name], F.col(spread_by))
+    return joined.withColumn(name, F.coalesce("_new", name)).drop("_new")

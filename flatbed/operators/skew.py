@@ -1,4 +1,4 @@
-"""Window-like operations for groups too large for one task.
+"""Joins and window-like operations for groups too large for one task.
 
 A plain window sends a whole group to one task. That is fatal when the group is a feed's every
 file, so these split each group, work on the pieces, and join the pieces up through one summary
@@ -10,13 +10,72 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from flatbed import storage
+from flatbed.functions.sql_text import column, unused_name
 
 SALTS = 1024
 
+#: The session setting that says how many bytes of a lookup table may be broadcast.
+BROADCAST_SETTING = "spark.flatbed.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
+_ROW_OVERHEAD_BYTES = 48
+_MAX_PIECES = 50_000
+_MIN_PIECE_ROWS = 256
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
+    """Add the other columns of ``table`` to the rows with equal keys; the rest get nulls.
+
+    Null keys match each other. The table is measured, and broadcast if it is small. Otherwise the
+    keys that hold many rows are salted by ``spread_by``, so that no task gets all of one. Both
+    sides are read more than once and should be stored or cheap.
+    """
+    if fits_broadcast(table):
+        return _left_join(rows, F.broadcast(table), keys)
+
+    salt = unused_name("_salt", [*rows.columns, *table.columns])
+    hot = F.broadcast(_pieces_of_hot_keys(rows, keys, salt))
+    pieces = F.coalesce(salt, F.lit(1))
+    left = _left_join(rows, hot, keys).withColumn(salt, F.pmod(F.xxhash64(spread_by), pieces))
+    right = _left_join(table, hot, keys).withColumn(
+        salt, F.explode(F.sequence(F.lit(0), pieces - 1))
+    )
+    return _left_join(left, right.hint("merge"), [*keys, salt]).drop(salt)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table, unpacked, is within the session's limit for a broadcast."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        value = column(field.name)
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(value))
+        elif not isinstance(field.dataType, AtomicType):
+            size += 4 * F.zeroifnull(F.octet_length(value.cast("string")))
+    limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return (table.agg(F.sum(size)).first()[0] or 0) <= int(limit)
+
+
+def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """How many pieces each key needs, for those that need several: fewer than ``_MAX_PIECES``."""
+    positional = [f"key{index}" for index in range(len(keys))]
+    piece = max(rows.count() // _MAX_PIECES, _MIN_PIECE_ROWS)
+    counts = rows.select(*map(column, keys)).toDF(*positional).groupBy(*positional).count()
+    hot = counts.where(f"count > {piece}").selectExpr(*positional, f"ceil(count / {piece}) AS n")
+    return storage.stage(hot, "hot-keys").toDF(*keys, name)
+
+
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    taken = [*rows.columns, *table.columns]
+    theirs = {key: unused_name(f"_key{index}", taken) for index, key in enumerate(keys)}
+    equal = [column(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), equal, "left").drop(*theirs.values())
+
 
 def with_group_totals(
     rows: DataFrame, group: Sequence[str], spread_by: str, totals: Mapping[str, tuple[str, str]]

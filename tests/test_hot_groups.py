@@ -5,11 +5,18 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatbed.operators.components import connected_components
-from flatbed.operators.skew import with_group_totals, with_previous, with_row_number
+from flatbed.operators.skew import (
+    BROADCAST_SETTING,
+    lookup,
+    with_group_totals,
+    with_previous,
+    with_row_number,
+)
 from flatbed.session import local_table, settings
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.model import connected_groups
 
 IN_ORDER = "OVER (PARTITION BY feed ORDER BY id)"
@@ -37,13 +44,36 @@ def test_group_totals(rows):
     assert_same_rows(result, rows_of(rows.selectExpr("*", "sum(id) OVER (PARTITION BY feed)")))
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 100, 10_000])
-def test_components_of_chains_stars_and_loops(spark, max_local_edges):
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_lookup_with_a_hot_key_and_null_keys(spark, limit):
+    rows = spark.range(3000).selectExpr("IF(id % 2 = 0, 7, nullif(id % 50, 1)) AS key", "id _salt")
+    table = local_table(spark, [(7, "hot"), (None, "none"), (3, "cold")], "key bigint, tag string")
+    tags = dict(rows_of(table))
+
+    with settings(spark, {BROADCAST_SETTING: str(limit)}):
+        result = lookup(rows, table, ["key"], F.col("_salt"))
+
+    assert ("SortMergeJoin" in physical_plan(result)) == (limit == 0)
+    assert_same_rows(result, [(key, id_, tags.get(key)) for key, id_ in rows_of(rows)])
+
+
+def test_lookup_spreads_a_hot_key_over_tasks(spark):
+    rows = spark.range(40_000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    table = spark.range(100).selectExpr("id AS key", "id AS tag")
+    with settings(spark, {BROADCAST_SETTING: "0", "spark.sql.adaptive.enabled": "false"}):
+        result = lookup(rows, table, ["key"], F.col("id"))
+        sizes = rows_of(result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("tag")))
+    assert max(size for _, size, _ in sizes) < 10_000
+
+
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_components_of_chains_stars_and_loops(spark, batch_rows):
     nodes = random.Random(3).sample(range(-(2**61), 2**61), 500)
     chain, star = zip(nodes[:200], nodes[1:201]), [(nodes[300], each) for each in nodes[301:450]]
     edges = [*chain, *star, *zip(nodes[450:475], nodes[475:]), (nodes[0], nodes[0])]
 
-    result = connected_components(local_table(spark, edges, "a bigint, b bigint"), max_local_edges)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        result = connected_components(local_table(spark, edges, "a bigint, b bigint"))
 
     found: dict[int, list] = {}
     for node, component in rows_of(result):
