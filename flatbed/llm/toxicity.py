@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flatbed.functions.sql_text import identifier, unused_name
 from flatbed.llm import recurrent
-from flatbed.llm.hashing import hash_strings, top_bits
+from flatbed.llm.hashing import hash_strings, scramble, top_bits
 from flatbed.llm.kernels import text_of, with_results
 from flatbed.llm.learning import Adam, sigmoid
 from flatbed.llm.ragged import bounds_of, owners_of, ranges, reduce_each
@@ -40,12 +40,13 @@ _FEATURES = 2 * _DIMENSIONS + 3
 _HIDDEN = 12
 _WINDOWS_AT_ONCE = 256
 
+_COPY_BANDS = 3
 _FOLDS = 5
 _ROUNDS = 3
 _STEPS_PER_ROUND = 80
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02
-_EMBEDDING_RATE = 2.0
+_EMBEDDING_RATE = 0.05
 
 
 class _Spelling(NamedTuple):
@@ -118,8 +119,10 @@ def drop_toxic(
 
 def fit_toxicity_model(sample: Sample, seed: int) -> ToxicityModel:
     random = np.random.default_rng(seed)
-    toxic = np.array(sample.classes, bool)[sample.labels]
-    training = _Training(split_terms(sample.texts, _SEPARATORS), toxic, random)
+    words = split_terms(sample.texts, _SEPARATORS)
+    originals = _without_copies(words)
+    toxic = np.array(sample.classes, bool)[sample.labels[originals]]
+    training = _Training(words.take(originals), toxic, random)
     if not len(training.texts_by_label[True]):
         training.model.network["bias"] -= 20
         return training.model
@@ -134,16 +137,14 @@ class _Training:
     """A model and the sample that it is being fitted to.
 
     A text's evidence inputs are counted in the other folds. Else every rare word would give its
-    own text's label away, and the network would learn to trust the counts too much. Folds go by
-    the number of words, which keeps copies of a text together.
+    own text's label away, and the network would learn to trust the counts too much.
     """
 
     def __init__(self, words: Words, toxic: np.ndarray, random: np.random.Generator):
         self.words, self.toxic, self.random = words, toxic, random
         self.spelling = _Spelling.of(words.vocabulary)
-        with_words = np.flatnonzero(words.counts)
-        self.texts_by_label = [with_words[toxic[with_words] == label] for label in (False, True)]
-        self.folds = words.counts % _FOLDS
+        self.texts_by_label = [np.flatnonzero(~toxic), np.flatnonzero(toxic)]
+        self.folds = np.argsort(np.concatenate(self.texts_by_label)) % _FOLDS
 
         counts = self._count_texts()
         subwords = np.unique(self.spelling.subwords, return_inverse=True)
@@ -219,6 +220,23 @@ class _Training:
         )
 
 
+def _without_copies(words: Words) -> np.ndarray:
+    """The texts with words, less those that share a MinHash band of word triples with an earlier.
+
+    Every word of a toxic text with many copies would otherwise look toxic.
+    """
+    ids = words.ids.astype(np.uint64)
+    hashes = scramble(scramble(scramble(ids) + np.roll(ids, 1)) + np.roll(ids, 2))
+    original = np.flatnonzero(words.counts)
+    for _ in range(_COPY_BANDS):
+        band = np.zeros(len(words.counts), np.uint64)
+        for _ in range(2):
+            hashes = scramble(hashes)
+            band += reduce_each(np.minimum, hashes, words.bounds)
+        original = np.intersect1d(original, np.unique(band, return_index=True)[1])
+    return original
+
+
 def _embed(embeddings: np.ndarray, spelling: _Spelling) -> np.ndarray:
     """A row per word: its embedding, and the mean of those of its character n-grams."""
     buckets, counts = top_bits(spelling.subwords, _BUCKET_BITS), np.diff(spelling.bounds)

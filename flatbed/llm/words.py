@@ -38,6 +38,11 @@ class Words:
     def owners(self) -> np.ndarray:
         return owners_of(self.counts)
 
+    def take(self, texts: np.ndarray) -> Words:
+        counts = self.counts[texts]
+        ids = self.ids[ranges(self.bounds[texts], counts)]
+        return Words(self.vocabulary, ids, bounds_of(counts))
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split at spaces and at the control characters from tab to carriage return."""
