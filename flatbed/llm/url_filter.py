@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatbed import storage
@@ -22,6 +22,7 @@ from flatbed.functions.sql_text import column
 from flatbed.llm.bloom_cascade import build_cascade, contains
 from flatbed.llm.kernels import text_of, with_results
 from flatbed.operators.skew import lookup
+from flatbed.session import collect_metadata
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -51,8 +52,8 @@ def judge_urls(
     cascade would exceed ``max_cascade_bytes`` are joined instead, with the same result.
     """
     keyed = storage.stage(_keyed_rules(rules), "url-rules")
-    labels, lengths = keyed.selectExpr("max(labels)", "collect_set(path_length)").first()
-    candidates = _candidate_keys(labels or 0, lengths)
+    shapes = collect_metadata(keyed.select("labels", "path_length").distinct(), "shapes of rules")
+    candidates = _candidate_keys(sorted(shapes, reverse=True))
     parsed = with_host_and_path(pages, url)
 
     universe = parsed.select(F.explode(candidates).alias("key"))
@@ -91,16 +92,15 @@ def _keyed_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_keys(max_labels: int, path_lengths: list[int]) -> Column:
-    """Every key of a shape that some rule has and that would fit the URL, longer hosts first."""
-    labels = f"least({max_labels}, size(split(host, '[.]')))"
-    lengths = f"CAST(array({', '.join(map(str, path_lengths))}) AS ARRAY<INT>)"
+def _candidate_keys(shapes: list[Row]) -> Column:
+    """The key that would fit the URL, for each number of host labels and length of path."""
+    listed = ", ".join(f"array({labels}, {length})" for labels, length in shapes)
     return F.expr(
-        f"""flatten(transform(
-            sequence({labels}, 1),
-            depth -> transform(
-                filter({lengths}, n -> n <= length(path)),
-                n -> concat(substring_index(host, '.', -depth), left(path, n)))))"""
+        f"""transform(
+            filter(
+                CAST(array({listed}) AS ARRAY<ARRAY<INT>>),
+                shape -> shape[0] <= size(split(host, r'\\.')) AND shape[1] <= length(path)),
+            shape -> concat(substring_index(host, '.', -shape[0]), left(path, shape[1])))"""
     )
 
 
