@@ -38,7 +38,7 @@ _DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _DIALLING = re.compile(r"[ ().0-9-]+[0-9]")
 _IPV6_GROUPS = re.compile(r"[0-9A-Fa-f:]*(?:(?:\.[0-9]{1,3}){3})?")
 _LOGIN = re.compile(r"([^\s:/?#@]{1,256}:[^\s/?#@]{1,256})@")
-_AFTER_CUE = r"(?i:\.? ?(?:number|no\.?|#))?(?: is)?[ \t:=]{1,4}"
+_AFTER_CUE = r"\.?(?i: ?(?:number|no\.?|#))?(?: is)?[ \t:=]{1,4}"
 _NATIONAL_NUMBER = re.compile(_AFTER_CUE + r"([(0-9][ ().0-9-]{5,20}[0-9])(?!\w)")
 _ACCOUNT_NUMBER = re.compile(_AFTER_CUE + r"([0-9](?:[ -]?[0-9]){5,16})(?!\w)")
 _SOCIAL_SECURITY = re.compile(_AFTER_CUE + r"([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?!\w)")
