@@ -1,0 +1,31 @@
+-- Each document's measures and whether it fails the rules, in DuckDB's dialect.
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), with_lines AS (
+    SELECT *, [line FOR line IN string_split(body, chr(10))
+               IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM texts
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS words
+    FROM placed
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(words) = 8
+    QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT inside) AS repeat_words
+    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS inside FROM repeated)
+    GROUP BY doc_id
+)
+SELECT doc_id,
+       len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(repeat_words, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM with_lines LEFT JOIN covered USING (doc_id)
