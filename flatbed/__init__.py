@@ -1,5 +1,6 @@
 """Flatbed loads JSON and CSV event feeds into flat warehouse tables that extend themselves."""
 
+from flatbed.loading.custom import fail_where
 from flatbed.loading.loader import REPLAY_ERRORS, Loader, LoadReport
 from flatbed.operators.routing import Route
 from flatbed.operators.transforms import (
@@ -32,4 +33,5 @@ __all__ = [
     "Loader",
     "Route",
     "apply_transforms",
+    "fail_where",
 ]

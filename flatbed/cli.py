@@ -58,13 +58,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "name",
         nargs="?",
-        help=f"a file or subfolder of the landing folder, or {REPLAY_ERRORS}; default: all files",
+        help=f"a file's or subfolder's name, path or URI, or {REPLAY_ERRORS}; default: all files",
     )
     load.add_argument("--force", action="store_true", help="also load files that loaded before")
 
     watch = add_command("watch", _watch, needs_config=True)
     watch.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
 
+    explain = add_command("explain", _explain, needs_config=True)
+    explain.add_argument("name", help="a file's name, path or URI")
+
     add_command("verify", _verify, needs_config=True)
 
     snapshot = add_command("snapshot", _snapshot, needs_config=True)
@@ -107,6 +110,15 @@ def _watch(options: argparse.Namespace) -> None:
     load_arrivals(*_open(options.config), f"{options.config['journal']}/watcher", options.every)
 
 
+def _explain(options: argparse.Namespace) -> None:
+    """Say what to repair in a file, as found by each load that refused it."""
+    loader, landing = _open(options.config)
+    details = loader.journal.details()
+    faults = details.where(details.file_name == landing.name_of(options.name))
+    for fault in faults.orderBy("logged_at", "table_name", "line_no").toLocalIterator():
+        print(f"{fault.logged_at}\t{fault.table_name}\t{fault.reason}\t{fault.message}")
+
+
 def _verify(options: argparse.Namespace) -> int:
     """Check that the tables hold as many rows of each file as the log says."""
     loader, _ = _open(options.config)
@@ -146,7 +158,7 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 
 def _open(config: Mapping) -> tuple[Loader, LandingFolder]:
     spark = _session()
-    landing = LandingFolder(spark, config["landing"], config.get("percent_encoded", False))
+    landing = LandingFolder(spark, config["landing"], config.get("restored", False))
     return build_loader(spark, config), landing
 
 

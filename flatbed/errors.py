@@ -1,5 +1,8 @@
 """Errors raised when a batch can't be given the shape of a warehouse table."""
 
+# The SQLSTATE classes of data exceptions and of violated constraints.
+_DATA_ERROR_CLASSES = ("22", "23")
+
 
 class SchemaError(ValueError):
     """The batch can't be loaded as it is shaped."""
@@ -24,3 +27,13 @@ class TypeConflictError(SchemaError):
 def error_text(reason: str, error: Exception) -> str:
     """A log entry for an error, without the Java stack trace that may follow its message."""
     return f"{reason}: {type(error).__name__}: {error}".partition("\n\tat ")[0]
+
+
+def is_data_error(error: Exception) -> bool:
+    """Whether a write was refused for its values. It has then certainly not been committed."""
+    cause = getattr(error, "java_exception", None)
+    while cause is not None:
+        if "getSQLState" in dir(cause) and (cause.getSQLState() or "")[:2] in _DATA_ERROR_CLASSES:
+            return True
+        cause = cause.getCause()
+    return any(f"SQLSTATE: {each}" in str(error) for each in _DATA_ERROR_CLASSES)

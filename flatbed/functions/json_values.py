@@ -3,11 +3,14 @@
 This uses Python's ``json`` because Spark's parsers lose what a loader has to know. They accept the
 first of two objects glued on one line, ``from_json`` can't tell ``"7"`` from ``7`` without a
 schema, and ``parse_json`` drops digits of long numbers.
+
+Records may nest to any depth, and numbers may have any number of digits and any exponent.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from decimal import Decimal
 from json.encoder import encode_basestring as quote
@@ -18,6 +21,7 @@ from flatbed.functions.value_types import (
     INT,
     LONG,
     MAX_DECIMAL_DIGITS,
+    MAX_TEXT_BYTES,
     NUMBER,
     OBJECT,
     SHORT,
@@ -28,12 +32,22 @@ from flatbed.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Lines beyond these limits count as malformed: they could fill an executor's memory or stack.
-MAX_EXPONENT = 100_000
-MAX_DEPTH = 200
 
-_KINDS = {str: STRING, bool: BOOLEAN, Decimal: NUMBER, list: ARRAY, dict: OBJECT}
+class Number(str):
+    """A number as it was spelled, for those that an ``int`` can't or shouldn't hold."""
+
+
+class _Syntax(str):
+    """JSON text that is ready to be written."""
+
+
+_KINDS = {str: STRING, bool: BOOLEAN, Number: NUMBER, list: ARRAY, dict: OBJECT}
 _DECIMAL_LIMIT = 10**MAX_DECIMAL_DIGITS
+_NUMBER_PARTS = re.compile(r"(-?)([0-9]+)\.?([0-9]*)[eE]([-+]?[0-9]+)")
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|([\[{])|([\]}])')
+
+# A row has to be copied several times on its way, and must stay well below the JVM's 2 GB.
+_LONGEST_TEXT = 1 << 28
 
 
 def record_reader() -> Callable[[bytes | None], dict | None]:
@@ -41,20 +55,20 @@ def record_reader() -> Callable[[bytes | None], dict | None]:
 
     Any other line gives None, as does one that isn't UTF-8.
     """
-    read_value = json.JSONDecoder(
-        object_pairs_hook=_unique_members, parse_float=_fraction, parse_constant=_fraction
-    ).raw_decode
+    read_value = _decoder().raw_decode
 
     def read_record(raw: bytes | None) -> dict | None:
         try:
             line = (raw or b"").decode().strip(" \t\r\n")
-            value, end = read_value(line)
-        except (ValueError, ArithmeticError, RecursionError):
-            return None
-        if type(value) is not dict or end < len(line):
+            try:
+                value, end = read_value(line)
+            except (ValueError, RecursionError) as error:
+                if isinstance(error, json.JSONDecodeError):
+                    raise
+                value, end = _read_inside_out(line), len(line)
+        except (ValueError, LookupError):
             return None
-        could_be_deep = line.count("[") + line.count("{") > MAX_DEPTH
-        return None if could_be_deep and _is_too_deep(value) else value
+        return value if type(value) is dict and end == len(line) else None
 
     return read_record
 
@@ -70,50 +84,99 @@ def kind_of(value) -> int:
     return WIDE_INTEGER if abs(value) < _DECIMAL_LIMIT else NUMBER
 
 
-def text_of(value) -> str:
-    """The text of a leaf. An array's is a JSON array with each element as a string."""
+def text_of(value, in_full: bool = False) -> str:
+    """The text of a leaf. An array's is a JSON array with each element as a string.
+
+    A short number can stand for a billion zeros. Once there are enough to make it too wide for
+    the warehouse, the others stay in an exponent, so that its text is still exact and unique.
+    ``in_full`` writes them all, or raises :class:`OverflowError` if no row could hold them.
+    """
     value_type = type(value)
     if value_type is int or value_type is str:
         return str(value)
     if value_type is list:
-        elements = [quote(each if type(each) is str else _compact_json(each)) for each in value]
-        return f"[{','.join(elements)}]"
+        texts = [each if type(each) is str else _compact_json(each, in_full) for each in value]
+        return f"[{','.join(map(quote, texts))}]"
     if value_type is bool:
         return "true" if value else "false"
-    plain = f"{value:f}" if value else "0"
-    return plain.rstrip("0").rstrip(".") if "." in plain else plain
+    if "e" in value or "E" in value:
+        return _without_exponent(value, in_full)
+    plain = value.rstrip("0").rstrip(".") if "." in value else str(value)
+    return "0" if plain == "-0" else plain
+
+
+def _without_exponent(number: Number, in_full: bool) -> str:
+    sign, whole, fraction, exponent = _NUMBER_PARTS.fullmatch(number).groups()
+    if not (digits := (whole + fraction).lstrip("0")):
+        return "0"
+    point, digits = len(digits) - len(fraction) + int(Decimal(exponent)), digits.rstrip("0")
+    if in_full and abs(point) > _LONGEST_TEXT:
+        raise OverflowError(f"{number[:80]} is too long to be written out")
+    shown = point if in_full else min(max(point, -MAX_TEXT_BYTES), len(digits) + MAX_TEXT_BYTES)
+    padded, cut = "0" * (1 - shown) + digits + "0" * (shown - len(digits)), max(shown, 1)
+    plain = f"{sign}{padded[:cut]}.{padded[cut:]}".rstrip(".")
+    return plain if shown == point else f"{plain}E{Decimal(point - shown)}"
+
+
+def _compact_json(value, in_full: bool) -> str:
+    """Keys are sorted and null members left out."""
+    parts, pending = [], [value]
+    while pending:
+        value_type = type(value := pending.pop())
+        if value_type is list:
+            inside = [part for each in value for part in (_Syntax(","), each)]
+            pending += [_Syntax("]"), *inside[:0:-1], _Syntax("[")]
+        elif value_type is dict:
+            keys = [key for key in sorted(value) if value[key] is not None]
+            members = [(_Syntax(","), key, _Syntax(":"), value[key]) for key in keys]
+            inside = [part for member in members for part in member]
+            pending += [_Syntax("}"), *inside[:0:-1], _Syntax("{")]
+        elif isinstance(value, str) and value_type is not Number:
+            parts.append(quote(value) if value_type is str else value)
+        else:
+            parts.append("null" if value is None else text_of(value, in_full))
+    return "".join(parts)
+
+
+def _decoder(constants: list | None = None, parse_int: Callable = int) -> json.JSONDecoder:
+    """A strict decoder. It takes each ``NaN`` for the last of ``constants``, or fails on it."""
+    return json.JSONDecoder(
+        object_pairs_hook=_unique_members,
+        parse_float=Number,
+        parse_int=parse_int,
+        parse_constant=lambda _: (constants or []).pop(),
+    )
+
+
+def _read_inside_out(line: str):
+    """Read a value that nests too deeply, or has too long an integer, for ``json`` by itself.
+
+    Each object or array is decoded as it closes, with ``NaN`` in place of those inside it.
+    """
 
+    def decode(parts: list[str], inner: list):
+        return _decoder(inner[::-1], _integer).decode("".join(parts))
+
+    unclosed, done = [([], [])], 0
+    for token in _STRING_OR_BRACKET.finditer(line):
+        if token[1]:
+            unclosed[-1][0].append(line[done : token.start()] + " NaN ")
+            unclosed.append(([], []))
+            done = token.start()
+        elif token[2]:
+            parts, inner = unclosed.pop()
+            unclosed[-1][1].append(decode([*parts, line[done : token.end()]], inner))
+            done = token.end()
+    ((parts, inner),) = unclosed
+    return decode([*parts, line[done:]], inner)
 
-def _compact_json(value) -> str:
-    """Keys are sorted and null members left out."""
-    value_type = type(value)
-    if value_type is list:
-        return f"[{','.join(map(_compact_json, value))}]"
-    if value_type is dict:
-        keys = [key for key in sorted(value) if value[key] is not None]
-        return "{" + ",".join([f"{quote(key)}:{_compact_json(value[key])}" for key in keys]) + "}"
-    if value_type is str:
-        return quote(value)
-    return "null" if value is None else text_of(value)
+
+def _integer(text: str) -> int | Number:
+    return int(text) if len(text.lstrip("-")) <= MAX_DECIMAL_DIGITS else Number(text)
 
 
 def _unique_members(pairs: list[tuple]) -> dict:
     members = dict(pairs)
     if len(members) != len(pairs):
-        raise ValueError("repeated key")
+        raise KeyError("repeated key")
     return members
-
-
-def _fraction(text: str) -> Decimal:
-    number = Decimal(text)
-    if not number.is_finite() or abs(number.adjusted()) > MAX_EXPONENT:
-        raise ValueError("number out of range")
-    return number
-
-
-def _is_too_deep(record: dict) -> bool:
-    level = [record]
-    for _ in range(MAX_DEPTH):
-        inside = (each.values() if type(each) is dict else each for each in level)
-        level = [each for members in inside for each in members if type(each) in (dict, list)]
-    return bool(level)

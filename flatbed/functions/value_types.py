@@ -73,6 +73,18 @@ def some(wanted: int) -> str:
     return f"((kinds & {wanted}) <> 0)"
 
 
+def digits_of(text: str) -> str:
+    """SQL for the digits before the point of the number whose text is the SQL ``text``."""
+    return f"length(ltrim('-', substring_index({text}, '.', 1)))"
+
+
+def integer_kind(text: str) -> str:
+    """SQL for the kind of the 64-bit integer whose text is the SQL ``text``."""
+    return f"""CASE WHEN BIGINT({text}) BETWEEN {-(2**15)} AND {2**15 - 1} THEN {SHORT}
+                    WHEN BIGINT({text}) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {INT}
+                    ELSE {LONG} END"""
+
+
 #: SQL over ``kinds`` and ``digits``: the narrowest warehouse type that takes all the values.
 NARROWEST_TYPE = f"""
     CASE WHEN {only(BOOLEAN)} THEN 'BOOLEAN'
@@ -84,6 +96,12 @@ NARROWEST_TYPE = f"""
          ELSE '{TEXT_TYPE}' END"""
 
 
+def type_for_kind(kind: int) -> str:
+    """A warehouse type that takes all values of a kind."""
+    candidates = "BOOLEAN", "BIGINT", "DOUBLE PRECISION", "TIMESTAMP", "DATE", TEXT_TYPE
+    return next(each for each in candidates if not kind & ~kinds_taken_by(each))
+
+
 def sql_type_of(name: str, data_type: T.DataType) -> str:
     """The warehouse type for a new column. Arrays, maps, structs and binary have none."""
     if isinstance(data_type, T.DecimalType):

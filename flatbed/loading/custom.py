@@ -1,122 +1,251 @@
 """Routes whose transforms are a chain, or a user's own functions.
 
-Those need a parsed DataFrame, so the route's files get one inferred schema per load instead of
-one each. The result is turned into feed rows, and from there validated and loaded like any other.
+Every file is first checked, and given its own schema, like those of any other route. A leading
+built-in transform is applied at that point. The others need a DataFrame, and get one for each
+*shape*: the files that have exactly the same schema. What they return is validated and loaded like
+any other rows.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+import uuid
+from collections import defaultdict
+from contextvars import ContextVar
 from dataclasses import replace
+from functools import partial, reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatbed import storage
-from flatbed.errors import MissingFieldError
+from flatbed.errors import MissingFieldError, error_text
 from flatbed.functions import value_types as kinds
-from flatbed.functions.csv_lines import csv_fields
-from flatbed.functions.sql_text import column, literal
+from flatbed.functions.arrays import value_text
+from flatbed.functions.sql_text import column, is_one_of, literal
 from flatbed.functions.times import utc_time
-from flatbed.operators.blocks import is_record
+from flatbed.loading.narrowing import narrow_down
+from flatbed.loading.table_load import BLOCK_WRITE_OPTIONS, unpack
+from flatbed.operators.blocks import SUMS, TEXTS
 from flatbed.operators.evolution import declare_columns
-from flatbed.operators.feed_rows import IS_BLANK, FeedRows
+from flatbed.operators.faults import explain_defects
+from flatbed.operators.feed_rows import IS_BLANK, FeedRows, flat_blocks
+from flatbed.operators.grouping import aggregate
+from flatbed.operators.nested_schema import infer_fields, schema_of
 from flatbed.operators.routing import Route
-from flatbed.operators.transforms import apply_transforms
-from flatbed.operators.validation import SOURCE_FILE
-from flatbed.sources.files import infer_json_schema
-
-# A string, with the colon that makes it a key, or the text between two strings.
-_TOKEN = literal(r'"(?:[^"\\]++|\\.)*+"\s*+:?|[^"]++|"')
-_WITH_LOWER_CASE_KEYS = f"""
-    array_join(transform(regexp_extract_all(try_validate_utf8(body), {_TOKEN}, 0),
-        token -> IF(startswith(token, '"') AND endswith(token, ':'), lower(token), token)), '')"""
-
-
-def transform_lines(lines: DataFrame, route: Route, folder: str) -> tuple[DataFrame, dict]:
-    """The route's blocks, and the warehouse types that its transforms gave their columns.
-
-    Transforms get JSON keys in lower case, since files spell them in different ways, and must pass
-    on the column that names each row's file. ``folder`` is scratch space for this call.
+from flatbed.operators.skew import lookup
+from flatbed.operators.transforms import UNCHANGED, apply_transforms
+from flatbed.operators.validation import SOURCE_FILE, TOO_MANY_COLUMNS, Limits, inspect_files
+from flatbed.session import local_table, run_concurrently
+
+logger = logging.getLogger(__name__)
+
+# The defects that leave nothing to transform. The others are judged after the whole chain.
+_IS_FATAL = is_one_of(
+    "reason",
+    ["unreadable_file", "malformed_line", "name_collision", "missing_field", TOO_MANY_COLUMNS],
+)
+_ARRAY = "ARRAY"
+_SHAPES_AT_ONCE = 1000
+_OUTPUT = """
+    file_name string, error string, names array<string>, types array<int>, texts array<string>"""
+
+# SQL for a file's schema as pairs of name and type: nested, after built-in rules, and for CSV.
+_NESTED_FIELDS = "sort_array(collect_list(array(field_path, field_type)))"
+_FLAT_FIELDS = f"""sort_array(zip_with(
+    new_columns.name,
+    zip_with(new_columns.kinds, new_columns.digits,
+             (kinds, digits) -> IF(kinds = {kinds.ARRAY}, '{_ARRAY}', {kinds.NARROWEST_TYPE})),
+    (name, type) -> array(name, type)))"""
+_CSV_FIELDS = f"transform(sequence(0, width - 1), n -> array('_c' || n, '{kinds.TEXT_TYPE}'))"
+
+_refusals: ContextVar[list[DataFrame] | None] = ContextVar("refusals", default=None)
+
+
+def fail_where(batch: DataFrame, condition: Column, message: str) -> DataFrame:
+    """For use in a transform: raise an error on any row that meets the condition.
+
+    In a load this fails just the files with such rows, and finds them all in one pass. Any other
+    error does the same, but takes several further Spark jobs for each file at fault.
     """
-    lines = lines.where(f"NOT {IS_BLANK}")
-    batch, malformed = _parse_json(lines, folder) if route.is_json else _parse_csv(lines)
-    if batch.columns != [SOURCE_FILE]:
-        batch = apply_transforms(batch, route.transforms)
-    if SOURCE_FILE not in batch.columns:
-        raise MissingFieldError(f"a transform of {route.table_name!r} dropped {SOURCE_FILE!r}")
-
-    fields = [field for field in batch.schema if field.name != SOURCE_FILE]
-    body = F.to_json(F.struct(*map(_json_member, fields)))
-    rows = batch.select(SOURCE_FILE, body).toDF("file_name", "body")
-    flat_lines = rows.union(malformed.withColumn("body", F.lit("null"))).selectExpr(
-        "*",
-        f"{literal(route.table_name)} AS table_name",
-        f"CAST(NULL AS {dict(lines.dtypes)['line_no']}) AS line_no",
-    )
-    blocks = FeedRows.parse(flat_lines, [replace(route, file_format="json", transforms=())]).blocks
-    scalars = [field for field in fields if kinds.kind_of(field.dataType) != kinds.OBJECT]
-    return _with_known_kinds(blocks, fields), declare_columns(T.StructType(scalars))
-
-
-def _parse_json(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The parsed records, and the ``file_name`` of each other line.
-
-    Spark infers schemas from files, so the lines are written out, each wrapped with its file name.
-    """
-    spark = lines.sparkSession
-    (
-        lines.selectExpr("file_name", f"{_WITH_LOWER_CASE_KEYS} AS body")
-        .withColumn("readable", is_record(F.col("body")))
-        .selectExpr(
-            """concat('{"file":', to_json(array(file_name)), ',"readable":', readable,
-                      IF(readable, concat(',"record":', body), ''), '}')"""
+    if (refusals := _refusals.get()) is None or SOURCE_FILE not in batch.columns:
+        return batch.where(F.when(condition, F.raise_error(message)).otherwise(True))
+    error = F.lit(f"transform_failed: {message}")
+    refusals.append(batch.where(condition).select(SOURCE_FILE, error).toDF("file_name", "error"))
+    return batch
+
+
+class CustomLoad:
+    """The lines of one custom route, put through its transforms."""
+
+    def __init__(self, route: Route, lines: DataFrame):
+        self._spark, self._route = lines.sparkSession, route
+        self._is_nested = route.is_json and route.rules is UNCHANGED
+        self._limits = {route.name: Limits()}
+        self._folder = storage.scratch_folder(self._spark, "transformed")
+        self._outputs: list[str] = []
+        self._errors: list[tuple[str, str]] = []
+        #: The warehouse types that the transforms gave each column.
+        self.declared_types: dict[str, set[str]] = defaultdict(set)
+
+        lines = storage.stage(lines, "lines") if self._is_nested else lines
+        raw = FeedRows.parse(lines, [route], SUMS if self._is_nested else TEXTS, numbered=True)
+        self._raw = replace(raw, blocks=storage.stage(raw.blocks, "blocks", BLOCK_WRITE_OPTIONS))
+        self._files = storage.stage(self._with_shapes(lines), "shapes")
+        self._input_schema = self._store_by_shape(lines)
+
+        shapes = self._files.where("shape IS NOT NULL")
+        shapes = aggregate(shapes, ["shape", "fields"], "min(file_name) AS file_name")
+        remaining = shapes.toLocalIterator()
+        while some := list(islice(remaining, _SHAPES_AT_ONCE)):
+            run_concurrently(self._spark, self._transform_shape, some)
+
+    def feed(self) -> FeedRows:
+        """The transformed rows, to which no further rules apply."""
+        rows = self._output().where("error IS NULL").selectExpr(
+            "*", self._route_column, "false AS unreadable", "BIGINT(NULL) AS line_no"
+        )
+        kind = f"IF(types[place] = {kinds.INTEGER}, {kinds.integer_kind('text')}, types[place])"
+        done = replace(self._route, file_format="json", transforms=())
+        return FeedRows(flat_blocks(rows, "names[place]", kind), [done])
+
+    def failures(self) -> DataFrame:
+        """The files that didn't get through, each with its route and ``error``."""
+        raised = local_table(self._spark, self._errors, "file_name string, error string")
+        found = [rows.select("file_name", "error") for rows in (self._files, self._output())]
+        errors = reduce(DataFrame.union, found, raised).where("error IS NOT NULL")
+        return aggregate(errors, ["file_name", self._route_column], "min(error) AS error")
+
+    def faults(self) -> DataFrame:
+        """What to repair in the files that never reached the transforms."""
+        return explain_defects(self._raw, {}, self._limits).where(_IS_FATAL)
+
+    @property
+    def _route_column(self) -> str:
+        return f"{literal(self._route.name)} AS table_name"
+
+    def _with_shapes(self, lines: DataFrame) -> DataFrame:
+        """Each file's findings, with an ``error`` or else its ``fields`` and their ``shape``."""
+        findings = inspect_files(self._raw, {}, self._limits)
+        fields = _FLAT_FIELDS if self._route.is_json else _CSV_FIELDS
+        if self._is_nested:
+            found = infer_fields(lines, ["file_name"])
+            nested = aggregate(found, ["file_name"], f"{_NESTED_FIELDS} AS nested")
+            findings = findings.join(nested, "file_name", "left")
+            fields = "coalesce(nested, array())"
+        identity = "fields || file_name" if self._route.file_by_file else "fields"
+        return findings.selectExpr(
+            "file_name",
+            "row_count",
+            "discarded",
+            "fills",
+            f"get(filter(defects, reason -> {_IS_FATAL}), 0) AS error",
+            f"to_json({fields}) AS fields",
+        ).selectExpr("*", f"IF(error IS NULL AND row_count > 0, md5({identity}), NULL) AS shape")
+
+    def _store_by_shape(self, lines: DataFrame) -> T.StructType:
+        rows = lines.where(f"NOT {IS_BLANK}") if self._is_nested else self._raw.blocks
+        files = self._files.select("file_name", "shape", "discarded", "fills")
+        place = F.col("line_no" if self._is_nested else "row_lines")
+        inputs = lookup(rows, files, ["file_name"], place).where("shape IS NOT NULL")
+        writer = inputs.write.options(**({} if self._is_nested else BLOCK_WRITE_OPTIONS))
+        writer.partitionBy("shape").parquet(f"{self._folder}/inputs")
+        return inputs.drop("shape").schema
+
+    def _transform_shape(self, shape: Row) -> None:
+        folder = storage.escape_glob(f"{self._folder}/inputs/shape={shape.shape}")
+        inputs = self._spark.read.schema(self._input_schema).parquet(folder)
+        files = self._files.where(F.col("shape") == shape.shape)
+
+        def attempt(condition: str) -> Exception | None:
+            output, error = self._plan(inputs.where(condition), shape)
+            # An error that comes without any rows too lies in the schema, which all files share.
+            if error and _gist(self._plan(inputs.limit(0), shape)[1]) == _gist(error):
+                output = files.select("file_name", F.lit(_describe(error)).alias("error"))
+            return error if output is None else self._write(output)
+
+        failures = narrow_down(files, attempt, partial(run_concurrently, self._spark))
+        self._errors += [(name, _describe(error)) for name, error in failures.items()]
+
+    def _plan(self, inputs: DataFrame, shape: Row) -> tuple[DataFrame | None, Exception | None]:
+        """The output for these inputs, or else the error that a transform raised at once."""
+        batch, refusals = self._parse(inputs, json.loads(shape.fields)), []
+        token = _refusals.set(refusals)
+        try:
+            if self._route.file_by_file:
+                batch = apply_transforms(batch.drop(SOURCE_FILE), self._route.functions)
+                batch = batch.withColumn(SOURCE_FILE, F.lit(shape.file_name))
+            else:
+                batch = apply_transforms(batch, self._route.functions)
+            combine = partial(DataFrame.unionByName, allowMissingColumns=True)
+            return reduce(combine, refusals, self._as_texts(batch)), None
+        except Exception as error:
+            return None, error
+        finally:
+            _refusals.reset(token)
+
+    def _write(self, output: DataFrame) -> Exception | None:
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        try:
+            output.write.parquet(folder)
+        except Exception as error:
+            return error
+        self._outputs.append(storage.escape_glob(folder))
+        return None
+
+    def _output(self) -> DataFrame:
+        return self._spark.read.schema(_OUTPUT).parquet(*self._outputs)
+
+    def _parse(self, inputs: DataFrame, fields: list[list[str]]) -> DataFrame:
+        """The batch that the transforms get. Arrays that built-in rules leave hold strings."""
+        if self._is_nested:
+            record = F.from_json("body", schema_of(fields), {"mode": "FAILFAST"})
+            parsed = inputs.select("file_name", record).toDF(SOURCE_FILE, "record")
+            return parsed.select(SOURCE_FILE, "record.*")
+        rules = self._route.rules
+        columns = dict(fields) | rules.certain_columns
+        arrays = [name for name, sql_type in columns.items() if sql_type == _ARRAY]
+        texts = dict.fromkeys([*arrays, SOURCE_FILE], kinds.TEXT_TYPE)
+        batch = unpack(inputs, rules, columns | texts)
+        if rules.array_columns is None:
+            return batch
+        elements = {name: F.from_json(column(name), "array<string>") for name in arrays}
+        return batch.withColumns(elements)
+
+    def _as_texts(self, batch: DataFrame) -> DataFrame:
+        """Rows in a form that is the same for all schemas."""
+        if SOURCE_FILE not in batch.columns:
+            raise MissingFieldError(f"a transform of {self._route.name!r} dropped {SOURCE_FILE!r}")
+        fields = [field for field in batch.schema if field.name != SOURCE_FILE]
+        types = [kinds.kind_of(field.dataType) for field in fields]
+        scalars = [field for field, kind in zip(fields, types) if kind != kinds.OBJECT]
+        for name, sql_type in declare_columns(T.StructType(scalars)).items():
+            self.declared_types[name].add(sql_type)
+        names = ", ".join(literal(field.name.lower()) for field in fields)
+        return batch.select(
+            column(SOURCE_FILE).alias("file_name"),
+            F.expr(f"CAST(array({names}) AS array<string>) AS names"),
+            F.expr(f"CAST(array({', '.join(map(str, types))}) AS array<int>) AS types"),
+            F.array(*map(_text, fields)).cast("array<string>").alias("texts"),
         )
-        .write.text(folder)
-    )
-    inferred = infer_json_schema(spark, folder)
-    schema = T.StructType.fromDDL("file array<string>, readable boolean")
-    members = []
-    if "record" in inferred.names:
-        schema.add(inferred["record"])
-        members.append("record.*")
-    wrapped = spark.read.json(folder, schema)
-    return (
-        wrapped.where("readable").selectExpr(f"file[0] AS {SOURCE_FILE}", *members),
-        wrapped.where("NOT readable").selectExpr("file[0] AS file_name"),
-    )
-
-
-def _parse_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines cut to the width of their file's first, and the ``file_name`` of each bad one."""
-    split = lines.selectExpr("file_name", "line_no", f"{csv_fields('body')} AS fields")
-    widths = split.groupBy("file_name").agg(F.expr("min_by(size(fields), line_no) AS width"))
-    widths = storage.stage(widths, "widths")
-    widest = widths.agg(F.max("width")).first()[0] or 0
-    batch = split.join(widths, "file_name").selectExpr(
-        f"file_name AS {SOURCE_FILE}",
-        *[f"IF({at} < width, get(fields, {at}), NULL) AS _c{at}" for at in range(widest)],
-    )
-    return batch, lines.where("NOT is_valid_utf8(body)").select("file_name")
-
-
-def _json_member(field: T.StructField) -> Column:
+
+
+def _text(field: T.StructField) -> Column:
     value = column(field.name)
-    if isinstance(field.dataType, T.TimestampType):
-        value = utc_time(value)
-    is_number = isinstance(field.dataType, T.NumericType)
-    return (value if is_number else value.cast("string")).alias(field.name)
+    if isinstance(field.dataType, T.FractionalType):
+        return value_text(value, field.dataType)
+    return (utc_time(value) if field.dataType == T.TimestampType() else value).cast("string")
 
 
-def _with_known_kinds(blocks: DataFrame, fields: list[T.StructField]) -> DataFrame:
-    """JSON has no times or dates, so kinds come from the schema. Integers keep theirs by size."""
-    known = {field.name.lower(): kinds.kind_of(field.dataType) for field in fields}
+def _gist(error: Exception | None) -> tuple[type, str]:
+    """An error without the query plan that Spark adds to it."""
+    return type(error), str(error).partition("\n")[0]
 
-    def corrected(chunk: Column) -> Column:
-        kind = chunk["kinds"]
-        for each in (kinds.NUMBER, kinds.TIME, kinds.DATE, kinds.OBJECT):
-            names = [name for name, known_kind in known.items() if known_kind == each]
-            kind = F.when(chunk["column_name"].isin(names), each).otherwise(kind)
-        return chunk.withField("kinds", kind.cast("smallint"))
 
-    return blocks.withColumn("chunks", F.transform("chunks", corrected))
+def _describe(error: Exception) -> str:
+    text = error_text("transform_failed", error)
+    logger.warning(text)
+    return text

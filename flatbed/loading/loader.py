@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from flatbed import storage
-from flatbed.errors import error_text
+from flatbed.errors import error_text, is_data_error
 from flatbed.functions.sql_text import case, is_one_of, literal
 from flatbed.functions.value_types import TEXT_TYPE
-from flatbed.loading import recovery
+from flatbed.loading.narrowing import narrow_down
+from flatbed.loading.recovery import StoppedRuns, compare_with_log
 from flatbed.loading.staging import StagingArea
-from flatbed.loading.table_load import NewColumn, TableLoad, summarize, table_rows
-from flatbed.operators.grouping import aggregate
-from flatbed.operators.routing import PAIR, Route, is_bound_for, is_routed, route
-from flatbed.operators.validation import SOURCE_FILE, Catalog, inspect_files
+from flatbed.loading.table_load import (
+    NewColumn,
+    TableLoad,
+    files_beyond_room,
+    summarize,
+    table_rows,
+)
+from flatbed.operators.routing import PAIR, Route, is_bound_for, route, with_distinct_names
+from flatbed.operators.validation import SOURCE_FILE, TOO_MANY_COLUMNS, Catalog, inspect_files
 from flatbed.session import local_table, run_concurrently
 from flatbed.sinks.base import Table, Warehouse
-from flatbed.sinks.journal import ADDED_COLUMN, ERROR, IS_LOAD, LOAD, Journal
+from flatbed.sinks.journal import ADDED_COLUMN, ERROR, LOAD, Journal, Run
 from flatbed.sources.base import FileSource
 from flatbed.sources.landing import LandingFolder
 
@@ -33,12 +40,14 @@ REPLAY_ERRORS = "REPLAY_ERRORS"
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a load did. A table goes by the name of the first route that leads to it."""
+
     #: Per file and route: ``file_name``, ``table_name``, ``status``, ``row_count`` and ``error``.
     #: The status is ``loaded``, ``failed``, ``missing``, ``skipped`` or ``unrouted``.
     outcomes: DataFrame
     #: Per table, the columns that the run added to it or created it with.
     new_columns: Mapping[str, Sequence[NewColumn]]
-    #: Per table, what its warehouse raised. All its files have failed then.
+    #: Per table, what its warehouse raised through no fault of a file. All its files have failed.
     table_errors: Mapping[str, Exception]
 
     def checked(self) -> LoadReport:
@@ -48,8 +57,18 @@ class LoadReport:
         return self
 
 
+@dataclass
+class _Writes:
+    """What became of the appends, by table."""
+
+    new_columns: dict[str, list[NewColumn]] = field(default_factory=dict)
+    table_errors: dict[str, Exception] = field(default_factory=dict)
+    #: The file, table and error text for each file whose rows its table refused.
+    refusals: list[tuple[str, str, str]] = field(default_factory=list)
+
+
 class Loader:
-    """Loads files into the tables of their routes. A file loads wholly or not at all.
+    """Loads files into the tables of their routes. For each route, a file loads wholly or not.
 
     The number of Spark jobs depends on the tables, not on the files. Only one loader at a time may
     write to a warehouse and its journal.
@@ -62,144 +81,183 @@ class Loader:
         journal: Journal,
         clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc),
     ):
-        if len({each.table_name for each in routes}) < len(routes):
-            raise ValueError("two routes lead to tables of the same name")
-        self.routes = list(routes)
+        self.routes = with_distinct_names(routes)
         self.journal = journal
-        self.tables: dict[str, Table] = {
-            each.table_name: warehouse.table(each.table_name, each.database_name, each.schema_name)
-            for each in routes
-        }
         self._spark = journal.spark
         self._clock = clock
 
+        by_target: dict[str, list[Route]] = {}
+        for each in self.routes:
+            by_target.setdefault(each.target, []).append(each)
+        #: The routes of each table, by the name of the first.
+        self.routes_by_table = {sharing[0].name: sharing for sharing in by_target.values()}
+        #: The table of each route, by the route's name.
+        self.tables: dict[str, Table] = {}
+        firsts = {}
+        for first, *others in by_target.values():
+            table = warehouse.table(first.table_name, first.database_name, first.schema_name)
+            for each in (first, *others):
+                self.tables[each.name], firsts[literal(each.name)] = table, literal(first.name)
+        self._target = case("table_name", firsts, "STRING(NULL)")
+
     def run(self, folder: LandingFolder, argument: str, force: bool = False) -> LoadReport:
-        """Load the file or subfolder at ``argument``, or replay if that is ``REPLAY_ERRORS``."""
+        """Load a file or subfolder, given by its name, path or URI.
+
+        The argument ``REPLAY_ERRORS`` replays instead, from the folder or any other source.
+        """
         if argument == REPLAY_ERRORS:
-            return self.replay(folder.listing())
-        name = argument.removeprefix(f"{folder.root.rstrip('/')}/")
-        listing = folder.listing(name)
-        absent = local_table(self._spark, [(name,)], "file_name string")
-        return self.load(listing, None if listing.path_count else absent, force)
+            return self.replay(folder)
+        listing = folder.listing(name := folder.name_of(argument))
+        if not name or not listing.is_empty():
+            return self.load(listing, force=force)
+        return self.load(listing, local_table(self._spark, [(name,)], "file_name string"), force)
 
-    def replay(self, source: FileSource, only: DataFrame | None = None) -> LoadReport:
-        """Try each queued file once more, or those of them whose ``file_name`` is in ``only``."""
-        queued = self.journal.queue()
-        return self.load(source, queued if only is None else queued.join(only, "file_name", "semi"))
+    @storage.scratch_scope()
+    def replay(self, source: LandingFolder | FileSource) -> LoadReport:
+        """Drain the queue: try each of its files once more. Those that fail are queued anew.
 
+        Messages are acknowledged last, so a stop at any point loses none.
+        """
+        messages = storage.stage(self.journal.queue(), "messages")
+        names = messages.select("file_name").distinct()
+        report = self.load(source.named(names), names)
+        self.journal.acknowledge(messages)
+        return report
+
+    @storage.scratch_scope()
     def load(
         self, source: FileSource, only: DataFrame | None = None, force: bool = False
     ) -> LoadReport:
         """Load all files of ``source``, or those whose ``file_name`` is in ``only``.
 
-        Unless forced, a file is skipped for each table that it has reached before, so running a
+        Unless forced, a file is skipped for each route by which it has loaded before, so running a
         stopped load again finishes it.
         """
+        routes = [replace(each, root=source.root) for each in self.routes]
         catalog = {name: table.columns() for name, table in self.tables.items()}
+        limits = {name: table.limits() for name, table in self.tables.items()}
         skips = not force and self.journal.has_events()
-        with storage.scratch_scope():
-            plan, wanted = self._plan(source, only, skips), None
-            if skips or only is not None:
-                plan = storage.stage(plan, "plan")
-                wanted = plan.where("status IS NULL").select("file_name")
-            staging = StagingArea(self._spark, self.routes)
-            unreadable = source.scan(staging.add, is_routed(self.routes), wanted)
-            untransformed = staging.run_custom_transforms()
-            findings = plan.join(inspect_files(staging.feed(), catalog), PAIR, "left")
-            findings = _look_up(findings, unreadable, ["file_name"], "true", "unreadable")
-            findings = _look_up(findings, untransformed, PAIR, "transform_error", "transform_error")
-            stopped = None if force else self.journal.stopped_runs()
-            findings = recovery.with_unlogged_rows(findings, plan, stopped, self.tables)
-            run = self.journal.open_run(_verdicts(findings, catalog))
-            loads = summarize(run.verdicts)
-            report = self._write(staging, run.verdicts, loads, catalog)
+        plan, wanted = self._plan(source, routes, only, skips), None
+        if skips or only is not None:
+            plan = storage.stage(plan, "plan")
+            wanted = plan.where("status IS NULL").select("file_name")
+
+        staging = StagingArea(self._spark, routes, source, wanted)
+        findings = plan.join(inspect_files(staging.feed(), catalog, limits), PAIR, "left")
+        findings = _look_up(findings, staging.transform_failures(), PAIR, "error", "early_error")
+        run_ids = [] if force else self.journal.stopped_runs()
+        if stopped := run_ids and StoppedRuns(self.journal, run_ids):
+            findings = stopped.with_unlogged_rows(findings, plan, self.tables, self._target)
+        else:
+            findings = findings.selectExpr("*", "false AS has_rows", "false AS has_all_rows")
+        room = {
+            name: max(limits[name].columns - len(catalog[name].keys() - {SOURCE_FILE}), 0)
+            for name in self.routes_by_table
+        }
+        run, loads = self._open_run(_verdicts(findings, catalog), room)
+
+        def keep_details() -> None:
+            faults = staging.faults(run.verdicts.where("error IS NOT NULL"), catalog, limits)
+            self.journal.keep_details(faults.selectExpr(f"{self._now()} AS logged_at", "*"))
+
+        writes, has_failures = _Writes(), any(load.failed_files for load in loads.values())
+        jobs = [keep_details] * has_failures + [
+            partial(self._write_table, name, load, staging, run.verdicts, writes)
+            for name, load in loads.items()
+            if load.row_count
+        ]
+        run_concurrently(self._spark, lambda job: job(), jobs)
+        outcomes = _outcomes(run.verdicts, writes)
+        report = LoadReport(outcomes, writes.new_columns, writes.table_errors)
 
         events = _audit_events(report, catalog)
-        if stopped is not None:
-            overdue = recovery.unlogged_columns(stopped, catalog, self.journal)
+        if stopped:
+            overdue = stopped.unlogged_columns(catalog, self._target)
             events = events.unionByName(overdue, allowMissingColumns=True)
-        has_failures = report.table_errors or any(load.failed_files for load in loads.values())
-        self._record(events, report.outcomes.where("error IS NOT NULL") if has_failures else None)
+        # Queueing comes first: a failure that is logged but not queued would never be replayed.
+        if has_failures or writes.table_errors or writes.refusals:
+            failures = report.outcomes.where("error IS NOT NULL")
+            self.journal.enqueue(failures.selectExpr("file_name", f"{self._now()} AS sent_at"))
+        self.journal.log(events.selectExpr("*", f"{self._now()} AS logged_at"))
         # A write that raised may still have been committed.
-        if not report.table_errors:
+        if not writes.table_errors:
             run.close()
+        if stopped:
+            stopped.close_reconciled(run.verdicts)
         return report
 
     def verify(self) -> DataFrame:
         """Scan all tables for files whose ``table_rows`` differ from their ``logged_rows``."""
-        loads = self.journal.events().where(IS_LOAD)
-        logged = aggregate(loads, PAIR, "sum(row_count) AS logged_rows")
-        present = recovery.rows_by_file(self._spark, self.tables)
-        compared = logged.join(present, PAIR, "full").fillna(0)
-        return compared.where(f"{is_bound_for(self.routes)} AND logged_rows <> table_rows")
+        tables = {name: self.tables[name] for name in self.routes_by_table}
+        compared = compare_with_log(tables, self.journal, self._target)
+        return compared.where("logged_rows <> table_rows").withColumnRenamed("target", "table_name")
 
-    def _plan(self, source: FileSource, only: DataFrame | None, skips: bool) -> DataFrame:
+    def _plan(
+        self, source: FileSource, routes: Sequence[Route], only: DataFrame | None, skips: bool
+    ) -> DataFrame:
         """A row per file and route. Those with a null ``status`` are to be read."""
         files = source.files().selectExpr("*", "true AS landed")
+        done = self.journal.loaded_pairs(files if only is None else only) if skips else None
         if only is not None:
             files = only.select("file_name").distinct().join(files, "file_name", "left")
-        pairs = route(files, self.routes, keep_unrouted=True)
-        done = self.journal.loaded_pairs() if skips else None
+        pairs = route(files, routes, keep_unrouted=True)
         return _look_up(pairs, done, PAIR, "true", "done").selectExpr(
             *PAIR,
+            f"{self._target} AS target",
             "landed_at",
             """CASE WHEN table_name IS NULL THEN 'unrouted'
                     WHEN done IS NOT NULL THEN 'skipped'
                     WHEN landed IS NULL THEN 'missing' END AS status""",
         )
 
-    def _write(
-        self,
-        staging: StagingArea,
-        verdicts: DataFrame,
-        loads: Mapping[str, TableLoad],
-        catalog: Catalog,
-    ) -> LoadReport:
-        """Extend all tables and append to them, side by side."""
-        new_columns: dict[str, list[NewColumn]] = {}
-        errors: dict[str, Exception] = {}
-
-        def write_table(target: Route) -> None:
-            name, load = target.table_name, loads[target.table_name]
-            additions = [
-                replace(each, sql_type=staging.declared_type(name, each.name) or each.sql_type)
-                for each in load.new_columns
-            ]
+    def _open_run(
+        self, verdicts: DataFrame, room: Mapping[str, int]
+    ) -> tuple[Run, dict[str, TableLoad]]:
+        """Record the verdicts, after failing any files whose new columns there is no room for."""
+        run = self.journal.open_run(verdicts)
+        if (loads := summarize(run.verdicts, room)) is not None:
+            return run, loads
+        run.close()
+        surplus = files_beyond_room(run.verdicts, room)
+        marked = _look_up(run.verdicts, surplus, PAIR, f"'{TOO_MANY_COLUMNS}'", "late_error")
+        return self._open_run(_with_late_errors(marked), room)
+
+    def _write_table(
+        self, name: str, load: TableLoad, staging: StagingArea, verdicts: DataFrame, writes: _Writes
+    ) -> None:
+        """Extend a table and append to it. If it refuses some values, find the files at fault."""
+        table, routes = self.tables[name], self.routes_by_table[name]
+        sound = verdicts.where(f"appends AND target = {literal(name)}")
+
+        def rows_of(each: Route, files: DataFrame) -> DataFrame:
+            feed, own = staging.feed(each), files.where(is_bound_for([each]))
+            return table_rows(feed.blocks, feed.routes[0].rules, own, load, columns)
+
+        def attempt(condition: str) -> Exception | None:
+            parts = [rows_of(each, sound.where(condition)) for each in routes]
             try:
-                wanted = {each.name: each.sql_type for each in additions}
-                columns = self.tables[name].evolve(wanted | {SOURCE_FILE: TEXT_TYPE})
-                new_columns[name] = additions
-                sound = verdicts.where(f"appends AND {is_bound_for([target])}")
-                blocks = staging.feed(target).blocks
-                self.tables[name].insert(table_rows(blocks, target.rules, sound, load, columns))
+                return table.insert(reduce(DataFrame.union, parts))
             except Exception as error:
-                logger.exception("writing to %s failed", name)
-                errors[name] = error
+                if not is_data_error(error):
+                    raise
+                return error
 
-        with_rows = {name for name, load in loads.items() if load.row_count}
-        targets = [each for each in self.routes if each.table_name in with_rows]
-        run_concurrently(self._spark, write_table, targets)
+        additions = [
+            replace(each, sql_type=staging.declared_type(routes, each.name) or each.sql_type)
+            for each in load.new_columns
+        ]
+        try:
+            wanted = {each.name: each.sql_type for each in additions}
+            columns = table.evolve(wanted | {SOURCE_FILE: TEXT_TYPE})
+            writes.new_columns[name] = additions
+            for file_name, error in narrow_down(sound, attempt).items():
+                writes.refusals.append((file_name, name, error_text("write_failed", error)))
+        except Exception as error:
+            logger.exception("writing to %s failed", name)
+            writes.table_errors[name] = error
 
-        texts = {
-            literal(name): literal(error_text("write_failed", error))
-            for name, error in errors.items()
-        }
-        outcomes = verdicts.selectExpr(
-            "*", f"IF(appends, {case('table_name', texts, 'NULL')}, NULL) AS write_error"
-        ).selectExpr(
-            *PAIR,
-            "IF(write_error IS NULL, status, 'failed') AS status",
-            "IF(write_error IS NULL, row_count, NULL) AS row_count",
-            "coalesce(write_error, error) AS error",
-        )
-        return LoadReport(outcomes, new_columns, errors)
-
-    def _record(self, events: DataFrame, failures: DataFrame | None) -> None:
-        now = f"TIMESTAMP_NTZ '{self._clock().astimezone(timezone.utc):%Y-%m-%d %H:%M:%S}'"
-        # Queueing comes first: a failure that is logged but not queued would never be replayed.
-        if failures is not None:
-            self.journal.enqueue(failures.selectExpr("file_name", f"{now} AS sent_at"))
-        self.journal.log(events.selectExpr("*", f"{now} AS logged_at"))
+    def _now(self) -> str:
+        return f"TIMESTAMP_NTZ '{self._clock().astimezone(timezone.utc):%Y-%m-%d %H:%M:%S}'"
 
 
 def _look_up(
@@ -216,21 +274,22 @@ def _verdicts(findings: DataFrame, catalog: Catalog) -> DataFrame:
     existing = [table for table, columns in catalog.items() if columns]
     return findings.selectExpr(
         "*",
-        f"""CASE WHEN status = 'missing' THEN 'missing_file'
-                 WHEN status IS NULL THEN coalesce(
-                     nvl2(unreadable, 'unreadable_file', NULL),
-                     transform_error,
-                     get(defects, 0),
-                     IF(unlogged_rows <> coalesce(row_count, 0), 'partly_loaded', NULL))
-            END AS error""",
+        """CASE WHEN status = 'missing' THEN 'missing_file'
+                WHEN status IS NULL THEN coalesce(
+                    early_error,
+                    get(defects, 0),
+                    IF(has_rows AND NOT has_all_rows, 'partly_loaded', NULL))
+           END AS error""",
         "status IS NULL AND error IS NULL AS sound",
     ).selectExpr(
         *PAIR,
+        "target",
         "landed_at",
         "coalesce(status, IF(sound, 'loaded', 'failed')) AS status",
         "IF(sound, coalesce(row_count, 0), NULL) AS row_count",
         "error",
-        "sound AND coalesce(row_count, 0) > 0 AND unlogged_rows IS NULL AS appends",
+        "sound AND coalesce(row_count, 0) > 0 AND NOT has_rows AS appends",
+        "has_rows",
         f"{is_one_of('table_name', existing)} AS table_existed",
         "new_columns",
         "discarded",
@@ -238,6 +297,33 @@ def _verdicts(findings: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def _with_late_errors(verdicts: DataFrame) -> DataFrame:
+    """Fail the files that were to be appended but have a ``late_error``."""
+    fails = "appends AND late_error IS NOT NULL"
+    changed = {"status": "'failed'", "row_count": "NULL", "error": "late_error", "appends": "false"}
+    return verdicts.selectExpr(
+        *[
+            f"IF({fails}, {changed[name]}, {name}) AS {name}" if name in changed else name
+            for name in verdicts.columns
+            if name != "late_error"
+        ]
+    )
+
+
+def _outcomes(verdicts: DataFrame, writes: _Writes) -> DataFrame:
+    spark = verdicts.sparkSession
+    if writes.refusals:
+        refused = local_table(spark, writes.refusals, "file_name string, target string, why string")
+        marked = _look_up(verdicts, refused, ["file_name", "target"], "why", "late_error")
+        verdicts = _with_late_errors(marked)
+    texts = {
+        literal(name): literal(error_text("write_failed", error))
+        for name, error in writes.table_errors.items()
+    }
+    marked = verdicts.selectExpr("*", f"{case('target', texts, 'NULL')} AS late_error")
+    return _with_late_errors(marked).select(*PAIR, "status", "row_count", "error")
+
+
 def _audit_events(report: LoadReport, catalog: Catalog) -> DataFrame:
     """An event per loaded or failed file, and per column added to a table that existed."""
     per_file = report.outcomes.where("status = 'loaded' OR error IS NOT NULL").selectExpr(
@@ -246,7 +332,7 @@ def _audit_events(report: LoadReport, catalog: Catalog) -> DataFrame:
     per_column = local_table(
         per_file.sparkSession,
         [
-            (ADDED_COLUMN, column.first_file, table, column.name)
+            (ADDED_COLUMN, column.first_file, column.route, column.name)
             for table, columns in report.new_columns.items()
             if catalog[table]
             for column in columns

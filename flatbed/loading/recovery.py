@@ -1,60 +1,86 @@
-"""Finding what a stopped run did to the tables but never got to log.
-
-``stopped`` is :meth:`Journal.stopped_runs`: the verdicts that such runs had reached on their files.
-"""
+"""Finding what a stopped run did to the tables but never got to log."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from flatbed.functions.sql_text import literal
+from flatbed.functions.sql_text import is_one_of, literal
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR
 from flatbed.operators.validation import SOURCE_FILE, Catalog, with_catalog_types
-from flatbed.session import collect_metadata, local_table
+from flatbed.session import collect_metadata
 from flatbed.sinks.base import Table
-from flatbed.sinks.journal import ADDED_COLUMN, Journal
+from flatbed.sinks.journal import ADDED_COLUMN, IS_LOAD, Journal
+
 
+def compare_with_log(tables: Mapping[str, Table], journal: Journal, target: str) -> DataFrame:
+    """Per ``file_name`` and ``target``, the ``logged_rows`` and the ``table_rows``.
 
-def rows_by_file(spark: SparkSession, tables: Mapping[str, Table]) -> DataFrame:
-    """The ``table_rows`` that each file has in each of the tables."""
-    origins = [
-        table.read().selectExpr(SOURCE_FILE, literal(name))
+    ``target`` is SQL for the key in ``tables`` of the table to which a logged route leads.
+    """
+    logged = journal.events().where(IS_LOAD).selectExpr(
+        "file_name", f"{target} AS target", "coalesce(row_count, 0) AS logged", "0L AS stored"
+    )
+    stored = [
+        table.read().selectExpr(SOURCE_FILE, literal(name), "0L", "1L")
         for name, table in tables.items()
         if SOURCE_FILE in table.columns()
     ]
-    none = local_table(spark, [], "file_name string, table_name string")
-    return aggregate(reduce(DataFrame.union, origins, none), PAIR, "count(*) AS table_rows")
+    return aggregate(
+        reduce(DataFrame.union, stored, logged.where(is_one_of("target", tables))),
+        ["file_name", "target"],
+        "sum(logged) AS logged_rows",
+        "sum(stored) AS table_rows",
+    )
 
 
-def with_unlogged_rows(
-    findings: DataFrame, plan: DataFrame, stopped: DataFrame | None, tables: Mapping[str, Table]
-) -> DataFrame:
-    """Add the ``unlogged_rows`` that each file has in its table already, or null.
+class StoppedRuns:
+    """The runs that a journal shows as open, and the verdicts that they had reached."""
 
-    A table is only scanned if a stopped run meant to give it a file that is now planned again.
-    """
-    if stopped is None:
-        return findings.selectExpr("*", "BIGINT(NULL) AS unlogged_rows")
-    doubtful = stopped.where("appends").join(plan.where("status IS NULL"), PAIR, "left_semi")
-    names = collect_metadata(doubtful.select("table_name").distinct(), "tables")
-    present = rows_by_file(plan.sparkSession, {name: tables[name] for (name,) in names})
-    return findings.join(present.toDF(*PAIR, "unlogged_rows"), PAIR, "left")
-
-
-def unlogged_columns(stopped: DataFrame, catalog: Catalog, journal: Journal) -> DataFrame:
-    """Audit events for the columns that stopped runs added and that the log doesn't show."""
-    column = ["table_name", "column_name"]
-    intended = stopped.where("appends AND table_existed").selectExpr(
-        *PAIR, "landed_at", "explode(new_columns.name) AS column_name"
-    )
-    firsts = aggregate(intended, column, "min(struct(landed_at, file_name)).file_name AS file_name")
-    return (
-        with_catalog_types(firsts, catalog)
-        .where("catalog_type IS NOT NULL")
-        .join(journal.events().where(f"msg_type = '{ADDED_COLUMN}'"), column, "left_anti")
-        .selectExpr(f"'{ADDED_COLUMN}' AS msg_type", *PAIR, "column_name")
-    )
+    def __init__(self, journal: Journal, run_ids: list[str]):
+        self._journal, self._run_ids = journal, run_ids
+        self._appends = journal.verdicts_of(run_ids).where("appends")
+
+    def with_unlogged_rows(
+        self, findings: DataFrame, plan: DataFrame, tables: Mapping[str, Table], target: str
+    ) -> DataFrame:
+        """Add whether each file ``has_rows`` in its table that the log lacks, and if all of them.
+
+        A table is only scanned if a stopped run meant to give it a file that is now planned again.
+        """
+        doubtful = plan.where("NOT status <=> 'skipped'").join(self._appends, PAIR, "left_semi")
+        names = collect_metadata(doubtful.select("target").distinct(), "tables")
+        suspects = {name: tables[name] for (name,) in names}
+        compared = compare_with_log(suspects, self._journal, target)
+        unlogged = compared.selectExpr("file_name", "target", "table_rows - logged_rows AS extra")
+        due = "sum(IF(size(defects) = 0, row_count, 0)) OVER (PARTITION BY file_name, target)"
+        return findings.join(unlogged, ["file_name", "target"], "left").selectExpr(
+            "*", "(extra > 0) IS TRUE AS has_rows", f"extra = {due} AS has_all_rows"
+        )
+
+    def unlogged_columns(self, catalog: Catalog, target: str) -> DataFrame:
+        """Audit events for the columns that the runs added and that the log doesn't show."""
+        column = ["target", "column_name"]
+        intended = self._appends.where("table_existed").selectExpr(
+            *PAIR, "target", "landed_at", "explode(new_columns.name) AS column_name"
+        )
+        firsts = aggregate(intended, column, "min((landed_at, file_name, table_name)) AS first")
+        logged = self._journal.events().where(f"msg_type = '{ADDED_COLUMN}'")
+        return (
+            with_catalog_types(firsts.select(*column, "first.*"), catalog)
+            .where("catalog_type IS NOT NULL")
+            .join(logged.selectExpr(f"{target} AS target", "column_name"), column, "left_anti")
+            .selectExpr(f"'{ADDED_COLUMN}' AS msg_type", *PAIR, "column_name")
+        )
+
+    def close_reconciled(self, verdicts: DataFrame) -> None:
+        """Close each run whose files are all logged by now, or were found to have left no rows."""
+        cleared = verdicts.where("status <> 'skipped' AND NOT has_rows").select(*PAIR)
+        settled = cleared.union(self._journal.loaded_pairs(self._appends))
+        doubtful = self._appends.join(settled, PAIR, "left_anti").select("run_id").distinct()
+        still_open = {run_id for (run_id,) in collect_metadata(doubtful, "stopped runs")}
+        for run_id in set(self._run_ids) - still_open:
+            self._journal.close_stopped_run(run_id)

@@ -8,7 +8,7 @@ from flatbed.loading.loader import Loader
 from flatbed.operators.routing import Route
 from flatbed.operators.skew import with_row_number
 from flatbed.operators.transforms import BUILT_IN
-from flatbed.operators.validation import OWN_COLUMN_PREFIX
+from flatbed.operators.validation import OWN_COLUMNS
 from flatbed.session import local_table
 from flatbed.sources.archive import SCHEMAS, Archive
 from flatbed.sources.landing import Listing
@@ -28,17 +28,18 @@ def write_snapshot(loader: Loader, listing: Listing, folder: str) -> Archive:
     ]
 
     def describe(each: Route) -> tuple:
-        place = each.table_name, each.dir, each.database_name, each.schema_name
+        place = each.name, each.dir, each.database_name, each.schema_name
         return (*place, each.file_format, [names[rules] for rules in each.transforms])
 
-    catalog = {each.table_name: loader.tables[each.table_name].columns() for each in routes}
+    catalog = {each.name: loader.tables[each.name].columns() for each in routes}
     columns = [
         (table, name, ordinal, sql_type)
         for table, layout in catalog.items()
         for ordinal, (name, sql_type) in enumerate(layout.items(), 1)
-        if not name.startswith(OWN_COLUMN_PREFIX)
+        if name not in OWN_COLUMNS
     ]
-    lines = listing.lines().withColumnRenamed("line_no", "position")
+    body = "coalesce(body, raise_error('unreadable file: ' || file_name)) AS body"
+    lines = listing.scan().selectExpr("file_name", "line_no AS position", body)
     tables: dict[str, DataFrame] = {
         "feed_routes": local_table(spark, list(map(describe, routes)), SCHEMAS["feed_routes"]),
         "warehouse_columns": local_table(spark, columns, SCHEMAS["warehouse_columns"]),

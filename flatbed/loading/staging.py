@@ -6,122 +6,83 @@ checked, even if a landed file is rewritten meanwhile.
 
 from __future__ import annotations
 
-import logging
-import uuid
-from collections import defaultdict, deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from flatbed import storage
-from flatbed.errors import error_text
 from flatbed.functions.sql_text import literal
-from flatbed.loading import custom
+from flatbed.loading.custom import CustomLoad
+from flatbed.loading.table_load import BLOCK_WRITE_OPTIONS
+from flatbed.operators.faults import explain_defects
 from flatbed.operators.feed_rows import FeedRows
-from flatbed.operators.routing import PAIR, Route, route
-from flatbed.session import local_table
-from flatbed.sources.archive import SCHEMAS
-
-logger = logging.getLogger(__name__)
-
-#: Enough to find one bad file among millions; it limits the cost of a transform that always fails.
-MAX_TRANSFORM_SPLITS = 32
-
-# A reader decodes thousands of rows at once, but never past a row group. Blocks are large rows.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.row.count.limit": 500}
+from flatbed.operators.routing import Route, is_routed
+from flatbed.operators.validation import Catalog, Limits
+from flatbed.session import run_concurrently
+from flatbed.sources.base import FileSource, of_files
 
 
 class StagingArea:
-    """Feed rows in the scratch space, those of each route in a subfolder of their own."""
-
-    def __init__(self, spark: SparkSession, routes: Sequence[Route]):
-        self._spark = spark
-        self._routes = list(routes)
-        self._plain_routes = [each for each in routes if not each.is_custom]
-        self._custom_routes = [each for each in routes if each.is_custom]
-        self._folder = storage.scratch_folder(spark, "staging")
-        self._row_parts: list[str] = []
-        self._line_parts: list[str] = []
-        self._row_schema: StructType | None = None
-        self._line_schema: StructType | None = None
-        self._declared_types: dict[tuple[str, str], set[str]] = defaultdict(set)
-
-    def add(self, lines: DataFrame) -> None:
-        """Stage a portion of lines. If this raises, none of the portion counts as staged."""
-        rows = self._parse(lines)
-        row_parts = [self._write(rows)] if self._plain_routes else []
-        if self._custom_routes:
-            self._line_parts.append(self._write(route(lines, self._custom_routes)))
-        self._row_parts += row_parts
-        self._row_schema, self._line_schema = rows.schema, lines.schema
-
-    def run_custom_transforms(self) -> DataFrame | None:
-        """Transform the lines of custom routes.
-
-        Returns each file and table on which that failed, with the ``transform_error``; None if
-        there is none.
-        """
-        routes = self._custom_routes if self._line_parts else []
-        failures = [files for each in routes for files in self._transform(each)]
-        return reduce(DataFrame.union, failures) if failures else None
-
-    def declared_type(self, table: str, column: str) -> str | None:
-        """The warehouse type that custom transforms gave a column, if they gave it just one."""
-        types = self._declared_types.get((table, column), ())
-        return next(iter(types)) if len(types) == 1 else None
+    """The transformed rows of a source's files, or of those ``wanted``, in the scratch space.
+
+    JSON routes share one scan, and CSV routes another. A custom route has its own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        routes: Sequence[Route],
+        source: FileSource,
+        wanted: DataFrame | None,
+    ):
+        self._source, self._wanted = source, wanted
+        self._by_route: dict[str, FeedRows] = {}
+        self._custom: dict[str, CustomLoad] = {}
+        scans: dict[tuple, list[Route]] = {}
+        for each in routes:
+            scans.setdefault((each.is_json, each.is_custom and each.name), []).append(each)
+        self._feeds = run_concurrently(spark, self._stage, list(scans.values()) or [[]])
 
     def feed(self, only: Route | None = None) -> FeedRows:
         """The staged rows of all routes, or of one."""
-        if self._row_schema is None:
-            no_lines = local_table(self._spark, [], SCHEMAS["feed_lines"])
-            self._row_schema = self._parse(no_lines).schema
-        rows = self._read(self._row_parts, self._row_schema, only)
-        return FeedRows(rows, self._routes if only is None else [only])
-
-    def _transform(self, target: Route) -> Iterator[DataFrame]:
-        """Transform all files of a route together, and yield those for which that fails.
-
-        An error doesn't say which file caused it, so a failing group of files is halved by a bit of
-        their names' hashes. When the splits are used up, a group fails as a whole.
-        """
-        groups = deque([(self._read(self._line_parts, self._line_schema, target), 0)])
-        splits_left = MAX_TRANSFORM_SPLITS
-        while groups:
-            lines, depth = groups.popleft()
-            try:
-                blocks, declared = custom.transform_lines(lines, target, self._new_part())
-                self._row_parts.append(self._write(blocks))
-            except Exception as error:
-                files = lines.select("file_name").distinct()
-                if splits_left and files.count() > 1:
-                    splits_left -= 1
-                    bit = f"getbit(xxhash64(file_name), {depth})"
-                    groups += [(lines.where(f"{bit} = {half}"), depth + 1) for half in (0, 1)]
-                else:
-                    logger.exception("the transforms of %s failed", target.table_name)
-                    text = literal(error_text("transform_failed", error))
-                    table = literal(target.table_name)
-                    yield files.selectExpr("*", table, text).toDF(*PAIR, "transform_error")
-            else:
-                for name, sql_type in declared.items():
-                    self._declared_types[target.table_name, name].add(sql_type)
-
-    def _parse(self, lines: DataFrame) -> DataFrame:
-        return FeedRows.parse(route(lines, self._plain_routes), self._plain_routes).blocks
-
-    def _new_part(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex}"
-
-    def _write(self, rows: DataFrame) -> str:
-        tables = ", ".join(literal(each.table_name) for each in self._routes)
-        part = self._new_part()
-        numbered = rows.selectExpr("*", f"array_position(array({tables}), table_name) AS route")
-        numbered.write.options(**_SMALL_ROW_GROUPS).partitionBy("route").parquet(part)
-        return part
+        if only is not None:
+            return self._by_route[only.name]
+        blocks = reduce(DataFrame.unionByName, [each.blocks for each in self._feeds])
+        return FeedRows(blocks, [route for each in self._feeds for route in each.routes])
+
+    def transform_failures(self) -> DataFrame | None:
+        """Each file that didn't get through a custom route, with the route and the ``error``."""
+        failures = [load.failures() for load in self._custom.values()]
+        return reduce(DataFrame.union, failures) if failures else None
 
-    def _read(self, parts: list[str], schema: StructType, only: Route | None) -> DataFrame:
-        pattern = f"route={'*' if only is None else self._routes.index(only) + 1}"
-        folders = [path for part in parts for path in storage.glob(self._spark, part, pattern)]
-        return self._spark.read.schema(schema).parquet(*map(storage.escape_glob, folders))
+    def declared_type(self, routes: Sequence[Route], column: str) -> str | None:
+        """The type that a table's transforms gave a column, if all are custom and agree on it."""
+        if not all(each.is_custom for each in routes):
+            return None
+        types = set().union(*[self._custom[each.name].declared_types[column] for each in routes])
+        return types.pop() if len(types) == 1 else None
+
+    def faults(self, files: DataFrame, catalog: Catalog, limits: Mapping[str, Limits]) -> DataFrame:
+        """What to repair in these files. See :func:`explain_defects`."""
+        feed = self.feed()
+        chosen = FeedRows(of_files(feed.blocks, files, "row_lines"), feed.routes)
+        early = [load.faults() for load in self._custom.values()]
+        faults = reduce(DataFrame.union, early, explain_defects(chosen, catalog, limits))
+        return self._source.with_line_numbers(faults)
+
+    def _stage(self, routes: list[Route]) -> FeedRows:
+        lines = self._source.scan(is_routed(routes), self._wanted)
+        if any(each.is_custom for each in routes):
+            (route,) = routes
+            self._custom[route.name] = CustomLoad(route, lines)
+            return self._by_route.setdefault(route.name, self._custom[route.name].feed())
+
+        names = f"CAST(array({', '.join(literal(each.name) for each in routes)}) AS array<string>)"
+        blocks = FeedRows.parse(lines, routes, numbered=True).blocks
+        numbered = blocks.selectExpr("*", f"array_position({names}, table_name) AS route")
+        options = BLOCK_WRITE_OPTIONS if any(each.is_json for each in routes) else {}
+        stored = storage.stage(numbered, "staging", options, partition_by=["route"])
+        for number, each in enumerate(routes, 1):
+            self._by_route[each.name] = FeedRows(stored.where(f"route = {number}"), [each])
+        return FeedRows(stored.drop("route"), routes)

@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
-from flatbed.functions.sql_text import literal
+from flatbed.functions.sql_text import case, literal
 from flatbed.functions.value_types import NARROWEST_TYPE, TEXT_TYPE, spark_type_of
 from flatbed.operators.evolution import Columns
-from flatbed.operators.grouping import aggregate
+from flatbed.operators.grouping import aggregate, top_per_group
+from flatbed.operators.routing import PAIR
 from flatbed.operators.transforms import FeedRules
 from flatbed.operators.validation import SOURCE_FILE
-from flatbed.session import collect_metadata
 
 #: Up to this size a table's per-file instructions are broadcast; beyond it, rows are shuffled.
 MAX_BROADCAST_BYTES = 64 << 20
 
+#: A reader decodes thousands of rows at once, but never past a row group. Blocks are large rows.
+BLOCK_WRITE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.block.row.count.limit": 500}
+
 # An upper bound on the memory that one file's instructions take.
 _INSTRUCTION_BYTES = """
     128 + 48 * (size(discarded) + size(fills))
         + octet_length(concat_ws('', file_name, discarded, map_keys(fills)))"""
 _KEPT_TEXTS = """
-    map_concat(map_filter(sent, (name, texts) -> NOT array_contains(discarded, name)), derived)"""
+    map_concat(
+        map_filter(map_from_arrays(chunks.column_name, chunks.texts),
+                   (name, texts) -> NOT array_contains(discarded, name)),
+        map_from_arrays(derived.column_name, derived.texts))"""
 
 
 @dataclass(frozen=True)
 class NewColumn:
     name: str
     sql_type: str
-    #: The earliest landed of the loaded files that have the column.
+    #: The earliest landed of the loaded files that have the column, and the route that it took.
     first_file: str
+    route: str
 
 
 @dataclass
@@ -44,29 +52,55 @@ class TableLoad:
     new_columns: list[NewColumn] = field(default_factory=list)
 
 
-def summarize(verdicts: DataFrame) -> dict[str, TableLoad]:
-    """Sum up the verdicts on all files by table. Only a row per table and new column is fetched."""
+def summarize(verdicts: DataFrame, room: Mapping[str, int]) -> dict[str, TableLoad] | None:
+    """Sum up the verdicts on all files by ``target``, fetching a row per table and new column.
+
+    Returns None if a table would get more columns than it has ``room`` for.
+    """
     # A column without a name stands for the file itself.
     columns = "inline(array_append(IF(appends, new_columns, array()), NULL))"
     summary = aggregate(
-        verdicts.where("table_name IS NOT NULL").selectExpr("*", columns),
-        ["table_name", "name"],
+        verdicts.where("target IS NOT NULL").selectExpr("*", columns),
+        ["target", "name"],
         "bit_or(kinds) AS kinds",
         "max(digits) AS digits",
-        "min(struct(landed_at, file_name)).file_name AS first_file",
+        "min(struct(landed_at, file_name, table_name)) AS first",
         "sum(IF(appends, row_count, 0)) AS row_count",
         "count(error) AS failed_files",
         f"sum(IF(appends AND name IS NULL, {_INSTRUCTION_BYTES}, 0)) AS bytes",
-    ).selectExpr("*", f"{NARROWEST_TYPE} AS sql_type")
+    ).selectExpr(
+        "* EXCEPT (first)", "first.file_name", "first.table_name", f"{NARROWEST_TYPE} AS sql_type"
+    )
     loads: dict[str, TableLoad] = {}
-    for row in sorted(collect_metadata(summary, "new columns"), key=lambda row: row.name or ""):
-        load = loads.setdefault(row.table_name, TableLoad())
+    rows = summary.limit(sum(room.values()) + len(room) + 1).collect()
+    for row in sorted(rows, key=lambda row: row.name or ""):
+        load = loads.setdefault(row.target, TableLoad())
         if row.name is None:
             load.row_count, load.failed_files = row.row_count, row.failed_files
             load.instruction_bytes = row.bytes
         else:
-            load.new_columns.append(NewColumn(row.name, row.sql_type, row.first_file))
-    return loads
+            column = NewColumn(row.name, row.sql_type, row.file_name, row.table_name)
+            load.new_columns.append(column)
+    fits = all(len(load.new_columns) <= room[target] for target, load in loads.items())
+    return loads if fits else None
+
+
+def files_beyond_room(verdicts: DataFrame, room: Mapping[str, int]) -> DataFrame:
+    """The files and routes that bring a column for which their table has no ``room``.
+
+    Room goes first to the columns that most files have, and then to those of the files that bring
+    the fewest. So files that use ids as keys can't crowd out a feed's real new fields.
+    """
+    brought = verdicts.where("appends").selectExpr(
+        *PAIR, "target", "landed_at", "size(new_columns) AS many", "explode(new_columns.name) name"
+    )
+    columns = aggregate(
+        brought, ["target", "name"], "count(*) AS files", "min((many, landed_at, file_name)) first"
+    )
+    ranked = top_per_group(columns, ["target"], "files DESC, first, name", max(room.values()), "n")
+    free = case("target", {literal(target): size for target, size in room.items()}, "0")
+    admitted = ranked.where(f"n <= {free}")
+    return brought.join(admitted, ["target", "name"], "left_anti").select(*PAIR).distinct()
 
 
 def table_rows(
@@ -74,9 +108,16 @@ def table_rows(
 ) -> DataFrame:
     """The rows of the sound files in ``verdicts``, in a table's names, order and types.
 
-    Blocks meet their file's verdict before they are unpacked into rows. Where that takes a
-    shuffle, adaptive execution splits the partition of a very large file.
+    Blocks meet their file's verdict before anything is done with them, so a defective file can't
+    fail the write. Where that takes a shuffle, adaptive execution splits a very large file.
     """
+    instructions = verdicts.select("file_name", "discarded", "fills")
+    strategy = "broadcast" if load.instruction_bytes <= MAX_BROADCAST_BYTES else "merge"
+    return unpack(blocks.join(instructions.hint(strategy), "file_name"), rules, columns)
+
+
+def unpack(blocks: DataFrame, rules: FeedRules, columns: Columns) -> DataFrame:
+    """Typed rows from blocks that carry their file's ``discarded`` columns and ``fills``."""
     texts, fills, values = {SOURCE_FILE: "array_repeat(file_name, row_count)"}, {}, []
     for place, (spelled, sql_type) in enumerate(columns.items()):
         name, text, fill = spelled.lower(), f"text_{place}", f"fill_{place}"
@@ -90,18 +131,8 @@ def table_rows(
             values.append(f"coalesce({text}, {fill})")
         else:
             values.append(f"CAST({text} AS {spark_type_of(sql_type).simpleString()})")
-
-    instructions = verdicts.select("file_name", "discarded", "fills")
-    strategy = "broadcast" if load.instruction_bytes <= MAX_BROADCAST_BYTES else "merge"
     return (
-        blocks.selectExpr(
-            "file_name",
-            "row_count",
-            "map_from_arrays(chunks.column_name, chunks.texts) AS sent",
-            "map_from_arrays(derived.column_name, derived.texts) AS derived",
-        )
-        .join(instructions.hint(strategy), "file_name")
-        .selectExpr("*", f"{_KEPT_TEXTS} AS texts")
+        blocks.selectExpr("*", f"{_KEPT_TEXTS} AS texts")
         .selectExpr(*[f"{sql} AS {alias}" for alias, sql in (texts | fills).items()])
         .selectExpr(*fills, f"inline(arrays_zip({', '.join(texts)}))")
         .selectExpr(*values)

@@ -1,16 +1,18 @@
-"""Raw JSON lines as blocks: up to 128 lines of one file, turned into columns.
+"""Lines as blocks: up to 128 lines of one file, turned into columns.
 
-This is the one step that leaves the JVM, in Arrow batches. It needs no schema, and Spark then
-handles a row per block and column rather than one per value. A block never depends on other lines,
-so a file of any size spreads over many tasks.
+Decoding JSON is the one step that leaves the JVM, in Arrow batches. It needs no schema, and Spark
+then handles a row per block and column rather than one per value. A block never depends on other
+lines, so a file of any size spreads over many tasks.
 
 A record's *leaves* are its strings, numbers, booleans and arrays reached through objects only; a
 null is no leaf. A block's leaves of one name are a *chunk*:
 
 * ``column_name``: their keys joined with ``__``, in lower case;
 * ``paths``: the key paths that give this name, each as a JSON array. Two or more collide;
+* ``first_rows``: where each of the paths first gives a leaf, ascending;
 * ``texts``: each row's value as text, or null. If colliding leaves give a row several values, its
   fullest stands in the row's place and the others follow after the last row;
+* ``surplus_rows``: the rows of those others;
 * ``value_kinds``: the kind of each of ``texts``;
 * ``kinds``, ``value_count``, ``max_bytes`` and ``digits``: these values summed up.
 """
@@ -22,6 +24,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from itertools import chain, groupby, repeat
 from types import NoneType
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
 from flatbed.functions.json_values import kind_of, record_reader, text_of
-from flatbed.functions.value_types import ANY_NUMBER, STRING
+from flatbed.functions.value_types import ANY_NUMBER, STRING, digits_of
 from flatbed.operators.reshape import NAME_SEPARATOR, KeyPath
 from flatbed.session import ship_with_tasks
 
@@ -41,45 +44,94 @@ ship_with_tasks(__name__)
 LINES_PER_BLOCK = 128
 _LINES_PER_OUTPUT_BATCH = 1024
 
-CHUNK_TYPE = """struct<column_name: string, paths: array<string>, kinds: smallint, value_count: int,
-    max_bytes: int, digits: int, texts: array<string>, value_kinds: array<smallint>>"""
+CHUNK_TYPE = """struct<column_name: string, paths: array<string>, first_rows: array<int>,
+    kinds: smallint, value_count: int, max_bytes: int, digits: int,
+    texts: array<string>, value_kinds: array<smallint>, surplus_rows: array<int>>"""
+
+#: How much of a chunk is wanted: nothing, only its sums, its texts too, or its texts with even the
+#: longest numbers in full (see :func:`~flatbed.functions.json_values.text_of`).
+NOTHING, SUMS, TEXTS, FULL_TEXTS = range(4)
+
+#: One of these for all chunks, or a function from a block's last key and a column name to one.
+Detail = int | Callable[[str, str], int]
+
+
+class _Chunk(NamedTuple):
+    name: str
+    paths: Sequence[str]
+    first_rows: Sequence[int]
+    value_count: int
+    texts: Sequence[str | None]
+    kinds: Sequence[int]
+    surplus_rows: Sequence[int] = ()
+    #: If false, the texts are only those needed for the sums.
+    whole: bool = True
 
 
 def decode_blocks(
     lines: DataFrame,
     keys: Sequence[str],
-    listed: Sequence[str] = (),
     unnest: str = "NULL",
+    *,
+    detail: Detail = TEXTS,
+    numbered: bool = False,
     merge: bool = True,
 ) -> DataFrame:
     """Decode the ``body`` of lines into blocks whose lines agree in ``keys``.
 
-    A block has the ``keys``, the ``listed`` columns as arrays with an element per record, its
-    ``chunks``, and its numbers of ``records``, ``malformed`` lines and rows, ``row_count``.
+    A block has the ``keys``, its ``chunks``, and its numbers of ``records``, ``malformed`` lines
+    and rows, ``row_count``. If ``numbered``, it lists the ``line_no`` of each row in ``row_lines``,
+    and the others in ``malformed_lines``.
 
     There is a row per record, and a malformed line has none. Where the SQL ``unnest`` isn't null,
     it names an array that gives a row per element instead, and leaves go by their last key alone.
     Without ``merge``, colliding paths get a chunk each.
     """
-    types = dict(lines.dtypes)
-    schema = [
-        *[f"{name} {types[name]}" for name in keys],
-        *[f"{name} array<{types[name]}>" for name in listed],
-        f"records int, malformed int, row_count int, chunks array<{CHUNK_TYPE}>",
-    ]
-    extra = [*listed, f"STRING({unnest}) AS unnest"]
-    return _map_lines(lines, keys, extra, partial(_decode, list(listed), merge), schema)
+    schema = f"records int, malformed int, row_count int, chunks array<{CHUNK_TYPE}>"
+    if numbered:
+        schema += ", row_lines array<bigint>, malformed_lines array<bigint>"
+    decode = partial(_decode, detail if callable(detail) else lambda *_: detail, numbered, merge)
+    order = [*keys, "line_no"] if numbered else keys
+    origin = [name for name in ("file_name", "line_no") if name in {*lines.columns} - {*order}]
+    return _map_lines(lines, keys, order, [*origin, f"STRING({unnest}) AS unnest"], decode, schema)
 
 
-def count_fields(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rows_as_blocks(rows: DataFrame, keys: Sequence[str], names: str, value_kinds: str) -> DataFrame:
+    """A numbered block for each row that is flat already, made without leaving the JVM.
+
+    Rows have a ``line_no`` and an array of ``texts``, which is null for a malformed line. ``names``
+    and ``value_kinds`` are SQL for those of the ``text`` at the index ``place``.
+    """
+    chunk = f"""nvl2(text, struct({names}, array('[0]'), array(0), {value_kinds}, 1,
+        octet_length(text), IF(({value_kinds} & {ANY_NUMBER}) = 0, 0, {digits_of("text")}),
+        array(text), array({value_kinds}), array()), NULL)"""
+    chunks = f"array_compact(transform(coalesce(texts, array()), (text, place) -> {chunk}))"
+    return rows.selectExpr(
+        *keys,
+        "INT(texts IS NOT NULL) AS records",
+        "INT(texts IS NULL) AS malformed",
+        "INT(texts IS NOT NULL) AS row_count",
+        f"CAST({chunks} AS array<{CHUNK_TYPE}>) AS chunks",
+        "nvl2(texts, array(line_no), array()) AS row_lines",
+        "nvl2(texts, array(), array(line_no)) AS malformed_lines",
+    )
+
+
+def count_fields(
+    lines: DataFrame,
+    keys: Sequence[str],
+    spell: Callable[[tuple], str] | None = None,
+    classify: Callable[[object], int] = kind_of,
+) -> DataFrame:
     """Per block and ``field_path``, the ``kinds`` and ``value_count`` of its non-null values.
 
     Objects and arrays count as values, and so does all that is inside arrays. A path has its keys
-    joined with ``/``, and ``[]`` for each step into the elements of an array.
+    joined with ``/``, and ``[]`` for each step into the elements of an array. ``spell`` may write
+    paths another way: it gets their keys, with None for such a step.
     """
     fields = "fields array<struct<field_path: string, kinds: bigint, value_count: bigint>>"
-    blocks = _map_lines(lines, keys, [], _count, [lines.select(*keys).schema.toDDL(), fields])
-    return blocks.selectExpr(*keys, "inline(fields)")
+    count = partial(_count, spell or _with_slashes, classify)
+    return _map_lines(lines, keys, keys, [], count, fields).selectExpr(*keys, "inline(fields)")
 
 
 def is_record(line: Column) -> Column:
@@ -94,32 +146,87 @@ def is_record(line: Column) -> Column:
 
 
 def _map_lines(
-    lines: DataFrame, keys: Sequence[str], extra: list[str], convert: Callable, schema: list[str]
+    lines: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extra: list[str],
+    convert: Callable,
+    schema: str,
 ) -> DataFrame:
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by([(key, "ascending") for key in keys])
+            batch = batch.sort_by([(name, "ascending") for name in order])
             for start in range(0, len(batch), _LINES_PER_OUTPUT_BATCH):
                 yield convert(list(keys), batch.slice(start, _LINES_PER_OUTPUT_BATCH))
 
-    raw = lines.selectExpr(*keys, *extra, "BINARY(body) AS body")
-    return raw.mapInArrow(convert_all, ", ".join(schema))
+    types = dict(lines.dtypes)
+    raw = lines.selectExpr(*order, *extra, "BINARY(body) AS body")
+    return raw.mapInArrow(convert_all, "".join(f"{key} {types[key]}, " for key in keys) + schema)
 
 
-def _read_blocks(lines: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[int, list]]:
-    """Each block of sorted lines: the place of its first line, and each line's record or None."""
+def _read_blocks(lines: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[int, tuple, list]]:
+    """Each block of sorted lines: its first line's place, its keys, each line's record or None."""
     read_record, end = record_reader(), 0
     bodies, *key_values = (lines[name].to_numpy(zero_copy_only=False) for name in ("body", *keys))
-    for _, group in groupby(zip(*key_values)):
+    for values, group in groupby(zip(*key_values)):
         first, end = end, end + len(list(group))
         for start in range(first, end, LINES_PER_BLOCK):
-            yield start, list(map(read_record, bodies[start : min(start + LINES_PER_BLOCK, end)]))
+            block = bodies[start : min(start + LINES_PER_BLOCK, end)]
+            yield start, values, list(map(read_record, block))
 
 
-def _leaves(rows: list[dict]) -> Iterator[tuple[KeyPath, list, list]]:
-    """Each key path that leads to a leaf in some row, with every row's text and kind there."""
+def _decode(
+    detail: Callable, numbered: bool, merge: bool, keys: list, lines: pa.RecordBatch
+) -> pa.RecordBatch:
+    name_of, spell = cache(_column_name), cache(json.dumps)
+    starts, row_places, malformed_places, counts, chunks = [], [], [], [], []
+    for start, key_values, block in _read_blocks(lines, keys):
+        unnest = lines["unnest"][start].as_py()
+        places, rows = _rows(start, block, unnest)
+        by_name: dict[str | KeyPath, list[_Chunk]] = {}
+        for path, values, types in _leaves(rows):
+            if wanted := detail(key_values[-1], name := name_of(path, unnest)):
+                try:
+                    chunk = _chunk(name, spell(path), values, types, wanted)
+                except OverflowError:
+                    raise _overflow(values, lines.take(places)) from None
+                by_name.setdefault(name if merge else path, []).append(chunk)
+        chunks += [each[0] if len(each) == 1 else _merged(each) for each in by_name.values()]
+        malformed = [place for place, record in enumerate(block, start) if record is None]
+        starts.append(start)
+        row_places += places
+        malformed_places += malformed
+        counts.append((len(block) - len(malformed), len(malformed), len(rows), len(by_name)))
+
+    records, malformed, row_count, chunk_count = np.array(counts, np.int32).T
+    blocks = {name: lines[name].take(starts) for name in keys}
+    blocks |= {"records": records, "malformed": malformed, "row_count": row_count}
+    blocks["chunks"] = _lists(_as_arrow(chunks), chunk_count)
+    if numbered:
+        numbers = lines["line_no"]
+        blocks["row_lines"] = _lists(numbers.take(np.int64(row_places)), row_count)
+        blocks["malformed_lines"] = _lists(numbers.take(np.int64(malformed_places)), malformed)
+    return pa.record_batch(blocks)
+
+
+def _rows(start: int, block: list, unnest: str | None) -> tuple[list[int], list[dict]]:
+    """A block's rows, after the places of the lines that they come from."""
+    rows = [(place, record) for place, record in enumerate(block, start) if record is not None]
+    if unnest is not None:
+        rows = [
+            (place, record | {unnest: element})
+            for place, record in rows
+            if type(record.get(unnest)) is list
+            for element in record[unnest]
+        ]
+    return [place for place, _ in rows], [row for _, row in rows]
+
+
+def _leaves(rows: list[dict]) -> Iterator[tuple[KeyPath, list, set[type]]]:
+    """Each key path that leads to a leaf in some row, with every row's leaf and their types."""
     levels, nothing = [((), rows)], {}
-    for path, objects in levels:
+    while levels:
+        path, objects = levels.pop()
         for key in set().union(*objects):
             values = list(map(dict.get, objects, repeat(key)))
             types = set(map(type, values))
@@ -129,95 +236,107 @@ def _leaves(rows: list[dict]) -> Iterator[tuple[KeyPath, list, list]]:
                 inner = [each if type(each) is dict else nothing for each in values]
                 levels.append(((*path, key), inner))
                 values = types and [None if type(each) is dict else each for each in values]
-            if len(types) == 1 and str in types:
-                yield (*path, key), values, [STRING] * len(values)
-            elif types:
-                texts = [None if each is None else text_of(each) for each in values]
-                yield (*path, key), texts, [0 if each is None else kind_of(each) for each in values]
-
-
-def _merged(leaves: list[tuple]) -> tuple[Sequence, Sequence]:
-    """The texts and kinds of the chunk that colliding leaves make."""
-    rows = [
-        sorted(values, key=lambda each: (each[0] is None, each[0] in ("", EMPTY_ARRAY_TEXT), each))
-        for values in zip(*[zip(texts, kinds) for _, texts, kinds in leaves])
-    ]
-    surplus = [each for row in rows for each in row[1:] if each[0] is not None]
-    return tuple(zip(*[row[0] for row in rows], *surplus))
+            if types:
+                yield (*path, key), values, types
+
+
+def _chunk(name: str, path: str, values: list, types: set[type], wanted: int) -> _Chunk:
+    count, first_row, only = len(values) - values.count(None), 0, len(types) == 1 and types.pop()
+    while values[first_row] is None:
+        first_row += 1
+    if wanted == SUMS:
+        values = _extremes([each for each in values if each is not None], only)
+    if only is str:
+        texts, kinds = values, [STRING] * len(values)
+    else:
+        texts = [None if each is None else text_of(each, wanted == FULL_TEXTS) for each in values]
+        kinds = [0 if each is None else kind_of(each) for each in values]
+    return _Chunk(name, [path], [first_row], count, texts, kinds, whole=wanted != SUMS)
+
+
+def _extremes(values: list, only: type | bool) -> list:
+    """Those of the values that decide the type and width of all."""
+    if only is int or only is bool:
+        return [min(values), max(values)]
+    return [max(values, key=len)] if only is str and "".join(values).isascii() else values
+
+
+def _merged(colliding: list[_Chunk]) -> _Chunk:
+    """The one chunk that leaves with different paths and the same name make."""
+    first_rows, paths = zip(*sorted((each.first_rows[0], each.paths[0]) for each in colliding))
+    columns, surplus = [list(zip(each.texts, each.kinds)) for each in colliding], []
+    if whole := colliding[0].whole:
+        rows = [sorted(row, key=_emptiness) for row in zip(*columns)]
+        surplus = [(at, v) for at, row in enumerate(rows) for v in row[1:] if v[0] is not None]
+        columns = [[row[0] for row in rows], [value for _, value in surplus]]
+    texts, kinds = zip(*chain(*columns))
+    count, surplus_rows = sum(each.value_count for each in colliding), [at for at, _ in surplus]
+    return _Chunk(colliding[0].name, paths, first_rows, count, texts, kinds, surplus_rows, whole)
+
+
+def _emptiness(value: tuple) -> tuple:
+    return value[0] is None, value[0] in ("", EMPTY_ARRAY_TEXT), value
+
+
+def _overflow(values: list, lines: pa.RecordBatch) -> OverflowError:
+    """An error that names the lines whose values are too long to be written in full."""
+    reasons = []
+    for value, line in zip(values, lines.drop_columns(["unnest", "body"]).to_pylist()):
+        try:
+            text_of([value], in_full=True)
+        except OverflowError as error:
+            reasons.append(f"{error}: {line}")
+    return OverflowError("; ".join(reasons))
 
 
 def _column_name(path: KeyPath, unnest: str | None) -> str:
-    return (NAME_SEPARATOR.join(path) if unnest is None else path[-1]).lower()
-
-
-def _decode(listed: list, merge: bool, keys: list, lines: pa.RecordBatch) -> pa.RecordBatch:
-    name_of, spell = cache(_column_name), cache(json.dumps)
-    starts, record_places, counts = [], [], []
-    names, paths, sizes, texts, kinds = [], [], [], [], []
-    for start, block in _read_blocks(lines, keys):
-        rows = records = [record for record in block if record is not None]
-        if (key := lines["unnest"][start].as_py()) is not None:
-            holders = [record for record in records if type(record.get(key)) is list]
-            rows = [record | {key: element} for record in holders for element in record[key]]
-        chunks: dict[str | KeyPath, list[tuple]] = {}
-        for leaf in _leaves(rows):
-            chunks.setdefault(name_of(leaf[0], key) if merge else leaf[0], []).append(leaf)
-        for leaves in chunks.values():
-            chunk_texts, chunk_kinds = leaves[0][1:] if len(leaves) == 1 else _merged(leaves)
-            texts += chunk_texts
-            kinds += chunk_kinds
-            sizes.append(len(chunk_texts))
-            names.append(name_of(leaves[0][0], key))
-            paths.append(sorted([spell(path) for path, _, _ in leaves]))
-        starts.append(start)
-        record_places += [at for at, record in enumerate(block, start) if record is not None]
-        counts.append((len(records), len(block) - len(records), len(rows), len(chunks)))
-
-    records, malformed, row_count, chunk_count = np.array(counts, np.int32).T
-    return pa.record_batch(
-        {name: lines[name].take(starts) for name in keys}
-        | {name: _lists(lines[name].take(np.int64(record_places)), records) for name in listed}
-        | {"records": records, "malformed": malformed, "row_count": row_count}
-        | {"chunks": _lists(_chunks(names, paths, sizes, _strings(texts), kinds), chunk_count)}
-    )
+    return _encodable((NAME_SEPARATOR.join(path) if unnest is None else path[-1]).lower())
 
 
-def _chunks(names: list, paths: list, sizes: list, texts: pa.Array, kinds: list) -> pa.Array:
+def _as_arrow(chunks: list[_Chunk]) -> pa.Array:
+    each = _Chunk(*(zip(*chunks) if chunks else [()] * len(_Chunk._fields)))
+    texts, sizes = _strings(list(chain(*each.texts))), np.int64(list(map(len, each.texts)))
     is_value = texts.is_valid().to_numpy(zero_copy_only=False)
-    kinds = np.fromiter(kinds, np.int16, len(kinds)) * is_value
+    kinds = np.fromiter(chain(*each.kinds), np.int16, len(texts)) * is_value
     is_number = (kinds & ANY_NUMBER) > 0
     whole_parts = pc.list_element(pc.split_pattern(texts.filter(is_number), "."), 0)
     digits = np.zeros(len(texts), np.int32)
     digits[is_number] = pc.binary_length(pc.ascii_ltrim(whole_parts, "-"))
-    starts = np.cumsum([0, *sizes])[:-1]
+    starts, whole = np.cumsum(sizes) - sizes, np.array(each.whole, bool)
+    sent = np.repeat(whole, sizes)
     return _structs(
-        column_name=_strings(names),
-        paths=_lists(_strings(list(chain.from_iterable(paths))), list(map(len, paths))),
+        column_name=_strings(each.name),
+        paths=pa.array(each.paths, pa.list_(pa.string())),
+        first_rows=pa.array(each.first_rows, pa.list_(pa.int32())),
         kinds=np.bitwise_or.reduceat(kinds, starts),
-        value_count=np.add.reduceat(kinds > 0, starts, dtype=np.int32),
+        value_count=np.int32(each.value_count),
         max_bytes=np.maximum.reduceat(pc.binary_length(texts).fill_null(0).to_numpy(), starts),
         digits=np.maximum.reduceat(digits, starts),
-        texts=_lists(texts, sizes),
-        value_kinds=_lists(pa.array(kinds), sizes),
+        texts=_lists(texts.filter(sent), sizes * whole),
+        value_kinds=_lists(pa.array(kinds[sent]), sizes * whole),
+        surplus_rows=pa.array(each.surplus_rows, pa.list_(pa.int32())),
     )
 
 
-def _count(keys: list[str], lines: pa.RecordBatch) -> pa.RecordBatch:
+def _count(
+    spell: Callable, classify: Callable, keys: list[str], lines: pa.RecordBatch
+) -> pa.RecordBatch:
     starts, field_counts, paths, measures = [], [], [], []
-    for start, block in _read_blocks(lines, keys):
+    for start, _, block in _read_blocks(lines, keys):
         containers, before = [((), block)], len(paths)
-        for path, values in containers:
-            members: dict[str, list] = {"[]": []}
+        while containers:
+            path, values = containers.pop()
+            members: dict[str | None, list] = {None: []}
             for value in values:
                 if type(value) is list:
-                    members["[]"] += value
+                    members[None] += value
                 elif type(value) is dict:
                     for key, member in value.items():
                         members.setdefault(key, []).append(member)
             for key, found in members.items():
                 if present := [value for value in found if value is not None]:
-                    paths.append("/".join((*path, key)))
-                    measures.append((sum(set(map(kind_of, present))), len(present)))
+                    paths.append(spell((*path, key)))
+                    measures.append((sum(set(map(classify, present))), len(present)))
                     if not {dict, list}.isdisjoint(map(type, present)):
                         containers.append(((*path, key), present))
         starts.append(start)
@@ -228,17 +347,24 @@ def _count(keys: list[str], lines: pa.RecordBatch) -> pa.RecordBatch:
     return lines.select(keys).take(starts).append_column("fields", _lists(fields, field_counts))
 
 
+def _with_slashes(path: tuple) -> str:
+    return "/".join(["[]" if key is None else key for key in path])
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half a surrogate pair, which UTF-8 can't hold."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _strings(texts: Sequence[str | None]) -> pa.Array:
     try:
         return pa.array(texts, pa.string())
     except UnicodeEncodeError:
-        # JSON can spell half a surrogate pair, which UTF-8 can't hold.
-        units = [text and text.encode("utf-16", "surrogatepass") for text in texts]
-        return pa.array([each and each.decode("utf-16", "replace") for each in units], pa.string())
+        return pa.array([text and _encodable(text) for text in texts], pa.string())
 
 
 def _lists(items: pa.Array, sizes: Sequence[int]) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), items)
+    return pa.ListArray.from_arrays(np.cumsum(np.r_[0, sizes], dtype=np.int32), items)
 
 
 def _structs(**fields) -> pa.Array:

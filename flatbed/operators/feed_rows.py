@@ -9,8 +9,9 @@ combined map-side, and a file of any size spreads over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +22,9 @@ from flatbed.functions import value_types as kinds
 from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
 from flatbed.functions.csv_lines import csv_fields
 from flatbed.functions.sql_text import is_one_of, literal
-from flatbed.operators.blocks import CHUNK_TYPE, decode_blocks
+from flatbed.operators.blocks import CHUNK_TYPE, NOTHING, TEXTS, decode_blocks, rows_as_blocks
 from flatbed.operators.grouping import aggregate
-from flatbed.operators.routing import PAIR, Route, is_bound_for
+from flatbed.operators.routing import PAIR, Route, is_bound_for, is_routed, route
 from flatbed.operators.transforms import Derived, FeedRules
 
 #: SQL: does ``body`` hold nothing but spaces and tabs?
@@ -31,7 +32,11 @@ IS_BLANK = r"(body RLIKE r'\A[ \t]*+\z')"
 #: SQL: is ``text`` the empty string or an empty array?
 IS_EMPTY_TEXT = f"text IN ('', '{EMPTY_ARRAY_TEXT}')"
 
-_FIELD = [*PAIR, "column_name", "is_derived"]
+#: What identifies a field, and the window over all fields of its file.
+FIELD = [*PAIR, "column_name", "is_derived"]
+PER_FILE = "OVER (PARTITION BY file_name, table_name)"
+
+_BLOCK_KEYS = ["unreadable", *PAIR]
 _FIELD_MEASURES = (
     "coalesce(sum(value_count), 0) AS value_count",
     "bit_or(kinds) AS kinds",
@@ -39,7 +44,6 @@ _FIELD_MEASURES = (
     "sum(IF(column_name IS NULL, row_count, 0)) AS row_count",
     "min_by(first_line.width, first_line.line_no) AS width",
 )
-_PER_FILE = "OVER (PARTITION BY file_name, table_name)"
 
 
 class Profile(NamedTuple):
@@ -56,20 +60,39 @@ class FeedRows:
 
     ``blocks`` are keyed by ``file_name`` and ``table_name``. Next to the ``chunks`` that were sent
     they have ``derived`` ones, without paths. A block of CSV lines also tells the ``line_no`` and
-    ``width`` of its ``first_line``, as a file's first line sets its number of columns.
+    ``width`` of its ``first_line``, as a file's first line sets its number of columns. An
+    ``unreadable`` block stands for the rest of a file that couldn't be read.
     """
 
     blocks: DataFrame
     routes: Sequence[Route]
 
     @classmethod
-    def parse(cls, lines: DataFrame, routes: Sequence[Route]) -> FeedRows:
-        """Transform routed lines: ``file_name``, ``table_name``, ``line_no`` and ``body``."""
-        unnest = _by_rules(routes, lambda rules: literal(rules.unnest) if rules.unnest else None)
-        records = _csv_as_json(lines.where(f"NOT {IS_BLANK}"), routes)
-        blocks = decode_blocks(records, PAIR, ["line"], unnest)
-        blocks = blocks.selectExpr("* EXCEPT (line)", "array_min(line) AS first_line")
-        return cls(_without_discarded(_with_derived(blocks, routes), routes), routes)
+    def parse(
+        cls,
+        lines: DataFrame,
+        routes: Sequence[Route],
+        detail: int = TEXTS,
+        unwanted: Mapping[str, Collection[str]] | None = None,
+        numbered: bool = False,
+    ) -> FeedRows:
+        """Route and transform lines: ``file_name``, ``line_no`` and ``body``.
+
+        For ``detail`` and ``numbered``, see :func:`decode_blocks`. ``unwanted`` names, by table,
+        the columns that needn't be decoded at all.
+        """
+
+        def lines_of(some: list[Route]) -> DataFrame:
+            claimed = lines.where(f"{is_routed(some)} AND {IS_BLANK} IS NOT TRUE")
+            return route(claimed, some).selectExpr("*", "body IS NULL AS unreadable")
+
+        json_routes = [each for each in routes if each.is_json]
+        csv_routes = [each for each in routes if not each.is_json]
+        parts = [_csv_blocks(lines_of(csv_routes), numbered)] if csv_routes else []
+        if json_routes or not parts:
+            wanted = _wanted_detail(json_routes, detail, unwanted or {})
+            parts.append(_json_blocks(lines_of(json_routes), json_routes, wanted, numbered))
+        return cls(reduce(DataFrame.unionByName, reversed(parts)), routes)
 
     def chunks(self, wanted: str = "true") -> DataFrame:
         """A row per chunk, before any column goes, and one without a name for each block.
@@ -88,12 +111,13 @@ class FeedRows:
     def fields(self, *measures: str, chunks: DataFrame | None = None) -> DataFrame:
         """A row per file, table and column name, with sent and derived columns apart.
 
-        ``kept`` tells whether the file has the column after its transform, ``file_rows`` how many
-        rows the file has, and ``fill`` what the gaps of a kept column become. The field without a
-        name has the file's ``row_count``. ``measures`` are further SQL aggregates over ``chunks``.
+        ``kept`` tells whether the file has the column after its transform, ``file_rows`` and
+        ``file_columns`` how large the file is, and ``fill`` what the gaps of a kept column become.
+        The field without a name has the file's ``row_count``. ``measures`` are further SQL
+        aggregates over ``chunks``.
         """
         chunks = self.chunks() if chunks is None else chunks
-        return self._in_their_files(aggregate(chunks, _FIELD, *_FIELD_MEASURES, *measures))
+        return self._in_their_files(aggregate(chunks, FIELD, *_FIELD_MEASURES, *measures))
 
     def columns(self, *measures: str, chunks: DataFrame | None = None) -> DataFrame:
         """The :meth:`fields` that each file has after its transform, with their ``sql_type``."""
@@ -123,12 +147,12 @@ class FeedRows:
             )
         )
         rows = "sum(value_count - surplus) FILTER (WHERE NOT is_value) AS rows_with_value"
-        tallies = aggregate(entries, ["is_value", *_FIELD, "text"], *_FIELD_MEASURES, rows)
+        tallies = aggregate(entries, ["is_value", *FIELD, "text"], *_FIELD_MEASURES, rows)
         tallies = storage.stage(tallies, "profile")
 
         fields = self._in_their_files(tallies.where("NOT is_value"))
         values = tallies.where("is_value")
-        confirmed = values.join(fields.where("kept").select(_FIELD), _FIELD, "left_semi")
+        confirmed = values.join(fields.where("kept").select(FIELD), FIELD, "left_semi")
         return Profile(fields, values.where("file_name IS NULL").unionByName(confirmed))
 
     def by_rules(
@@ -139,15 +163,25 @@ class FeedRows:
 
     def _in_their_files(self, fields: DataFrame) -> DataFrame:
         """Add what depends on a field's whole file. The window holds a row per column, not line."""
-        file_width = f"max(IF(column_name IS NULL, width, NULL)) {_PER_FILE}"
+        file_width = f"max(IF(column_name IS NULL, width, NULL)) {PER_FILE}"
         is_surplus = f"INT(nvl2(width, substr(column_name, 3), NULL)) >= {file_width}"
         return fields.selectExpr(
-            "* EXCEPT (width)",
-            f"sum(row_count) {_PER_FILE} AS file_rows",
+            "*",
+            f"sum(row_count) {PER_FILE} AS file_rows",
             f"""value_count > 0 AND ({is_surplus}) IS NOT TRUE
                 AND (is_derived OR NOT {self.by_rules(_goes_from_file)}) AS kept""",
             f"{self.by_rules(_fill, 'STRING(NULL)')} AS fill",
-        )
+        ).selectExpr("*", f"count_if(kept) {PER_FILE} AS file_columns")
+
+
+def flat_blocks(rows: DataFrame, names: str, value_kinds: str, width: str = "NULL") -> DataFrame:
+    """The blocks of routed rows that need no transform. See :func:`rows_as_blocks`.
+
+    ``width`` is SQL for the number of columns that a row gives its file if it is the first.
+    """
+    first_line = f"nvl2({width}, struct(line_no, INT({width}) AS width), NULL) AS first_line"
+    derived = f"CAST(array() AS array<{CHUNK_TYPE}>) AS derived"
+    return rows_as_blocks(rows, [*_BLOCK_KEYS, first_line, derived], names, value_kinds)
 
 
 def _by_rules(
@@ -163,24 +197,38 @@ def _by_rules(
     return f"(CASE {' '.join(cases)} ELSE {otherwise} END)" if cases else otherwise
 
 
-def _csv_as_json(lines: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Turn CSV lines into records with the keys ``_c0``, ``_c1`` and so on, and note their size."""
-    is_csv = is_bound_for(each for each in routes if not each.is_json)
-    members = "transform(fields, (field, place) -> struct(concat('_c', place), field))"
-    fields = f"IF({is_csv} AND is_valid_utf8(body), {csv_fields('body')}, NULL) AS fields"
-    return lines.selectExpr("*", fields).selectExpr(
-        *PAIR,
-        f"IF({is_csv}, to_json(map_from_entries({members})), body) AS body",
-        "nvl2(fields, struct(line_no, size(fields) AS width), NULL) AS line",
-    )
+def _wanted_detail(
+    routes: Sequence[Route], detail: int, unwanted: Mapping[str, Collection[str]]
+) -> Callable[[str, str], int]:
+    """How much to decode of a table's column. Derived columns need the texts of their sources."""
+    special = {(table, name.lower()): NOTHING for table in unwanted for name in unwanted[table]}
+    for each in routes:
+        special |= {(each.name, made.source): max(detail, TEXTS) for made in each.rules.derived}
+    return lambda table, name: special.get((table, name), detail)
+
+
+def _json_blocks(
+    lines: DataFrame, routes: Sequence[Route], detail: Callable, numbered: bool
+) -> DataFrame:
+    unnest = _by_rules(routes, lambda rules: literal(rules.unnest) if rules.unnest else None)
+    blocks = decode_blocks(lines, _BLOCK_KEYS, unnest, detail=detail, numbered=numbered)
+    no_first_line = "CAST(NULL AS struct<line_no: bigint, width: int>) AS first_line"
+    return _without_discarded(_with_derived(blocks.selectExpr("*", no_first_line), routes), routes)
+
+
+def _csv_blocks(lines: DataFrame, numbered: bool) -> DataFrame:
+    """CSV lines have the text columns ``_c0``, ``_c1`` and so on."""
+    rows = lines.selectExpr("*", f"IF(is_valid_utf8(body), {csv_fields('body')}, NULL) AS texts")
+    blocks = flat_blocks(rows, "concat('_c', place)", str(kinds.STRING), "array_size(texts)")
+    return blocks if numbered else blocks.drop("row_lines", "malformed_lines")
 
 
 def _with_derived(blocks: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Add a chunk for each derived column to the blocks that have its source."""
-    derived = dict.fromkeys(each for route in routes for each in route.rules.derived)
+    derived = dict.fromkeys(each for feed in routes for each in feed.rules.derived)
     sources, texts, chunks = [], [], []
     for number, each in enumerate(derived):
-        applies = is_bound_for(route for route in routes if each in route.rules.derived)
+        applies = is_bound_for(feed for feed in routes if each in feed.rules.derived)
         place = f"INT(array_position(chunks.column_name, {literal(each.source)})) - 1"
         sources.append(f"IF({applies}, get(chunks, {place}), NULL) AS source_{number}")
         texts.append(_derived_texts(each, f"source_{number}").alias(f"texts_{number}"))
@@ -205,14 +253,15 @@ def _derived_texts(derived: Derived, source: str) -> Column:
 
 def _derived_chunk(derived: Derived, texts: str) -> str:
     return f"""IF({texts} IS NULL, NULL, CAST(struct(
-        {literal(derived.name)}, array(), {derived.kind}, size(array_compact({texts})),
+        {literal(derived.name)}, array(), array(), {derived.kind}, size(array_compact({texts})),
         array_max(transform({texts}, text -> octet_length(text))), 0,
-        {texts}, array_repeat({derived.kind}S, row_count)) AS {CHUNK_TYPE}))"""
+        {texts}, array_repeat({derived.kind}S, row_count), array()) AS {CHUNK_TYPE}))"""
 
 
 def _without_discarded(blocks: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Empty the chunks that are sure to go. Their names and paths stay, to check the file by."""
-    emptied = "struct(chunk.column_name, chunk.paths, 0, 0, 0, 0, array(), array())"
+    named = "chunk.column_name, chunk.paths, chunk.first_rows"
+    emptied = f"struct({named}, 0, 0, 0, 0, array(), array(), array())"
     goes = _by_rules(routes, _goes_from_block, "false")
     chunks = f"transform(chunks, chunk -> IF({goes}, CAST({emptied} AS {CHUNK_TYPE}), chunk))"
     return blocks.withColumn("chunks", F.expr(chunks))
@@ -230,7 +279,7 @@ def _may_go(rules: FeedRules) -> str:
 
 
 def _goes_from_file(rules: FeedRules) -> str:
-    return _goes(rules, "column_name", lambda name: f"bool_or(column_name = {name}) {_PER_FILE}")
+    return _goes(rules, "column_name", lambda name: f"bool_or(column_name = {name}) {PER_FILE}")
 
 
 def _goes_from_block(rules: FeedRules) -> str:

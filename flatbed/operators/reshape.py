@@ -5,7 +5,7 @@ All of them follow the batch's own schema, never shuffle, and work on streams as
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +86,19 @@ def leaf_paths(schema: T.StructType, prefix: KeyPath = ()) -> Iterator[KeyPath]:
             yield (*prefix, field.name)
 
 
+def narrowed(data_type: T.DataType, paths: Sequence[KeyPath]) -> T.DataType:
+    """The type with only what lies on or below the key paths, in any letter case."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(narrowed(data_type.elementType, paths))
+    if () in paths or not isinstance(data_type, T.StructType):
+        return data_type
+    kept = T.StructType()
+    for field in data_type:
+        if below := [path[1:] for path in paths if path[0].lower() == field.name.lower()]:
+            kept.add(field.name, narrowed(field.dataType, below))
+    return kept
+
+
 def _flatten(batch: DataFrame, name_of: Callable[[KeyPath], str]) -> DataFrame:
     sources: dict[str, KeyPath] = {}
     for path in leaf_paths(batch.schema):

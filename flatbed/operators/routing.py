@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from flatbed.operators.transforms import UNCHANGED, FeedRules, Transform, resolv
 
 FILE_FORMATS = ("json", "csv")
 
-#: The unit of loading, logging and retrying: one file for one table.
+#: The unit of loading, logging and retrying: one file for one route, which goes by its ``name``.
 PAIR = ["file_name", "table_name"]
 
 
@@ -22,7 +22,8 @@ class Route:
     """Sends every file whose name contains ``dir`` through ``transforms`` into a table.
 
     The match is literal and needn't end at a slash: ``api/an`` also claims ``api/analytics``.
-    End ``dir`` with a slash to prevent that.
+    End ``dir`` with a slash to prevent that. It may begin with the end of the landing folder's
+    path, or be the URI of that folder or of one above it.
     """
 
     table_name: str
@@ -31,27 +32,59 @@ class Route:
     transforms: Sequence[str | Transform] = ()
     database_name: str = "prod"
     schema_name: str = "etl"
+    #: What outcomes and the audit log show as ``table_name``. See :func:`with_distinct_names`.
+    name: str | None = None
+    #: Whether a user's transforms get one file at a time, not all files that have the same schema.
+    file_by_file: bool = False
+    #: The landing folder, to which file names are relative. A load fills this in.
+    root: str = ""
 
     def __post_init__(self):
         if self.file_format not in FILE_FORMATS:
             raise ValueError(f"unknown file format {self.file_format!r} for {self.table_name!r}")
         object.__setattr__(self, "transforms", tuple(map(resolve, self.transforms)))
+        object.__setattr__(self, "name", self.name or self.table_name)
+
+    @property
+    def target(self) -> str:
+        """The table's full name."""
+        return f"{self.database_name}.{self.schema_name}.{self.table_name}"
 
     @property
     def is_json(self) -> bool:
         return self.file_format == "json"
 
+    @property
+    def rules(self) -> FeedRules:
+        """The rules that apply to the route's raw lines: its first transform, if that is such."""
+        return self.transforms[0] if self._starts_with_rules else UNCHANGED
+
+    @property
+    def functions(self) -> Sequence[Transform]:
+        """The transforms after the :attr:`rules`. They need a parsed DataFrame."""
+        return self.transforms[1:] if self._starts_with_rules else self.transforms
+
     @property
     def is_custom(self) -> bool:
-        """Whether the transforms need a parsed DataFrame, not being a single set of rules."""
-        if not self.is_json:
-            return bool(self.transforms)
-        return len(self.transforms) != 1 or not isinstance(self.transforms[0], FeedRules)
+        return bool(self.functions)
 
     @property
-    def rules(self) -> FeedRules:
-        """The rules that apply to the route's raw lines; none for CSV and custom routes."""
-        return self.transforms[0] if self.is_json and not self.is_custom else UNCHANGED
+    def _starts_with_rules(self) -> bool:
+        return self.is_json and bool(self.transforms) and isinstance(self.transforms[0], FeedRules)
+
+
+def with_distinct_names(routes: Iterable[Route]) -> list[Route]:
+    """Rename each route whose name an earlier one has to ``database.schema.table:dir``.
+
+    The audit log knows routes by name, so add new routes at the end or name them yourself.
+    """
+    named: dict[str, Route] = {}
+    for each in routes:
+        name = f"{each.target}:{each.dir}" if each.name in named else each.name
+        if name in named:
+            raise ValueError(f"two routes have the same name, {name!r}")
+        named[name] = replace(each, name=name)
+    return list(named.values())
 
 
 def route(files: DataFrame, routes: Sequence[Route], keep_unrouted: bool = False) -> DataFrame:
@@ -73,25 +106,26 @@ def sole_table(routes: Sequence[Route]) -> str:
 
 
 def is_routed(routes: Iterable[Route]) -> str:
-    """SQL: does any of the routes claim ``file_name``?
-
-    The name is mentioned once, as the optimizer copies its whole derivation into each mention.
-    """
-    routes = list(routes)
-    if len(routes) < 2:
-        return _claims(routes[0]) if routes else "false"
-    return f"(file_name RLIKE {literal('|'.join(re.escape(each.dir) for each in routes))})"
+    """SQL: does any of the routes claim ``file_name``? Parquet scans can skip rows by it."""
+    return f"({' OR '.join(map(_claims, routes)) or 'false'})"
 
 
 def is_bound_for(routes: Iterable[Route]) -> str:
-    """SQL: is ``table_name`` the table of one of the routes?"""
-    return is_one_of("table_name", [each.table_name for each in routes])
+    """SQL: does ``table_name`` name one of the routes?"""
+    return is_one_of("table_name", [each.name for each in routes])
 
 
 def _tables_or_nulls(routes: Sequence[Route]) -> str:
-    claims = [f"IF({_claims(each)}, {literal(each.table_name)}, NULL)" for each in routes]
+    claims = [f"IF({_claims(each)}, {literal(each.name)}, NULL)" for each in routes]
     return f"array({', '.join(claims) or 'STRING(NULL)'})"
 
 
 def _claims(each: Route) -> str:
-    return f"contains(file_name, {literal(each.dir)})"
+    tests = [f"contains(file_name, {literal(each.dir)})"]
+    if each.root:
+        root, wanted = (re.sub("^file:/+", "/", path) for path in (f"{each.root}/", each.dir))
+        if root.startswith(wanted):
+            return "true"
+        rests = [wanted[at:] for at in range(1, len(wanted) + 1) if root.endswith(wanted[:at])]
+        tests += [f"startswith(file_name, {literal(rest)})" for rest in rests]
+    return f"({' OR '.join(tests)})"

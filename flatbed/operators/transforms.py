@@ -62,11 +62,13 @@ class FeedRules:
     dropped_when_parsed: tuple[str, ...] = ()
     #: Whether gaps in text columns become the empty string.
     fills_text: bool = False
+    #: Whether objects are flattened. If not, they can't be loaded.
+    flattens: bool = True
 
     def __call__(self, batch: DataFrame) -> DataFrame:
         if self.unnest:
             batch = reshape.flatten_leaves(reshape.explode_array(batch, self.unnest))
-        else:
+        elif self.flattens:
             batch = reshape.flatten_paths(batch)
         batch = reshape.drop_columns(batch, self.dropped + self.dropped_when_parsed)
         batch = reshape.stringify_arrays(batch, self.array_columns)
@@ -78,6 +80,13 @@ class FeedRules:
         """The columns without which a file can't be loaded."""
         return tuple(sorted({derived.source for derived in self.derived if not derived.optional}))
 
+    @property
+    def certain_columns(self) -> dict[str, str]:
+        """The columns that these rules give every batch, if only of nulls, with their types."""
+        always = [each for each in self.derived if not each.optional]
+        derived = {each.name: value_types.type_for_kind(each.kind) for each in always}
+        return dict.fromkeys(self.array_columns or (), value_types.TEXT_TYPE) | derived
+
     @property
     def removable(self) -> tuple[str, ...]:
         """The columns that go from all files or from some."""
@@ -113,7 +122,7 @@ READER = FeedRules(
 #: Email delivery and engagement events.
 EMAIL = FeedRules(derived=(EPOCH_TIME,), dropped=("smtp-id",), dropped_when_parsed=("smtp_id",))
 #: Rows that are flat already and are loaded as they are.
-UNCHANGED = FeedRules(array_columns=())
+UNCHANGED = FeedRules(array_columns=(), flattens=False)
 
 BUILT_IN = {"analytics": ANALYTICS, "reader": READER, "email": EMAIL}
 

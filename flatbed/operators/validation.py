@@ -1,15 +1,16 @@
-"""Judging every file against its route's rules and its table's column types."""
+"""Judging every file against its route's rules and its table's column types and limits."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatbed.functions import value_types as kinds
 from flatbed.functions.sql_text import case, is_one_of, literal
-from flatbed.operators.feed_rows import FeedRows
+from flatbed.operators.feed_rows import PER_FILE, FeedRows
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR
 from flatbed.operators.transforms import FeedRules
@@ -18,10 +19,33 @@ from flatbed.session import MAX_METADATA_ROWS, local_table
 #: Table name -> column name -> warehouse type. A table that isn't listed doesn't exist.
 Catalog = Mapping[str, Mapping[str, str]]
 
-#: Columns whose names start like this are the loader's own; no feed may send them.
-OWN_COLUMN_PREFIX = "_flatbed_"
 #: The file that a row came from.
-SOURCE_FILE = f"{OWN_COLUMN_PREFIX}file"
+SOURCE_FILE = "_flatbed_file"
+#: The connection that wrote a row to a SQL database.
+WRITER_SLICE = "_flatbed_slice"
+#: The columns that the loader itself adds to tables. No feed may send them.
+OWN_COLUMNS = (SOURCE_FILE, WRITER_SLICE)
+
+TOO_MANY_COLUMNS = "too_many_columns"
+
+#: SQL aggregates over chunks, which :func:`with_defects` needs.
+CHECKED_MEASURES = (
+    "bool_or(unreadable) AS unreadable",
+    "sum(malformed) AS malformed",
+    "sum(records) AS records",
+    "max(size(paths)) > 1 OR min(xxhash64(paths)) < max(xxhash64(paths)) AS collides",
+    """bool_or(contains(get(paths, 0), '", "')) AS is_nested""",
+    "max(max_bytes) AS max_bytes",
+)
+
+
+class Limits(NamedTuple):
+    """What a table can't go beyond. Its own columns don't count."""
+
+    columns: int = 10_000
+    name_length: int = 2**31 - 1
+    decimal_digits: int = kinds.MAX_DECIMAL_DIGITS
+    takes_empty_name: bool = True
 
 
 def type_conflict(value_kinds: str = "kinds", digits: str = "digits") -> str:
@@ -56,51 +80,82 @@ def with_catalog_types(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return rows.join(types, ["table_name", "column_name"], "left")
 
 
-def inspect_files(feed: FeedRows, catalog: Catalog) -> DataFrame:
+def inspect_files(
+    feed: FeedRows, catalog: Catalog, limits: Mapping[str, Limits] | None = None
+) -> DataFrame:
     """A row per file and table with all that a load must know before it writes.
 
     * ``defects``: every reason not to load the file, most basic first; empty if it is sound;
-    * ``row_count``: its rows after the transform;
+    * ``row_count``: its rows after the transform, and ``width``: its fields, if it is CSV;
     * ``new_columns``: ``name``, ``kinds`` and ``digits`` of its columns that the table lacks;
     * ``discarded``: names that it sent but that its transform removes or replaces;
     * ``fills``: what the gaps of each text or array column become, where it has any.
 
-    Files without a nonblank line don't appear.
+    Files are also checked against the ``limits`` of their tables, where given. The last three
+    are empty for a file with too many columns. Files without a nonblank line don't appear.
     """
-    fields = feed.fields(
-        "max(malformed) > 0 AS has_malformed",
-        "max(records) > 0 AS has_record",
-        "max(size(paths)) > 1 OR min(xxhash64(paths)) < max(xxhash64(paths)) AS collides",
-        "max(max_bytes) AS max_bytes",
-    )
-    is_required = feed.by_rules(lambda rules: is_one_of("column_name", rules.required))
-    required_count = feed.by_rules(lambda rules: str(len(rules.required)), "0")
-    checks = {
-        "malformed_line": "bool_or(has_malformed)",
-        "name_collision": f"bool_or(collides OR startswith(column_name, '{OWN_COLUMN_PREFIX}'))",
-        "missing_field": f"""bool_or(has_record)
-            AND count_if(NOT is_derived AND {is_required}) < {required_count}""",
-        "unsupported_type": f"bool_or(kept AND {feed.by_rules(_stays_nested)})",
-        "too_wide": f"bool_or(kept AND max_bytes > {kinds.MAX_TEXT_BYTES})",
-        "type_conflict": f"bool_or(kept AND {type_conflict()})",
-    }
-    defects = ", ".join(f"IF({check}, '{reason}', NULL)" for reason, check in checks.items())
+    fields = with_catalog_types(feed.fields(*CHECKED_MEASURES), catalog)
+    fields, reasons = with_defects(feed, fields, limits)
+    defects = ", ".join(f"IF(bool_or({reason}), '{reason}', NULL)" for reason in reasons)
+    listed = f"FILTER (WHERE NOT {TOO_MANY_COLUMNS} AND"
     return aggregate(
-        with_catalog_types(fields, catalog),
+        fields,
         PAIR,
         f"array_compact(array({defects})) AS defects",
         "sum(row_count) AS row_count",
-        """collect_list(struct(column_name AS name, kinds, digits))
-               FILTER (WHERE kept AND catalog_type IS NULL) AS new_columns""",
-        "collect_list(column_name) FILTER (WHERE NOT kept AND NOT is_derived) AS discarded",
-        """map_from_entries(collect_list(struct(column_name, fill))
-               FILTER (WHERE kept AND fill IS NOT NULL AND value_count < file_rows)) AS fills""",
+        "max(IF(column_name IS NULL, width, NULL)) AS width",
+        f"""collect_list(struct(column_name AS name, kinds, digits))
+               {listed} kept AND catalog_type IS NULL) AS new_columns""",
+        f"collect_list(column_name) {listed} NOT kept AND NOT is_derived) AS discarded",
+        f"""map_from_entries(collect_list(struct(column_name, fill))
+               {listed} kept AND fill IS NOT NULL AND value_count < file_rows)) AS fills""",
+    )
+
+
+def with_defects(
+    feed: FeedRows, fields: DataFrame, limits: Mapping[str, Limits] | None
+) -> tuple[DataFrame, list[str]]:
+    """Add a flag for each reason to refuse a field, and ``missing``: the columns its file lacks.
+
+    ``fields`` need the :data:`CHECKED_MEASURES` and catalog types. Also returns the reasons.
+    """
+
+    def limit(name: str) -> str:
+        by_table = {literal(table): getattr(each, name) for table, each in (limits or {}).items()}
+        return case("table_name", by_table, "NULL")
+
+    def lacked(rules: FeedRules) -> str:
+        names = [
+            f"IF(bool_or(column_name <=> {name} AND NOT is_derived) {PER_FILE}, NULL, {name})"
+            for name in map(literal, rules.required)
+        ]
+        return f"array_compact(array({', '.join(names)}))" if names else none
+
+    none, is_new = "CAST(array() AS array<string>)", "kept AND catalog_type IS NULL"
+    checks = {
+        "unreadable_file": "column_name IS NULL AND unreadable",
+        "malformed_line": "column_name IS NULL AND malformed > 0 AND NOT unreadable",
+        "name_collision": f"collides OR {is_one_of('column_name', OWN_COLUMNS)}",
+        "missing_field": "column_name IS NULL AND records > 0 AND size(missing) > 0",
+        "unsupported_type": f"kept AND {feed.by_rules(stays_nested)}",
+        "too_wide": f"kept AND max_bytes > {kinds.MAX_TEXT_BYTES}",
+        "type_conflict": f"kept AND {type_conflict()}",
+        TOO_MANY_COLUMNS: f"file_columns > {limit('columns')}",
+        "unsupported_name": f"""{is_new} AND (octet_length(column_name) > {limit("name_length")}
+            OR column_name = '' AND NOT {limit("takes_empty_name")})""",
+        "unsupported_number": f"""{is_new} AND {kinds.only(kinds.ANY_INTEGER)}
+            AND digits > {limit("decimal_digits")}""",
+    }
+    flagged = fields.selectExpr("*", f"{feed.by_rules(lacked, none)} AS missing").selectExpr(
+        "*", *[f"({check}) IS TRUE AS {reason}" for reason, check in checks.items()]
     )
+    return flagged, list(checks)
 
 
-def _stays_nested(rules: FeedRules) -> str:
+def stays_nested(rules: FeedRules) -> str:
     """SQL over one field of one file: has it a value that the transform leaves non-scalar?"""
-    if rules.array_columns is None:
-        return "false"
-    becomes_text = is_one_of("column_name", rules.array_columns)
-    return f"{kinds.some(kinds.ARRAY | kinds.OBJECT)} AND NOT {becomes_text}"
+    reasons = [] if rules.flattens else ["is_nested"]
+    if rules.array_columns is not None:
+        becomes_text = is_one_of("column_name", rules.array_columns)
+        reasons.append(f"{kinds.some(kinds.ARRAY | kinds.OBJECT)} AND NOT {becomes_text}")
+    return f"({' OR '.join(reasons)})" if reasons else "false"

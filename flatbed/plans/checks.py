@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from flatbed import storage
 from flatbed.functions import value_types as kinds
 from flatbed.functions.sql_text import is_one_of, literal
-from flatbed.operators.blocks import is_record
+from flatbed.operators.blocks import FULL_TEXTS, SUMS, is_record
+from flatbed.operators.faults import explain_defects
 from flatbed.operators.feed_rows import IS_BLANK
 from flatbed.operators.grouping import aggregate, top_per_group
 from flatbed.operators.routing import PAIR, is_routed, route
-from flatbed.operators.validation import inspect_files, type_conflict, with_catalog_types
+from flatbed.operators.validation import Limits, inspect_files, type_conflict, with_catalog_types
 from flatbed.sources.archive import Archive
 
 _PLAIN_IDENTIFIER = literal(r"\A[a-z_][a-z0-9_]*\z")
@@ -34,10 +35,16 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reason for which a landed file would fail to load into one of its tables."""
     archive = Archive(spark, data_dir)
-    findings = inspect_files(archive.feed_rows(), archive.catalog)
+    findings = inspect_files(archive.feed_rows(detail=SUMS), archive.catalog)
     return archive.landed(findings.selectExpr(*PAIR, "explode(defects) AS reason"))
 
 
+def explain_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to repair in each file that would fail to load: every reason, its column and line."""
+    archive = Archive(spark, data_dir)
+    return archive.landed(explain_defects(archive.feed_rows(numbered=True), archive.catalog))
+
+
 def audit_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads that a run would log: each sound file's rows per table, after the transform."""
     files = _inspected_files(Archive(spark, data_dir))
@@ -92,7 +99,7 @@ def quarantine_malformed_lines(
 def detect_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns into which different fields of one file would collapse, with those fields' paths."""
     archive = Archive(spark, data_dir)
-    chunks = archive.feed_rows(archive.json_routes).chunks()
+    chunks = archive.feed_rows(archive.json_routes, detail=SUMS).chunks()
     paths = chunks.selectExpr(*PAIR, "column_name", "explode(paths) AS path")
     collisions = aggregate(paths, [*PAIR, "column_name"], "collect_set(path) AS paths")
     dotted = "transform(paths, path -> array_join(from_json(path, 'array<string>'), '.'))"
@@ -104,10 +111,9 @@ def detect_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, how many values the existing column can't hold, and one of them."""
     archive = Archive(spark, data_dir)
-    feed = archive.feed_rows()
+    feed = archive.feed_rows(detail=FULL_TEXTS)
     chunks = feed.narrowed(with_catalog_types(feed.chunks(), archive.catalog), type_conflict())
-    digits = "length(ltrim('-', substring_index(text, '.', 1)))"
-    is_bad = type_conflict("value_kinds[place]", digits)
+    is_bad = type_conflict("value_kinds[place]", kinds.digits_of("text"))
     columns = feed.columns(
         "max(catalog_type) AS catalog_type",
         "sum(array_size(bad)) AS bad_values",
@@ -131,7 +137,7 @@ def enforce_string_width(
     sizes = f"""transform(texts, (text, place) ->
         IF((value_kinds[place] & {is_text}) <> 0, octet_length(text), NULL))"""
     # A chunk's own summary usually answers both questions without a look at its values.
-    columns = archive.feed_rows().columns(
+    columns = archive.feed_rows(detail=FULL_TEXTS).columns(
         f"""max(CASE WHEN {kinds.only(is_text)} THEN max_bytes
                      WHEN {kinds.some(is_text)} THEN array_max({sizes}) END) AS bytes""",
         f"""sum(IF(max_bytes > {max_bytes}, size(filter({sizes}, size -> size > {max_bytes})), 0))
@@ -151,7 +157,7 @@ def sample_illegal_columns(spark: SparkSession, data_dir: str, samples: int = 20
     """The first few values of each column whose name isn't a plain SQL identifier."""
     archive = Archive(spark, data_dir)
     # Columns whose fate depends on their file all have plain names, so no file needs summing up.
-    chunks = archive.feed_rows().chunks()
+    chunks = archive.feed_rows(detail=FULL_TEXTS).chunks()
     illegal = archive.landed(chunks.where(f"column_name NOT RLIKE {_PLAIN_IDENTIFIER}"))
     values = illegal.selectExpr("*", "explode(array_compact(texts)) AS value_text")
     first = top_per_group(values, ["table_name", "column_name"], "value_text", samples, "sample_no")
@@ -160,6 +166,7 @@ def sample_illegal_columns(spark: SparkSession, data_dir: str, samples: int = 20
 
 def _inspected_files(archive: Archive) -> DataFrame:
     """Each landed file and route, empty files too, with its findings and its first ``error``."""
-    findings = inspect_files(archive.feed_rows(), archive.catalog)
+    limits = {each.name: Limits() for each in archive.routes}
+    findings = inspect_files(archive.feed_rows(detail=SUMS), archive.catalog, limits)
     files = route(archive.files(), archive.routes).join(findings, PAIR, "left")
     return files.selectExpr("*", "get(defects, 0) AS error")

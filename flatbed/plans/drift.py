@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions.value_types import NARROWEST_TYPE
+from flatbed.operators.blocks import FULL_TEXTS, SUMS
 from flatbed.operators.feed_rows import IS_EMPTY_TEXT
 from flatbed.operators.grouping import aggregate, top_per_group
 from flatbed.operators.routing import PAIR
@@ -21,7 +22,8 @@ _COLUMN = ["table_name", "column_name"]
 def detect_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the columns that its existing table lacks, with the type that each would get."""
     archive = Archive(spark, data_dir)
-    feed, is_new = archive.feed_rows(), is_new_column(archive.catalog)
+    feed = archive.feed_rows(detail=SUMS, unwanted=archive.catalog)
+    is_new = is_new_column(archive.catalog)
     columns = feed.columns(chunks=feed.chunks(is_new)).where(is_new)
     return archive.landed(columns).select(*PAIR, "column_name", "sql_type", "value_count")
 
@@ -30,7 +32,8 @@ def profile_new_columns(spark: SparkSession, data_dir: str, top: int = 20) -> Da
     """The most frequent values of each new column, over the rows of the files that have it."""
     archive = Archive(spark, data_dir)
     is_new = is_new_column(archive.catalog)
-    profile = archive.feed_rows(landed_only=True).profile(is_new)
+    feed = archive.feed_rows(landed_only=True, detail=FULL_TEXTS, unwanted=archive.catalog)
+    profile = feed.profile(is_new)
     sent = profile.values.where(is_new).selectExpr(*_COLUMN, "text", "value_count AS rows")
     gaps = profile.fields.where(f"kept AND {is_new}").selectExpr(
         *_COLUMN, "fill AS text", "file_rows - rows_with_value AS rows"
@@ -49,7 +52,7 @@ def schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct column sets of each feed, numbered as they first appeared."""
     archive = Archive(spark, data_dir)
     files = aggregate(
-        archive.feed_rows().columns(), PAIR, "sort_array(collect_list(column_name)) AS column_names"
+        _file_columns(archive), PAIR, "sort_array(collect_list(column_name)) AS column_names"
     )
     versions = aggregate(
         files.join(archive.files(), "file_name"),
@@ -72,7 +75,7 @@ def schema_changes_between_files(spark: SparkSession, data_dir: str) -> DataFram
     """The columns that each file adds, loses or retypes compared with its feed's previous file."""
     archive = Archive(spark, data_dir)
     files = aggregate(
-        archive.feed_rows().columns(),
+        _file_columns(archive),
         PAIR,
         "map_from_entries(collect_list(struct(column_name, sql_type))) AS types",
     ).join(archive.files(), "file_name")
@@ -104,7 +107,7 @@ def find_stale_columns(spark: SparkSession, data_dir: str, hours: int = 168) ->
     """Warehouse columns that no file has fed in the ``hours`` up to the latest landing."""
     archive = Archive(spark, data_dir)
     fed = aggregate(
-        archive.feed_rows().columns().join(archive.files(), "file_name"),
+        _file_columns(archive).join(archive.files(), "file_name"),
         _COLUMN,
         "count(*) AS files",
         "max(landed_at) AS last_fed_at",
@@ -132,7 +135,7 @@ def suggest_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     Loads never change a column's type, so this is for the person who decides whether to.
     """
     archive = Archive(spark, data_dir)
-    columns = with_catalog_types(archive.feed_rows().columns(), archive.catalog)
+    columns = with_catalog_types(_file_columns(archive), archive.catalog)
     return aggregate(
         archive.landed(columns.where(type_conflict())),
         [*_COLUMN, "catalog_type AS sql_type"],
@@ -189,3 +192,7 @@ def suggest_column_renames(
         .where(F.col("similarity") >= min_similarity)
         .join(in_one_file, pair, "left_anti")
     )
+
+
+def _file_columns(archive: Archive) -> DataFrame:
+    return archive.feed_rows(detail=SUMS).columns()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatbed import storage
 from flatbed.functions.sql_text import literal
-from flatbed.operators.blocks import decode_blocks
+from flatbed.operators.blocks import SUMS, decode_blocks
 from flatbed.operators.components import connected_components
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR, sole_table
@@ -31,7 +31,7 @@ def learn_file_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     route; files of some landing days are kept out of that, with the role ``test``.
     """
     archive = Archive(spark, data_dir)
-    blocks = decode_blocks(archive.lines(), ["file_name"]).where("records > 0")
+    blocks = decode_blocks(archive.lines(), ["file_name"], detail=SUMS).where("records > 0")
     # Every file gets a field that no feed can send, so that all files meet all tables in the join.
     fields = blocks.selectExpr(
         "file_name", "explode(array_append(chunks.column_name, 'ANY')) AS field"

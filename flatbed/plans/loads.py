@@ -6,31 +6,46 @@ see before it lets the same files into production: outcomes, rows, new columns o
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from flatbed import storage
 from flatbed.functions.sql_text import literal
-from flatbed.loading.loader import Loader, LoadReport
-from flatbed.operators.routing import PAIR
-from flatbed.operators.validation import OWN_COLUMN_PREFIX
+from flatbed.loading.custom import fail_where
+from flatbed.loading.loader import REPLAY_ERRORS, Loader, LoadReport
+from flatbed.operators.grouping import aggregate
+from flatbed.operators.reshape import find_field
+from flatbed.operators.routing import PAIR, Route
+from flatbed.operators.transforms import ANALYTICS, READER
+from flatbed.operators.validation import OWN_COLUMNS, SOURCE_FILE
 from flatbed.session import local_table, run_concurrently
 from flatbed.sinks.base import Warehouse
 from flatbed.sinks.catalog import CatalogWarehouse
 from flatbed.sinks.jdbc import JdbcWarehouse
-from flatbed.sinks.journal import Journal
+from flatbed.sinks.journal import IS_ERROR, IS_LOAD, Journal
 from flatbed.sources.archive import Archive
 from flatbed.sources.landing import LandingFolder
 from flatbed.sources.restore import restore_files
+from flatbed.sources.uploads import Uploads
 
 BACKFILL_FILE = "feeds/raw/api/ga/backfill/ga-backfill-2024-11-10.json"
 AUDITED_RUN_TIME = datetime(2024, 11, 11, 6, 30, 45, tzinfo=timezone.utc)
 COLLECTION_TABLES = ("ad_requests", "ads", "video_page_impressions")
+#: The longest that a reading event can plausibly be active.
+MAX_ACTIVE_SECONDS = 530
+#: A second way into the site events' table, and a table of the same name for three feeds at once.
+SHARING_ROUTES = (
+    Route("ga", "newsroom/feeds/raw/inbox", transforms=[ANALYTICS]),
+    Route("ga", "api/ga", transforms=[ANALYTICS], schema_name="mart"),
+    Route("ga", "kinesis/onesignal", transforms=[ANALYTICS], schema_name="mart"),
+    Route("ga", "api/an", transforms=[READER], schema_name="mart"),
+)
 
 # The columns of each table that its readers rely on. The tables hold whatever else was sent, too.
 _SITE_COLUMNS = """
@@ -46,6 +61,11 @@ _READER_COLUMNS = """
     appversion string, widthpx bigint, eventid bigint, articleid string, openedat string,
     activeseconds bigint, issubscriber boolean, authors string, sections string,
     article_id string, video_id string, timestamp timestamp_ntz, channel string"""
+_DATED_READER_COLUMNS = """
+    envelope_id bigint, user_id bigint, sent_at string, deviceid string, appversion string,
+    widthpx bigint, eventid bigint, activeseconds bigint, issubscriber boolean, authors string,
+    sections string, scrollmarks string, article_id string, video_id string,
+    timestamp timestamp_ntz, event_date date, channel string"""
 _EMAIL_COLUMNS = """
     event_id bigint, user_id bigint, message_id string, email string, campaign string,
     event string, timestamp timestamp_ntz, url string, list_ids string, category string,
@@ -129,13 +149,44 @@ def load_collection_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-def replay_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try every queued file again, except for the tables that it has reached since.
+def load_custom_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the reading events through two built-in transforms and :func:`date_reading_events`."""
+    archive = Archive(spark, data_dir)
+    chain = [READER, ANALYTICS, date_reading_events]
+    routes = [replace(each, transforms=chain) for each in archive.routes if each.name == "an"]
+    loader = trial_loader(archive, routes=routes)
+    loader.load(archive).checked()
+    rows = _read_back(loader, "an", f"{SOURCE_FILE} string, {_DATED_READER_COLUMNS}")
+    return rows.withColumnRenamed(SOURCE_FILE, "file_name")
 
-    This is what the argument ``REPLAY_ERRORS`` runs on a landing folder.
-    """
+
+def date_reading_events(events: DataFrame) -> DataFrame:
+    """A transform that adds ``event_date``, and fails on too great a whole number of seconds."""
+    field = find_field(events, "activeseconds")
+    if field and isinstance(field.dataType, NumericType):
+        too_long = F.expr(f"activeseconds > {MAX_ACTIVE_SECONDS} AND activeseconds % 1 = 0")
+        events = fail_where(events, too_long, f"activeseconds is over {MAX_ACTIVE_SECONDS}")
+    return events.withColumn("event_date", F.to_date("timestamp"))
+
+
+def load_shared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder named ``newsroom`` with routes that share tables, and sum up each table."""
+    archive = Archive(spark, data_dir)
+    loader = trial_loader(archive, routes=[*archive.routes, *SHARING_ROUTES])
+    loader.load(restored_landing_folder(archive, "newsroom").listing()).checked()
+    return table_totals(loader)
+
+
+def load_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack and load files that are stored byte for byte, and tell what became of each."""
     archive = Archive(spark, data_dir)
-    return _statuses(trial_loader(archive, continues=True).replay(archive))
+    return trial_loader(archive).load(Uploads(archive.table("raw_uploads"))).checked().outcomes
+
+
+def replay_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the queue: try every file again, except for the tables that it has reached since."""
+    archive = Archive(spark, data_dir)
+    return _statuses(trial_loader(archive, continues=True).run(archive, REPLAY_ERRORS))
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +231,7 @@ def evolve_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
                        {literal(first_files[column]) if column in first_files else "NULL"},
                        count(c{place}))"""
             for place, (column, sql_type) in enumerate(columns.items())
-            if not column.startswith(OWN_COLUMN_PREFIX)
+            if column not in OWN_COLUMNS
         ]
         if not entries:
             return no_columns
@@ -201,14 +252,17 @@ def trial_loader(
     tables: Collection[str] | None = None,
     warehouse: Warehouse | None = None,
     continues: bool = False,
+    routes: Sequence[Route] | None = None,
     **options,
 ) -> Loader:
     """A loader for the archive's routes, or those to ``tables``, with the archive's tables set up.
 
-    With ``continues``, its journal starts from the archive's audit log and queue.
+    With ``continues``, its journal starts from the archive's audit log and queue. ``routes`` take
+    the place of the archive's.
     """
     spark = archive.spark
-    routes = [each for each in archive.routes if tables is None or each.table_name in tables]
+    if routes is None:
+        routes = [each for each in archive.routes if tables is None or each.table_name in tables]
     earlier = archive if continues else None
     journal = Journal(spark, storage.scratch_folder(spark, "journal"), earlier)
     loader = Loader(routes, warehouse or CatalogWarehouse.scratch(spark), journal, **options)
@@ -217,12 +271,45 @@ def trial_loader(
     return loader
 
 
-def restored_landing_folder(archive: Archive) -> LandingFolder:
-    """A new landing folder that holds the archive's landed files."""
-    root = storage.scratch_folder(archive.spark, "landing")
+def restored_landing_folder(archive: Archive, name: str = "files") -> LandingFolder:
+    """A new landing folder of this name that holds the archive's landed files."""
+    root = f"{storage.scratch_folder(archive.spark, 'landing')}/{name}"
     return restore_files(archive.files(), archive.table("feed_lines"), root)
 
 
+def table_totals(loader: Loader) -> DataFrame:
+    """Per table: its ``loads`` and ``failures`` by the log, and its rows and columns as stored."""
+    place = ["database_name", "schema_name", "table_name"]
+    layouts, rows = [], []
+    for name, routes in loader.routes_by_table.items():
+        columns = {column.lower(): kind for column, kind in loader.tables[name].columns().items()}
+        names = sorted(columns.keys() - OWN_COLUMNS)
+        layout = *[getattr(routes[0], each) for each in place], names, [columns[n] for n in names]
+        layouts += [(each.name, *layout) for each in routes]
+        if columns:
+            rows.append(loader.tables[name].read().selectExpr(literal(name), "'row'"))
+    events = loader.journal.events().selectExpr("table_name AS route", "msg_type")
+    counts = {"loads": IS_LOAD, "failures": IS_ERROR, "table_rows": "msg_type = 'row'"}
+    by_route = aggregate(
+        reduce(DataFrame.union, rows, events),
+        ["route"],
+        *[f"count_if({condition}) AS {name}" for name, condition in counts.items()],
+    )
+    described = local_table(
+        loader.journal.spark,
+        layouts,
+        "route string, database_name string, schema_name string, table_name string,"
+        " column_names array<string>, column_types array<string>",
+    )
+    return aggregate(
+        described.join(by_route, "route", "left"),
+        place,
+        *[f"coalesce(sum({name}), 0) AS {name}" for name in counts],
+        "any_value(column_names) AS column_names",
+        "any_value(column_types) AS column_types",
+    )
+
+
 def _load_table(
     spark: SparkSession, data_dir: str, name: str, columns: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions import value_types as kinds
-from flatbed.operators.blocks import count_fields, decode_blocks
+from flatbed.operators.blocks import FULL_TEXTS, TEXTS, count_fields, decode_blocks
 from flatbed.operators.feed_rows import IS_EMPTY_TEXT
 from flatbed.operators.grouping import SKETCH_PRECISION, aggregate
 from flatbed.operators.routing import PAIR, route
@@ -20,11 +20,11 @@ _COLUMN = ["table_name", "column_name"]
 def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every JSON record as a row, so that new fields need no schema change."""
     lines = Archive(spark, data_dir).lines()
-    blocks = decode_blocks(lines, ["file_name"], listed=["line_no"], merge=False)
-    leaves = blocks.selectExpr("file_name", "line_no", "inline(chunks)").selectExpr(
+    blocks = decode_blocks(lines, ["file_name"], detail=FULL_TEXTS, numbered=True, merge=False)
+    leaves = blocks.selectExpr("file_name", "row_lines", "inline(chunks)").selectExpr(
         "file_name",
         "column_name",
-        "inline(arrays_zip(line_no, value_kinds, texts)) AS (line_no, kinds, text)",
+        "inline(arrays_zip(row_lines, value_kinds, texts)) AS (line_no, kinds, text)",
     )
     return leaves.where("text IS NOT NULL").selectExpr(
         "file_name",
@@ -183,7 +183,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     tolerance = share / 10
     candidates, tracked = int(1 / (share - 2 * tolerance)) + 1, int(4 / tolerance)
     sketches = aggregate(
-        _raw_values(spark, data_dir),
+        _raw_values(spark, data_dir, FULL_TEXTS),
         _COLUMN,
         f"approx_top_k(text, {candidates}, {tracked}) AS top",
         "count(*) AS column_values",
@@ -198,8 +198,8 @@ def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return route(archive.lines(), archive.json_routes)
 
 
-def _raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw_values(spark: SparkSession, data_dir: str, detail: int = TEXTS) -> DataFrame:
     """The ``table_name``, ``column_name`` and ``text`` of every leaf in the JSON feeds."""
-    blocks = decode_blocks(_json_lines(spark, data_dir), ["table_name"])
+    blocks = decode_blocks(_json_lines(spark, data_dir), ["table_name"], detail=detail)
     chunks = blocks.selectExpr("table_name", "inline(chunks)")
     return chunks.selectExpr(*_COLUMN, "explode(texts) AS text").where("text IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Feed files as Spark's own readers see them, for looking at a feed before it has a transform."""
+"""Feed files under one schema, for looking at a feed before it has a transform."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from flatbed.sources.restore import restore_files
 def scan_json(spark: SparkSession, data_dir: str, table: str = "sendgrid") -> DataFrame:
     """The records of one table's JSON files under one inferred schema, flattened but unchanged."""
     folder = _restore_files_of(Archive(spark, data_dir), table)
-    records = read_json(spark, folder.root, recursiveFileLookup="true")
+    records = read_json(spark, folder.root, rename_variants=True, recursiveFileLookup="true")
     return flatten_paths(_with_file_names(records, folder))
 
 
@@ -36,5 +36,5 @@ def _restore_files_of(archive: Archive, table: str) -> LandingFolder:
 
 
 def _with_file_names(rows: DataFrame, folder: LandingFolder) -> DataFrame:
-    packed = rows.selectExpr(f"{SOURCE_FILE} AS uri", f"struct(* EXCEPT ({SOURCE_FILE})) AS fields")
-    return folder.with_names(packed).selectExpr(f"file_name AS {SOURCE_FILE}", "fields.*")
+    name = f"{folder.file_name_at(SOURCE_FILE)} AS {SOURCE_FILE}"
+    return rows.selectExpr(name, f"* EXCEPT ({SOURCE_FILE})")

@@ -5,21 +5,12 @@ Given the same ``folder`` again, those that follow a table carry on from where t
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatbed import storage
-from flatbed.functions.sql_text import literal
-from flatbed.loading.loader import Loader
-from flatbed.operators.grouping import aggregate
-from flatbed.operators.transforms import READER
-from flatbed.operators.validation import OWN_COLUMN_PREFIX
-from flatbed.plans.loads import trial_loader
+from flatbed.plans.loads import table_totals, trial_loader
 from flatbed.plans.tables import in_batches
-from flatbed.session import local_table
-from flatbed.sinks.journal import IS_ERROR, IS_LOAD
 from flatbed.sources.archive import Archive
 from flatbed.sources.restore import restore_files
 from flatbed.streaming import events, files
@@ -29,18 +20,27 @@ from flatbed.streaming.jobs import run_stream
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archive's files in a watched folder and sum up what reached each route's table.
 
-    The earlier half lands first. The watcher loads it and stops, and is started again for the rest.
+    The earlier half lands first. The watcher loads it and stops, and is started again for the rest,
+    which holds the last file even if all landed at once.
     """
     archive = Archive(spark, data_dir)
     loader = trial_loader(archive)
     folder = storage.scratch_folder(spark, "watched")
-    halfway = archive.files().selectExpr("percentile_approx(landed_at, 0.5)")
-    (middle,) = halfway.toDF("middle").selectExpr("STRING(middle)").first()
-    is_early = F.col("landed_at") <= F.lit(middle).cast("timestamp_ntz")
+    middle, last = archive.files().selectExpr(
+        "STRING(percentile_approx(landed_at, 0.5))", "max((landed_at, file_name)).file_name"
+    ).first()
+    by_halfway = F.col("landed_at") <= F.lit(middle).cast("timestamp_ntz")
+    is_early = by_halfway & (F.col("file_name") != last)
     for arrivals in (archive.files().where(is_early), archive.files().where(~is_early)):
         landing = restore_files(arrivals, archive.table("feed_lines"), f"{folder}/landing")
-        files.load_arrivals(loader, landing, f"{folder}/checkpoint")
-    return _table_totals(loader)
+        files.load_arrivals(loader, landing, f"{folder}/watcher")
+    return table_totals(loader).selectExpr(
+        "table_name",
+        "loads AS loaded_files",
+        "failures AS failed_files",
+        "table_rows",
+        "column_names",
+    )
 
 
 def stream_normalize_reader_events(
@@ -106,29 +106,3 @@ def stream_match_ad_impressions(
 
 def _state(spark: SparkSession, folder: str | None) -> str:
     return folder or storage.scratch_folder(spark, "stream")
-
-
-def _table_totals(loader: Loader) -> DataFrame:
-    """Per route: its loaded and failed files by the log, and its rows and columns by the table."""
-    catalog = {name: table.columns() for name, table in loader.tables.items()}
-    names = {
-        table: sorted(name.lower() for name in columns if not name.startswith(OWN_COLUMN_PREFIX))
-        for table, columns in catalog.items()
-    }
-    layouts = local_table(
-        loader.journal.spark, list(names.items()), "table_name string, column_names array<string>"
-    )
-    rows = [
-        table.read().selectExpr(literal(name), "'row'")
-        for name, table in loader.tables.items()
-        if catalog[name]
-    ]
-    totals = aggregate(
-        reduce(DataFrame.union, rows, loader.journal.events().select("table_name", "msg_type")),
-        ["table_name"],
-        f"count_if({IS_LOAD}) AS loaded_files",
-        f"count_if({IS_ERROR}) AS failed_files",
-        "count_if(msg_type = 'row') AS table_rows",
-    )
-    described = layouts.join(totals, "table_name", "left").fillna(0)
-    return described.select(*totals.columns, "column_names")

@@ -7,6 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from flatbed.functions.sql_text import column
+from flatbed.functions.value_types import TEXT_TYPE
 from flatbed.operators.evolution import (
     Columns,
     conform,
@@ -14,6 +16,7 @@ from flatbed.operators.evolution import (
     new_columns,
     refuse_wide_text,
 )
+from flatbed.operators.validation import Limits
 
 
 class Table(ABC):
@@ -37,6 +40,10 @@ class Table(ABC):
     @abstractmethod
     def _add_columns(self, columns: Columns) -> None: ...
 
+    def limits(self) -> Limits:
+        """What the table can't go beyond. Loads fail the files that would."""
+        return Limits()
+
     def evolve(self, wanted: Columns) -> dict[str, str]:
         """Create the table, or add the ``wanted`` columns that it lacks. Returns all columns."""
         existing = self.columns()
@@ -50,13 +57,25 @@ class Table(ABC):
     def append(self, batch: DataFrame, max_text_bytes: int | None = None) -> list[str]:
         """Append a flat batch of any shape, and return the names of the columns that it brought.
 
-        All types are checked first, so a batch that is refused leaves the table as it was.
+        A batch that is refused leaves the table as it was. So before any column is added, the
+        values that might not fit are read once more to check them.
         """
-        existing = self.columns()
-        missing = new_columns(existing, declare_columns(batch.schema))
-        rows = conform(batch, existing | missing)
+        existing, declared = self.columns(), declare_columns(batch.schema)
+        missing = new_columns(existing, declared)
+        rows = conform(batch, columns := existing | missing)
+        if max_text_bytes is not None:
+            rows = refuse_wide_text(rows, max_text_bytes)
+
+        def might_not_fit(name: str, sql_type: str) -> bool:
+            if sql_type == TEXT_TYPE:
+                return max_text_bytes is not None
+            return declared.get(name.lower(), sql_type) != sql_type
+
+        doubtful = [name for name, kind in columns.items() if might_not_fit(name, kind)]
+        if missing and doubtful:
+            rows.select(*map(column, doubtful)).write.format("noop").mode("append").save()
         self.evolve(missing)
-        self.insert(rows if max_text_bytes is None else refuse_wide_text(rows, max_text_bytes))
+        self.insert(rows)
         return list(missing)
 
 

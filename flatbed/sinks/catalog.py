@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -13,6 +14,8 @@ from flatbed.functions.value_types import declared_type_of, spark_type_of
 from flatbed.operators.evolution import Columns
 from flatbed.sinks.base import Table
 
+_SWITCHED = "_SWITCHED"
+
 
 class CatalogWarehouse:
     """Keeps ``database.schema.name`` as the Spark table ``<prefix>database_schema.name``.
@@ -41,7 +44,8 @@ class CatalogTable(Table):
     def __init__(self, spark: SparkSession, namespace: str, name: str, namespace_folder: str):
         self.spark = spark
         self.name = f"{identifier(namespace)}.{identifier(name)}"
-        self.folder = f"{namespace_folder}/{name}"
+        self._first_folder = f"{namespace_folder}/{name}"
+        self._rewrites = f"{namespace_folder}/{name}.rewrites"
         self._namespace = identifier(namespace)
         self._namespace_folder = namespace_folder
 
@@ -62,14 +66,33 @@ class CatalogTable(Table):
         self._exists()
         return self.spark.table(self.name)
 
+    def rewrite(self, write: Callable[[str], object]) -> None:
+        """Have ``write`` fill a new folder with all the table's columns, then switch over to it.
+
+        Files may lie in subfolders. A stop before the switch leaves the table as it was, and the
+        old files stay for running readers.
+        """
+        latest = max(self._finished_rewrites(), default="/0-").rpartition("/")[2]
+        folder = f"{self._rewrites}/{int(latest.partition('-')[0]) + 1:09}-{uuid.uuid4().hex}"
+        write(folder)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", [folder])
+        storage.new_marker(self.spark, folder, _SWITCHED)
+
+    def _finished_rewrites(self) -> list[str]:
+        marks = storage.glob(self.spark, self._rewrites, f"*/{_SWITCHED}")
+        return [mark.rpartition("/")[0] for mark in marks]
+
+    def _folder(self) -> str:
+        return max(self._finished_rewrites(), default=self._first_folder)
+
     def _exists(self) -> bool:
         """A session without a metastore forgets its tables, so they are found again by folder."""
         if self.spark.catalog.tableExists(self.name):
             return True
-        if not storage.exists(self.spark, f"{self.folder}/_SUCCESS"):
+        if not storage.exists(self.spark, f"{(folder := self._folder())}/_SUCCESS"):
             return False
-        files = self.spark.read.parquet(storage.escape_glob(self.folder), mergeSchema=True)
-        self._register(files.schema)
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        self._register(reader.parquet(storage.escape_glob(folder)).schema)
         return True
 
     def _create(self, columns: Columns) -> None:
@@ -80,8 +103,9 @@ class CatalogTable(Table):
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self._namespace} LOCATION ?", [self._namespace_folder]
         )
-        storage.make_folder(self.spark, self.folder)
-        self.spark.catalog.createTable(self.name, self.folder, "parquet", schema)
+        storage.make_folder(self.spark, folder := self._folder())
+        options = {"recursiveFileLookup": "true"}
+        self.spark.catalog.createTable(self.name, folder, "parquet", schema, **options)
 
     def _add_columns(self, columns: Columns) -> None:
         # Names come from feed data, so they go in as parameters. These must be named ones:

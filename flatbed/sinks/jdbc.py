@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flatbed import storage
 from flatbed.functions.value_types import TEXT_TYPE, declared_type_of
 from flatbed.operators.evolution import Columns
-from flatbed.operators.validation import OWN_COLUMN_PREFIX
+from flatbed.operators.validation import OWN_COLUMNS, WRITER_SLICE, Limits
 from flatbed.session import is_local
 from flatbed.sinks.base import Table
 
@@ -21,9 +21,10 @@ from flatbed.sinks.base import Table
 URL_SETTING = "spark.flatbed.jdbc.url"
 
 # Which connection wrote a row. It lets a read split evenly, whatever the data holds.
-_SLICE = f"{OWN_COLUMN_PREFIX}slice"
-_SLICE_COLUMN = {_SLICE: "INTEGER"}
+_SLICE_COLUMN = {WRITER_SLICE: "INTEGER"}
 _STAGING_ATTEMPTS = 3
+# Derby doesn't report this limit.
+_DERBY_COLUMNS = 1012
 _TRANSFER_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "5000", "batchsize": "5000"}
 
 
@@ -63,6 +64,7 @@ class JdbcTable(Table):
         self.name = f"{_quote(schema)}.{_quote(name)}"
         self._warehouse = warehouse
         self._url = warehouse.url.replace("{database}", database)
+        self._is_derby = self._url.startswith("jdbc:derby:")
         self._options = {**_TRANSFER_OPTIONS, **warehouse.properties}
         self._schema = schema
         self._bare_name = name
@@ -70,16 +72,30 @@ class JdbcTable(Table):
     def columns(self) -> dict[str, str]:
         if not self._exists():
             return {}
-        schema = self._select().drop(_SLICE).schema
+        schema = self._select().drop(WRITER_SLICE).schema
         return {each.name: declared_type_of(each.name, each.dataType) for each in schema}
 
+    def limits(self) -> Limits:
+        with self._connection() as connection:
+            metadata = connection.getMetaData()
+            columns = _DERBY_COLUMNS if self._is_derby else metadata.getMaxColumnsInTable()
+            name_length = metadata.getMaxColumnNameLength()
+            precisions = dict(_fetch(metadata.getTypeInfo(), "TYPE_NAME", "PRECISION"))
+        usual = Limits()
+        return Limits(
+            min(columns - len(OWN_COLUMNS), usual.columns) if columns else usual.columns,
+            name_length or usual.name_length,
+            int(precisions.get("DECIMAL") or usual.decimal_digits),
+            takes_empty_name=False,
+        )
+
     def read(self) -> DataFrame:
         rows = self._select()
-        if _SLICE in rows.columns:
+        if WRITER_SLICE in rows.columns:
             slices = self._warehouse.connections
             bounds = {"lowerBound": 0, "upperBound": slices}
-            rows = self._select(column=_SLICE, numPartitions=slices, **bounds)
-        return rows.drop(_SLICE)
+            rows = self._select(column=WRITER_SLICE, numPartitions=slices, **bounds)
+        return rows.drop(WRITER_SLICE)
 
     def insert(self, rows: DataFrame) -> None:
         """Write to a staging table in parallel, then move all rows over in one transaction.
@@ -88,7 +104,7 @@ class JdbcTable(Table):
         failed batch behind. A task that is lost just after its commit runs again and stages its
         rows twice; the row count shows that, and staging starts over.
         """
-        if _SLICE not in self._select().columns:
+        if WRITER_SLICE not in self._select().columns:
             self._add_columns(_SLICE_COLUMN)
         columns = self.columns() | _SLICE_COLUMN
         names = ", ".join(map(_quote, columns))
@@ -111,7 +127,7 @@ class JdbcTable(Table):
 
     def _declare(self, columns: Columns) -> list[str]:
         # Spark sends Derby a null string as a CLOB, which its VARCHAR columns refuse.
-        text_type = "CLOB" if self._url.startswith("jdbc:derby:") else TEXT_TYPE
+        text_type = "CLOB" if self._is_derby else TEXT_TYPE
         return [
             f"{_quote(name)} {text_type if sql_type == TEXT_TYPE else sql_type}"
             for name, sql_type in columns.items()
@@ -131,7 +147,7 @@ class JdbcTable(Table):
         sent = Observation()
         (
             rows.repartition(self._warehouse.connections)
-            .withColumn(_SLICE, F.spark_partition_id())
+            .withColumn(WRITER_SLICE, F.spark_partition_id())
             .observe(sent, F.count("*").alias("rows"))
             .write.jdbc(self._url, table, "append", self._options)
         )

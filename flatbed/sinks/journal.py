@@ -1,4 +1,4 @@
-"""The loader's memory: an audit log and a queue of failed files, both append-only tables."""
+"""The loader's memory: an audit log, a queue of failed files, and what is wrong with them."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatbed import storage
 from flatbed.functions.times import truncated
 from flatbed.operators.routing import PAIR
+from flatbed.operators.skew import fits_broadcast
 from flatbed.session import local_table
 from flatbed.sources.archive import SCHEMAS, Archive
 
@@ -25,6 +26,9 @@ IS_ERROR = f"msg_type = '{ERROR}'"
 
 _EVENTS = "audit_events"
 _QUEUE = "failed_queue"
+_HANDLED = "handled_messages"
+_DETAILS = "failure_details"
+_MESSAGE = ["message_id", "file_name"]
 _OPTIONAL_FIELDS = {"row_count": "BIGINT", "error": "STRING", "column_name": "STRING"}
 
 
@@ -35,11 +39,10 @@ class Run(NamedTuple):
 
 
 class Journal:
-    """Keeps both tables in ``folder``, laid out as an archive so that the audit reports read it.
+    """Keeps its tables in ``folder``, laid out as an archive.
 
-    No row is ever deleted, so a stop at any point loses no queued file: a file waits for a table
-    exactly as long as the log holds no load of it into that table. With ``earlier``, the journal
-    continues that archive's log and queue without copying or changing them.
+    No row is ever deleted: a message leaves the queue when its acknowledgement is appended. With
+    ``earlier``, it continues that archive's log and queue without copying or changing them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, earlier: Archive | None = None):
@@ -51,14 +54,25 @@ class Journal:
         return self._read(_EVENTS)
 
     def queue(self) -> DataFrame:
-        return self._read(_QUEUE)
+        """The messages that still wait for a replay."""
+        return self._read(_QUEUE).join(self._read(_HANDLED), _MESSAGE, "left_anti")
+
+    def details(self) -> DataFrame:
+        """For each attempt that found a file defective, every reason with its column and line."""
+        return self._read(_DETAILS)
 
     def has_events(self) -> bool:
         return bool(self._archives_with(_EVENTS))
 
-    def loaded_pairs(self) -> DataFrame:
-        """Each file and table with a load event, once."""
-        return self.events().where(IS_LOAD).select(*PAIR).distinct()
+    def loaded_pairs(self, files: DataFrame) -> DataFrame:
+        """Each file and route with a load event, once. Others than ``files`` may be left out.
+
+        If the files are few, the log is filtered as it is read, and none of it is shuffled in vain.
+        """
+        loads, names = self.events().where(IS_LOAD), files.select("file_name")
+        if fits_broadcast(names):
+            loads = loads.join(names.hint("broadcast"), "file_name", "left_semi")
+        return loads.select(*PAIR).distinct()
 
     def log(self, events: DataFrame) -> None:
         """Append audit events, cutting their times to the minute. Unused fields may be left out."""
@@ -75,6 +89,13 @@ class Journal:
         message_id = f"xxhash64('{uuid.uuid4()}', file_name, sent_at) AS message_id"
         self._append(_QUEUE, messages.selectExpr(message_id, "*"))
 
+    def acknowledge(self, messages: DataFrame) -> None:
+        """Take messages off the queue."""
+        self._append(_HANDLED, messages.select(*_MESSAGE))
+
+    def keep_details(self, details: DataFrame) -> None:
+        self._append(_DETAILS, details)
+
     def open_run(self, verdicts: DataFrame) -> Run:
         """Store what a run is about to do, and mark the run as open until it is closed.
 
@@ -87,11 +108,22 @@ class Journal:
         stored = self.spark.read.schema(verdicts.schema).parquet(storage.escape_glob(folder))
         return Run(stored, storage.new_marker(self.spark, f"{self._own.folder}/open", run_id))
 
-    def stopped_runs(self) -> DataFrame | None:
-        """What the runs that are still marked as open were about to do, if there are any."""
-        marks = storage.glob(self.spark, self._own.folder, "open/*")
-        runs = [f"{self._own.folder}/runs/{mark.rpartition('/')[2]}" for mark in marks]
-        return self.spark.read.parquet(*map(storage.escape_glob, runs)) if runs else None
+    def stopped_runs(self) -> list[str]:
+        """The runs that are still marked as open, and that no later run has reconciled."""
+        opened, reconciled = (
+            {mark.rpartition("/")[2] for mark in storage.glob(self.spark, self._own.folder, marks)}
+            for marks in ("open/*", "reconciled/*")
+        )
+        return sorted(opened - reconciled)
+
+    def verdicts_of(self, run_ids: list[str]) -> DataFrame:
+        """What these runs were about to do, with each row's ``run_id``."""
+        folders = [storage.escape_glob(f"{self._own.folder}/runs/{each}") for each in run_ids]
+        run_id = "split_part(_metadata.file_path, '/', -2) AS run_id"
+        return self.spark.read.parquet(*folders).selectExpr("*", run_id)
+
+    def close_stopped_run(self, run_id: str) -> None:
+        storage.new_marker(self.spark, f"{self._own.folder}/reconciled", run_id)
 
     def _append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").options(**storage.append_options()).parquet(self._own.path(name))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatbed import storage
 from flatbed.operators.feed_rows import FeedRows
-from flatbed.operators.routing import Route, route
+from flatbed.operators.reshape import narrowed
+from flatbed.operators.routing import Route
 from flatbed.operators.validation import Catalog
 from flatbed.session import collect_metadata
-from flatbed.sources.base import Consumer, spread_lines
+from flatbed.sources.base import of_files, spread_lines
 
 #: The tables whose shape is fixed. Parsed event tables bring their own schemas.
 SCHEMAS = {
@@ -27,6 +28,10 @@ SCHEMAS = {
     "failed_queue": "message_id bigint, file_name string, sent_at timestamp_ntz",
     "audit_events": "msg_type string, logged_at timestamp_ntz, row_count bigint, error string,"
     " column_name string, file_name string, table_name string",
+    "raw_uploads": "file_name string, landed_at timestamp_ntz, content binary",
+    "handled_messages": "message_id bigint, file_name string",
+    "failure_details": "logged_at timestamp_ntz, file_name string, table_name string,"
+    " reason string, column_name string, line_no bigint, bad_lines bigint, message string",
 }
 
 #: A stream works off a backlog in batches of about this size, so that a restart repeats little.
@@ -36,6 +41,8 @@ BYTES_PER_BATCH = 256 << 30
 class Archive:
     """Read access to an archive folder. It can stand in for a landing folder in a load."""
 
+    root = ""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -47,6 +54,14 @@ class Archive:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(storage.escape_glob(self.path(name)))
 
+    def fields(self, name: str, *paths: str) -> DataFrame:
+        """A table with only the fields at the dotted ``paths``, which may lead through arrays.
+
+        Spark itself reads all fields of an array's elements once it explodes or tests them.
+        """
+        schema = narrowed(self.table(name).schema, [tuple(path.split(".")) for path in paths])
+        return self.spark.read.schema(schema).parquet(storage.escape_glob(self.path(name)))
+
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""
         reader = self.spark.readStream.schema(self.table(name).schema)
@@ -83,21 +98,29 @@ class Archive:
         """Those rows whose ``file_name`` is listed in :meth:`files`."""
         return rows.join(self.files(), "file_name", "left_semi")
 
-    def feed_rows(self, routes: list[Route] | None = None, landed_only: bool = False) -> FeedRows:
+    def feed_rows(
+        self, routes: list[Route] | None = None, landed_only: bool = False, **options
+    ) -> FeedRows:
         """The transformed rows of the files of all routes, or of the given ones.
 
         A job that sums rows up per file should apply :meth:`landed` afterwards, which saves the
-        extra look at the file names that ``landed_only`` takes.
+        extra look at the file names that ``landed_only`` takes. ``options`` go to
+        :meth:`FeedRows.parse`.
         """
-        routes = self.routes if routes is None else routes
         lines = self.lines()
         if landed_only:
             # Stored, the few unlisted files have a known size, which spares the lines a shuffle.
             names = self.table("feed_lines").select("file_name").distinct()
             unlisted = storage.stage(names.join(self.files(), "file_name", "left_anti"), "unlisted")
             lines = lines.join(unlisted, "file_name", "left_anti")
-        return FeedRows.parse(route(lines, routes), routes)
+        return FeedRows.parse(lines, self.routes if routes is None else routes, **options)
+
+    def named(self, names: DataFrame) -> Archive:
+        return self
 
-    def scan(self, consume: Consumer, condition: str, only: DataFrame | None) -> None:
+    def scan(self, condition: str = "true", only: DataFrame | None = None) -> DataFrame:
         lines = self.lines().where(condition)
-        consume(lines if only is None else lines.join(only, "file_name", "left_semi"))
+        return lines if only is None else of_files(lines, only)
+
+    def with_line_numbers(self, rows: DataFrame) -> DataFrame:
+        return rows

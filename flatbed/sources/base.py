@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatbed.operators.skew import lookup
 from flatbed.session import input_bytes
 
-Consumer = Callable[[DataFrame], None]
-
 # Spark cuts no split smaller than this, but far fewer compressed lines are worth a task.
 _MIN_BYTES_PER_SPLIT = 4 << 20
 _MIN_BYTES_PER_TASK = 512 << 10
@@ -19,19 +17,34 @@ _LINES_PER_RUN = 1024
 
 
 class FileSource(Protocol):
+    #: The folder to which file names are relative, or the empty string.
+    root: str
+
     def files(self) -> DataFrame:
         """A row per landed file, empty ones too: ``file_name`` and ``landed_at``."""
 
-    def scan(self, consume: Consumer, condition: str, only: DataFrame | None) -> DataFrame | None:
-        """Hand ``consume`` the lines of the files whose ``file_name`` meets the SQL ``condition``.
+    def named(self, names: DataFrame) -> FileSource:
+        """A source with at least those of the distinct ``file_name`` values that have landed."""
 
-        Unless ``only`` is None, the name must also be among its rows.
+    def scan(self, condition: str = "true", only: DataFrame | None = None) -> DataFrame:
+        """The lines of the files whose ``file_name`` meets the SQL ``condition``.
 
-        Lines have ``file_name``, ``line_no`` and ``body``. They may come in several portions, and
-        a portion on which ``consume`` raised a read error comes again without the files at fault.
-        Those are returned, as a ``file_name`` column; None means that all could be read.
+        Unless ``only`` is None, the name must also be among its rows. Lines have ``file_name``,
+        ``body``, and a ``line_no`` that ascends within a file. A null body stands for the rest of
+        a file that couldn't be read.
         """
 
+    def with_line_numbers(self, rows: DataFrame) -> DataFrame:
+        """Turn the ``line_no`` of some rows into the number by which a person finds the line."""
+
+
+def of_files(
+    rows: DataFrame, files: DataFrame, spread_by: str = f"line_no DIV {_LINES_PER_RUN}"
+) -> DataFrame:
+    """The rows whose ``file_name`` is in ``files``. A shuffle, if needed, splits large files."""
+    wanted = files.selectExpr("file_name", "true AS _wanted").distinct()
+    return lookup(rows, wanted, ["file_name"], F.expr(spread_by)).where("_wanted").drop("_wanted")
+
 
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Share out a scan that has too few splits to keep the cores busy with parsing.

@@ -1,15 +1,18 @@
-"""How file names map to paths in a landing folder."""
+"""How file names map to paths in a landing folder, and how tasks reach those."""
 
 from __future__ import annotations
 
 import re
 from urllib.parse import quote
 
+import pyarrow.fs
+
 from flatbed.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SEGMENT_SUFFIX = ".segment-"
+#: In a restored folder, a long file goes on in the numbered files of a folder with this suffix.
+SEGMENTS_SUFFIX = ".segments"
 
 # What would hide a file, leave the folder, or pass for a compression or segment suffix.
 _MISLEADING = re.compile(r"(?<![^/])[_./]|/$|\.(?!(?:json|csv)$)")
@@ -21,4 +24,9 @@ def encode_name(name: str) -> str:
 
 
 def segment_path(path: str, segment: int) -> str:
-    return f"{path}{SEGMENT_SUFFIX}{segment}" if segment else path
+    return f"{path}{SEGMENTS_SUFFIX}/{segment}" if segment else path
+
+
+def open_folder(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system and path through which a task reaches a qualified Hadoop path."""
+    return pyarrow.fs.FileSystem.from_uri(quote(root, safe="/:@").replace("s3a://", "s3://", 1))

@@ -2,34 +2,52 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatbed.errors import NameCollisionError
 from flatbed.functions.csv_lines import csv_fields
+from flatbed.functions.sql_text import unused_name
+from flatbed.operators.blocks import is_record
+from flatbed.operators.feed_rows import IS_BLANK
+from flatbed.operators.nested_schema import infer_fields, schema_of
 from flatbed.operators.validation import SOURCE_FILE
-from flatbed.session import settings
+from flatbed.session import collect_metadata
+
+CORRUPT_RECORD = "_corrupt_record"
 
 _SOURCE = f"_metadata.file_path AS {SOURCE_FILE}"
 _LISTING_OPTIONS = {"recursiveFileLookup", "pathGlobFilter", "modifiedAfter", "modifiedBefore"}
 
 
-def read_json(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
-    """JSON lines with an inferred nested schema. Bad lines show up in ``_corrupt_record``.
+def read_json(
+    spark: SparkSession, paths: str | list[str], rename_variants: bool = False, **options: str
+) -> DataFrame:
+    """A row per nonblank line, under the nested schema of all records. No value is lost.
 
-    Left to itself, Spark merges keys that differ only in letter case and reads one of them as null.
-    Here each gets a field of its own: ``URL`` and ``url`` become ``URL`` and ``url~2``.
+    A line that isn't exactly one JSON object stands whole in ``_corrupt_record``, next to nulls.
+    Keys that differ only in letter case raise :class:`NameCollisionError`. With
+    ``rename_variants`` the commonest keeps its name, and the others get ``~2``, ``~3`` and so on.
+    ``options`` go to Spark's text reader.
     """
-    reader = spark.read.options(**options)
-    schema = infer_json_schema(spark, paths, **options)
-    if (renamed := _with_distinct_names(schema)) == schema:
-        return reader.json(paths, schema).selectExpr("*", _SOURCE)
-    lines = reader.text(paths).where(r"value RLIKE r'\S'").selectExpr("value", _SOURCE)
-    record = F.from_json("value", schema, options).cast(renamed)
-    return lines.withColumn("value", record).select("value.*", SOURCE_FILE)
+    text = spark.read.options(**options).text(paths)
+    lines = text.selectExpr("value AS body", _SOURCE).where(f"NOT {IS_BLANK}")
+    fields = collect_metadata(infer_fields(lines.withColumn("all", F.lit(0)), ["all"]), "fields")
+    fields.sort(key=lambda row: (row.field_path.lower(), -row.value_count, row.field_path))
+    schema = schema_of((row.field_path, row.field_type) for row in fields)
+    renamed = _with_distinct_names(schema, rename_variants, [CORRUPT_RECORD, SOURCE_FILE])
+
+    # Spark gives up on a few proper records too, such as those that nest over 1,000 deep.
+    given_up = unused_name(CORRUPT_RECORD, schema.names)
+    parsed = F.from_json(
+        "body", schema.add(given_up, "string"), {"columnNameOfCorruptRecord": given_up}
+    ).cast(renamed.add(CORRUPT_RECORD, "string"))
+    corrupt = F.struct(*[F.lit(None)] * (len(renamed) - 1), "body").cast(renamed)
+    record = F.when(is_record(F.col("body")), parsed).otherwise(corrupt)
+    return lines.withColumn("body", record).select("body.*", SOURCE_FILE)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
@@ -46,26 +64,20 @@ def read_csv(spark: SparkSession, paths: str | list[str], **options: str) -> Dat
     return reader.csv(paths).selectExpr("*", _SOURCE)
 
 
-def infer_json_schema(spark: SparkSession, paths: str | list[str], **options: str) -> T.StructType:
-    """The schema of all records, with keys as they are spelled. Without files it is empty."""
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        try:
-            return spark.read.options(**options).json(paths).schema
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return T.StructType()
-
-
-def _with_distinct_names(data_type: T.DataType) -> T.DataType:
+def _with_distinct_names(
+    data_type: T.DataType, rename: bool, reserved: Iterable[str] = ()
+) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_with_distinct_names(data_type.elementType))
+        return T.ArrayType(_with_distinct_names(data_type.elementType, rename))
     if not isinstance(data_type, T.StructType):
         return data_type
-    renamed, seen = T.StructType(), Counter()
+    renamed, taken = T.StructType(), {name: name for name in reserved}
     for field in data_type:
-        seen[field.name.lower()] += 1
-        number = seen[field.name.lower()]
-        name = field.name if number == 1 else f"{field.name}~{number}"
-        renamed.add(name, _with_distinct_names(field.dataType))
+        name, number = field.name, 1
+        while name.lower() in taken:
+            if not rename:
+                raise NameCollisionError(f"{taken[name.lower()]!r} and {name!r} share a name")
+            name = f"{field.name}~{(number := number + 1)}"
+        taken[name.lower()] = name
+        renamed.add(name, _with_distinct_names(field.dataType, rename))
     return renamed

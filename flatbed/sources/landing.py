@@ -2,41 +2,30 @@
 
 from __future__ import annotations
 
-import logging
+import posixpath
 import re
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
+from functools import cached_property
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flatbed import storage
 from flatbed.functions.sql_text import literal
-from flatbed.functions.times import utc_time
-from flatbed.session import local_table, settings
-from flatbed.sources.base import Consumer
-from flatbed.sources.file_names import SEGMENT_SUFFIX, encode_name
+from flatbed.operators.grouping import aggregate
+from flatbed.session import local_table
+from flatbed.sources.file_names import SEGMENTS_SUFFIX
+from flatbed.sources.lines import CODECS, LINES_PER_PART, read_parts
+from flatbed.sources.manifest import MANIFEST_SCHEMA, Lister, list_files
 
-logger = logging.getLogger(__name__)
+_IS_ABSOLUTE = re.compile(r"/|[A-Za-z][A-Za-z0-9+.-]*:/")
+_SEGMENT = literal(re.escape(SEGMENTS_SUFFIX) + r"/-?[0-9]+\z")
+_IS_COMPRESSED = " OR ".join(f"endswith(piece.path, '{ending}')" for ending in CODECS)
 
-_SEGMENT = literal(re.escape(SEGMENT_SUFFIX) + r"(-?[0-9]{1,18})\z")
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FAILED_READ = re.compile(
-    r"Encountered error while reading file (\S+?)\.\s|Path does not exist: (.+?)\. SQLSTATE"
-)
-# The optimizer is slow on local tables of many rows.
-_URIS_PER_ROW = 5000
-# When this share of a listing is wanted, reading all its small files beats looking each one up.
-_BULK_SHARE = 0.25
-_MAX_WHOLE_BYTES = 4 << 20
-# Opening a file as text costs milliseconds, so small uncompressed files are read as bytes instead.
-_IS_SMALL_AND_PLAIN = rf"(length <= {_MAX_WHOLE_BYTES} AND path RLIKE r'\.(jsonl?|csv|txt)\z')"
+# Opening a file costs about as much as reading this many bytes.
+_BYTES_PER_OPEN = 32 << 10
+_MIN_PART_BYTES, _MAX_PART_BYTES = 1 << 20, 16 << 20
+_PARTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -44,215 +33,118 @@ class LandingFolder:
     """The files below ``root``, plain or compressed. A file's name is its relative path.
 
     As everywhere in Spark, files and folders that start with ``_`` or ``.`` are hidden, so a
-    producer can upload under a hidden name and then rename. A large file may come in pieces,
-    ``name``, ``name.segment-1``, ``name.segment-2`` and so on; it has landed once ``name`` is
-    there, which should be written last.
+    producer can upload under a hidden name and then rename. Tasks list and read the folder through
+    PyArrow's file systems.
     """
 
     spark: SparkSession
     root: str
-    #: Whether paths are the percent-encoded form of the names, as in a restored folder.
-    percent_encoded: bool = False
-    #: Spark takes the paths of a scan as a list, so chosen files are read this many at a time.
-    paths_per_scan: int = 50_000
+    #: Whether the folder was restored from an archive: paths are then percent-encoded names, and a
+    #: long file goes on in a folder of segments.
+    restored: bool = False
+    #: How many entries a task lists before it shares out the remaining subfolders.
+    entries_per_task: int = 20_000
 
-    def listing(self, name: str | None = None) -> Listing:
-        """The files that are there now: all, or those of one file or subfolder name."""
-        if name is None:
-            return Listing(self, [self.root])
-        relative = storage.escape_glob(encode_name(name) if self.percent_encoded else name)
-        patterns = [relative, f"{relative}{SEGMENT_SUFFIX}*"]
-        return Listing(
-            self, [path for each in patterns for path in storage.glob(self.spark, self.root, each)]
-        )
-
-    @contextmanager
-    def tuned(self) -> Iterator[None]:
-        """Settings for many tiny files, for the length of a block.
-
-        By default Spark reads at most 32 of them in a task, and looks up each in a task of its own.
-        """
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        values = {
-            "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        }
-        with settings(self.spark, values):
-            yield
-
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """A stream with the ``file_name`` of each file as it lands. No content is read.
-
-        Spark starts a batch for a zero-byte file but gives no row for it.
-        """
-        pieces = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_FILE_SCHEMA)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-            # Copied files keep old modification times; they must not be passed over for that.
-            .option("maxFileAge", "36500d")
-            .load(storage.escape_glob(self.root))
-        )
-        named = self.with_names(pieces.selectExpr("_metadata.file_path AS uri"))
-        return named.where("segment = 0").select("file_name")
+    def __post_init__(self):
+        object.__setattr__(self, "root", storage.qualify(self.spark, str(self.root)).rstrip("/"))
 
-    def with_names(self, pieces: DataFrame) -> DataFrame:
-        """Work out the relative ``path``, ``file_name`` and ``segment`` of each ``uri``."""
+    def listing(self, name: str = "") -> Listing:
+        """The files that are there now: all, or those of one file or subfolder name."""
+        if (found := self._lister.single_file(name)) is None:
+            return self.named(local_table(self.spark, [(name,)], "file_name string"))
+        manifest = local_table(self.spark, [tuple(row.values()) for row in found], MANIFEST_SCHEMA)
+        return Listing(self, manifest, sum(_cost(row["pieces"]) for row in found))
+
+    def named(self, names: DataFrame) -> Listing:
+        """The files of these distinct ``file_name`` values. Nothing else is listed."""
+        return Listing(self, list_files(self._lister, names))
+
+    def name_of(self, location: str) -> str:
+        """The name of a file or subfolder that is given by its name, its full path or its URI."""
+        if not _IS_ABSOLUTE.match(location):
+            name = location if self.restored else posixpath.normpath(location)
+            if self.restored or name.partition("/")[0] not in (".", ".."):
+                return name
+            location = f"{self.root}/{name}"
+        elif not location.startswith("/") and not storage.exists(self.spark, location):
+            location = unquote(location)
+        path = f"{storage.qualify(self.spark, location)}/"
+        if not path.startswith(f"{self.root}/"):
+            raise ValueError(f"{location!r} isn't in the landing folder {self.root!r}")
+        relative = path.removeprefix(self.root).strip("/")
+        return unquote(relative) if self.restored else relative
+
+    def file_name_at(self, uri: str) -> str:
+        """SQL for the name of the file that Spark's readers report as the SQL ``uri``."""
         prefix = storage.uri_without_scheme(self.spark, self.root).rstrip("/") + "/"
-        path = _decoded(f"substr(uri, instr(uri, {literal(prefix)}) + {len(prefix)})")
-        name = f"regexp_replace(path, {_SEGMENT}, '')"
-        return pieces.selectExpr("* EXCEPT (uri)", f"{path} AS path").selectExpr(
-            "*",
-            f"{_decoded(name) if self.percent_encoded else name} AS file_name",
-            f"coalesce(BIGINT(nullif(regexp_extract(path, {_SEGMENT}), '')), 0) AS segment",
-        )
+        path = _decoded(f"substr({uri}, instr({uri}, {literal(prefix)}) + {len(prefix)})")
+        return _decoded(f"regexp_replace({path}, {_SEGMENT}, '')") if self.restored else path
+
+    @property
+    def _lister(self) -> Lister:
+        return Lister(self.root, self.restored, self.entries_per_task)
 
 
 class Listing:
-    """Files of a landing folder as they were at one moment, ready to be loaded.
+    """Files of a landing folder as they were at one moment: a :class:`FileSource`.
 
-    A file that lands later is left for the next listing.
+    Files are chosen in the ``manifest``, so only those that are wanted are opened, and no content
+    is shuffled. A file that lands later is left for the next listing.
     """
 
-    def __init__(self, folder: LandingFolder, locations: list[str]):
-        self._folder = folder
-        self._spark = folder.spark
-        self._root = storage.qualify(self._spark, folder.root).rstrip("/")
-        self._locations = locations
-        with folder.tuned():
-            self._index = self._read("binaryFile", locations)
-            # A scan leaves out zero-byte files; only its list of inputs has them.
-            uris = storage.input_files(self._index)
-            packs = [(uris[at : at + _URIS_PER_ROW],) for at in range(0, len(uris), _URIS_PER_ROW)]
-            listed = local_table(self._spark, packs, "uris array<string>")
-            listed = listed.selectExpr("explode(uris) AS uri")
-            details = self._named(self._index).select(
-                "path", "length", utc_time(F.col("modificationTime")).alias("landed_at")
-            )
-            pieces = folder.with_names(listed).join(details, "path", "left").fillna({"length": 0})
-            self._pieces = storage.stage(pieces, "listing")
-        self.path_count = len(uris)
+    def __init__(self, folder: LandingFolder, manifest: DataFrame, cost: int | None = None):
+        self.root, self.manifest = folder.root, manifest
+        self._cores = folder.spark.sparkContext.defaultParallelism
+        self._known_cost = cost
 
     def files(self) -> DataFrame:
-        return self._pieces.where("segment = 0").select("file_name", "landed_at")
-
-    def zero_byte_files(self) -> DataFrame:
-        return self._pieces.where("segment = 0 AND length = 0").select("file_name")
-
-    def lines(self) -> DataFrame:
-        """All lines. ``line_no`` ascends within a file, with gaps."""
-        return _text_lines(self._named(self._read("text", self._locations)))
-
-    def scan(self, consume: Consumer, condition: str, only: DataFrame | None) -> DataFrame | None:
-        """Read small plain files in one scan, and the rest in portions. See :class:`FileSource`."""
-        with self._folder.tuned():
-            pieces = self._pieces.where("length > 0").where(condition)
-            small_files = self._named(self._index.where(_IS_SMALL_AND_PLAIN)).where(condition)
-            if only is not None:
-                pieces = storage.stage(pieces.join(only, "file_name", "left_semi"), "wanted")
-                small_files = small_files.join(pieces, "path", "left_semi")
-            if only is None or pieces.count() >= _BULK_SHARE * self.path_count:
-                if self._failed_path(partial(consume, _whole_lines(small_files))) is None:
-                    pieces = pieces.where(f"NOT {_IS_SMALL_AND_PLAIN}")
-            described = pieces.selectExpr("*", f"{_IS_SMALL_AND_PLAIN} AS as_bytes")
-            wanted = described.drop("landed_at").toLocalIterator(prefetchPartitions=True)
-            failures = set()
-            while portion := list(islice(wanted, self._folder.paths_per_scan)):
-                failures.update(piece.file_name for piece in self._scan_portion(consume, portion))
-        names = [(name,) for name in failures]
-        return local_table(self._spark, names, "file_name string") if names else None
-
-    def _scan_portion(
-        self, consume: Consumer, pieces: list[Row], probed: bool = False
-    ) -> list[Row]:
-        """Consume those of the pieces that can be read, and return the others.
-
-        A failed read names one file. To avoid an attempt for each, the first failure has all small
-        files probed at once. After any further one the rest is halved, so that most of it succeeds.
-        """
-        failed = self._failed_path(lambda: consume(self._lines_of(pieces))) if pieces else None
-        if failed is None:
-            return []
-        bad = {failed} if probed else {failed} | self._unreadable_small_files(pieces)
-        rest = [piece for piece in pieces if piece.path not in bad]
-        if len(rest) == len(pieces):
-            raise RuntimeError(f"reading failed on {failed!r}, which wasn't asked for")
-        failures = [piece for piece in pieces if piece.path in bad]
-        for part in (rest[::2], rest[1::2]) if probed else (rest,):
-            failures += self._scan_portion(consume, part, probed=True)
-        return failures
-
-    def _unreadable_small_files(self, pieces: list[Row]) -> set[str]:
-        """Read each small file whole, ignoring errors: only one read to its end gives a row."""
-        small = {piece.path for piece in pieces if piece.length <= _MAX_WHOLE_BYTES}
-        options = {"wholetext": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-        # One path that has vanished would fail the lookup of all, so the folder is listed anew.
-        listed = self._named(self._read("binaryFile", self._locations)).select("path")
-        wanted = local_table(self._spark, [(path,) for path in small], "path string")
-        present = [row.path for row in listed.join(wanted, "path", "left_semi").collect()]
-        whole = self._named(self._read("text", self._absolute(present), **options))
-        return small - {row.path for row in whole.select("path").collect()}
-
-    def _failed_path(self, job: Callable[[], None]) -> str | None:
-        """Run ``job``. If a landed file can't be read, return its path; raise any other error."""
-        try:
-            job()
-        except (PySparkException, Py4JJavaError) as error:
-            found = _FAILED_READ.search(str(error))
-            location = found and storage.qualify(self._spark, found[2] or unquote(found[1]))
-            if not location or not location.startswith(f"{self._root}/"):
-                raise
-            logger.warning("can't read %s", location)
-            return location.removeprefix(f"{self._root}/")
-        return None
-
-    def _lines_of(self, pieces: list[Row]) -> DataFrame:
-        parts = []
-        if paths := self._absolute(piece.path for piece in pieces if piece.as_bytes):
-            parts.append(_whole_lines(self._named(self._read("binaryFile", paths))))
-        if paths := self._absolute(piece.path for piece in pieces if not piece.as_bytes):
-            parts.append(_text_lines(self._named(self._read("text", paths))))
-        return reduce(DataFrame.union, parts)
-
-    def _named(self, scan: DataFrame) -> DataFrame:
-        located = scan.selectExpr(
-            "*", "_metadata.file_path AS uri", "_metadata.file_block_start AS offset"
+        return self.manifest.select("file_name", "landed_at")
+
+    def is_empty(self) -> bool:
+        return not self._cost
+
+    def named(self, names: DataFrame) -> Listing:
+        return self
+
+    def scan(self, condition: str = "true", only: DataFrame | None = None) -> DataFrame:
+        chosen = self.manifest.where(condition)
+        if only is not None:
+            chosen = chosen.join(only, "file_name", "left_semi")
+        part_bytes = min(max(self._cost // self._cores, _MIN_PART_BYTES), _MAX_PART_BYTES)
+        size = f"IF({_IS_COMPRESSED}, greatest(piece.length, 1), {part_bytes})"
+        ranges = f"""transform(sequence(0, greatest(piece.length - 1, 0), {size}),
+            start -> struct(piece.path AS path, piece.length AS length, start, {size} AS size))"""
+        parts = chosen.selectExpr(
+            "file_name", f"posexplode(flatten(transform(pieces, piece -> {ranges}))) AS (part, at)"
+        ).select("file_name", "part", "at.*")
+        count = self._cost // part_bytes + 1
+        tasks = max(min(count, self._cores), count // _PARTS_PER_TASK)
+        return read_parts(parts.repartition(tasks), self.root)
+
+    def with_line_numbers(self, rows: DataFrame) -> DataFrame:
+        """Count the lines of the parts before, reading again just the files where that matters."""
+        rows, part = storage.stage(rows, "lines"), f"line_no DIV {LINES_PER_PART}"
+        if (in_later_parts := rows.where(f"{part} > 0")).isEmpty():
+            return rows
+        lines = self.scan(only=in_later_parts)
+        before = aggregate(lines, ["file_name", f"{part} AS part"], "count(*) AS n").selectExpr(
+            "* EXCEPT (n)", "sum(n) OVER (PARTITION BY file_name ORDER BY part) - n AS before"
         )
-        return self._folder.with_names(located.drop("path"))
-
-    def _absolute(self, paths: Iterable[str]) -> list[str]:
-        return [f"{self._root}/{path}" for path in sorted(paths)]
-
-    def _read(self, file_format: str, locations: list[str], **options: bool) -> DataFrame:
-        strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-        return (
-            self._spark.read.format(file_format)
-            .schema("value string" if file_format == "text" else _FILE_SCHEMA)
-            .options(recursiveFileLookup=True, **(strict | options))
-            .load([storage.escape_glob(location) for location in locations])
-        )
-
-
-def _whole_lines(files: DataFrame) -> DataFrame:
-    # Like the text reader, this takes any kind of line break and skips a byte order mark. Text
-    # that isn't UTF-8 stays in one piece, since splitting would repair it and hide the damage.
-    text = "STRING(IF(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content))"
-    lines = r"IF(is_valid_utf8(text), split(replace(text, '\r', '\n'), '\n'), array(text))"
-    named = files.selectExpr("file_name", "segment", f"{text} AS text")
-    return _numbered(named.selectExpr("*", f"posexplode({lines}) AS (place, body)"))
-
+        number = f"line_no % {LINES_PER_PART} + IF(part = 0, 0, before) AS line_no"
+        joined = rows.selectExpr("*", f"{part} AS part").join(before, ["file_name", "part"], "left")
+        return joined.selectExpr("* EXCEPT (line_no)", number).select(rows.columns)
 
-def _text_lines(text: DataFrame) -> DataFrame:
-    # A split has no more lines than bytes, and all but a file's last split fill a task alone.
-    # So the split's offset plus the row's place in its task orders lines without a shuffle.
-    place = f"offset + (monotonically_increasing_id() & {2**33 - 1}) AS place"
-    return _numbered(text.selectExpr("*", "value AS body", place))
+    @cached_property
+    def _cost(self) -> int:
+        """The work of reading all files, in bytes."""
+        if self._known_cost is not None:
+            return self._known_cost
+        pieces = self.manifest.selectExpr("inline(pieces)")
+        return pieces.selectExpr(f"sum(length + {_BYTES_PER_OPEN})").first()[0] or 0
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Give each line a ``line_no`` from its ``segment`` and its ``place`` in that."""
-    line_no = f"CAST(segment AS DECIMAL(19, 0)) * {10**17}BD + BIGINT(place) AS line_no"
-    return lines.selectExpr("file_name", line_no, "body")
+def _cost(pieces: list[dict]) -> int:
+    return sum(piece["length"] + _BYTES_PER_OPEN for piece in pieces)
 
 
 def _decoded(text: str) -> str:

@@ -7,15 +7,14 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 
 from flatbed import storage
 from flatbed.session import ship_with_tasks
-from flatbed.sources.file_names import encode_name, segment_path
+from flatbed.sources.base import of_files
+from flatbed.sources.file_names import encode_name, open_folder, segment_path
 from flatbed.sources.landing import LandingFolder
 
 ship_with_tasks(__name__)
@@ -37,7 +36,7 @@ def restore_files(
     storage.make_folder(spark, root)
     # At the start of a file, readers would skip a byte order mark that belongs to the line.
     body = r"IF(startswith(body, '\uFEFF'), concat('\n', body), body) AS body"
-    content = lines.join(files, "file_name", "left_semi").selectExpr(
+    content = of_files(lines, files).selectExpr(
         "file_name", f"line_no DIV {lines_per_segment} AS segment", "line_no", body
     )
     openers = files.selectExpr("file_name", "0L AS segment")
@@ -51,12 +50,7 @@ def restore_files(
         .mode("append")
         .save()
     )
-    return LandingFolder(spark, root, percent_encoded=True)
-
-
-def open_folder(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path through which a task reaches a qualified Hadoop path."""
-    return pyarrow.fs.FileSystem.from_uri(quote(root, safe="/:@").replace("s3a://", "s3://", 1))
+    return LandingFolder(spark, root, restored=True)
 
 
 def _write_segments(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

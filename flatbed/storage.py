@@ -6,12 +6,11 @@ reach, so losing an executor never loses them.
 
 from __future__ import annotations
 
-import json
 import re
 import secrets
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -57,14 +56,19 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(
+    rows: DataFrame,
+    purpose: str,
+    options: Mapping[str, object] | None = None,
+    partition_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Compute ``rows`` once, into a scratch table.
 
     That cuts their lineage and gives them a size that the optimizer can check before a broadcast.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**options or {}).parquet(folder, "append", partition_by)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
@@ -101,12 +105,6 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The URIs behind a file scan, fetched in one call; ``inputFiles`` takes a call for each."""
-    writer = getattr(scan.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
-    return json.loads(writer.writeValueAsString(scan._jdf.inputFiles()))
-
-
 def escape_glob(location: str) -> str:
     """Keep Spark's readers from taking brackets, braces or stars in a path for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -2,44 +2,65 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from flatbed import storage
-from flatbed.functions.sql_text import is_one_of
+from flatbed.functions.sql_text import is_one_of, literal
 from flatbed.loading.loader import Loader
-from flatbed.operators.blocks import decode_blocks
+from flatbed.operators.blocks import SUMS, decode_blocks
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR, Route, route
 from flatbed.operators.transforms import BUILT_IN
 from flatbed.operators.validation import Catalog, is_new_column
-from flatbed.sources.landing import LandingFolder
+from flatbed.sources.landing import LandingFolder, Listing
+from flatbed.sources.manifest import MANIFEST_SCHEMA
 from flatbed.streaming.jobs import StreamJob, merging_job, run_stream
 
+# A backlog is worked off in batches of a few million files.
+_MANIFEST_BYTES_PER_BATCH = 128 << 20
+
 
 def load_arrivals(
-    loader: Loader,
-    folder: LandingFolder,
-    checkpoint: str,
-    every: str | None = None,
-    files_per_batch: int = 200_000,
+    loader: Loader, folder: LandingFolder, state: str, every: str | None = None
 ) -> None:
     """Load files as they land: ``every`` so often and for good, or else until all are handled.
 
-    Only names are streamed. Each batch reads its files without a schema, so a field is picked up
-    whenever it first appears. A batch that runs again skips what its first run had loaded.
+    The executors list the folder and add the files that are new to an inbox table below ``state``.
+    A stream over that table loads them, so a batch lists nothing and opens only its own files.
+    It reads them without a schema, so a field is picked up whenever it first appears. A batch that
+    runs again skips what its first run had loaded.
     """
+    spark, inbox = folder.spark, f"{state}/arrivals"
+
+    @storage.scratch_scope()
+    def announce() -> None:
+        known = spark.read.schema(MANIFEST_SCHEMA).parquet(storage.escape_glob(inbox))
+        new = folder.listing().manifest.join(known, "file_name", "left_anti")
+        if not new.isEmpty():
+            new.write.options(**storage.append_options()).parquet(inbox, "append")
 
     @storage.scratch_scope()
     def load_batch(arrived: DataFrame, _batch_no: int) -> None:
-        listing = folder.listing()
-        unannounced = listing.zero_byte_files().join(loader.journal.queue(), "file_name", "anti")
-        loader.load(listing, only=unannounced.union(arrived))
+        loader.load(Listing(folder, storage.stage(arrived, "listing")))
 
-    with folder.tuned():
-        writer = folder.arrivals(files_per_batch).writeStream.foreachBatch(load_batch)
-        run_stream(writer.option("checkpointLocation", checkpoint), every)
+    storage.make_folder(spark, inbox)
+    writer = (
+        spark.readStream.schema(MANIFEST_SCHEMA)
+        .option("maxBytesPerTrigger", _MANIFEST_BYTES_PER_BATCH)
+        .parquet(storage.escape_glob(inbox))
+        .writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", f"{state}/checkpoint")
+    )
+    while True:
+        announce()
+        run_stream(writer)
+        if every is None:
+            return
+        pause = f"unix_seconds(timestamp_seconds(0) + INTERVAL {literal(every)})"
+        time.sleep(spark.sql(f"SELECT {pause}").first()[0])
 
 
 def watch_drift(
@@ -56,7 +77,8 @@ def watch_drift(
         if each.is_json and not each.rules.unnest and each.table_name in catalog
     ]
     removed = sorted({name for rules in BUILT_IN.values() for name in rules.removable})
-    chunks = decode_blocks(route(lines, watched), PAIR).selectExpr(*PAIR, "inline(chunks)")
+    blocks = decode_blocks(route(lines, watched), PAIR, detail=SUMS)
+    chunks = blocks.selectExpr(*PAIR, "inline(chunks)")
     unknown = chunks.where(f"{is_new_column(catalog)} AND NOT {is_one_of('column_name', removed)}")
 
     def merge(fields: DataFrame) -> DataFrame:

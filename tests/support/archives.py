@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 from datetime import datetime, timedelta
@@ -22,6 +23,8 @@ TABLES = (
     "analytics_events",
     "reader_envelopes",
     "email_events",
+    "raw_uploads",
+    "warehouse_rows",
 )
 START = datetime(2024, 10, 14)
 
@@ -110,6 +113,7 @@ AWKWARD_FILES = {
     READER + "no-time.json": ['{"events":[{"articleId":"x","openedAt":null}]}'],
     READER + "array.json": ['{"events":[{%s,"marks":[]}]}' % _READ],
     READER + "collides.json": ['{"a.b":{"c":1},"a":{"b":{"c":2}},"events":[{%s,"C":3}]}' % _READ],
+    READER + "too-long.json": ['{"events":[{%s},{"activeSeconds":531}]}' % _READ],
     READER + "only-junk.json": ["<html>"],
     PUSH + "first.json": [
         '{%s,"timestamp":1,"push":{"id":1,"title":"🔔"}}' % _KEEN,
@@ -147,6 +151,21 @@ AWKWARD_FILES = {
 }
 UNLISTED_FILES = {SITE + "gone.json": ['{"never_loaded":1,"bad name":1}', "junk"]}
 
+_PACKED = gzip.compress(b'{"event_id":1}\r\n')
+AWKWARD_UPLOADS = {
+    SITE + "members.gz": _PACKED + _PACKED,
+    SITE + "cut.gz": _PACKED + _PACKED[:-1],
+    SITE + "padded.gz": _PACKED + bytes(4),
+    SITE + "checksum.gz": _PACKED[:-8] + bytes(8),
+    SITE + "plain.gz": b"{}",
+    SITE + "packed.GZ": _PACKED,
+    SITE + "empty.gz": b"",
+    SITE + "lost.json": None,
+    SITE + "breaks": '\ufeff{"a":"\u2028\ufffd"}\r{}\n'.encode(),
+    CSV + "latin.csv": b"caf\xe9",
+    "unrouted.gz": b"?",
+}
+
 
 def write_archive(folder: Path, like: str, **tables: list[dict]) -> str:
     """An archive with the schemas of ``like``. Routes and catalog default to its own too."""
@@ -263,6 +282,10 @@ def write_awkward_archive(folder: Path, like: str) -> str:
             "table_name": pick(["ga", "an", "sendgrid", "GA", "retired", "ads"]),
         }
 
+    def stored_row() -> dict:
+        source = {"file_name": maybe(pick(names[:9])), "row_no": maybe(draw.randrange(3))}
+        return source | {"table_name": pick(["ga", "GA", "a/b"]), "loaded_at": minute()}
+
     def with_repeats(make, count: int) -> list[dict]:
         rows = [make() for _ in range(count)]
         return rows + rows[:20]
@@ -287,4 +310,9 @@ def write_awkward_archive(folder: Path, like: str) -> str:
         analytics_events=with_repeats(site_event, 600),
         reader_envelopes=with_repeats(envelope, 200),
         email_events=with_repeats(email_event, 300),
+        warehouse_rows=with_repeats(stored_row, 150),
+        raw_uploads=[
+            {"file_name": name, "landed_at": START, "content": content}
+            for name, content in AWKWARD_UPLOADS.items()
+        ],
     )

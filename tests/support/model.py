@@ -228,10 +228,10 @@ class Model:
         for row in self.table("warehouse_columns"):
             columns = self.catalog.setdefault(row["table_name"], {})
             columns[row["column_name"].lower()] = row["sql_type"]
-        self._bodies = defaultdict(list)
+        self.bodies = defaultdict(list)
         for line in self.lines:
             if not is_blank(line["body"]):
-                self._bodies[line["file_name"]].append(line["body"])
+                self.bodies[line["file_name"]].append(line["body"])
         self.files = [file for name in self.landed for file in self.routed(name)]
 
     def table(self, name: str) -> list[dict]:
@@ -244,7 +244,7 @@ class Model:
                 route["table_name"],
                 self.landed.get(name),
                 route["transforms"][0] if route["transforms"] else None,
-                self._bodies.get(name, []),
+                self.bodies.get(name, []),
                 self.catalog.get(route["table_name"], {}),
             )
             for route in self.routes
@@ -254,7 +254,7 @@ class Model:
     @cached_property
     def json_files(self) -> list[RoutedFile]:
         """All files of JSON routes that have lines, landed or not."""
-        return [file for name in self._bodies for file in self.routed(name) if file.transform]
+        return [file for name in self.bodies for file in self.routed(name) if file.transform]
 
     def in_order(self, table: str) -> list[RoutedFile]:
         files = [file for file in self.files if file.table == table]

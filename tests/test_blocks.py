@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from flatbed.functions import json_values
-from flatbed.operators.blocks import LINES_PER_BLOCK, decode_blocks, is_record
+from flatbed.operators.blocks import LINES_PER_BLOCK, NOTHING, SUMS, decode_blocks
+from flatbed.plans import checks, profiles
 from flatbed.session import local_table
 from tests.support import model
+from tests.support.archives import SITE, START, line_rows, write_archive
 from tests.support.compare import assert_same_rows, rows_of
 
 KEYS = st.sampled_from(["a", "A", "b", "a__b", "", "é", "x.y"])
@@ -27,18 +29,48 @@ VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner), max_leaves=8
 )
 LINES = st.builds(json.dumps, st.dictionaries(KEYS, VALUES), ensure_ascii=st.booleans())
+JUNK = st.sampled_from(["", "}", "]", ",", '"', "{}", " ", "\\", "0", "NaN", ',"n":NaN'])
 
+# These records are made up to exhaust the stack, memory or the text encoding.
+DEEP_ARRAY = "[" * 50_000 + "]" * 50_000
+HOSTILE = {
+    "objects": ('{"a":' * 5000 + "1" + "}" * 5000, "__".join("a" * 5000), "1"),
+    "arrays": ('{"a":[' + DEEP_ARRAY + "]}", "a", f'["{DEEP_ARRAY}"]'),
+    "digits": ('{"a":-' + "9" * 10_000 + "}", "a", "-" + "9" * 10_000),
+    "zero": ('{"a":0e200000}', "a", "0"),
+    "large": ('{"a":[1.5e200000]}', "a", f'["15{"0" * 199_999}"]'),
+    "small": ('{"a":1E-' + "0" * 5000 + "9000}", "a", f"0.{'0' * 8999}1"),
+    "halves": ('{"\\udc00":"\\ud800"}', "\ufffd", "\ufffd"),
+}
+
+
+def leaf_texts(record: dict | None, text_of) -> list | None:
+    return record and [(path, text_of(value)) for path, value in model.leaves(record)]
 
-@given(LINES, st.integers(0, 40), st.sampled_from(["", "}", ",", '"', "{}", " ", "\\", "0"]))
-def test_damaged_lines_are_records_exactly_when_the_model_says_so(line, place, junk):
-    damaged = line[:place] + junk + line[place + 1 :]
-    assert json_values.record_reader()(damaged.encode()) == model.parse_record(damaged)
 
+def archive_of(folder, like: str, lines: dict[str, str]) -> str:
+    files = {SITE + name: [line] for name, line in lines.items()}
+    landed = [{"file_name": name, "landed_at": START} for name in files]
+    return write_archive(folder, like, feed_lines=line_rows(files), landed_files=landed)
 
-@given(LINES)
-def test_leaves_have_the_text_that_the_model_gives_them(line):
-    for _, value in model.leaves(json_values.record_reader()(line.encode())):
-        assert json_values.text_of(value) == model.text_of(value)
+
+@settings(max_examples=400)
+@given(LINES, st.integers(0, 60), JUNK, st.booleans())
+def test_lines_have_the_leaves_that_the_model_gives_them(line, place, junk, with_long_integer):
+    """An integer that ``json`` refuses takes the line down the reader's other path."""
+    rest = (line[:place] + junk + line[place + 1 :]).replace("%", "")
+    damaged = '{"long":%s,"rest":' + rest + "}"
+    number = "1" + "0" * 5000 * with_long_integer
+    record = json_values.record_reader()((damaged % number).encode())
+    expected = model.parse_record(damaged % f"{number}.0")
+    assert leaf_texts(record, json_values.text_of) == leaf_texts(expected, model.text_of)
+
+
+@given(LINES, st.integers(0, 40), JUNK)
+def test_damaged_lines_are_records_exactly_when_the_model_says_so(line, place, junk):
+    damaged = line[:place] + junk + line[place + 1 :]
+    record, expected = json_values.record_reader()(damaged.encode()), model.parse_record(damaged)
+    assert leaf_texts(record, json_values.text_of) == leaf_texts(expected, model.text_of)
 
 
 @settings(max_examples=10)
@@ -59,18 +91,30 @@ def test_blocks_hold_every_leaf_once(spark, lines):
         for path, value in model.leaves(model.parse_record(line))
     )
 
+    def sums(decoded):
+        return decoded.selectExpr("inline(chunks)").drop("texts", "value_kinds", "surplus_rows")
 
-def test_hostile_lines_spoil_only_themselves(spark):
-    # These lines are made up to exhaust the stack, memory or the text encoding.
-    lines = {
-        '{"a":' + "[" * 600 + "]" * 600 + "}": False,
-        '{"a":' * 50_000 + "1" + "}" * 50_000: False,
-        '{"a":1e999999999}': False,
-        '{"a":' + "[" * 150 + "]" * 150 + "}": True,
-        '{"a":"\\ud800","\\udc00":""}': True,
-    }
-    table = local_table(spark, [("f", line) for line in lines], "file string, body string")
+    brief = decode_blocks(table.coalesce(1), ["file"], detail=lambda _, n: SUMS if n else NOTHING)
+    assert_same_rows(sums(brief), rows_of(sums(blocks).where("column_name <> ''")))
+    assert brief.where("size(flatten(chunks.texts)) > 0").isEmpty()
+
+
+def test_any_depth_and_any_number_flatten_exactly(spark, small_archive, tmp_path):
+    archive = archive_of(tmp_path, small_archive, {name: each[0] for name, each in HOSTILE.items()})
+
+    leaves = profiles.flatten_json_records(spark, archive)
+
+    expected = [(SITE + name, *each[1:]) for name, each in HOSTILE.items()]
+    assert_same_rows(leaves.select("file_name", "column_name", "value_text"), expected)
+
+
+def test_a_number_too_long_to_write_is_too_wide_but_not_malformed(spark, small_archive, tmp_path):
+    lines = {name: each[0] for name, each in HOSTILE.items()} | {"vast": '{"a":1e999999999}'}
+    archive = archive_of(tmp_path, small_archive, lines)
 
-    assert_same_rows(table.select("body", is_record(F.col("body"))), lines.items())
-    totals = decode_blocks(table, ["file"]).selectExpr("sum(records)", "sum(malformed)")
-    assert_same_rows(totals, [(2, 3)])
+    too_wide = [SITE + name for name in ("arrays", "digits", "large", "small", "vast")]
+    defects = checks.validate_landed_files(spark, archive)
+    assert_same_rows(defects, [(name, "ga", "too_wide") for name in too_wide])
+    assert checks.quarantine_malformed_lines(spark, archive).isEmpty()
+    with pytest.raises(Exception, match=f"1e999999999 is too long.*{SITE}vast.*-260000"):
+        profiles.flatten_json_records(spark, archive).collect()

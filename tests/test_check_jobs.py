@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import islice
 
 from flatbed.plans import checks
 from tests.support.compare import assert_same_rows
-from tests.support.model import is_blank, parse_record, pooled, text_of
+from tests.support.model import REQUIRED, TEXT, is_blank, parse_record, pooled, takes, text_of
 
 
 def test_validation_reports_every_defect(spark, data_dir, model):
@@ -15,6 +17,50 @@ def test_validation_reports_every_defect(spark, data_dir, model):
     assert_same_rows(checks.validate_landed_files(spark, data_dir), expected)
 
 
+def faults_by_line(file, numbers: list[int]) -> dict[tuple, list[int]]:
+    """The reason and column of each defect, with the lines that show it."""
+    faults, paths, rows = defaultdict(set), defaultdict(set), iter(file.rows)
+    for number, line in zip(numbers, file.lines):
+        alone = replace(file, lines=[line], paths=defaultdict(set))
+        if "malformed_line" in alone.defects:
+            faults["malformed_line", None].add(number)
+        for name, seen in alone.paths.items():
+            paths[name] |= seen
+            if len(paths[name]) > 1:
+                faults["name_collision", name].add(number)
+        for name, values in (cell for row in islice(rows, len(alone.rows)) for cell in row.items()):
+            stays_nested = file.transform == "reader" and name not in ("authors", "sections")
+            for value in values:
+                if stays_nested and isinstance(value, list):
+                    faults["unsupported_type", name].add(number)
+                if len(text_of(value).encode()) > 8192:
+                    faults["too_wide", name].add(number)
+                if not takes(file.catalog.get(name, TEXT), value):
+                    faults["type_conflict", name].add(number)
+    missing = REQUIRED[file.transform] - set(paths) if "missing_field" in file.defects else ()
+    return faults | {("missing_field", name): () for name in missing}
+
+
+def test_every_defect_is_explained_with_its_column_and_line(spark, data_dir, model):
+    numbers = defaultdict(list)
+    for line in model.lines:
+        if not is_blank(line["body"]):
+            numbers[line["file_name"]].append(line["line_no"])
+    expected = [
+        (file.name, file.table, reason, name, min(lines, default=None))
+        + (None if reason in ("name_collision", "missing_field") else len(lines),)
+        for file in model.files
+        if file.defects
+        for (reason, name), lines in faults_by_line(file, numbers[file.name]).items()
+    ]
+
+    result = checks.explain_failed_files(spark, data_dir).toArrow()
+
+    assert_same_rows(result.drop_columns("message"), expected)
+    for row in result.to_pylist():
+        assert all(str(row[key] or " ") in row["message"] for key in ("column_name", "line_no"))
+
+
 def test_a_dry_run_foretells_the_audit_log(spark, data_dir, model):
     loads = [(file.name, file.table, len(file.rows)) for file in model.files if not file.defects]
     errors = [

@@ -29,6 +29,9 @@ def test_load_snapshot_report_restore_and_replay(spark, tmp_path, capsys):
     summary = capsys.readouterr().out.splitlines()
     assert summary == ["mail\tfailed\t1 files\t0 rows", "mail\tloaded\t1 files\t2 rows"]
 
+    assert run("explain", config, tmp_path / "landing/mail/bad.json") == 0
+    assert "missing_field\tcolumn timestamp: no row has this field" in capsys.readouterr().out
+
     assert run("snapshot", config, archive) == 0
     assert run("run", "pending_failed_files", archive, "--output", tmp_path / "pending") == 0
     pending = spark.read.parquet(str(tmp_path / "pending")).select("file_name", "last_error")

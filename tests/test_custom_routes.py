@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from flatbed import Derived, FeedRules, Route
+from flatbed import Derived, FeedRules, Route, fail_where
 from flatbed.functions import value_types
+from flatbed.operators.validation import SOURCE_FILE
 from tests.support.compare import assert_same_rows
 from tests.support.sites import Site, outcomes
 
@@ -76,20 +79,84 @@ def test_each_route_succeeds_or_fails_on_its_own(spark, tmp_path):
     assert outcomes(report) == {"untouched/alone.json": 1}
 
 
-def test_a_file_that_breaks_a_transform_fails_alone(spark, tmp_path):
-    def refuse_zero(batch):
-        return batch.withColumn("n", F.expr("IF(n = 0, raise_error('zero'), n)"))
+def refuse_zero_by_raising(batch):
+    return batch.withColumn("n", F.expr("IF(n = 0, raise_error('zero'), n)"))
 
-    site = Site(spark, tmp_path, Route("t", "t/", transforms=[refuse_zero]))
-    numbers = (0, 1, 2.5, 3)
-    for number in numbers:
-        site.land(f"t/{number}.json", f'{{"n":{number}}}')
+
+def refuse_zero_in_one_pass(batch):
+    return fail_where(batch, F.col("n") == 0, "zero").where("n > 0")
+
+
+@pytest.mark.parametrize("transform", [refuse_zero_by_raising, refuse_zero_in_one_pass])
+def test_exactly_the_files_that_break_a_transform_fail(spark, tmp_path, transform):
+    site = Site(spark, tmp_path, Route("t", "t/", transforms=[transform]))
+    numbers = [place % 20 for place in range(199)] + [2.5]
+    for place, number in enumerate(numbers):
+        site.land(f"t/{place}.json", f'{{"n":{number}}}')
 
     result = site.load()
 
-    assert "zero" in result.pop("t/0.json")
-    assert list(result.values()) == [1, 1, 1]
-    assert site.values("t", "n") == [1, 2.5, 3]
+    for place, number in enumerate(numbers):
+        outcome = result[f"t/{place}.json"]
+        assert outcome == 1 if number else re.match("transform_failed: (?s:.*)zero", outcome)
+    assert site.values("t", "n") == sorted(filter(None, numbers))
+
+
+@pytest.mark.parametrize("leading", [["analytics"], []])
+def test_a_file_is_transformed_under_its_own_schema(spark, tmp_path, leading):
+    schemas = set()
+
+    def note_schema(batch):
+        schemas.add(batch.drop(SOURCE_FILE).schema.simpleString())
+        return batch
+
+    site = Site(spark, tmp_path, Route("t", "t/", transforms=[*leading, note_schema]))
+    site.tables["t"].evolve({"n": "BIGINT", "text": value_types.TEXT_TYPE})
+    files = {
+        '{"n":1}': 1,
+        '{"n":"x"}': "type_conflict",
+        '{"text":9007199254740993}': 1,
+        '{"text":1.5}': 1,
+        '{"a":1}\n{"A":2}': "name_collision",
+        '{"a":1,"A":2}': "name_collision",
+    }
+    for place, content in enumerate(files):
+        site.land(f"t/{place}.json", content)
+
+    assert site.load() == {f"t/{place}.json": each for place, each in enumerate(files.values())}
+    assert site.values("t", "text") == ["1.5", "9007199254740993", None]
+    types = ["n:bigint", "n:string", "text:bigint", "text:double"]
+    assert schemas == {f"struct<{each}>" for each in types}
+    faults = [("t/1.json", "n", None), ("t/4.json", "a", 2), ("t/5.json", "a", 1)]
+    assert_same_rows(site.journal.details().select("file_name", "column_name", "line_no"), faults)
+
+
+def test_an_error_in_the_schema_fails_its_files_without_a_search(spark, tmp_path):
+    calls = []
+
+    def needs_a_price(batch):
+        calls.append(batch)
+        return batch.selectExpr(SOURCE_FILE, "item.price")
+
+    site = Site(spark, tmp_path, Route("t", "t/", transforms=[needs_a_price]))
+    site.land("t/good.json", '{"item":{"price":3}}')
+    for place in range(20):
+        site.land(f"t/{place}.json", '{"item":{"cost":3}}')
+
+    result = site.load()
+
+    assert result.pop("t/good.json") == 1 and len(calls) == 3
+    assert all("AnalysisException" in error for error in result.values())
+
+
+def test_a_transform_can_have_each_file_to_itself(spark, tmp_path):
+    add_up = [lambda rows: rows.selectExpr("sum(n) AS n")]
+    site = Site(spark, tmp_path, Route("t", "t/", transforms=add_up, file_by_file=True))
+    site.land("t/1.json", '{"n":1}\n{"n":2}')
+    site.land("t/2.json", '{"n":5}')
+
+    assert site.load() == {"t/1.json": 1, "t/2.json": 1}
+    assert site.values("t", "n") == [3, 5]
 
 
 def test_own_rules_work_alike_on_raw_lines_and_parsed_batches(spark, tmp_path):

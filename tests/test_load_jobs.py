@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+import zlib
 from datetime import datetime
 
 import pytest
 from pyspark.sql import types as T
 
+from flatbed import Loader
 from flatbed.plans import loads, streams
+from tests.support.archives import SITE, START, write_archive
 from tests.support.compare import assert_same_rows
+from tests.support.model import TEXT, RoutedFile, is_blank, pooled, text_of, type_of
 
 
 def outcome(file) -> tuple:
@@ -57,6 +62,82 @@ def test_collections_keep_to_their_own_tables(spark, data_dir, model):
     assert_same_rows(result, expected)
 
 
+def test_a_chain_with_a_users_transform_loads_each_file_by_itself(spark, data_dir, model):
+    rows = []
+    for file in model.in_order("an"):
+        seconds = [each for each in file.columns.get("activeseconds", []) if type(each) is int]
+        if set(file.defects) - {"unsupported_type"} or max(seconds, default=0) > 530:
+            continue
+        types = {name: type_of(values) for name, values in file.columns.items()}
+        fills = {
+            name: "[]" if all(isinstance(value, list) for value in values) else ""
+            for name, values in file.columns.items()
+            if types[name] == TEXT
+        }
+        types |= model.catalog["an"]
+        for row in file.rows:
+            cells = {name: text_of(v) if types[name] == TEXT else v for name, (v,) in row.items()}
+            day = cells["timestamp"].date() if "timestamp" in cells else None
+            rows.append(fills | file.fills | cells | {"file_name": file.name, "event_date": day})
+
+    result = loads.load_custom_route(spark, data_dir)
+
+    assert_same_rows(result, as_read(rows, result.schema.fields))
+
+
+def test_routes_share_tables_and_keep_schemas_apart(spark, data_dir, model):
+    def matches(part: str, transform: str, catalog: dict) -> list[RoutedFile]:
+        return [
+            RoutedFile(name, "ga", None, transform, model.bodies.get(name, []), catalog)
+            for name in model.landed
+            if part in f"newsroom/{name}"
+        ]
+
+    files = {("etl", table): model.in_order(table) for table in model.tables}
+    files["etl", "ga"] += matches("newsroom/feeds/raw/inbox", "analytics", model.catalog["ga"])
+    files["mart", "ga"] = matches("api/an", "reader", {}) + [
+        file for part in ("api/ga", "kinesis/onesignal") for file in matches(part, "analytics", {})
+    ]
+    expected = []
+    for (schema, table), routed in files.items():
+        sound = [file for file in routed if not file.defects]
+        types = {name: type_of(values) for name, values in pooled(sound).items()}
+        types |= model.catalog.get(table, {}) if schema == "etl" else {}
+        counts = len(sound), len(routed) - len(sound), sum(len(file.rows) for file in sound)
+        layout = sorted(types), [types[name] for name in sorted(types)]
+        expected.append(("prod", schema, table, *counts, *layout))
+    assert_same_rows(loads.load_shared_tables(spark, data_dir), expected)
+
+
+def unpacked(name: str, content: bytes | None) -> bytes | None:
+    if not name.endswith(".gz") or not content:
+        return content
+    member = zlib.decompressobj(31)
+    try:
+        text = member.decompress(content)
+    except zlib.error:
+        return None
+    rest = unpacked(name, member.unused_data)
+    return text + rest if member.eof and rest is not None else None
+
+
+def test_uploads_are_unpacked_and_damaged_ones_fail_alone(spark, data_dir, model):
+    expected = []
+    for name, _, content in (row.values() for row in model.table("raw_uploads")):
+        content = unpacked(name, content)
+        if not model.routed(name):
+            expected.append((name, None, "unrouted", None, None))
+        for file in model.routed(name):
+            try:
+                lines = re.split("\r\n|\r|\n", content.decode("utf-8-sig"))
+            except (AttributeError, UnicodeError):
+                file.defects = ["malformed_line" if content else "unreadable_file"]
+            else:
+                file.lines = [line for line in lines if not is_blank(line)]
+            expected.append((*outcome(file), next(iter(file.defects), None)))
+    assert_same_rows(loads.load_raw_uploads(spark, data_dir), expected)
+
+
 def test_every_landed_file_gets_an_outcome(spark, data_dir, model):
     unrouted = [(name, None, "unrouted", None) for name in model.landed if not model.routed(name)]
     expected = [*map(outcome, model.files), *unrouted]
@@ -146,3 +227,13 @@ def test_watched_folder_ends_like_one_bulk_load(spark, data_dir, model):
         for table in model.tables
     ]
     assert_same_rows(streams.stream_load_files(spark, data_dir), expected)
+
+
+def test_files_that_land_at_once_still_come_in_two_batches(
+    spark, small_archive, tmp_path, monkeypatch
+):
+    landed = [{"file_name": f"{SITE}{number}", "landed_at": START} for number in range(3)]
+    sizes = []
+    monkeypatch.setattr(Loader, "load", lambda _, source: sizes.append(source.files().count()))
+    streams.stream_load_files(spark, write_archive(tmp_path, small_archive, landed_files=landed))
+    assert sizes == [2, 1]

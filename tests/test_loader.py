@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import json
 from pathlib import Path
@@ -18,9 +19,10 @@ from flatbed import (
     storage,
 )
 from flatbed.loading import table_load
-from flatbed.operators.validation import SOURCE_FILE
+from flatbed.operators.validation import SOURCE_FILE, Limits
+from flatbed.sources.lines import read_parts
 from flatbed.streaming.files import load_arrivals
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sites import Site, outcomes
 
 CUT_OFF_GZIP = gzip.compress(b'{"id":0}\n' * 5000)[:-20]
@@ -70,10 +72,51 @@ def test_a_repaired_file_is_replayed_once(site):
     second = outcomes(site.loader.run(site.landing, REPLAY_ERRORS))
 
     assert first == {"web/broken.json": 2, "web/late.json": "missing_file"}
-    assert second == {"web/broken.json": "skipped", "web/late.json": "missing_file"}
+    assert second == {"web/late.json": "missing_file"}
+    assert_same_rows(site.journal.queue().select("file_name"), [("web/late.json",)])
     assert site.values("web", "id") == [1, 2]
 
 
+def test_a_stop_during_a_replay_loses_no_message(site, monkeypatch):
+    site.loader.run(site.landing, "web/late.json")
+    site.land("web/late.json", '{"id":1}')
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(site.journal, "acknowledge", stop)
+        site.loader.run(site.landing, REPLAY_ERRORS)
+
+    assert outcomes(site.loader.run(site.landing, REPLAY_ERRORS)) == {"web/late.json": "skipped"}
+    assert site.journal.queue().isEmpty()
+
+
+def test_every_spelling_of_a_location_names_the_same_file(site):
+    name = "web/a b%20+.json"
+    site.land(name, "{}")
+    path = site.root / name
+    spellings = [name, f"./web/../{name}", f"../landing/{name}", str(path), path.as_uri()]
+
+    assert {site.landing.name_of(each) for each in [*spellings, f"file:{path}"]} == {name}
+    assert outcomes(site.loader.run(site.landing, path.as_uri())) == {name: 1}
+    with pytest.raises(ValueError, match="isn't in the landing folder"):
+        site.landing.name_of(f"{site.root}-other/web/1.json")
+
+
+def test_routes_that_share_a_table_survive_a_stop(spark, tmp_path, monkeypatch):
+    routes = Route("t", "landing/a/"), Route("t", f"{tmp_path.as_uri()}/", name="all")
+    site = Site(spark, tmp_path, *routes)
+    site.land("a/1.json", '{"id":1}')
+    site.land("b/a/2.json", '{"id":2.5}')
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(site.journal, "log", stop)
+        site.load()
+
+    report = site.loader.load(site.landing.listing())
+
+    pairs = [("a/1.json", "t"), ("a/1.json", "all"), ("b/a/2.json", "all")]
+    assert_same_rows(report.outcomes, [(*pair, "loaded", 1, None) for pair in pairs])
+    assert site.values("t", "id") == [1, 1, 2.5] and site.loader.verify().isEmpty()
+    assert site.journal.stopped_runs() == []
+
+
 def test_a_stop_between_append_and_log_duplicates_nothing(site, monkeypatch):
     site.land("web/1.json", '{"id":1}\n{"id":1}')
     site.land("web/rewritten.json", '{"id":2}')
@@ -85,6 +128,7 @@ def test_a_stop_between_append_and_log_duplicates_nothing(site, monkeypatch):
     assert site.load() == {"web/1.json": 2, "web/rewritten.json": "partly_loaded"}
     assert site.values("web", "id") == [1, 1, 2]
     assert_same_rows(site.loader.verify(), [("web/rewritten.json", "web", 0, 1)])
+    assert len(site.journal.stopped_runs()) == 1
 
 
 def test_a_table_that_fails_holds_up_no_other(site, monkeypatch):
@@ -101,6 +145,59 @@ def test_a_table_that_fails_holds_up_no_other(site, monkeypatch):
     with pytest.raises(OSError, match="disk full"):
         report.checked()
     assert outcomes(site.loader.run(site.landing, REPLAY_ERRORS)) == {"web/1.json": 1}
+    assert site.journal.stopped_runs() == []
+
+
+def test_a_database_refuses_only_the_files_beyond_its_limits(spark, tmp_path):
+    site = Site(spark, tmp_path, Route("t", "in/"), warehouse=JdbcWarehouse.scratch(spark))
+    table = site.tables["t"]
+    table.evolve({"id": "BIGINT"})
+    table._execute(f'ALTER TABLE {table.name} ADD CHECK ("id" > 0)')
+    records = {
+        "unsupported_name": {"x" * 129: 1},
+        "unsupported_number": {"n": 10**31},
+        "too_many_columns": {str(number): 1 for number in range(1011)},
+        "write_failed": {"id": -1},
+    }
+    for name, record in (records | {"a": {"id": 1}, "b": {"id": 2, "x" * 128: 10**30}}).items():
+        site.land(f"in/{name}", json.dumps(record))
+
+    result = {name: str(outcome).partition(":")[0] for name, outcome in site.load().items()}
+
+    assert result == {f"in/{name}": name for name in records} | {"in/a": "1", "in/b": "1"}
+    assert site.values("t", "id") == [1, 2]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, table_load.MAX_BROADCAST_BYTES])
+def test_hostile_files_stop_neither_a_write_nor_the_watcher(
+    site, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(table_load, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    keys = range(200_001 if broadcast_bytes else 10_001)
+    site.land("web/ids.json", json.dumps({f"user{number}": 1 for number in keys}))
+    site.land("web/halves.json", '{"\\ud800":2,"\\udc00":3}')
+    site.land("web/export.segment-1", '{"id":1}')
+    site.land("web/export.segments/1", '{"id":2,"_flatbed_x":2}')
+
+    load_arrivals(site.loader, site.landing, str(tmp_path / "watcher"))
+
+    errors = [("web/ids.json", "too_many_columns"), ("web/halves.json", "name_collision")]
+    assert_same_rows(site.journal.events().select("file_name", "error").dropna(), errors)
+    assert_same_rows(site.journal.details().select("file_name", "reason"), errors)
+    assert site.values("web", "id") == [1, 2]
+
+
+def test_files_with_ids_as_keys_cannot_crowd_out_real_columns(site, monkeypatch):
+    monkeypatch.setattr(site.tables["web"], "limits", lambda: Limits(columns=6))
+    for number in range(4):
+        site.land(f"web/ids{number}.json", json.dumps({f"{number}-{key}": 1 for key in "abc"}))
+    site.land("web/real.json", '{"id":1,"page":"x"}')
+
+    result = site.load()
+
+    assert result.pop("web/real.json") == 1
+    assert sorted(map(str, result.values())) == ["1", *["too_many_columns"] * 3]
+    assert len(site.tables["web"].columns()) == 6
 
 
 def test_a_write_that_fails_after_its_commit_is_not_repeated(site, monkeypatch):
@@ -141,8 +238,8 @@ def test_files_are_read_however_they_are_stored(site):
     site.land("web/empty.json", "")
     site.land("web/latin.json", b'{"id":6}\n{"name":"caf\xe9"}')
     site.land("web/_uploading.json", '{"id":7}')
-    site.land("people/split.csv", "a,b")
-    site.land("people/split.csv.segment-1", "c,d,surplus")
+    site.land("people/two.csv.gz", gzip.compress(b"a,b\nc,") + gzip.compress(b"d,surplus"))
+    site.land("people/one.csv.bz2", bz2.compress(b"e,f"))
 
     assert site.load() == {
         "web/marked.json": 3,
@@ -150,7 +247,8 @@ def test_files_are_read_however_they_are_stored(site):
         "web/a b+c%20 {x}[1]": 1,
         "web/empty.json": 0,
         "web/latin.json": "malformed_line",
-        "people/split.csv": 2,
+        "people/two.csv.gz": 2,
+        "people/one.csv.bz2": 1,
     }
     assert site.values("web", "id") == [1, 2, 3, 4, 5]
     assert "_c2" not in site.tables["people"].columns()
@@ -164,7 +262,7 @@ def test_unreadable_files_are_queued_and_the_rest_loads(spark, site):
     site.land("web/good.json", '{"id":1}')
     site.land("web/good.gz", gzip.compress(b'{"id":2}'))
     site.land("web/vanishes.json", '{"id":0}')
-    listing = LandingFolder(spark, str(site.root), paths_per_scan=5).listing()
+    listing = LandingFolder(spark, str(site.root), entries_per_task=1).listing()
     (site.root / "web/vanishes.json").unlink()
 
     result = outcomes(site.loader.load(listing))
@@ -176,6 +274,32 @@ def test_unreadable_files_are_queued_and_the_rest_loads(spark, site):
     assert_same_rows(site.journal.queue().select("file_name"), zip(unreadable))
 
 
+def test_more_unreadable_files_take_no_more_jobs(spark, site):
+    def jobs_with(count: int) -> int:
+        site.land(f"web/{count}/good", "{}")
+        for number in range(count):
+            site.land(f"web/{count}/{number}.gz", CUT_OFF_GZIP)
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        report = site.loader.run(site.landing, f"web/{count}", force=True)
+        assert list(outcomes(report).values()).count("unreadable_file") == count
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_with(60) <= jobs_with(2) + 2
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_parts_of_any_size_give_each_line_once(spark, tmp_path, size):
+    content = b"\xef\xbb\xbfone\r\n\r\ntwo\rthree\n\n" + b"long" * 9 + b"\n\xef\xbb\xbflast"
+    (path := tmp_path / "file").write_bytes(content)
+    parts = spark.range(0, len(content), size, 1).selectExpr(
+        "'f' file_name", "id part", f"'{path}' path", f"{len(content)} length", "id start"
+    )
+    lines = read_parts(parts.selectExpr("*", f"{size} AS size"), f"file:{tmp_path}")
+    found = [body for _, _, body in sorted(rows_of(lines))]
+    assert found == ["one", "", "two", "three", "", "long" * 9, "\ufefflast"]
+
+
 def test_a_large_file_is_checked_as_a_whole_without_a_broadcast(site, monkeypatch):
     """What only the last line tells must reach rows that other tasks have read."""
     monkeypatch.setattr(table_load, "MAX_BROADCAST_BYTES", 0)
@@ -194,6 +318,8 @@ def test_a_large_file_is_checked_as_a_whole_without_a_broadcast(site, monkeypatc
     rows = site.tables["web"].read()
     assert "keen__id" not in rows.columns and "_c2" not in site.tables["people"].columns()
     assert_same_rows(rows.groupBy("tags", "name").count(), [("[]", "", 5000), ('["1"]', "n", 1)])
+    details = site.journal.details().select("file_name", "column_name", "line_no")
+    assert_same_rows(details, [("web/spoiled.json", "padding", 5001)])
 
 
 @pytest.mark.parametrize("warehouse", [CatalogWarehouse, JdbcWarehouse])
@@ -230,7 +356,9 @@ def test_narrow_columns_refuse_only_what_they_cannot_hold(site):
     assert site.load() == expected | {"web/fits.json": 1, "web/forged.json": "name_collision"}
 
 
-def test_a_restarted_watcher_takes_only_new_files_and_leaves_no_scratch(spark, site, tmp_path):
+def test_a_restarted_watcher_takes_only_new_files_and_leaves_no_scratch(
+    spark, site, tmp_path, monkeypatch
+):
     scratch = Path(storage.shared_folder(spark).removeprefix("file:"))
     site.land("web/1.json", '{"id":1}')
     site.land("web/bad.json", "oops")
@@ -238,8 +366,16 @@ def test_a_restarted_watcher_takes_only_new_files_and_leaves_no_scratch(spark, s
     load_arrivals(site.loader, site.landing, str(tmp_path / "checkpoint"))
     site.land("web/2.json", '{"id":2,"new":true}')
     site.land("web/empty.json", "")
+    load, listed = site.loader.load, []
+
+    def load_and_note(source):
+        listed.extend(name for name, _ in rows_of(source.files()))
+        return load(source)
+
+    monkeypatch.setattr(site.loader, "load", load_and_note)
     load_arrivals(site.loader, site.landing, str(tmp_path / "checkpoint"))
 
+    assert sorted(listed) == ["web/2.json", "web/empty.json"]
     assert_same_rows(site.tables["web"].read().select("id", "new"), [(1, None), (2, True)])
     assert_same_rows(
         site.journal.events().select("msg_type", "file_name"),
@@ -260,4 +396,4 @@ def test_bad_routes_are_refused_when_they_are_built(site):
     with pytest.raises(ValueError, match="unknown transform"):
         Route("t", "t/", transforms=["nothing"])
     with pytest.raises(ValueError, match="same name"):
-        Loader([Route("t", "a/"), Route("t", "b/")], None, site.journal)
+        Loader([Route("t", "a/")] * 3, None, site.journal)

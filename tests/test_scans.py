@@ -1,24 +1,48 @@
-"""Spark's own readers over landed files."""
+"""Landed files read under one schema."""
 
 from __future__ import annotations
 
 import csv
+import re
+from collections import Counter
 
+import pytest
+
+from flatbed.errors import NameCollisionError
 from flatbed.operators.reshape import flatten_paths
 from flatbed.operators.validation import SOURCE_FILE
 from flatbed.plans import scans
 from flatbed.sources.files import read_csv, read_json
 from tests.support.compare import assert_same_rows
+from tests.support.model import flat_name, leaves, parse_record, text_of
+
+
+def test_every_json_line_gives_its_values_or_is_marked(spark, data_dir, model):
+    def comparable(value) -> str:
+        """A field of mixed types holds JSON text, so compare what that stands for."""
+        text = str(value) if isinstance(value, float) else text_of(value)
+        parsed = None if text.isalnum() else parse_record(f'{{"v":{text}}}')
+        return text_of(parsed["v"]) if parsed else text
 
+    expected, found = Counter(), Counter()
+    for file in model.in_order("sendgrid"):
+        for line in file.lines:
+            record = {"_corrupt_record": line} if parse_record(line) is None else parse_record(line)
+            values = frozenset((flat_name(path), comparable(v)) for path, v in leaves(record))
+            expected[file.name, values] += 1
+    for row in scans.scan_json(spark, data_dir).toArrow().to_pylist():
+        name = row.pop(SOURCE_FILE)
+        values = frozenset((re.sub("~[0-9]", "", k), comparable(v)) for (k,), v in leaves(row))
+        found[name, values] += 1
+    assert found == expected
 
-def test_json_records_come_back_with_their_files(spark, data_dir, model):
-    files = [file for file in model.in_order("sendgrid") if "malformed_line" not in file.defects]
-    result = scans.scan_json(spark, data_dir)
-    counts = result.where(result[SOURCE_FILE].isin([file.name for file in files]))
 
-    assert {name for file in files for name in file.paths} <= set(result.columns)
-    expected = [(file.name, len(file.records)) for file in files if file.records]
-    assert_same_rows(counts.groupBy(SOURCE_FILE).count(), expected)
+def test_lines_that_are_not_one_object_are_marked_and_numbers_stay_exact(spark, tmp_path):
+    corrupt = ['{"a":1}{"a":2}', '[{"a":3},{"a":4}]', '{"a":5,"a":6}', "7"]
+    exact = ['{"a":9007199254740993}', '{"a":0.5}']
+    (tmp_path / "a.json").write_text("\n".join(corrupt + exact))
+    expected = [(None, line) for line in corrupt] + [("9007199254740993", None), ("0.5", None)]
+    assert_same_rows(read_json(spark, str(tmp_path)).drop(SOURCE_FILE), expected)
 
 
 def test_csv_lines_keep_all_their_fields(spark, data_dir, model):
@@ -33,9 +57,14 @@ def test_csv_lines_keep_all_their_fields(spark, data_dir, model):
 
 
 def test_keys_that_differ_only_in_case_keep_their_values(spark, tmp_path):
-    (tmp_path / "a.json").write_text('{"page":{"url":1,"URL":2},"Page":3}\n\n')
-    flat = flatten_paths(read_json(spark, str(tmp_path)).drop(SOURCE_FILE))
-    assert flat.toArrow().to_pylist() == [{"page": 3, "page~2__url": 2, "page~2__url~2": 1}]
+    (tmp_path / "a.json").write_text('{"page":{"url":1,"URL":2},"Page":3}\n\n{"page":{"url":4}}')
+    with pytest.raises(NameCollisionError):
+        read_json(spark, str(tmp_path))
+
+    flat = flatten_paths(read_json(spark, str(tmp_path), rename_variants=True))
+
+    spellings = flat.select("page__url", "page__url~2", "page~2")
+    assert_same_rows(spellings, [(1, 2, 3), (4, None, None)])
 
 
 def test_csv_options_are_passed_on(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -52,9 +53,9 @@ def test_a_refused_batch_leaves_the_table_as_it_was(spark, table):
         with pytest.raises(error):
             table.append(spark.sql(f"SELECT 1 AS fresh, {column}"))
     with pytest.raises(Exception, match="doesn't fit INTEGER"):
-        table.append(spark.range(2**31 - 4, 2**31 + 1))
+        table.append(spark.range(2**31 - 4, 2**31 + 1).withColumn("fresh", F.lit(1)))
     with pytest.raises(Exception, match="over 3 bytes"):
-        table.append(spark.sql("SELECT 'éé' AS text"), max_text_bytes=3)
+        table.append(spark.sql("SELECT 'éé' AS text, 1 AS fresh"), max_text_bytes=3)
 
     assert table.columns() == {"id": "INTEGER", "text": "VARCHAR(8192)"}
     assert_same_rows(table.read(), [(1, "a")])
@@ -85,6 +86,27 @@ def test_a_session_without_a_metastore_finds_its_tables_again(spark, tmp_path):
     assert_same_rows(opened().read(), [(1, None), (None, "x")])
 
 
+def test_a_rewrite_takes_effect_only_once_it_is_complete(spark, tmp_path):
+    def opened():
+        return CatalogWarehouse(spark, tmp_path, f"session_{uuid.uuid4().hex}").table("events")
+
+    def write_and_stop(folder: str) -> None:
+        table.read().limit(1).write.parquet(folder)
+        raise KeyboardInterrupt
+
+    table = opened()
+    table.append(spark.range(0, 6, 1, 6))
+    table.rewrite(partial(compact, table.read(), {"parity": F.col("id") % 2}))
+    assert len(table.read().inputFiles()) == 2
+    with pytest.raises(KeyboardInterrupt):
+        table.rewrite(write_and_stop)
+    table.append(spark.sql("SELECT 6L AS id, 'x' AS later"))
+
+    expected = [(number, "x" if number == 6 else None) for number in range(7)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(opened().read(), expected)
+
+
 def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tmp_path):
     def leave_behind(folder: Path) -> None:
         """Copy the stored rows to where a finished task's output waits for its job's commit."""
