@@ -11,7 +11,7 @@ from flatbed.operators.events import arrival_lags, mail_events, reading_events,
 from flatbed.operators.feed_rows import IS_BLANK
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import route
-from flatbed.operators.skew import with_group_totals, with_row_number
+from flatbed.operators.skew import lookup, with_group_totals, with_row_number
 from flatbed.sinks.journal import IS_LOAD
 from flatbed.sources.archive import Archive
 
@@ -65,8 +65,8 @@ def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     suspects = suspects.select("file_name").join(archive.files(), "file_name")
     suspects = storage.stage(suspects, "alike")
 
-    digests = lines.selectExpr("file_name", "line_no", "body").join(suspects, "file_name")
-    digests = digests.selectExpr("* EXCEPT (body)", "sha2(body, 256) AS digest")
+    suspect = lookup(lines, suspects, ["file_name"], F.col("line_no")).dropna(subset="landed_at")
+    digests = suspect.selectExpr("* EXCEPT (body)", "sha2(body, 256) AS digest")
     numbered = with_row_number(digests, "file_name", ["line_no"], "place")
     parts = [_exact_sum(f"conv(substr(placed, {start}, 15), 16, 10)") for start in (1, 16, 31)]
     contents = aggregate(
@@ -163,7 +163,8 @@ def event_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how many event times are parsed, missing, or sent but turned into null."""
     archive = Archive(spark, data_dir)
     site = site_events(archive.table("analytics_events"))
-    envelopes = archive.table("reader_envelopes").withColumn("events", F.array_compact("events"))
+    envelopes = archive.fields("reader_envelopes", "user_id", "events.openedAt")
+    envelopes = envelopes.withColumn("events", F.array_compact("events"))
     mail = mail_events(archive.table("email_events"))
     events = (
         site.selectExpr("feed", "keen.timestamp IS NULL AS missing", "event_time")

@@ -37,7 +37,7 @@ def author_section_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading events credited in full to each pair of one of their authors and sections."""
     events = (
         Archive(spark, data_dir)
-        .table("reader_envelopes")
+        .fields("reader_envelopes", "user_id", "events.activeSeconds", "events.meta")
         .selectExpr("user_id", "explode(events) AS event")
         .where("event IS NOT NULL")
         .selectExpr("user_id", "event.activeSeconds", "event.meta.*")

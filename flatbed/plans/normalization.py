@@ -85,19 +85,19 @@ def array_to_json_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_article_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading event's link next to the article id found in it."""
-    events = flatten_leaves(spark, data_dir).transform(transforms.ARTICLE_ID)
+    events = _event_field(spark, data_dir, "articleId").transform(transforms.ARTICLE_ID)
     return events.select("eventid", "articleid", "article_id")
 
 
 def extract_video_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading event's link next to the video id found in it."""
-    events = flatten_leaves(spark, data_dir).transform(transforms.VIDEO_ID)
+    events = _event_field(spark, data_dir, "articleId").transform(transforms.VIDEO_ID)
     return events.select("eventid", "articleid", "video_id")
 
 
 def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading event's opening time as it was sent and as it is understood."""
-    events = flatten_leaves(spark, data_dir).transform(transforms.OPENING_TIME)
+    events = _event_field(spark, data_dir, "openedAt").transform(transforms.OPENING_TIME)
     return events.select("eventid", "openedat", "timestamp")
 
 
@@ -120,6 +120,13 @@ def conform_to_target(spark: SparkSession, data_dir: str, table: str = "sendgrid
     return conform(normalize_email_events(spark, data_dir), lower_cased)
 
 
+def _event_field(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each reading event's id and one of its fields. No other is read."""
+    archive = Archive(spark, data_dir)
+    envelopes = archive.fields("reader_envelopes", "events.eventId", f"events.{name}")
+    return reshape.flatten_leaves(reshape.explode_array(envelopes, READER.unnest))
+
+
 def _analytics_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).table("analytics_events")
 

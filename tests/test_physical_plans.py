@@ -6,12 +6,12 @@ import re
 
 import pytest
 
-from flatbed import Archive, storage
+from flatbed import Archive, LandingFolder, storage
 from flatbed.functions.value_types import TEXT_TYPE
 from flatbed.loading.table_load import MAX_BROADCAST_BYTES, TableLoad, table_rows
 from flatbed.operators.feed_rows import FeedRows
 from flatbed.operators.validation import inspect_files
-from flatbed.plans import all_jobs, checks, engagement, normalization
+from flatbed.plans import all_jobs, checks, deliveries, engagement, normalization
 from flatbed.session import settings
 from tests.support.compare import physical_plan
 
@@ -50,6 +50,38 @@ def test_filters_and_nested_columns_reach_the_scan(spark, small_archive):
     assert not re.search("meta|scrollMarks|device", articles.partition("ReadSchema")[2])
 
 
+@pytest.mark.parametrize(
+    ("job", "wanted"),
+    [
+        (normalization.extract_article_id, {"eventId", "articleId"}),
+        (normalization.extract_video_id, {"eventId", "articleId"}),
+        (normalization.parse_iso_timestamp, {"eventId", "openedAt"}),
+        (deliveries.event_time_quality, {"openedAt"}),
+        (engagement.author_section_reads, {"activeSeconds", "meta"}),
+    ],
+)
+def test_only_the_needed_fields_of_reading_events_are_read(spark, small_archive, job, wanted):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        schemas = " ".join(re.findall("ReadSchema: .*", physical_plan(job(spark, small_archive))))
+    fields = "eventId|articleId|openedAt|activeSeconds|meta|scrollMarks"
+    assert set(re.findall(fields, schemas)) == wanted
+
+
+def test_csv_lines_never_leave_the_jvm(spark, small_archive):
+    archive = Archive(spark, small_archive)
+    feed = archive.feed_rows([each for each in archive.routes if not each.is_json])
+    assert not re.search("Exchange|Python|Arrow", physical_plan(feed.blocks))
+
+
+def test_files_are_chosen_before_they_are_read(spark, tmp_path):
+    (tmp_path / "a.json").write_text("{}")
+    listing = LandingFolder(spark, str(tmp_path)).listing()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(listing.scan(only=listing.files()))
+    above_reader, below = plan.split("MapInArrow")
+    assert "SortMergeJoin" in below and not re.search("Exchange|Join", above_reader)
+
+
 def test_a_large_file_is_split_when_verdicts_are_too_many_to_broadcast(spark, sample_archive):
     archive = Archive(spark, sample_archive)
     (route,) = [each for each in archive.routes if each.table_name == "ga"]
