@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatbed import storage
 from flatbed.session import Schema, local_table
 
+_DAY_FOLDERS = 1024
 _COMMITTED_PART = re.compile(r".*/batches-(\d+)-(\d+)-[0-9a-f]+(?=/_SUCCESS$)")
 
 
@@ -89,7 +90,8 @@ class BatchTable:
 class DailyTable:
     """An append-only table with a folder for each day of its ``time_column``.
 
-    It serves as a stream's unlimited memory: a batch looks only at the days that it touches.
+    It serves as a stream's unlimited memory: a batch looks only at the days that it touches. Days
+    that lie years apart share a folder, so stray times can't make for ever more folders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, time_column: str):
@@ -100,7 +102,8 @@ class DailyTable:
 
     def append(self, rows: DataFrame) -> None:
         # Rebalancing gives a quiet day one file and shares a busy day among tasks.
-        by_day = rows.selectExpr("*", f"to_date({self._time}) AS day").hint("rebalance", "day")
+        day = f"{_day_folder(f'to_date({self._time})')} AS day"
+        by_day = rows.selectExpr("*", day).hint("rebalance", "day")
         writer = by_day.write.mode("append").options(**storage.append_options())
         writer.partitionBy("day").parquet(self._folder)
 
@@ -108,16 +111,18 @@ class DailyTable:
         return self._read(storage.glob(self._spark, self._folder, "day=*"))
 
     def read_around(self, rows: DataFrame, seconds: int = 0) -> DataFrame:
-        """The stored days that come within ``seconds`` of a time in ``rows``. Null is a day too."""
+        """At least the rows of the days within ``seconds`` of a time in ``rows``, null included."""
         folders = storage.glob(self._spark, self._folder, "day=*")
         if not folders:
             return local_table(self._spark, [], self._schema)
         first, last = (f"to_date({self._time} {sign} INTERVAL {seconds} SECONDS)" for sign in "-+")
-        days = rows.selectExpr(f"explode_outer(sequence({first}, {last})) AS day").distinct()
-        # The calendar bounds the number of days.
-        names = days.selectExpr("coalesce(STRING(day), '__HIVE_DEFAULT_PARTITION__')").collect()
-        wanted = {name for (name,) in names}
+        days = rows.selectExpr(f"explode_outer(sequence({first}, {last})) AS day")
+        wanted = {str(day) for (day,) in days.selectExpr(_day_folder("day")).distinct().collect()}
         return self._read([folder for folder in folders if folder.rpartition("=")[2] in wanted])
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(storage.escape_glob, folders))
+
+
+def _day_folder(day: str) -> str:
+    return f"coalesce(pmod(unix_date({day}), {_DAY_FOLDERS}), {_DAY_FOLDERS})"
