@@ -213,10 +213,10 @@ class _Training:
         self, counts: np.ndarray, subwords: np.ndarray, subword_ids: np.ndarray
     ) -> tuple[Evidence, Evidence]:
         order, per_word = np.argsort(self.spelling.words), np.diff(self.spelling.bounds)
-        in_subwords = np.stack([np.bincount(subword_ids, np.repeat(row, per_word)) for row in counts])
+        in_subwords = [np.bincount(subword_ids, np.repeat(row, per_word)) for row in counts]
         return (
             Evidence.from_counts(self.spelling.words[order], counts[:, order]),
-            Evidence.from_counts(subwords, in_subwords),
+            Evidence.from_counts(subwords, np.stack(in_subwords)),
         )
 
 

@@ -21,7 +21,8 @@ def test_junk_is_told_from_prose_in_held_out_documents(spark, corpus):
 
     kept = drop_low_quality(docs, model, min_grade=1)
 
-    ids, held_out = by_id(kept), [row for row in table_rows(corpus, "labels") if row["doc_id"] > 600]
+    ids = by_id(kept)
+    held_out = [row for row in table_rows(corpus, "labels") if row["doc_id"] > 600]
     assert kept.columns == docs.columns
     assert np.mean([row["doc_id"] in ids for row in held_out if row["quality"]]) >= 0.98
     assert np.mean([row["doc_id"] in ids for row in held_out if not row["quality"]]) <= 0.1
