@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from tests.support.archives import write_archive, write_awkward_archive
 from tests.support.model import Model, model_of
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Spark jobs, and the first use of the Unicode tables, take longer than Hypothesis expects.
 settings.register_profile("spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
 settings.load_profile("spark")
@@ -16,8 +18,12 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, since no result may depend on the zone."""
-    session = (
+    """A session in a zone with clock changes, since no result may depend on the zone.
+
+    It starts in an empty folder, so that its workers can't import the library from the checkout.
+    Tests run many short jobs, for which the JVM's quick compiler alone is faster.
+    """
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
@@ -26,8 +32,12 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("spark-warehouse")))
-        .getOrCreate()
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
     )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("workers"))
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -149,6 +149,8 @@ AWKWARD_FILES = {
     "feeds/raw/inbox/again.csv": ["b", "a"],
     "feeds/raw/API/ga/unrouted.json": ['{"event_id":1}'],
 }
+# These land first: a stream would refuse them once an earlier batch had made narrower columns.
+_WIDEST_TYPES = (PUSH + "third.json", ADS + "deal.json")
 UNLISTED_FILES = {SITE + "gone.json": ['{"never_loaded":1,"bad name":1}', "junk"]}
 
 _PACKED = gzip.compress(b'{"event_id":1}\r\n')
@@ -290,7 +292,9 @@ def write_awkward_archive(folder: Path, like: str) -> str:
         rows = [make() for _ in range(count)]
         return rows + rows[:20]
 
-    def landing() -> datetime:
+    def landing(name: str) -> datetime:
+        if name in _WIDEST_TYPES:
+            return START
         hours = pick([0, 0, 6, 12, 24, 25, 144, 312])
         return START + timedelta(hours=hours, microseconds=pick([0, 0, 1, 59_500_000]))
 
@@ -303,7 +307,7 @@ def write_awkward_archive(folder: Path, like: str) -> str:
     return write_archive(
         folder,
         like,
-        landed_files=[{"file_name": name, "landed_at": landing()} for name in AWKWARD_FILES],
+        landed_files=[{"file_name": name, "landed_at": landing(name)} for name in AWKWARD_FILES],
         feed_lines=lines,
         failed_queue=queue + queue[:3],
         audit_events=with_repeats(audit_event, 700),
