@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from importlib import resources
-
 import duckdb
 import pytest
 
 from flatbed.llm import jobs
+from flatbed.llm.statements import sql_statement
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
 ROW_BY_ROW = [
@@ -26,19 +25,16 @@ ACROSS_ROWS = [
 ]
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [(jobs.host_quality_rules, "quality_measures"), (jobs.url_verdicts, "url_verdicts")],
-)
-def test_a_report_matches_its_sql(spark, corpus, job, statement):
+@pytest.mark.parametrize("job", [jobs.host_quality_rules, jobs.url_verdicts])
+def test_a_report_matches_its_sql(spark, corpus, job):
     with duckdb.connect() as database:
         for table in ("documents", "pages"):
             database.execute(f"CREATE VIEW {table} AS FROM '{corpus}/{table}.parquet'")
-        sql = resources.files("flatbed.llm").joinpath(f"sql/{statement}.sql").read_text()
-        expected = database.sql(sql).to_arrow_table()
+        expected = database.sql(sql_statement(job.__name__)).to_arrow_table()
 
-    actual = job(spark, corpus).toArrow().select(expected.schema.names)
+    actual = job(spark, corpus).toArrow()
 
+    assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, rows_of(expected))
 
