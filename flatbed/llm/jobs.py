@@ -24,6 +24,7 @@ from flatbed.llm.host_rules import judge_documents
 from flatbed.llm.language import identify_language, train_language_model
 from flatbed.llm.pii import with_pii_spans
 from flatbed.llm.simhash import group_near_duplicates
+from flatbed.llm.tokenizing import WordByWord
 from flatbed.llm.url_filter import ALLOW, BLOCK, judge_urls
 from flatbed.session import local_table
 
@@ -149,7 +150,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> ordinal_quality.Quality
 def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces that are ready to pack, with a checksum of each one's ids."""
     tokenizer = Tokenizer.from_file(_tokenizer_file(tokenizer_dir, PACKING_TOKENIZER))
-    pieces = packing.cut_into_pieces(docs, tokenizer, END_OF_DOCUMENT, by_word=True)
+    pieces = packing.cut_into_pieces(docs, WordByWord(tokenizer), END_OF_DOCUMENT)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
 

@@ -11,27 +11,22 @@ import struct
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from flatbed import storage
 from flatbed.functions.sql_text import column
 from flatbed.llm.kernels import text_of, with_results
 from flatbed.llm.packing_plan import Pattern, plan_sequences
 from flatbed.llm.ragged import binary_array, bounds_of, list_array, ranges
-from flatbed.llm.words import TokenCache, join_token_ids, split_words
+from flatbed.llm.tokenizing import Tokenize
 from flatbed.session import local_table
 
 WINDOW = 4096
 
-_WORDS_PER_CALL = 1000
-_SPACING_PROBE = "It's  a\tline,\n\nof 12 words - or\r\nso. "
-
 # Pieces of one length are numbered in runs. The table of all runs is broadcast, so it is bounded.
 _MAX_RUNS = 100_000
 _MIN_RUN_PIECES = 256
@@ -39,11 +34,10 @@ _MIN_RUN_PIECES = 256
 
 def cut_into_pieces(
     docs: DataFrame,
-    tokenizer: Tokenizer,
+    tokenize: Tokenize,
     end_id: int,
     window: int = WINDOW,
     *,
-    by_word: bool = False,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -51,19 +45,7 @@ def cut_into_pieces(
 
     A document is its ids followed by ``end_id``, so a null or empty text has one token. Only a
     document longer than the window is cut: into whole windows and a rest.
-
-    Set ``by_word`` for a tokenizer that discards white space. Each distinct word is then tokenized
-    once, which gives the same ids several times as fast.
     """
-    if by_word and _encode_texts(tokenizer, [_SPACING_PROBE]) != [
-        b"".join(_encode_words(tokenizer, _SPACING_PROBE.split()))
-    ]:
-        raise ValueError("by_word needs a tokenizer that discards white space")
-    if by_word:
-        tokenize = partial(_tokenize_by_word, TokenCache(partial(_encode_words, tokenizer)))
-    else:
-        tokenize = partial(_tokenize_whole, tokenizer)
-
     narrow = docs.select(column(id_column), column(text)).toDF("doc_id", "text")
     schema = "doc_tokens bigint, pieces array<binary>"
     cut = with_results(narrow, text_of("text"), partial(_cut, tokenize, end_id, window), schema)
@@ -153,36 +135,10 @@ def _number_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFr
     )
 
 
-def _cut(tokenize, end_id: int, window: int, texts: pa.Array) -> list:
+def _cut(tokenize: Tokenize, end_id: int, window: int, texts: pa.Array) -> list:
     ids, bounds = tokenize(texts)
     ids, counts = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     pieces = -(-counts // window)
     starts = np.repeat(bounds_of(counts)[:-1], pieces) + window * ranges(0, pieces)
     values = binary_array(ids, 4 * np.r_[starts, len(ids)]).cast(pa.binary())
     return [counts, list_array(values, bounds_of(pieces))]
-
-
-def _tokenize_by_word(cache: TokenCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    return join_token_ids(words, cache.get(words.vocabulary.to_numpy(zero_copy_only=False)))
-
-
-def _tokenize_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    encoded = _encode_texts(tokenizer, texts.to_pylist())
-    return np.frombuffer(b"".join(encoded), "<i4"), bounds_of([len(ids) // 4 for ids in encoded])
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
-    return [np.array(encoding.ids, "<i4").tobytes() for encoding in encodings]
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<i4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-    return encoded

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -43,6 +44,12 @@ class Words:
         ids = self.ids[ranges(self.bounds[texts], counts)]
         return Words(self.vocabulary, ids, bounds_of(counts))
 
+    def refined(self, parts: Words) -> Words:
+        """Replace each word by its parts. ``parts`` has a text for each word of the vocabulary."""
+        counts = parts.counts[self.ids]
+        ids = parts.ids[ranges(parts.bounds[self.ids], counts)]
+        return Words(parts.vocabulary, ids, bounds_of(counts)[self.bounds])
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split at spaces and at the control characters from tab to carriage return."""
@@ -53,10 +60,7 @@ def split_terms(texts: pa.Array, separators: str) -> Words:
     """Like :func:`split_words`, but in lower case, and split at the pattern ``separators`` too."""
     words = split_words(texts)
     cleaned = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), separators, " ")
-    terms = split_words(cleaned)
-    counts = terms.counts[words.ids]
-    ids = terms.ids[ranges(terms.bounds[words.ids], counts)]
-    return Words(terms.vocabulary, ids, bounds_of(counts)[words.bounds])
+    return words.refined(split_words(cleaned))
 
 
 def subword_hashes(vocabulary: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +84,7 @@ def subword_hashes(vocabulary: pa.Array, sizes: range) -> tuple[np.ndarray, np.n
 class TokenCache:
     """Remembers the token ids of words, and starts afresh once it holds ``capacity`` of them.
 
-    ``encode`` turns words into their ids, each word's as little-endian 32-bit integers.
+    ``encode`` turns words into their ids, each word's as :func:`pack_ids` gives them.
     """
 
     def __init__(self, encode: Callable[[list], Sequence[bytes]], capacity: int = 500_000):
@@ -96,6 +100,10 @@ class TokenCache:
         return [known[word] for word in words]
 
 
+def pack_ids(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 def join_token_ids(words: Words, encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of whole texts and their bounds, given those of each distinct word."""
     data, bounds = raw_bytes(pa.array(encoded, pa.large_binary()).take(words.ids))
