@@ -172,9 +172,9 @@ class CustomLoad:
 
     def _plan(self, inputs: DataFrame, shape: Row) -> tuple[DataFrame | None, Exception | None]:
         """The output for these inputs, or else the error that a transform raised at once."""
-        batch, refusals = self._parse(inputs, json.loads(shape.fields)), []
-        token = _refusals.set(refusals)
+        token = _refusals.set(refusals := [])
         try:
+            batch = self._parse(inputs, json.loads(shape.fields))
             if self._route.file_by_file:
                 batch = apply_transforms(batch.drop(SOURCE_FILE), self._route.functions)
                 batch = batch.withColumn(SOURCE_FILE, F.lit(shape.file_name))

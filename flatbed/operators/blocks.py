@@ -48,9 +48,9 @@ CHUNK_TYPE = """struct<column_name: string, paths: array<string>, first_rows: ar
     kinds: smallint, value_count: int, max_bytes: int, digits: int,
     texts: array<string>, value_kinds: array<smallint>, surplus_rows: array<int>>"""
 
-#: How much of a chunk is wanted: nothing, only its sums, its texts too, or its texts with even the
-#: longest numbers in full (see :func:`~flatbed.functions.json_values.text_of`).
-NOTHING, SUMS, TEXTS, FULL_TEXTS = range(4)
+#: How much of a chunk is wanted: nothing, only its sums, or its texts too. Numbers of thousands of
+#: zeros are written in full (see :func:`text_of`) only on request: within arrays, or everywhere.
+NOTHING, SUMS, TEXTS, FULL_ARRAYS, FULL_TEXTS = range(5)
 
 #: One of these for all chunks, or a function from a block's last key and a column name to one.
 Detail = int | Callable[[str, str], int]
@@ -122,15 +122,17 @@ def count_fields(
     keys: Sequence[str],
     spell: Callable[[tuple], str] | None = None,
     classify: Callable[[object], int] = kind_of,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Per block and ``field_path``, the ``kinds`` and ``value_count`` of its non-null values.
 
     Objects and arrays count as values, and so does all that is inside arrays. A path has its keys
     joined with ``/``, and ``[]`` for each step into the elements of an array. ``spell`` may write
-    paths another way: it gets their keys, with None for such a step.
+    paths another way: it gets their keys, with None for such a step. Paths longer than
+    ``max_depth``, if that is given, are left out.
     """
     fields = "fields array<struct<field_path: string, kinds: bigint, value_count: bigint>>"
-    count = partial(_count, spell or _with_slashes, classify)
+    count = partial(_count, spell or _with_slashes, classify, max_depth)
     return _map_lines(lines, keys, keys, [], count, fields).selectExpr(*keys, "inline(fields)")
 
 
@@ -241,24 +243,25 @@ def _leaves(rows: list[dict]) -> Iterator[tuple[KeyPath, list, set[type]]]:
 
 
 def _chunk(name: str, path: str, values: list, types: set[type], wanted: int) -> _Chunk:
-    count, first_row, only = len(values) - values.count(None), 0, len(types) == 1 and types.pop()
+    count, first_row = len(values) - values.count(None), 0
     while values[first_row] is None:
         first_row += 1
     if wanted == SUMS:
-        values = _extremes([each for each in values if each is not None], only)
-    if only is str:
+        values = _extremes([each for each in values if each is not None], types)
+    if types == {str}:
         texts, kinds = values, [STRING] * len(values)
     else:
-        texts = [None if each is None else text_of(each, wanted == FULL_TEXTS) for each in values]
+        in_full = wanted >= (FULL_ARRAYS if list in types else FULL_TEXTS)
+        texts = [None if each is None else text_of(each, in_full) for each in values]
         kinds = [0 if each is None else kind_of(each) for each in values]
     return _Chunk(name, [path], [first_row], count, texts, kinds, whole=wanted != SUMS)
 
 
-def _extremes(values: list, only: type | bool) -> list:
+def _extremes(values: list, types: set[type]) -> list:
     """Those of the values that decide the type and width of all."""
-    if only is int or only is bool:
+    if types in ({int}, {bool}):
         return [min(values), max(values)]
-    return [max(values, key=len)] if only is str and "".join(values).isascii() else values
+    return [max(values, key=len)] if types == {str} and "".join(values).isascii() else values
 
 
 def _merged(colliding: list[_Chunk]) -> _Chunk:
@@ -319,7 +322,7 @@ def _as_arrow(chunks: list[_Chunk]) -> pa.Array:
 
 
 def _count(
-    spell: Callable, classify: Callable, keys: list[str], lines: pa.RecordBatch
+    spell: Callable, classify: Callable, max_depth: int | None, keys: list, lines: pa.RecordBatch
 ) -> pa.RecordBatch:
     starts, field_counts, paths, measures = [], [], [], []
     for start, _, block in _read_blocks(lines, keys):
@@ -337,7 +340,7 @@ def _count(
                 if present := [value for value in found if value is not None]:
                     paths.append(spell((*path, key)))
                     measures.append((sum(set(map(classify, present))), len(present)))
-                    if not {dict, list}.isdisjoint(map(type, present)):
+                    if len(path) + 1 != max_depth and {dict, list} & set(map(type, present)):
                         containers.append(((*path, key), present))
         starts.append(start)
         field_counts.append(len(paths) - before)

@@ -9,7 +9,7 @@ combined map-side, and a file of any size spreads over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +22,14 @@ from flatbed.functions import value_types as kinds
 from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
 from flatbed.functions.csv_lines import csv_fields
 from flatbed.functions.sql_text import is_one_of, literal
-from flatbed.operators.blocks import CHUNK_TYPE, NOTHING, TEXTS, decode_blocks, rows_as_blocks
+from flatbed.operators.blocks import (
+    CHUNK_TYPE,
+    NOTHING,
+    TEXTS,
+    Detail,
+    decode_blocks,
+    rows_as_blocks,
+)
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import PAIR, Route, is_bound_for, is_routed, route
 from flatbed.operators.transforms import Derived, FeedRules
@@ -72,14 +79,13 @@ class FeedRows:
         cls,
         lines: DataFrame,
         routes: Sequence[Route],
-        detail: int = TEXTS,
-        unwanted: Mapping[str, Collection[str]] | None = None,
+        detail: Detail = TEXTS,
         numbered: bool = False,
     ) -> FeedRows:
         """Route and transform lines: ``file_name``, ``line_no`` and ``body``.
 
-        For ``detail`` and ``numbered``, see :func:`decode_blocks`. ``unwanted`` names, by table,
-        the columns that needn't be decoded at all.
+        For ``detail`` and ``numbered``, see :func:`decode_blocks`. A function that chooses the
+        detail gets a table's and a column's name.
         """
 
         def lines_of(some: list[Route]) -> DataFrame:
@@ -90,7 +96,7 @@ class FeedRows:
         csv_routes = [each for each in routes if not each.is_json]
         parts = [_csv_blocks(lines_of(csv_routes), numbered)] if csv_routes else []
         if json_routes or not parts:
-            wanted = _wanted_detail(json_routes, detail, unwanted or {})
+            wanted = _wanted_detail(json_routes, detail)
             parts.append(_json_blocks(lines_of(json_routes), json_routes, wanted, numbered))
         return cls(reduce(DataFrame.unionByName, reversed(parts)), routes)
 
@@ -197,18 +203,15 @@ def _by_rules(
     return f"(CASE {' '.join(cases)} ELSE {otherwise} END)" if cases else otherwise
 
 
-def _wanted_detail(
-    routes: Sequence[Route], detail: int, unwanted: Mapping[str, Collection[str]]
-) -> Callable[[str, str], int]:
-    """How much to decode of a table's column. Derived columns need the texts of their sources."""
-    special = {(table, name.lower()): NOTHING for table in unwanted for name in unwanted[table]}
-    for each in routes:
-        special |= {(each.name, made.source): max(detail, TEXTS) for made in each.rules.derived}
-    return lambda table, name: special.get((table, name), detail)
+def _wanted_detail(routes: Sequence[Route], detail: Detail) -> Detail:
+    """The given detail, raised to the texts that derived columns need of their sources."""
+    least = {(each.name, made.source): TEXTS for each in routes for made in each.rules.derived}
+    chosen = detail if callable(detail) else lambda *_: detail
+    return lambda *column: max(chosen(*column), least.get(column, NOTHING))
 
 
 def _json_blocks(
-    lines: DataFrame, routes: Sequence[Route], detail: Callable, numbered: bool
+    lines: DataFrame, routes: Sequence[Route], detail: Detail, numbered: bool
 ) -> DataFrame:
     unnest = _by_rules(routes, lambda rules: literal(rules.unnest) if rules.unnest else None)
     blocks = decode_blocks(lines, _BLOCK_KEYS, unnest, detail=detail, numbered=numbered)

@@ -38,7 +38,7 @@ def infer_fields(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     A field is a string, holding JSON text, if no other type takes all its values exactly.
     """
     return aggregate(
-        count_fields(lines, keys, json.dumps, _exact_kind),
+        count_fields(lines, keys, json.dumps, _exact_kind, _DEEPEST_TYPE),
         [*keys, "field_path"],
         "bit_or(kinds) AS kinds",
         "sum(value_count) AS value_count",
@@ -67,7 +67,8 @@ def schema_of(fields: Iterable[tuple[str, str]]) -> T.StructType:
         inner = {key: type_at((*path, key), each) for key, each in members[path].items()}
         if field_type == "array":
             return T.ArrayType(inner.get(None, T.StringType()))
-        return T.StructType([T.StructField(*member) for member in inner.items()])
+        filled = [member for member in inner.items() if member[1] != T.StructType()]
+        return T.StructType([T.StructField(*member) for member in filled])
 
     return type_at((), "struct")
 

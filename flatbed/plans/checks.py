@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatbed import storage
 from flatbed.functions import value_types as kinds
 from flatbed.functions.sql_text import is_one_of, literal
-from flatbed.operators.blocks import FULL_TEXTS, SUMS, is_record
+from flatbed.operators.blocks import FULL_ARRAYS, FULL_TEXTS, NOTHING, SUMS, is_record
 from flatbed.operators.faults import explain_defects
 from flatbed.operators.feed_rows import IS_BLANK
 from flatbed.operators.grouping import aggregate, top_per_group
@@ -111,7 +111,14 @@ def detect_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, how many values the existing column can't hold, and one of them."""
     archive = Archive(spark, data_dir)
-    feed = archive.feed_rows(detail=FULL_TEXTS)
+    # Only values that a column can refuse may have to be shown.
+    by_type = {kinds.TEXT_TYPE: NOTHING, "DOUBLE PRECISION": FULL_ARRAYS}
+    details = {
+        (table, name.lower()): by_type.get(sql_type, FULL_TEXTS)
+        for table, columns in archive.catalog.items()
+        for name, sql_type in columns.items()
+    }
+    feed = archive.feed_rows(detail=lambda *column: details.get(column, NOTHING))
     chunks = feed.narrowed(with_catalog_types(feed.chunks(), archive.catalog), type_conflict())
     is_bad = type_conflict("value_kinds[place]", kinds.digits_of("text"))
     columns = feed.columns(
@@ -137,7 +144,7 @@ def enforce_string_width(
     sizes = f"""transform(texts, (text, place) ->
         IF((value_kinds[place] & {is_text}) <> 0, octet_length(text), NULL))"""
     # A chunk's own summary usually answers both questions without a look at its values.
-    columns = archive.feed_rows(detail=FULL_TEXTS).columns(
+    columns = archive.feed_rows(detail=FULL_ARRAYS).columns(
         f"""max(CASE WHEN {kinds.only(is_text)} THEN max_bytes
                      WHEN {kinds.some(is_text)} THEN array_max({sizes}) END) AS bytes""",
         f"""sum(IF(max_bytes > {max_bytes}, size(filter({sizes}, size -> size > {max_bytes})), 0))
@@ -157,8 +164,11 @@ def sample_illegal_columns(spark: SparkSession, data_dir: str, samples: int = 20
     """The first few values of each column whose name isn't a plain SQL identifier."""
     archive = Archive(spark, data_dir)
     # Columns whose fate depends on their file all have plain names, so no file needs summing up.
-    chunks = archive.feed_rows(detail=FULL_TEXTS).chunks()
-    illegal = archive.landed(chunks.where(f"column_name NOT RLIKE {_PLAIN_IDENTIFIER}"))
+    feed = archive.feed_rows(
+        archive.json_routes,
+        detail=lambda _, name: NOTHING if name.isascii() and name.isidentifier() else FULL_TEXTS,
+    )
+    illegal = archive.landed(feed.chunks().where(f"column_name NOT RLIKE {_PLAIN_IDENTIFIER}"))
     values = illegal.selectExpr("*", "explode(array_compact(texts)) AS value_text")
     first = top_per_group(values, ["table_name", "column_name"], "value_text", samples, "sample_no")
     return first.select("table_name", "column_name", "sample_no", "value_text")

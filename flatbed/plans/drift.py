@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.functions.value_types import NARROWEST_TYPE
-from flatbed.operators.blocks import FULL_TEXTS, SUMS
+from flatbed.operators.blocks import FULL_TEXTS, NOTHING, SUMS, Detail
 from flatbed.operators.feed_rows import IS_EMPTY_TEXT
 from flatbed.operators.grouping import aggregate, top_per_group
 from flatbed.operators.routing import PAIR
 from flatbed.operators.skew import with_previous, with_row_number
-from flatbed.operators.validation import is_new_column, type_conflict, with_catalog_types
+from flatbed.operators.validation import Catalog, is_new_column, type_conflict, with_catalog_types
 from flatbed.session import local_table
 from flatbed.sources.archive import Archive
 
@@ -22,7 +22,7 @@ _COLUMN = ["table_name", "column_name"]
 def detect_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the columns that its existing table lacks, with the type that each would get."""
     archive = Archive(spark, data_dir)
-    feed = archive.feed_rows(detail=SUMS, unwanted=archive.catalog)
+    feed = archive.feed_rows(detail=_only_new(archive.catalog, SUMS))
     is_new = is_new_column(archive.catalog)
     columns = feed.columns(chunks=feed.chunks(is_new)).where(is_new)
     return archive.landed(columns).select(*PAIR, "column_name", "sql_type", "value_count")
@@ -32,7 +32,7 @@ def profile_new_columns(spark: SparkSession, data_dir: str, top: int = 20) -> Da
     """The most frequent values of each new column, over the rows of the files that have it."""
     archive = Archive(spark, data_dir)
     is_new = is_new_column(archive.catalog)
-    feed = archive.feed_rows(landed_only=True, detail=FULL_TEXTS, unwanted=archive.catalog)
+    feed = archive.feed_rows(landed_only=True, detail=_only_new(archive.catalog, FULL_TEXTS))
     profile = feed.profile(is_new)
     sent = profile.values.where(is_new).selectExpr(*_COLUMN, "text", "value_count AS rows")
     gaps = profile.fields.where(f"kept AND {is_new}").selectExpr(
@@ -196,3 +196,9 @@ def suggest_column_renames(
 
 def _file_columns(archive: Archive) -> DataFrame:
     return archive.feed_rows(detail=SUMS).columns()
+
+
+def _only_new(catalog: Catalog, detail: int) -> Detail:
+    """Decode just the columns that an existing table lacks."""
+    known = {table: set(map(str.lower, columns)) for table, columns in catalog.items()}
+    return lambda table, name: detail if table in known and name not in known[table] else NOTHING

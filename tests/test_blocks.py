@@ -116,5 +116,8 @@ def test_a_number_too_long_to_write_is_too_wide_but_not_malformed(spark, small_a
     defects = checks.validate_landed_files(spark, archive)
     assert_same_rows(defects, [(name, "ga", "too_wide") for name in too_wide])
     assert checks.quarantine_malformed_lines(spark, archive).isEmpty()
+    assert checks.detect_type_conflicts(spark, archive).isEmpty()
+    widths = checks.enforce_string_width(spark, archive).where("column_name = 'a'")
+    assert_same_rows(widths.select("max_bytes"), [(len(HOSTILE["large"][2]),)])
     with pytest.raises(Exception, match=f"1e999999999 is too long.*{SITE}vast.*-260000"):
         profiles.flatten_json_records(spark, archive).collect()
