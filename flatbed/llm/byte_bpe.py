@@ -3,12 +3,13 @@
 Text is split into pre-tokens by a pattern. A minimal perfect hash resolves those that are whole
 entries of the vocabulary. The rest are merged pair by pair, with a heap over a linked list of
 their bytes, which takes n log n steps however long a pre-token is.
+
+What counts as a letter or number follows the Unicode version of the ``regex`` package.
 """
 
 from __future__ import annotations
 
 import base64
-import struct
 from collections.abc import Mapping, Sequence
 from functools import partial
 from heapq import heapify, heappop, heappush
@@ -24,7 +25,7 @@ from flatbed.functions.sql_text import column
 from flatbed.llm.kernels import text_of, with_results
 from flatbed.llm.perfect_hash import PerfectHash
 from flatbed.llm.ragged import binary_array, bounds_of, list_array, raw_bytes
-from flatbed.llm.words import TokenCache, Words, join_token_ids
+from flatbed.llm.words import TokenCache, Words, join_token_ids, pack_ids
 
 #: The pre-tokens of GPT-2 and of the vocabularies derived from it.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -53,13 +54,21 @@ def decode(rows: DataFrame, ranks: Ranks, token_ids: str = "token_ids") -> DataF
 
     A null array gives no bytes. A null or unknown id gives those of U+FFFD.
     """
-    tokens = [_UNKNOWN_TOKEN] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        tokens[rank] = token
     ids = F.coalesce(column(token_ids), F.array().cast("array<int>"))
-    return with_results(
-        rows, ids, partial(_decode, pa.array(tokens, pa.large_binary())), "decoded binary"
-    )
+    return with_results(rows, ids, Decoder(ranks), "decoded binary")
+
+
+def round_trip(
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder(texts)
+        return [ids, *decoder(ids)]
+
+    return with_results(docs, text_of(text), both, "token_ids array<int>, decoded binary")
 
 
 class Encoder:
@@ -72,7 +81,7 @@ class Encoder:
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
         self._tokens = PerfectHash(ranks)
-        self._id_by_slot = np.array([_pack([ranks[key]]) for key in self._tokens.keys], object)
+        self._id_by_slot = np.array([pack_ids([ranks[key]]) for key in self._tokens.keys], object)
         self._merged = TokenCache(partial(_merge_all, dict(ranks)))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
@@ -87,6 +96,22 @@ class Encoder:
         return [list_array(*join_token_ids(pre_tokens, encoded))]
 
 
+class Decoder:
+    """Turns arrays of token ids into bytes."""
+
+    def __init__(self, ranks: Ranks):
+        tokens = [_UNKNOWN_TOKEN] * (max(ranks.values()) + 2)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self._tokens = pa.array(tokens, pa.large_binary())
+
+    def __call__(self, lists: pa.ListArray) -> list[pa.Array]:
+        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        known = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, bounds = raw_bytes(self._tokens.take(known))
+        return [binary_array(data, bounds[bounds_of(pc.list_value_length(lists).to_numpy())])]
+
+
 def merge_bytes(piece: bytes, ranks: Ranks) -> list[int]:
     """Merge the adjacent pair of lowest rank, the leftmost of equals, until no pair has a rank.
 
@@ -114,14 +139,4 @@ def merge_bytes(piece: bytes, ranks: Ranks) -> list[int]:
 
 
 def _merge_all(ranks: Ranks, pieces: Sequence[bytes]) -> list[bytes]:
-    return [_pack(merge_bytes(piece, ranks)) for piece in pieces]
-
-
-def _pack(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)
-
-
-def _decode(tokens: pa.Array, lists: pa.ListArray) -> list[pa.Array]:
-    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
-    data, bounds = raw_bytes(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-    return [binary_array(data, bounds[bounds_of(pc.list_value_length(lists).to_numpy())])]
+    return [pack_ids(merge_bytes(piece, ranks)) for piece in pieces]

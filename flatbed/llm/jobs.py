@@ -119,8 +119,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each document with byte-level BPE, decode the ids again, and digest both."""
     ranks = byte_bpe.read_ranks(_tokenizer_file(tokenizer_dir, BYTE_BPE_RANKS))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).selectExpr(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
