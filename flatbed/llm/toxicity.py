@@ -147,7 +147,8 @@ class _Training:
         self.folds = np.argsort(np.concatenate(self.texts_by_label)) % _FOLDS
 
         counts = self._count_texts()
-        subwords = np.unique(self.spelling.subwords, return_inverse=True)
+        numbered = pa.array(self.spelling.subwords).dictionary_encode()
+        subwords = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
         everywhere = counts.sum(axis=0)
         self.evidence_by_fold = np.stack(
             [_weigh(self._evidence(everywhere - own, *subwords), self.spelling) for own in counts]
@@ -212,10 +213,10 @@ class _Training:
     def _evidence(
         self, counts: np.ndarray, subwords: np.ndarray, subword_ids: np.ndarray
     ) -> tuple[Evidence, Evidence]:
-        order, per_word = np.argsort(self.spelling.words), np.diff(self.spelling.bounds)
+        per_word = np.diff(self.spelling.bounds)
         in_subwords = [np.bincount(subword_ids, np.repeat(row, per_word)) for row in counts]
         return (
-            Evidence.from_counts(self.spelling.words[order], counts[:, order]),
+            Evidence.from_counts(self.spelling.words, counts),
             Evidence.from_counts(subwords, np.stack(in_subwords)),
         )
 

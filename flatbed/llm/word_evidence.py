@@ -32,7 +32,8 @@ class Evidence:
         telling = np.array([1 - _TELLING_SHARE, _TELLING_SHARE])
         log_odds = np.log(telling * totals.sum() / totals) @ counts + np.log(_PRIOR_ODDS)
         probabilities = sigmoid(log_odds).astype(np.float32)
-        notable = probabilities > _NEGLIGIBLE
+        notable = np.flatnonzero(probabilities > _NEGLIGIBLE)
+        notable = notable[np.argsort(hashes[notable])]
         return cls(hashes[notable], probabilities[notable])
 
     def of(self, hashes: np.ndarray) -> np.ndarray:

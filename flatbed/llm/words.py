@@ -11,7 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from flatbed.llm.hashing import scramble
-from flatbed.llm.ragged import bounds_of, owners_of, ranges, raw_bytes
+from flatbed.llm.ragged import bounds_of, owners_of, portions, ranges, raw_bytes
+
+_CHARACTERS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -65,20 +67,26 @@ def split_terms(texts: pa.Array, separators: str) -> Words:
 
 def subword_hashes(vocabulary: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndarray]:
     """Hash each word's character n-grams, with a mark at both ends. Returns hashes and bounds."""
-    marked = "".join(f"<{word}>" for word in vocabulary.to_numpy(zero_copy_only=False))
     lengths = pc.utf8_length(vocabulary).to_numpy() + 2
-    total, word_bounds = len(marked), bounds_of(lengths)
-    characters = np.frombuffer((marked + " " * sizes[-1]).encode("utf-32-le"), "<u4")
-
+    bounds = bounds_of(sum(np.maximum(lengths - size + 1, 0) for size in sizes))
+    hashes = np.empty(bounds[-1], np.uint64)
+    for some in portions(lengths, _CHARACTERS_AT_ONCE):
+        marked = "<" + "><".join(vocabulary[some].to_numpy(zero_copy_only=False)) + ">"
+        hashes[bounds[some.start] : bounds[some.stop]] = _hash_runs(marked, lengths[some], sizes)
+    return hashes, bounds
+
+
+def _hash_runs(joined: str, lengths: np.ndarray, sizes: range) -> np.ndarray:
+    """Hash all runs of these sizes that stay within one of the joined strings."""
+    total = len(joined)
+    characters = np.frombuffer((joined + " " * sizes[-1]).encode("utf-32-le"), "<u4")
     hashes, running = np.empty((total, len(sizes)), np.uint64), np.zeros(total, np.uint64)
     for size in range(1, sizes[-1] + 1):
         running = scramble(running + characters[size - 1 : size - 1 + total])
         if size in sizes:
             hashes[:, sizes.index(size)] = running
-
-    room = np.repeat(word_bounds[1:], lengths) - np.arange(total)
-    fitting = np.searchsorted(sizes, room, "right")
-    return hashes[room[:, None] >= np.array(sizes)], bounds_of(fitting)[word_bounds]
+    room = np.repeat(np.cumsum(lengths), lengths) - np.arange(total)
+    return hashes[room[:, None] >= np.array(sizes)]
 
 
 class TokenCache:
