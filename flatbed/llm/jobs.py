@@ -26,7 +26,7 @@ from flatbed.llm.pii import with_pii_spans
 from flatbed.llm.simhash import group_near_duplicates
 from flatbed.llm.tokenizing import WordByWord
 from flatbed.llm.url_filter import ALLOW, BLOCK, judge_urls
-from flatbed.session import local_table
+from flatbed.session import input_bytes, local_table
 
 #: Host, path and verdict of the rules by which pages are judged.
 URL_RULES = (
@@ -50,21 +50,21 @@ BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every document against the quality rules, and judge its source by all its documents."""
-    return judge_documents(read_table(spark, data_dir, "documents"))
+    return judge_documents(_documents(spark, data_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints are within four bits of each other."""
-    grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    grouped = group_near_duplicates(_documents(spark, data_dir))
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, with a quarter of the documents held out of training."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
-    model = train_language_model(docs.where("NOT held_out"))
-    predicted = identify_language(docs, model)
-    return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+    held_out = _in_fold(2, of=4)
+    model = train_language_model(read_table(spark, data_dir, "documents").where(~held_out))
+    predicted = identify_language(_documents(spark, data_dir), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, with a third of the labels held out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    model = toxicity.train_toxicity_model(docs, labels)
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), model)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -98,7 +99,7 @@ def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return with_pii_spans(read_table(spark, data_dir, "documents")).select(
+    return with_pii_spans(_documents(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_PII],
         F.sha2(as_text(of_kinds(*COUNTED_PII)), 256).alias("base_sha256"),
@@ -110,7 +111,7 @@ def packing_layout(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and say where each piece lies."""
-    pieces = tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = tokenized_pieces(_documents(spark, data_dir), tokenizer_dir)
     return packing.pack_pieces(pieces.drop("token_ids"))
 
 
@@ -119,7 +120,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each document with byte-level BPE, decode the ids again, and digest both."""
     ranks = byte_bpe.read_ranks(_tokenizer_file(tokenizer_dir, BYTE_BPE_RANKS))
-    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).selectExpr(
+    return byte_bpe.round_trip(_documents(spark, data_dir), ranks).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
@@ -129,7 +130,7 @@ def bpe_round_trip(
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each document, and keep it if it is more likely than not to be better than junk."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     graded = ordinal_quality.grade_quality(docs, quality_model(spark, data_dir), WELL_FORMED)
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 
@@ -154,6 +155,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents. A corpus of one small file is shared out, as one task would read it all."""
+    docs = read_table(spark, data_dir, "documents")
+    megabytes = input_bytes(docs) >> 20
+    if 2 <= megabytes <= 128 and len(docs.inputFiles()) == 1:
+        return docs.repartition(min(megabytes, spark.sparkContext.defaultParallelism), "doc_id")
+    return docs
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
