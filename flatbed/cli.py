@@ -16,7 +16,7 @@ from flatbed.loading.snapshot import write_snapshot
 from flatbed.operators.grouping import aggregate
 from flatbed.operators.routing import Route
 from flatbed.plans import all_jobs
-from flatbed.session import collect_metadata
+from flatbed.session import RECOMMENDED_SETTINGS, collect_metadata
 from flatbed.sinks.catalog import CatalogWarehouse
 from flatbed.sinks.jdbc import JdbcWarehouse
 from flatbed.sinks.journal import Journal
@@ -163,7 +163,7 @@ def _open(config: Mapping) -> tuple[Loader, LandingFolder]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.getOrCreate()
+    return SparkSession.builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def _read_json(path: str) -> dict:

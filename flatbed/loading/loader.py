@@ -157,7 +157,8 @@ class Loader:
         run, loads = self._open_run(_verdicts(findings, catalog), room)
 
         def keep_details() -> None:
-            faults = staging.faults(run.verdicts.where("error IS NOT NULL"), catalog, limits)
+            size = sum(load.failed_name_bytes for load in loads.values())
+            faults = staging.faults(run.verdicts.where("error IS NOT NULL"), size, catalog, limits)
             self.journal.keep_details(faults.selectExpr(f"{self._now()} AS logged_at", "*"))
 
         writes, has_failures = _Writes(), any(load.failed_files for load in loads.values())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatbed import storage
 from flatbed.functions.sql_text import literal
 from flatbed.loading.custom import CustomLoad
-from flatbed.loading.table_load import BLOCK_WRITE_OPTIONS
+from flatbed.loading.table_load import BLOCK_WRITE_OPTIONS, may_broadcast
 from flatbed.operators.faults import explain_defects
 from flatbed.operators.feed_rows import FeedRows
 from flatbed.operators.routing import Route, is_routed
@@ -63,10 +63,16 @@ class StagingArea:
         types = set().union(*[self._custom[each.name].declared_types[column] for each in routes])
         return types.pop() if len(types) == 1 else None
 
-    def faults(self, files: DataFrame, catalog: Catalog, limits: Mapping[str, Limits]) -> DataFrame:
-        """What to repair in these files. See :func:`explain_defects`."""
-        feed = self.feed()
-        chosen = FeedRows(of_files(feed.blocks, files, "row_lines"), feed.routes)
+    def faults(
+        self, files: DataFrame, name_bytes: int, catalog: Catalog, limits: Mapping[str, Limits]
+    ) -> DataFrame:
+        """What to repair in files whose names take ``name_bytes``. See :func:`explain_defects`."""
+        feed, names = self.feed(), files.select("file_name")
+        if may_broadcast(name_bytes):
+            blocks = feed.blocks.join(names.hint("broadcast"), "file_name", "left_semi")
+        else:
+            blocks = of_files(feed.blocks, names, "row_lines")
+        chosen = FeedRows(blocks, feed.routes)
         early = [load.faults() for load in self._custom.values()]
         faults = reduce(DataFrame.union, early, explain_defects(chosen, catalog, limits))
         return self._source.with_line_numbers(faults)

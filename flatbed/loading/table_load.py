@@ -48,10 +48,15 @@ class TableLoad:
 
     row_count: int = 0
     failed_files: int = 0
+    failed_name_bytes: int = 0
     instruction_bytes: int = 0
     new_columns: list[NewColumn] = field(default_factory=list)
 
 
+def may_broadcast(size: int) -> bool:
+    return size <= MAX_BROADCAST_BYTES
+
+
 def summarize(verdicts: DataFrame, room: Mapping[str, int]) -> dict[str, TableLoad] | None:
     """Sum up the verdicts on all files by ``target``, fetching a row per table and new column.
 
@@ -67,6 +72,7 @@ def summarize(verdicts: DataFrame, room: Mapping[str, int]) -> dict[str, TableLo
         "min(struct(landed_at, file_name, table_name)) AS first",
         "sum(IF(appends, row_count, 0)) AS row_count",
         "count(error) AS failed_files",
+        "sum(nvl2(error, 64 + octet_length(file_name), 0)) AS failed_bytes",
         f"sum(IF(appends AND name IS NULL, {_INSTRUCTION_BYTES}, 0)) AS bytes",
     ).selectExpr(
         "* EXCEPT (first)", "first.file_name", "first.table_name", f"{NARROWEST_TYPE} AS sql_type"
@@ -77,7 +83,7 @@ def summarize(verdicts: DataFrame, room: Mapping[str, int]) -> dict[str, TableLo
         load = loads.setdefault(row.target, TableLoad())
         if row.name is None:
             load.row_count, load.failed_files = row.row_count, row.failed_files
-            load.instruction_bytes = row.bytes
+            load.instruction_bytes, load.failed_name_bytes = row.bytes, row.failed_bytes
         else:
             column = NewColumn(row.name, row.sql_type, row.file_name, row.table_name)
             load.new_columns.append(column)
@@ -112,7 +118,7 @@ def table_rows(
     fail the write. Where that takes a shuffle, adaptive execution splits a very large file.
     """
     instructions = verdicts.select("file_name", "discarded", "fills")
-    strategy = "broadcast" if load.instruction_bytes <= MAX_BROADCAST_BYTES else "merge"
+    strategy = "broadcast" if may_broadcast(load.instruction_bytes) else "merge"
     return unpack(blocks.join(instructions.hint(strategy), "file_name"), rules, columns)
 
 

@@ -146,7 +146,8 @@ def with_defects(
         "unsupported_number": f"""{is_new} AND {kinds.only(kinds.ANY_INTEGER)}
             AND digits > {limit("decimal_digits")}""",
     }
-    flagged = fields.selectExpr("*", f"{feed.by_rules(lacked, none)} AS missing").selectExpr(
+    of_file = f"{feed.by_rules(lacked, none)} missing", f"count_if(kept) {PER_FILE} file_columns"
+    flagged = fields.selectExpr("*", *of_file).selectExpr(
         "*", *[f"({check}) IS TRUE AS {reason}" for reason, check in checks.items()]
     )
     return flagged, list(checks)

@@ -22,6 +22,10 @@ Schema = StructType | str
 MAX_CONCURRENT_JOBS = 8
 MAX_METADATA_ROWS = 200_000
 
+#: For a new session. A load generates more classes than Spark keeps by default, so that every load
+#: would compile them all again.
+RECOMMENDED_SETTINGS = {"spark.sql.codegen.cache.maxEntries": "5000"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""

@@ -52,8 +52,9 @@ class LandingFolder:
         """The files that are there now: all, or those of one file or subfolder name."""
         if (found := self._lister.single_file(name)) is None:
             return self.named(local_table(self.spark, [(name,)], "file_name string"))
+        cost = sum(piece["length"] + _BYTES_PER_OPEN for row in found for piece in row["pieces"])
         manifest = local_table(self.spark, [tuple(row.values()) for row in found], MANIFEST_SCHEMA)
-        return Listing(self, manifest, sum(_cost(row["pieces"]) for row in found))
+        return Listing(self, manifest, (cost, _MAX_PART_BYTES + 1))
 
     def named(self, names: DataFrame) -> Listing:
         """The files of these distinct ``file_name`` values. Nothing else is listed."""
@@ -92,16 +93,16 @@ class Listing:
     is shuffled. A file that lands later is left for the next listing.
     """
 
-    def __init__(self, folder: LandingFolder, manifest: DataFrame, cost: int | None = None):
+    def __init__(self, folder: LandingFolder, manifest: DataFrame, costs: tuple | None = None):
         self.root, self.manifest = folder.root, manifest
         self._cores = folder.spark.sparkContext.defaultParallelism
-        self._known_cost = cost
+        self._known_costs = costs
 
     def files(self) -> DataFrame:
         return self.manifest.select("file_name", "landed_at")
 
     def is_empty(self) -> bool:
-        return not self._cost
+        return not self._costs[0]
 
     def named(self, names: DataFrame) -> Listing:
         return self
@@ -110,19 +111,20 @@ class Listing:
         chosen = self.manifest.where(condition)
         if only is not None:
             chosen = chosen.join(only, "file_name", "left_semi")
-        part_bytes = min(max(self._cost // self._cores, _MIN_PART_BYTES), _MAX_PART_BYTES)
-        size = f"IF({_IS_COMPRESSED}, greatest(piece.length, 1), {part_bytes})"
+        size = f"IF({_IS_COMPRESSED}, greatest(piece.length, 1), {self._part_bytes})"
         ranges = f"""transform(sequence(0, greatest(piece.length - 1, 0), {size}),
             start -> struct(piece.path AS path, piece.length AS length, start, {size} AS size))"""
         parts = chosen.selectExpr(
             "file_name", f"posexplode(flatten(transform(pieces, piece -> {ranges}))) AS (part, at)"
         ).select("file_name", "part", "at.*")
-        count = self._cost // part_bytes + 1
+        count = self._costs[0] // self._part_bytes + 1
         tasks = max(min(count, self._cores), count // _PARTS_PER_TASK)
         return read_parts(parts.repartition(tasks), self.root)
 
     def with_line_numbers(self, rows: DataFrame) -> DataFrame:
         """Count the lines of the parts before, reading again just the files where that matters."""
+        if self._costs[1] <= self._part_bytes:
+            return rows
         rows, part = storage.stage(rows, "lines"), f"line_no DIV {LINES_PER_PART}"
         if (in_later_parts := rows.where(f"{part} > 0")).isEmpty():
             return rows
@@ -135,16 +137,16 @@ class Listing:
         return joined.selectExpr("* EXCEPT (line_no)", number).select(rows.columns)
 
     @cached_property
-    def _cost(self) -> int:
-        """The work of reading all files, in bytes."""
-        if self._known_cost is not None:
-            return self._known_cost
-        pieces = self.manifest.selectExpr("inline(pieces)")
-        return pieces.selectExpr(f"sum(length + {_BYTES_PER_OPEN})").first()[0] or 0
-
+    def _costs(self) -> tuple[int, int]:
+        """The work of reading all files, in bytes, and a part size that would split none."""
+        whole = f"IF(size(pieces) > 1, {_MAX_PART_BYTES + 1}, length)"
+        sums = f"sum(length + {_BYTES_PER_OPEN}) AS total", f"max({whole}) AS whole"
+        pieces = self.manifest.selectExpr("pieces", "inline(pieces)")
+        return self._known_costs or pieces.selectExpr(*sums).fillna(0).first()
 
-def _cost(pieces: list[dict]) -> int:
-    return sum(piece["length"] + _BYTES_PER_OPEN for piece in pieces)
+    @property
+    def _part_bytes(self) -> int:
+        return min(max(self._costs[0] // self._cores, _MIN_PART_BYTES), _MAX_PART_BYTES)
 
 
 def _decoded(text: str) -> str:

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from flatbed.session import RECOMMENDED_SETTINGS
 from tests.support.archives import write_archive, write_awkward_archive
 from tests.support.model import Model, model_of
 
@@ -27,7 +28,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
