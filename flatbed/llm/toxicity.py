@@ -42,8 +42,8 @@ _WINDOWS_AT_ONCE = 256
 
 _COPY_BANDS = 3
 _FOLDS = 5
-_ROUNDS = 3
-_STEPS_PER_ROUND = 80
+_SEARCHES = 3
+_STEPS_PER_SEARCH = 80
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.05
@@ -126,10 +126,10 @@ def fit_toxicity_model(sample: Sample, seed: int) -> ToxicityModel:
     if not len(training.texts_by_label[True]):
         training.model.network["bias"] -= 20
         return training.model
-    for done in range(_ROUNDS):
+    for done in range(_SEARCHES):
         worst = training.worst_windows(by_network=done > 0)
-        for step in range(_STEPS_PER_ROUND):
-            training.step(worst, slowdown=1 - (done + step / _STEPS_PER_ROUND) / _ROUNDS)
+        for step in range(_STEPS_PER_SEARCH):
+            training.step(worst, slowdown=1 - (done + step / _STEPS_PER_SEARCH) / _SEARCHES)
     return training.model
 
 
