@@ -3,8 +3,6 @@
 Text is split into pre-tokens by a pattern. A minimal perfect hash resolves those that are whole
 entries of the vocabulary. The rest are merged pair by pair, with a heap over a linked list of
 their bytes, which takes n log n steps however long a pre-token is.
-
-What counts as a letter or number follows the Unicode version of the ``regex`` package.
 """
 
 from __future__ import annotations
@@ -17,18 +15,15 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatbed.functions.sql_text import column
 from flatbed.llm.kernels import text_of, with_results
 from flatbed.llm.perfect_hash import PerfectHash
+from flatbed.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from flatbed.llm.ragged import binary_array, bounds_of, list_array, raw_bytes
-from flatbed.llm.words import TokenCache, Words, join_token_ids, pack_ids
-
-#: The pre-tokens of GPT-2 and of the vocabularies derived from it.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from flatbed.llm.words import TokenCache, join_token_ids, pack_ids
 
 Ranks = Mapping[bytes, int]
 
@@ -77,18 +72,13 @@ class Encoder:
     def __init__(self, ranks: Ranks, pattern: str):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("the split pattern must not have capturing groups")
+        self._split = PreTokenizer(pattern)
         self._tokens = PerfectHash(ranks)
         self._id_by_slot = np.array([pack_ids([ranks[key]]) for key in self._tokens.keys], object)
         self._merged = TokenCache(partial(_merge_all, dict(ranks)))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        pre_tokens = Words.from_lists(pa.array(split, pa.list_(pa.large_binary())))
-        del split
-
+        pre_tokens = self._split(texts)
         distinct = pre_tokens.vocabulary.to_numpy(zero_copy_only=False)
         slots = self._tokens.find(distinct)
         encoded, missed = self._id_by_slot[slots], slots < 0

@@ -2,16 +2,18 @@
 
 It is built in levels (Limasset and others, "Fast and scalable minimal perfect hashing for massive
 key sets", 2017). At each level, the keys that have a bit to themselves set it, and the others move
-on. A key's slot is the number of set bits before its own.
+on. A key's slot is the number of set bits before its own. Its bytes are hashed once, and its place
+at each level is derived from that hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import count
 
 import numpy as np
 
-from flatbed.llm.hashing import hash_bytes
+from flatbed.llm.hashing import hash_bytes, scramble
 from flatbed.llm.ragged import bounds_of
 
 _BITS_PER_KEY = 4
@@ -22,24 +24,27 @@ class PerfectHash:
 
     def __init__(self, keys: Collection[bytes]):
         pending = np.array(sorted(set(keys)), object)
+        # Keys with equal hashes would collide at every level.
+        self._seed = next(n for n in count() if len(set(hash_bytes(pending, n))) == len(pending))
+        hashes = hash_bytes(pending, self._seed)
         self._levels: list[tuple[np.ndarray, np.ndarray]] = []
         self.keys = np.empty(0, object)
         while len(pending):
             size = 8 * (len(pending) * _BITS_PER_KEY // 8 + 1)
-            places = _places(pending, len(self._levels), size)
+            places = _places(hashes, len(self._levels), size)
             taken_once = np.bincount(places, minlength=size) == 1
             bits = np.packbits(taken_once, bitorder="little")
             self._levels.append((bits, len(self.keys) + bounds_of(np.bitwise_count(bits))))
             alone = taken_once[places]
             self.keys = np.concatenate([self.keys, pending[alone][np.argsort(places[alone])]])
-            pending = pending[~alone]
+            pending, hashes = pending[~alone], hashes[~alone]
 
     def find(self, queries: Sequence[bytes]) -> np.ndarray:
         """The slot of each query, or -1 if it isn't a key."""
-        queries = np.asarray(queries, object)
+        queries, hashes = np.asarray(queries, object), hash_bytes(queries, self._seed)
         slots, pending = np.full(len(queries), -1), np.arange(len(queries))
         for level, (bits, bits_before) in enumerate(self._levels):
-            byte, bit = np.divmod(_places(queries[pending], level, 8 * len(bits)), 8)
+            byte, bit = np.divmod(_places(hashes[pending], level, 8 * len(bits)), 8)
             is_set = bits[byte] >> bit & 1 == 1
             ranks = bits_before[byte] + np.bitwise_count(bits[byte] & (1 << bit) - 1)
             slots[pending[is_set]] = ranks[is_set]
@@ -49,5 +54,5 @@ class PerfectHash:
         return slots
 
 
-def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    return (hash_bytes(keys, seed=level) % np.uint64(size)).astype(np.int64)
+def _places(hashes: np.ndarray, level: int, size: int) -> np.ndarray:
+    return (scramble(hashes + np.uint64(level)) % np.uint64(size)).astype(np.int64)

@@ -103,9 +103,12 @@ class TokenCache:
         known = self._known
         if len(known) > self._capacity:
             known.clear()
-        missing = [word for word in words if word not in known]
-        known.update(zip(missing, self._encode(missing), strict=True))
-        return [known[word] for word in words]
+        found = list(map(known.get, words))
+        gaps = [place for place, ids in enumerate(found) if ids is None]
+        missing = [words[place] for place in gaps]
+        for place, word, ids in zip(gaps, missing, self._encode(missing), strict=True):
+            found[place] = known[word] = ids
+        return found
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import unicodedata
 from hashlib import sha256
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from flatbed.llm import jobs
-from flatbed.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode, encode, read_ranks
+from flatbed.llm.byte_bpe import Encoder, decode, encode, read_ranks
 from flatbed.llm.perfect_hash import PerfectHash
+from flatbed.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from flatbed.session import local_table
 from tests.llm.support import documents, table_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -41,6 +44,25 @@ def test_the_hash_is_minimal_and_perfect(keys, others):
     assert (table.find(others) >= 0).tolist() == [each in keys for each in others]
 
 
+def pre_tokens(pattern: str, texts: list[str]) -> list[list[str]]:
+    found = PreTokenizer(pattern)(pa.array(["before ", *texts])[1:])
+    flat = [each.decode() for each in found.vocabulary.take(found.ids).to_pylist()]
+    return [flat[start:end] for start, end in pairwise(found.bounds)]
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\w+\W?|\W"])
+def test_all_short_texts_are_split_as_by_the_pattern_alone(pattern):
+    texts = ["".join(each) for size in range(6) for each in product("s'é1 \n\xa0", repeat=size)]
+    for some in (texts, [""], []):
+        assert pre_tokens(pattern, some) == list(map(regex.compile(pattern).findall, some))
+
+
+def test_no_run_of_white_space_is_cut_too_early():
+    spaces = regex.findall(r"\s", "".join(map(chr, range(0x110000))))
+    texts = [f"a  {each}{each} b" for each in spaces]
+    assert pre_tokens(SPLIT_PATTERN, texts) == [["a", text[1:-2], " b"] for text in texts]
+
+
 @given(st.lists(st.text() | st.text("ab's \n\t1.é") | st.text("a= ", min_size=30), min_size=1))
 def test_any_text_gets_the_ids_of_tiktoken(encoder, library, texts):
     assert encoder(pa.array(texts))[0].to_pylist() == list(map(library.encode_ordinary, texts))
