@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatbed import storage
 from flatbed.functions.sql_text import column
 from flatbed.llm.kernels import text_of
 
@@ -63,19 +64,12 @@ def draw_sample(
         .orderBy("rank", "id", "label")
         .limit(limits.rows)
     )
-    order = ["rank", "id", "label", "text"]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    fetched = (
+    candidates = (
         docs.select(column(id_column).alias("id"), column(text).alias("text"))
         .join(F.broadcast(chosen), "id")
         .withColumn("text", text_of("text"))
-        .where(F.octet_length("text") <= limits.text_bytes // _LONGEST_TEXT_SHARE)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .withColumn("rows", F.count("*").over(so_far))
-        .where(f"bytes <= {limits.text_bytes} AND `rows` <= {limits.rows}")
-        .select("label", "text")
-        .toArrow()
     )
+    fetched = _fetch_within(candidates, limits)
 
     classes, indexes, drawn = np.unique(
         fetched["label"].to_numpy(), return_inverse=True, return_counts=True
@@ -83,3 +77,27 @@ def draw_sample(
     in_table = dict(zip(sizes["label"].to_pylist(), sizes["count"].to_pylist()))
     weights = np.array([in_table[each] for each in classes.tolist()]) / drawn
     return Sample(fetched["text"].combine_chunks(), indexes, classes.tolist(), weights[indexes])
+
+
+def _fetch_within(candidates: DataFrame, limits: SampleLimits) -> pa.Table:
+    """The candidates of lowest ``rank`` that stay within the limits together, in that order.
+
+    The cut is worked out from their sizes alone. So no task gathers the texts, however long they
+    are and however many rows share a chosen id.
+    """
+    sized = candidates.selectExpr("*", "octet_length(text) AS bytes", "xxhash64(text) AS digest")
+    sized = sized.where(F.col("bytes") <= limits.text_bytes // _LONGEST_TEXT_SHARE)
+    stored = storage.stage(sized.withColumn("number", F.monotonically_increasing_id()), "sample")
+
+    order = ["rank", "id", "label", "digest", "number"]
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    taken = (
+        stored.select(*order, "bytes")
+        .orderBy(*order)
+        .limit(limits.rows)
+        .withColumns({"place": F.count("*").over(so_far), "bytes": F.sum("bytes").over(so_far)})
+        .where(F.col("bytes") <= limits.text_bytes)
+        .select("number", "place")
+    )
+    fetched = stored.join(F.broadcast(taken), "number").select("place", "label", "text")
+    return fetched.toArrow().sort_by("place")

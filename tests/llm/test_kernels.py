@@ -88,3 +88,14 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     assert 0.3 < first.labels.mean() < 0.7
     assert np.isclose(np.average(first.labels, weights=first.weights), 0.01, atol=0.001)
     assert 380 <= pc.sum(pc.binary_length(small.texts)).as_py() <= 400
+
+
+def test_a_sample_stays_bounded_when_many_rows_share_an_id(spark):
+    docs = spark.range(30_000).selectExpr("id % 3 AS id", "string(id % 9) AS text", "1 AS one")
+
+    first, second = (
+        draw_sample(table, docs.distinct(), "one", SampleLimits(50, 10_000), "id", "text")
+        for table in (docs, docs.repartition(3))
+    )
+
+    assert first.texts == second.texts and len(first.texts) == 50
