@@ -3,17 +3,22 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the corpus
 folder, from whose labelled documents the classifiers learn. All but the last return documents with
 the columns that they were given. Null texts count as empty, and an empty table stays empty.
+
+As a script, it writes the sequences: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatbed import storage
 from flatbed.llm import jobs
 from flatbed.llm.ordinal_quality import drop_low_quality
-from flatbed.llm.packing import pack_pieces
+from flatbed.llm.packing import assemble_sequences, pack_pieces
 from flatbed.llm.pii import redact_pii
 from flatbed.llm.simhash import drop_near_duplicates
 from flatbed.llm.toxicity import drop_toxic, train_toxicity_model
@@ -63,3 +68,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = storage.stage(apply_stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into a Parquet table of padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the sequences, which must not exist yet")
+    parser.add_argument("--pad-id", type=int, default=jobs.END_OF_DOCUMENT, help="padding token")
+    options = parser.parse_args(arguments)
+
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    if storage.exists(spark, options.output):
+        parser.error(f"{options.output} already exists")
+    with storage.scratch_scope():
+        assemble_sequences(run(spark, options.corpus), options.pad_id).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from flatbed import storage
@@ -47,3 +48,18 @@ def test_each_stage_does_its_own_job_and_leaves_clean_documents(spark, corpus):
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert "sequence_id" in result.columns and rows_of(result) == []
+
+
+def test_the_script_writes_padded_sequences_and_overwrites_nothing(spark, small_archive, tmp_path):
+    arguments = [small_archive, str(tmp_path / "sequences.parquet"), "--pad-id", "99999"]
+
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+    sequences = table_rows(str(tmp_path), "sequences")
+    assert len(sequences) > 1
+    for sequence in sequences:
+        ids = np.frombuffer(sequence["token_ids"], "<u4")
+        assert (ids != 99_999).sum() == sum(piece["length"] for piece in sequence["pieces"])
+        assert len(ids) <= 4096 and len(ids).bit_count() == 1
