@@ -2,15 +2,16 @@
 
 The network reads a window of words. For each it gets an embedding of the word, the mean embedding
 of its character n-grams, and the counted evidence of both. A text is covered by overlapping
-windows and scores as its worst one, so a few words anywhere in a long text are noticed.
+windows and is judged by its worst two, so a few words anywhere in a long text are noticed.
 
 Labels are known for whole texts only. Training therefore alternates between finding each text's
-worst window and fitting the network to windows around those.
+worst window and fitting the network to windows around those. A toxic label may be wrong, or the
+window badly chosen, so such a window counts only as far as the network can believe it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from flatbed.llm.kernels import text_of, with_results
 from flatbed.llm.learning import Adam, sigmoid
 from flatbed.llm.ragged import bounds_of, owners_of, ranges, reduce_each
 from flatbed.llm.sampling import Sample, SampleLimits, draw_sample
+from flatbed.llm.window_pooling import WindowPooling, worst_windows
 from flatbed.llm.word_evidence import Evidence
 from flatbed.llm.words import Words, split_terms, subword_hashes
 
@@ -48,6 +50,9 @@ _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.05
 
+# The chance that a harmless window is presented as toxic in training.
+_LABEL_NOISE = 0.3
+
 
 class _Spelling(NamedTuple):
     """The hashes of distinct words, and those of their character n-grams with their bounds."""
@@ -73,15 +78,15 @@ class ToxicityModel:
     network: recurrent.Weights
     embeddings: np.ndarray
     evidence: tuple[Evidence, Evidence]
+    pooling: WindowPooling = WindowPooling()
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_terms(texts, _SEPARATORS)
         spelling = _Spelling.of(words.vocabulary)
         table = _inputs(_embed(self.embeddings, spelling), _weigh(self.evidence, spelling))
-        starts, owners = _windows(words)
+        starts, owners, bounds = _windows(words)
         logits = _window_logits(self.network, table, words, starts, owners)
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return [sigmoid(reduce_each(np.maximum, logits.astype(float), bounds, -np.inf))]
+        return [self.pooling.probabilities(logits, bounds)]
 
 
 def train_toxicity_model(
@@ -126,11 +131,13 @@ def fit_toxicity_model(sample: Sample, seed: int) -> ToxicityModel:
     if not len(training.texts_by_label[True]):
         training.model.network["bias"] -= 20
         return training.model
+    starts, owners, bounds = _windows(training.words)
     for done in range(_SEARCHES):
-        worst = training.worst_windows(by_network=done > 0)
+        worst = starts[worst_windows(training.badness(starts, owners, by_network=done > 0), bounds)]
         for step in range(_STEPS_PER_SEARCH):
             training.step(worst, slowdown=1 - (done + step / _STEPS_PER_SEARCH) / _SEARCHES)
-    return training.model
+    logits = training.badness(starts, owners, by_network=True)
+    return replace(training.model, pooling=WindowPooling.fit(logits, bounds, training.toxic))
 
 
 class _Training:
@@ -160,9 +167,8 @@ class _Training:
         )
         self.optimizer = Adam(self.model.network)
 
-    def worst_windows(self, by_network: bool) -> np.ndarray:
-        """Where each text's worst window starts. At first, that is the one with most evidence."""
-        starts, owners = _windows(self.words)
+    def badness(self, starts: np.ndarray, owners: np.ndarray, by_network: bool) -> np.ndarray:
+        """Each window's logit or, while the network is untrained, the sum of its evidence."""
         badness, embedded = np.empty(len(starts)), _embed(self.model.embeddings, self.spelling)
         for fold, evidence in enumerate(self.evidence_by_fold):
             own = self.folds[owners] == fold
@@ -174,11 +180,7 @@ class _Training:
             else:
                 ids = _window_words(self.words, starts[own], owners[own])
                 badness[own] = np.r_[evidence @ [4, 1], 0][ids].sum(axis=0)
-        worst = np.zeros(len(self.toxic), np.int64)
-        order = np.argsort(-badness, kind="stable")
-        texts, firsts = np.unique(owners[order], return_index=True)
-        worst[texts] = starts[order[firsts]]
-        return worst
+        return badness
 
     def step(self, worst: np.ndarray, slowdown: float) -> None:
         """Learn from equally many toxic and harmless windows, half of the latter random ones."""
@@ -196,7 +198,8 @@ class _Training:
         inputs = np.zeros((*ids.shape, _FEATURES), np.float32)
         inputs[real] = _inputs(_embed(self.model.embeddings, spelling), evidence)[:-1]
 
-        labels = self.toxic[texts].astype(np.float32)
+        belief = sigmoid(recurrent.logits(self.model.network, inputs))
+        labels = self.toxic[texts] * belief / (belief + _LABEL_NOISE * (1 - belief))
         by_weights, by_inputs = recurrent.gradients(self.model.network, inputs, labels)
         self.optimizer.step(by_weights, _LEARNING_RATE * slowdown)
         moves = -_EMBEDDING_RATE * slowdown * by_inputs[real]
@@ -269,12 +272,12 @@ def _inputs(embedded: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     return table
 
 
-def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and the texts of overlapping windows that cover every word."""
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping windows that cover every word: their starts, their texts, and bounds by text."""
     further = -(-np.maximum(words.counts - WINDOW_WORDS, 0) // WINDOW_STRIDE)
     counts = np.where(words.counts > 0, 1 + further, 0)
     owners = owners_of(counts)
-    return words.bounds[owners] + WINDOW_STRIDE * ranges(0, counts), owners
+    return words.bounds[owners] + WINDOW_STRIDE * ranges(0, counts), owners, bounds_of(counts)
 
 
 def _window_words(words: Words, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:

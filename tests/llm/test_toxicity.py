@@ -5,10 +5,21 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flatbed.llm import jobs, recurrent
-from flatbed.llm.toxicity import WINDOW_WORDS, drop_toxic, score_toxicity, train_toxicity_model
+from flatbed.llm.ragged import bounds_of
+from flatbed.llm.sampling import Sample
+from flatbed.llm.toxicity import (
+    THRESHOLD,
+    WINDOW_WORDS,
+    drop_toxic,
+    fit_toxicity_model,
+    score_toxicity,
+    train_toxicity_model,
+)
+from flatbed.llm.window_pooling import WindowPooling
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -73,6 +84,31 @@ def test_one_word_is_noticed_wherever_it_stands(spark, trained):
     assert_same_rows(kept.select("doc_id", "text"), enumerate(harmless))
 
 
+def test_a_few_wrong_labels_make_no_harmless_word_toxic():
+    wrongly_labelled = [f"{word} " * 80 for word in ("ba", "de", "ki")]
+    texts = [f"{prose(n, 60)} {INSULTS[n % 3] * (n % 4 == 0)}" for n in range(400)]
+    labels = np.array([n % 4 == 0 for n in range(400)] + [True] * 3, int)
+    sample = Sample(pa.array(texts + wrongly_labelled), labels, [0, 1], np.ones(len(labels)))
+
+    (scores,) = fit_toxicity_model(sample, seed=0).score(sample.texts)
+
+    assert (scores >= THRESHOLD).tolist() == [*labels[:400], 0, 0, 0]
+
+
+def test_pooling_learns_that_one_suspicious_place_may_be_chance():
+    def windows(texts: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate(texts), bounds_of(list(map(len, texts)))
+
+    harmless, once, twice = [-4.0] * 3, [4.0, 4.0, -4.0], [4.0, -4.0, 4.0]
+    labels = np.repeat([0, 0, 1], 300)
+    pooling = WindowPooling.fit(*windows([harmless] * 300 + [once] * 300 + [twice] * 300), labels)
+
+    scores = pooling.probabilities(*windows([[], harmless, once, twice, harmless * 999 + twice]))
+
+    assert 0 == scores[0] < scores[1] < scores[2] < THRESHOLD < scores[3]
+    assert scores[4] == pytest.approx(scores[3])
+
+
 @pytest.mark.parametrize(("label", "score"), [("NULL", 0), ("0", 0), ("1", 1)])
 def test_training_with_one_class_or_none(spark, label, score):
     docs = documents(spark, ["a", "some words", None])
