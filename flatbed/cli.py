@@ -163,7 +163,8 @@ def _open(config: Mapping) -> tuple[Loader, LandingFolder]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    builder = SparkSession.builder.config("spark.ui.enabled", "false")
+    return builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def _read_json(path: str) -> dict:
