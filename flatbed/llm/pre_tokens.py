@@ -1,6 +1,6 @@
 """Splits texts into the matches of a tokenizer's pattern.
 
-What counts as a letter or number follows the Unicode version of the ``regex`` package.
+Letters and numbers are those of Unicode 16, as in tiktoken, though ``regex`` knows later ones.
 """
 
 from __future__ import annotations
@@ -18,6 +18,22 @@ from flatbed.llm.words import Words
 #: The pre-tokens of GPT-2 and of the vocabularies derived from it.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and numbers that Unicode has added since version 16.
+_RECENT = regex.compile(
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -52,8 +68,15 @@ class PreTokenizer:
 
     def _matches(self, texts: pa.Array) -> pa.ListArray:
         found = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        for index in np.flatnonzero(pc.match_substring_regex(texts, _RECENT.pattern)):
+            found[index] = self._matches_with_recent(texts[index].as_py())
         return pa.array(found, pa.list_(pa.large_binary()))
 
+    def _matches_with_recent(self, text: str) -> list[str]:
+        """Match as if the recent letters and numbers were still unassigned."""
+        matches = self._pattern.finditer(_RECENT.sub(_NEVER_ASSIGNED, text))
+        return [text[each.start() : each.end()] for each in matches]
+
 
 def _cut_between_matches(texts: pa.Array) -> Words:
     """Cut where a run of letters surely ends, and before the last character of white space.

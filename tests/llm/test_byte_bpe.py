@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 from hashlib import sha256
 from itertools import pairwise, product
 
@@ -68,9 +67,9 @@ def test_any_text_gets_the_ids_of_tiktoken(encoder, library, texts):
     assert encoder(pa.array(texts))[0].to_pylist() == list(map(library.encode_ordinary, texts))
 
 
-def test_every_assigned_character_is_split_as_by_tiktoken(encoder, library):
-    characters = map(chr, range(0x20000))
-    texts = [f" {each}'s" for each in characters if unicodedata.category(each) not in ("Cn", "Cs")]
+def test_every_character_is_split_as_by_tiktoken(encoder, library):
+    """Assigned or not, in the four planes that hold letters and numbers."""
+    texts = [f" {chr(each)}'s" for each in (*range(0xD800), *range(0xE000, 0x40000))]
     encoded = encoder(pa.array(texts))[0].to_pylist()
     assert [text for text, ids in zip(texts, encoded) if ids != library.encode_ordinary(text)] == []
 
