@@ -6,9 +6,8 @@ With Spark's text reader, one such file either fails the whole scan or is passed
 from __future__ import annotations
 
 import io
-import posixpath
 from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -17,11 +16,19 @@ from pyspark.sql import DataFrame
 
 from flatbed.session import ship_with_tasks
 from flatbed.sources.file_names import open_folder
+from flatbed.sources.hadoop_blocks import open_lz4, open_snappy
 
 ship_with_tasks(__name__)
 
-#: The codec for each ending of a name. Other files are plain text.
-CODECS = {".gz": "gzip", ".deflate": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+#: For each ending of a name, what opens such a file's unpacked bytes. Other files are plain text.
+CODECS = {
+    ".gz": partial(pa.input_stream, compression="gzip"),
+    ".deflate": partial(pa.input_stream, compression="gzip"),
+    ".bz2": partial(pa.input_stream, compression="bz2"),
+    ".zst": partial(pa.input_stream, compression="zstd"),
+    ".snappy": open_snappy,
+    ".lz4": open_lz4,
+}
 
 #: The lines of a file's n-th part are numbered from n times this, plus 1.
 LINES_PER_PART = 1 << 36
@@ -50,11 +57,14 @@ def read_parts(parts: DataFrame, root: str) -> DataFrame:
     return _lines(parts.select("file_name", "part", "path", "length", "start", "size"), open_parts)
 
 
-def read_contents(files: DataFrame) -> DataFrame:
-    """The lines of files that are rows: a ``file_name`` and its ``content``, null if lost."""
+def read_contents(files: DataFrame, packed: Collection[str]) -> DataFrame:
+    """The lines of files that are rows: a ``file_name`` and its ``content``, null if lost.
+
+    Only names with one of the endings in ``packed`` are unpacked.
+    """
 
     def open_parts(rows: Iterable[dict]) -> Iterator[_Part]:
-        return ((row["file_name"], 0, _content_blocks(**row)) for row in rows)
+        return ((row["file_name"], 0, _content_blocks(packed, **row)) for row in rows)
 
     return _lines(files.select("file_name", "content"), open_parts)
 
@@ -99,7 +109,7 @@ def _stored_blocks(
         if stored.size() != length:
             raise OSError(f"{path} has changed since it was listed")
         if size >= length:
-            yield from _unpacked_blocks(stored, path)
+            yield from _unpacked_blocks(stored, path, CODECS)
             return
         stored.seek(start)
         reader = io.BufferedReader(stored, _BLOCK_BYTES // 64)
@@ -109,15 +119,17 @@ def _stored_blocks(
             yield reader.read(size - len(skipped)) + reader.readline()
 
 
-def _content_blocks(file_name: str, content: bytes | None) -> Iterator[bytes]:
+def _content_blocks(
+    packed: Collection[str], file_name: str, content: bytes | None
+) -> Iterator[bytes]:
     if content is None:
         raise OSError(f"{file_name} has no content")
-    yield from _unpacked_blocks(pa.BufferReader(content), file_name)
+    yield from _unpacked_blocks(pa.BufferReader(content), file_name, packed)
 
 
-def _unpacked_blocks(stored: pa.NativeFile, name: str) -> Iterator[bytes]:
-    codec = stored.size() and CODECS.get(posixpath.splitext(name)[1])
-    reader = io.BufferedReader(pa.CompressedInputStream(stored, codec) if codec else stored)
+def _unpacked_blocks(stored: pa.NativeFile, name: str, packed: Collection[str]) -> Iterator[bytes]:
+    ending = stored.size() and next(filter(name.endswith, packed), None)
+    reader = io.BufferedReader(CODECS[ending](stored) if ending else stored)
     mark = BOM_UTF8
     for block in iter(partial(reader.read, _BLOCK_BYTES // 16), b""):
         yield (block + reader.readline()).removeprefix(mark)

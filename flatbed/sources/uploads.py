@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from flatbed.sources.base import of_files
@@ -11,14 +13,14 @@ from flatbed.sources.lines import read_contents
 class Uploads:
     """A :class:`FileSource` over rows of ``file_name``, ``landed_at`` and ``content``.
 
-    Content is unpacked by the ending of its name, like that of a landed file. It is null for a
-    file that storage has lost.
+    Content is unpacked if its name has one of the endings in ``packed``, which may be any that a
+    landing folder unpacks. It is null for a file that storage has lost.
     """
 
     root = ""
 
-    def __init__(self, table: DataFrame):
-        self._table = table
+    def __init__(self, table: DataFrame, packed: Collection[str] = (".gz",)):
+        self._table, self._packed = table, tuple(packed)
 
     def files(self) -> DataFrame:
         return self._table.select("file_name", "landed_at")
@@ -28,7 +30,9 @@ class Uploads:
 
     def scan(self, condition: str = "true", only: DataFrame | None = None) -> DataFrame:
         chosen = self._table.where(condition)
-        return read_contents(chosen if only is None else of_files(chosen, only, "file_name"))
+        if only is not None:
+            chosen = of_files(chosen, only, "file_name")
+        return read_contents(chosen, self._packed)
 
     def with_line_numbers(self, rows: DataFrame) -> DataFrame:
         return rows
