@@ -6,6 +6,7 @@ With Spark's text reader, one such file either fails the whole scan or is passed
 from __future__ import annotations
 
 import io
+import math
 from codecs import BOM_UTF8
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
@@ -33,7 +34,9 @@ CODECS = {
 #: The lines of a file's n-th part are numbered from n times this, plus 1.
 LINES_PER_PART = 1 << 36
 
-_BLOCK_BYTES = 4 << 20
+# A task holds one block and one batch at a time. Either may run over by the length of a line.
+_BLOCK_BYTES = 256 << 10
+_BATCH_BYTES = 1 << 20
 _LINES = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "body": pa.binary()})
 
 #: A file's name, the number of a part of it, and that part as blocks of whole lines.
@@ -88,7 +91,7 @@ def _in_batches(parts: Iterable[_Part]) -> Iterator[pa.RecordBatch]:
             bodies += lines
             number += len(lines)
             size += len(block or b"") + len(lines) * len(name)
-            if size >= _BLOCK_BYTES:
+            if size >= _BATCH_BYTES:
                 yield pa.record_batch([names, numbers, bodies], schema=_LINES)
                 names, numbers, bodies, size = [], [], [], 0
     if names:
@@ -112,11 +115,11 @@ def _stored_blocks(
             yield from _unpacked_blocks(stored, path, CODECS)
             return
         stored.seek(start)
-        reader = io.BufferedReader(stored, _BLOCK_BYTES // 64)
+        reader = io.BufferedReader(stored, _BLOCK_BYTES // 4)
         if not start:
-            yield (reader.read(size) + reader.readline()).removeprefix(BOM_UTF8)
+            yield from _line_blocks(reader, BOM_UTF8, size)
         elif (skipped := reader.readline(size)).endswith(b"\n"):
-            yield reader.read(size - len(skipped)) + reader.readline()
+            yield from _line_blocks(reader, b"", size - len(skipped))
 
 
 def _content_blocks(
@@ -130,7 +133,11 @@ def _content_blocks(
 def _unpacked_blocks(stored: pa.NativeFile, name: str, packed: Collection[str]) -> Iterator[bytes]:
     ending = stored.size() and next(filter(name.endswith, packed), None)
     reader = io.BufferedReader(CODECS[ending](stored) if ending else stored)
-    mark = BOM_UTF8
-    for block in iter(partial(reader.read, _BLOCK_BYTES // 16), b""):
-        yield (block + reader.readline()).removeprefix(mark)
-        mark = b""
+    yield from _line_blocks(reader, BOM_UTF8)
+
+
+def _line_blocks(reader: io.BufferedReader, mark: bytes, size: float = math.inf) -> Iterator[bytes]:
+    """The lines that start at most ``size`` bytes ahead, in blocks, without a leading ``mark``."""
+    while size >= 0 and (block := reader.read(min(size, _BLOCK_BYTES)) + reader.readline()):
+        yield block.removeprefix(mark)
+        mark, size = b"", size - len(block)
