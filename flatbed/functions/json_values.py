@@ -49,6 +49,8 @@ _STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|([\[{])|([\]}])')
 # A row has to be copied several times on its way, and must stay well below the JVM's 2 GB.
 _LONGEST_TEXT = 1 << 28
 
+_MAX_RECURSION = 32
+
 
 def record_reader() -> Callable[[bytes | None], dict | None]:
     """A function that gives a line's record: exactly one object, with no key twice in any object.
@@ -118,8 +120,27 @@ def _without_exponent(number: Number, in_full: bool) -> str:
     return plain if shown == point else f"{plain}E{Decimal(point - shown)}"
 
 
-def _compact_json(value, in_full: bool) -> str:
+def _compact_json(value, in_full: bool, depth: int = 0) -> str:
     """Keys are sorted and null members left out."""
+    value_type = type(value)
+    if value_type is str:
+        return quote(value)
+    if value_type is not dict and value_type is not list:
+        return "null" if value is None else text_of(value, in_full)
+    if depth == _MAX_RECURSION:
+        return _deep_json(value, in_full)
+    if value_type is list:
+        return f"[{','.join([_compact_json(each, in_full, depth + 1) for each in value])}]"
+    members = [
+        f"{quote(key)}:{_compact_json(value[key], in_full, depth + 1)}"
+        for key in sorted(value)
+        if value[key] is not None
+    ]
+    return f"{{{','.join(members)}}}"
+
+
+def _deep_json(value, in_full: bool) -> str:
+    """The same text without recursion: slower, but for values of any depth."""
     parts, pending = [], [value]
     while pending:
         value_type = type(value := pending.pop())

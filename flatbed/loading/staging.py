@@ -10,23 +10,28 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatbed import storage
-from flatbed.functions.sql_text import literal
 from flatbed.loading.custom import CustomLoad
 from flatbed.loading.table_load import BLOCK_WRITE_OPTIONS, may_broadcast
 from flatbed.operators.faults import explain_defects
-from flatbed.operators.feed_rows import FeedRows
-from flatbed.operators.routing import Route, is_routed
+from flatbed.operators.feed_rows import FeedRows, blocks_of_groups, parsed_alike
+from flatbed.operators.routing import Route, is_bound_for, is_routed, route_within_groups
 from flatbed.operators.validation import Catalog, Limits
 from flatbed.session import run_concurrently
 from flatbed.sources.base import FileSource, of_files
 
+# Blocks lie in a folder per set of routes that take them, so a route needn't read the others.
+# Routes beyond this many share their bit in such a set, and are told apart as they read.
+_ROUTE_BITS = 63
+
 
 class StagingArea:
     """The transformed rows of a source's files, or of those ``wanted``, in the scratch space.
 
-    JSON routes share one scan, and CSV routes another. A custom route has its own.
+    JSON routes share one scan, and CSV routes another. A custom route has its own. A file that
+    several routes transform in the same way is parsed and stored once.
     """
 
     def __init__(
@@ -84,11 +89,20 @@ class StagingArea:
             self._custom[route.name] = CustomLoad(route, lines)
             return self._by_route.setdefault(route.name, self._custom[route.name].feed())
 
-        names = f"CAST(array({', '.join(literal(each.name) for each in routes)}) AS array<string>)"
-        blocks = FeedRows.parse(lines, routes, numbered=True).blocks
-        numbered = blocks.selectExpr("*", f"array_position({names}, table_name) AS route")
+        groups = parsed_alike(routes)
+        takes = {
+            each.name: f"{is_bound_for(group[:1])} AND {is_routed([each])}"
+            for group in groups
+            for each in group
+        }
+        bits = {name: f"{1 << number % _ROUTE_BITS}L" for number, name in enumerate(takes)}
+        takers = " | ".join(["0L", *[f"IF({takes[name]}, {bits[name]}, 0L)" for name in takes]])
+        blocks = blocks_of_groups(lines, groups, numbered=True)
         options = BLOCK_WRITE_OPTIONS if any(each.is_json for each in routes) else {}
-        stored = storage.stage(numbered, "staging", options, partition_by=["route"])
-        for number, each in enumerate(routes, 1):
-            self._by_route[each.name] = FeedRows(stored.where(f"route = {number}"), [each])
-        return FeedRows(stored.drop("route"), routes)
+        marked = blocks.selectExpr("*", f"{takers} AS routes")
+        stored = storage.stage(marked, "staging", options, partition_by=["routes"])
+        for each in routes:
+            own = stored.where(f"(routes & {bits[each.name]}) <> 0 AND {takes[each.name]}")
+            named = own.withColumn("table_name", F.lit(each.name))
+            self._by_route[each.name] = FeedRows(named, [each])
+        return FeedRows(route_within_groups(stored.drop("routes"), groups), routes)

@@ -31,7 +31,14 @@ from flatbed.operators.blocks import (
     rows_as_blocks,
 )
 from flatbed.operators.grouping import aggregate
-from flatbed.operators.routing import PAIR, Route, is_bound_for, is_routed, route
+from flatbed.operators.routing import (
+    PAIR,
+    Route,
+    is_bound_for,
+    is_routed,
+    route_to_groups,
+    route_within_groups,
+)
 from flatbed.operators.transforms import Derived, FeedRules
 
 #: SQL: does ``body`` hold nothing but spaces and tabs?
@@ -87,18 +94,9 @@ class FeedRows:
         For ``detail`` and ``numbered``, see :func:`decode_blocks`. A function that chooses the
         detail gets a table's and a column's name.
         """
-
-        def lines_of(some: list[Route]) -> DataFrame:
-            claimed = lines.where(f"{is_routed(some)} AND {IS_BLANK} IS NOT TRUE")
-            return route(claimed, some).selectExpr("*", "body IS NULL AS unreadable")
-
-        json_routes = [each for each in routes if each.is_json]
-        csv_routes = [each for each in routes if not each.is_json]
-        parts = [_csv_blocks(lines_of(csv_routes), numbered)] if csv_routes else []
-        if json_routes or not parts:
-            wanted = _wanted_detail(json_routes, detail)
-            parts.append(_json_blocks(lines_of(json_routes), json_routes, wanted, numbered))
-        return cls(reduce(DataFrame.unionByName, reversed(parts)), routes)
+        groups = [[each] for each in routes] if callable(detail) else parsed_alike(routes)
+        blocks = blocks_of_groups(lines, groups, detail, numbered)
+        return cls(route_within_groups(blocks, groups), routes)
 
     def chunks(self, wanted: str = "true") -> DataFrame:
         """A row per chunk, before any column goes, and one without a name for each block.
@@ -179,6 +177,37 @@ class FeedRows:
         )
 
 
+def parsed_alike(routes: Sequence[Route]) -> list[list[Route]]:
+    """The routes in groups that make the same blocks of a file."""
+    groups: dict[tuple, list[Route]] = {}
+    for each in routes:
+        groups.setdefault((each.file_format, each.rules), []).append(each)
+    return list(groups.values())
+
+
+def blocks_of_groups(
+    lines: DataFrame, groups: list[list[Route]], detail: Detail = TEXTS, numbered: bool = False
+) -> DataFrame:
+    """Parse and transform each line once for every group of routes that claims its file.
+
+    A block's ``table_name`` is that of its group's first route; see :func:`route_within_groups`.
+    """
+
+    def lines_of(some: list[list[Route]]) -> DataFrame:
+        is_claimed = is_routed(each for group in some for each in group)
+        claimed = lines.where(f"{is_claimed} AND {IS_BLANK} IS NOT TRUE")
+        return route_to_groups(claimed, some).selectExpr("*", "body IS NULL AS unreadable")
+
+    json_groups = [group for group in groups if group[0].is_json]
+    csv_groups = [group for group in groups if not group[0].is_json]
+    parts = [_csv_blocks(lines_of(csv_groups), numbered)] if csv_groups else []
+    if json_groups or not parts:
+        firsts = [group[0] for group in json_groups]
+        wanted = _wanted_detail(firsts, detail)
+        parts.append(_json_blocks(lines_of(json_groups), firsts, wanted, numbered))
+    return reduce(DataFrame.unionByName, reversed(parts))
+
+
 def flat_blocks(rows: DataFrame, names: str, value_kinds: str, width: str = "NULL") -> DataFrame:
     """The blocks of routed rows that need no transform. See :func:`rows_as_blocks`.
 

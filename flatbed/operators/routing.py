@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from flatbed.functions.sql_text import is_one_of, literal
+from flatbed.functions.sql_text import case, is_one_of, literal
 from flatbed.operators.transforms import UNCHANGED, FeedRules, Transform, resolve
 
 FILE_FORMATS = ("json", "csv")
@@ -96,7 +96,22 @@ def route(files: DataFrame, routes: Sequence[Route], keep_unrouted: bool = False
     tables = _tables_or_nulls(routes)
     if keep_unrouted:
         return files.selectExpr("*", f"explode_outer(array_compact({tables})) AS table_name")
-    return files.selectExpr("*", f"explode({tables}) AS table_name").where("table_name IS NOT NULL")
+    return _for_each(files, tables)
+
+
+def route_to_groups(files: DataFrame, groups: Sequence[Sequence[Route]]) -> DataFrame:
+    """Like :func:`route`, but once for a whole group of routes, under the name of its first."""
+    claims = [f"IF({is_routed(group)}, {literal(group[0].name)}, NULL)" for group in groups]
+    return _for_each(files, f"array({', '.join(claims) or 'STRING(NULL)'})")
+
+
+def route_within_groups(rows: DataFrame, groups: Sequence[Sequence[Route]]) -> DataFrame:
+    """Repeat each row that is bound for a group for those of its routes that claim the file."""
+    if all(len(group) == 1 for group in groups):
+        return rows
+    members = {literal(group[0].name): _tables_or_nulls(group) for group in groups}
+    grouped = rows.withColumnRenamed("table_name", "route_group")
+    return _for_each(grouped, case("route_group", members, "NULL")).select(rows.columns)
 
 
 def sole_table(routes: Sequence[Route]) -> str:
@@ -115,6 +130,10 @@ def is_bound_for(routes: Iterable[Route]) -> str:
     return is_one_of("table_name", [each.name for each in routes])
 
 
+def _for_each(rows: DataFrame, tables: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode({tables}) AS table_name").where("table_name IS NOT NULL")
+
+
 def _tables_or_nulls(routes: Sequence[Route]) -> str:
     claims = [f"IF({_claims(each)}, {literal(each.name)}, NULL)" for each in routes]
     return f"array({', '.join(claims) or 'STRING(NULL)'})"
