@@ -42,6 +42,7 @@ class _Syntax(str):
 
 
 _KINDS = {str: STRING, bool: BOOLEAN, Number: NUMBER, list: ARRAY, dict: OBJECT}
+_BOOLEAN_TEXTS = {True: "true", False: "false"}
 _DECIMAL_LIMIT = 10**MAX_DECIMAL_DIGITS
 _NUMBER_PARTS = re.compile(r"(-?)([0-9]+)\.?([0-9]*)[eE]([-+]?[0-9]+)")
 _STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|([\[{])|([\]}])')
@@ -100,13 +101,36 @@ def text_of(value, in_full: bool = False) -> str:
         texts = [each if type(each) is str else _compact_json(each, in_full) for each in value]
         return f"[{','.join(map(quote, texts))}]"
     if value_type is bool:
-        return "true" if value else "false"
+        return _BOOLEAN_TEXTS[value]
     if "e" in value or "E" in value:
         return _without_exponent(value, in_full)
     plain = value.rstrip("0").rstrip(".") if "." in value else str(value)
     return "0" if plain == "-0" else plain
 
 
+def texts_and_kinds(values: list, types: set[type], in_full: bool) -> tuple[list, list[int]]:
+    """:func:`text_of` and :func:`kind_of` for a column of leaves that have these ``types``.
+
+    A column of one type needs few calls or none. A null has no text, and any kind.
+    """
+    if types == {str}:
+        return values, [STRING] * len(values)
+    if types == {bool}:
+        return list(map(_BOOLEAN_TEXTS.get, values)), [BOOLEAN] * len(values)
+    if types == {int}:
+        texts = [None if each is None else str(each) for each in values]
+        present = [each for each in values if each is not None]
+        least, most = min(present), max(present)
+        # Kinds widen away from zero, so a range that spans zero may hold narrower ones.
+        possible = {kind_of(least), kind_of(most), kind_of(max(least, min(most, 0)))}
+    else:
+        texts = [None if each is None else text_of(each, in_full) for each in values]
+        possible = set() if int in types else set(map(_KINDS.get, types))
+    if len(possible) == 1:
+        return texts, [*possible] * len(values)
+    return texts, [0 if each is None else kind_of(each) for each in values]
+
+
 def _without_exponent(number: Number, in_full: bool) -> str:
     sign, whole, fraction, exponent = _NUMBER_PARTS.fullmatch(number).groups()
     if not (digits := (whole + fraction).lstrip("0")):

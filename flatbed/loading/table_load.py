@@ -20,7 +20,12 @@ from flatbed.operators.validation import SOURCE_FILE
 MAX_BROADCAST_BYTES = 64 << 20
 
 #: A reader decodes thousands of rows at once, but never past a row group. Blocks are large rows.
-BLOCK_WRITE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.block.row.count.limit": 500}
+#: The values of all their columns share one Parquet column, whose dictionary is slow to build.
+BLOCK_WRITE_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.block.row.count.limit": 500,
+    "parquet.enable.dictionary": False,
+}
 
 # An upper bound on the memory that one file's instructions take.
 _INSTRUCTION_BYTES = """

@@ -33,8 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatbed.functions.arrays import EMPTY_ARRAY_TEXT
-from flatbed.functions.json_values import kind_of, record_reader, text_of
-from flatbed.functions.value_types import ANY_NUMBER, STRING, digits_of
+from flatbed.functions.json_values import kind_of, record_reader, text_of, texts_and_kinds
+from flatbed.functions.value_types import ANY_NUMBER, digits_of
 from flatbed.operators.reshape import NAME_SEPARATOR, KeyPath
 from flatbed.session import ship_with_tasks
 
@@ -248,12 +248,8 @@ def _chunk(name: str, path: str, values: list, types: set[type], wanted: int) ->
         first_row += 1
     if wanted == SUMS:
         values = _extremes([each for each in values if each is not None], types)
-    if types == {str}:
-        texts, kinds = values, [STRING] * len(values)
-    else:
-        in_full = wanted >= (FULL_ARRAYS if list in types else FULL_TEXTS)
-        texts = [None if each is None else text_of(each, in_full) for each in values]
-        kinds = [0 if each is None else kind_of(each) for each in values]
+    in_full = wanted >= (FULL_ARRAYS if list in types else FULL_TEXTS)
+    texts, kinds = texts_and_kinds(values, types, in_full)
     return _Chunk(name, [path], [first_row], count, texts, kinds, whole=wanted != SUMS)
 
 
