simhash_groups: shuffle fewer rows per fingerprint as the corpus grows

Symptom: Grouping near copies shuffled 29 MB for 0.1 GB of documents but 225 MB for 0.5 GB, a growth power of 1.27.
Evidence: A fingerprint was sent once for every pair of flips in the shuffle key, which lengthens with the corpus; at 0.5 GB, 235,975 fingerprints became 13.2 million rows and 216 MB.
Fix: Key on each 32-bit half in turn with at most one flip there, which still brings every near pair to a common variant; tasks stop spelling out a variant once no other can match it.
Effect: at 0.6 GB of input CPU 438 -> 396 s, shuffle 0.39 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 2890 -> 1580 s, shuffle 6.46 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.39 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 0.6 GB of input CPU 368 -> 285 s, shuffle 0.32 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 202 -> 103 MB.

@@ -5,16 +5,23 @@ radius of both. So every fingerprint emits all its variants, and equal variants
 together.
 
 At radius 4 there are 2,081 variants each, far too many to shuffle one by one. The shuffle key is
-therefore a variant's low bits, its *shard*, and all variants of a fingerprint that go to one shard
+therefore part of a variant, its *shard*, and all variants of a fingerprint that go to one shard
 travel as one row: the fingerprint and the flips it has left. The receiving task spells them out.
 More fingerprints get more key bits, and a shard that near copies crowd is split on further bits,
 so a task holds a bounded number of variants whatever the data.
+
+Flipping every pair of key bits would make the rows grow with the square of the key's length. But
+two fingerprints within 4 bits differ by at most 2 in one of their 32-bit halves, so they share a
+variant for which each flips at most one bit of that half. Both halves therefore take a turn as the
+*leading* one, where the key starts and flips are scarce, and a further key bit costs just two rows.
+Other radii work alike.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from math import ceil, comb, log2
+from itertools import pairwise
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +36,8 @@ BITS = 64
 MAX_RADIUS = 6
 MAX_SHARD_VARIANTS = 1 << 21
 
+_HALF = BITS // 2
+_STRETCH_STARTS = (_HALF, 3 * BITS // 4)
 _SPLIT_BITS = 8
 _HEADROOM = 4
 
@@ -47,47 +56,62 @@ def link_fingerprints(
     def link(shard: pa.Table) -> pa.Table:
         return _link_shard(shard, radius)
 
-    shards = _deal_variants(fingerprints, ceil(radius / 2), max_shard_variants)
-    return shards.groupBy("key_bits", "shard").applyInArrow(link, "a bigint, b bigint")
+    shards = _deal_variants(fingerprints, radius, max_shard_variants)
+    return shards.groupBy("key_mask", "shard").applyInArrow(link, "a bigint, b bigint")
+
 
+def _deal_variants(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
+    """A row for each fingerprint and shard to which some of its variants belong.
 
-def _deal_variants(fingerprints: DataFrame, flips: int, limit: int) -> DataFrame:
-    """A row for each fingerprint and shard to which some of its variants belong."""
-    variants = fingerprints.count() * _ball_size(BITS, flips)
-    bits = min(ceil(log2(max(_HEADROOM * variants / limit, 1))), BITS)
+    A shard's variants have the value ``shard`` in the bits of ``key_mask``.
+    """
+    flips, leading_flips = _flip_limits(radius)
+    variants = fingerprints.count() * len(_flip_masks(0, BITS, radius)[flips])
+    bits = min(ceil(log2(max(_HEADROOM * variants / limit, 2))), BITS)
+    starts = [0, _HALF] if leading_flips < flips else [0]
     whole = fingerprints.selectExpr("fingerprint", "0L AS shard", f"{flips} AS flips")
-    pending, dealt = _extend_keys(whole, 0, bits, flips), []
+    whole = whole.withColumn("start", F.explode(F.lit(starts)))
+    pending, dealt = _extend_keys(whole, 0, bits, radius), []
     while bits < BITS:
-        sizes = F.lit([_ball_size(BITS - bits, left) for left in range(flips + 1)])
-        loads = pending.groupBy("shard").agg(F.sum(sizes[F.col("flips")]).alias("load"))
+        sizes = F.lit([len(masks) for masks in _flip_masks(bits, BITS, radius)])
+        loads = pending.groupBy("key_mask", "shard").agg(F.sum(sizes[F.col("flips")]).alias("load"))
         crowded = storage.stage(loads.where(F.col("load") > limit), "crowded-shards")
         if crowded.isEmpty():
             break
-        marked = lookup(pending, crowded, ["shard"], F.col("fingerprint"))
+        marked = lookup(pending, crowded, ["key_mask", "shard"], F.col("fingerprint"))
         dealt.append(marked.where("load IS NULL").drop("load"))
         too_many = storage.stage(marked.where("load IS NOT NULL"), "crowded-variants")
         finer = min(bits + _SPLIT_BITS, BITS)
-        pending, bits = _extend_keys(too_many, bits, finer, flips), finer
-    return reduce(DataFrame.unionByName, dealt, pending)
+        pending, bits = _extend_keys(too_many, bits, finer, radius), finer
+    rows = reduce(DataFrame.unionByName, dealt, pending)
+    # The shuffle compresses better with the columns that repeat side by side.
+    return rows.select("key_mask", "shard", "flips", "fingerprint")
 
 
-def _extend_keys(rows: DataFrame, bits: int, more_bits: int, max_flips: int) -> DataFrame:
+def _extend_keys(rows: DataFrame, bits: int, more_bits: int, radius: int) -> DataFrame:
     """Lengthen the shard keys to ``more_bits``, in every way that a row's flips allow."""
-    width, shift = more_bits - bits, np.uint64(bits)
-    masks = F.lit((_ball(width, max_flips) << shift).view(np.int64))
-    allowed = F.lit([_ball_size(width, left) for left in range(max_flips + 1)])[F.col("flips")]
-    new_bits = int((np.uint64((1 << width) - 1) << shift).view(np.int64))
-    return rows.withColumn("mask", F.explode(F.slice(masks, 1, allowed))).selectExpr(
+    masks = F.array(*[F.lit(each.view(np.int64)) for each in _flip_masks(bits, more_bits, radius)])
+    new_bits = _from_start(f"{np.uint64((1 << more_bits) - (1 << bits)).view(np.int64)}L")
+    key_mask = _from_start(f"{np.uint64((1 << more_bits) - 1).view(np.int64)}L")
+    return rows.withColumn("mask", F.explode(masks[F.col("flips")])).selectExpr(
         "fingerprint",
-        f"shard | ((fingerprint & {new_bits}L) ^ mask) AS shard",
+        "start",
+        f"shard | ((fingerprint & {new_bits}) ^ {_from_start('mask')}) AS shard",
         "flips - bit_count(mask) AS flips",
-        f"{more_bits} AS key_bits",
+        f"{key_mask} AS key_mask",
     )
 
 
+def _from_start(mask: str) -> str:
+    """SQL that swaps the halves of ``mask`` in the rows whose key starts in the upper half."""
+    return f"(shiftleft({mask}, start) | shiftrightunsigned({mask}, start))"
+
+
 def _link_shard(shard: pa.Table, radius: int) -> pa.Table:
     fingerprints, flips = shard["fingerprint"].to_numpy(), shard["flips"].to_numpy()
-    members, hubs = _collisions(fingerprints, flips, shard["key_bits"][0].as_py())
+    key_mask, unsigned = shard["key_mask"][0].as_py(), fingerprints.view(np.uint64)
+    key_first = unsigned if key_mask & 1 else unsigned << _HALF | unsigned >> _HALF
+    members, hubs = _collisions(key_first, flips, (key_mask % 2**BITS).bit_count(), radius)
     members, hubs = np.divmod(np.unique(members * len(shard) + hubs), len(shard))
     distances = np.bitwise_count((fingerprints[members] ^ fingerprints[hubs]).view(np.uint64))
     near = distances <= radius
@@ -97,28 +121,69 @@ def _link_shard(shard: pa.Table, radius: int) -> pa.Table:
 
 
 def _collisions(
-    fingerprints: np.ndarray, flips: np.ndarray, key_bits: int
+    fingerprints: np.ndarray, flips: np.ndarray, key_bits: int, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pair each fingerprint that shares a variant with the one nearest to that variant.
 
     Any two within the radius meet at a variant whose nearest fingerprint is within the radius of
     both, so these stars connect as much as all pairs would.
+
+    Variants are spelled out a stretch of bits at a time. One that no other matches so far can't be
+    shared, and goes no further.
     """
-    rests = fingerprints.view(np.uint64) >> np.uint64(key_bits)
-    variants, owners, spare_flips = [], [], []
-    for left in np.unique(flips).tolist():
-        rows, masks = np.flatnonzero(flips == left), _ball(BITS - key_bits, left)
-        variants.append((rests[rows, None] ^ masks).ravel())
-        owners.append(np.repeat(rows, len(masks)))
+    variants, owners = fingerprints >> key_bits << key_bits, np.arange(len(fingerprints))
+    stops = [key_bits, *(stop for stop in _STRETCH_STARTS if stop > key_bits), BITS]
+    for low, high in pairwise(stops):
+        variants, owners, flips = _flip(variants, owners, flips, _flip_masks(low, high, radius))
+        shared = _sharing_low_bits(variants, high)
+        variants, owners, flips = variants[shared], owners[shared], flips[shared]
+
+    order = np.lexsort((flips, variants))
+    variants, owners = variants[order], owners[order]
+    return owners, owners[np.searchsorted(variants, variants, "right") - 1]
+
+
+def _flip(
+    variants: np.ndarray, owners: np.ndarray, flips: np.ndarray, masks_by_flips: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each variant under every mask that its flips allow, with its owner and the flips left."""
+    flipped, their_owners, spare_flips = [], [], []
+    for left, masks in enumerate(masks_by_flips):
+        rows = np.flatnonzero(flips == left)
+        flipped.append((variants[rows, None] ^ masks).ravel())
+        their_owners.append(np.repeat(owners[rows], len(masks)))
         spare_flips.append(np.tile(left - np.bitwise_count(masks), len(rows)))
-    variants, owners, spare_flips = map(np.concatenate, (variants, owners, spare_flips))
+    return np.concatenate(flipped), np.concatenate(their_owners), np.concatenate(spare_flips)
+
+
+def _sharing_low_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    """The indexes of the values whose lowest ``bits`` bits occur more than once."""
+    mask = (1 << bits) - 1
+    order = np.argsort(values & mask)
+    equal = np.diff(values[order] & mask) == 0
+    shared = np.zeros(len(values), bool)
+    shared[1:] |= equal
+    shared[:-1] |= equal
+    return order[shared]
 
-    order = np.argsort(variants)
-    equal = np.diff(variants[order]) == 0
-    shared = order[np.r_[equal, False] | np.r_[False, equal]]
-    shared = shared[np.lexsort((spare_flips[shared], variants[shared]))]
-    nearest = np.searchsorted(variants[shared], variants[shared], "right") - 1
-    return owners[shared], owners[shared[nearest]]
+
+def _flip_limits(radius: int) -> tuple[int, int]:
+    """How many bits a variant flips at most: in all, and in the leading half."""
+    return ceil(radius / 2), ceil((radius // 2) / 2)
+
+
+def _flip_masks(low: int, high: int, radius: int) -> list[np.ndarray]:
+    """For each number of flips left, the ways to use them on the bits from ``low`` up to ``high``.
+
+    Bits are counted from the start of the leading half.
+    """
+    flips, leading_flips = _flip_limits(radius)
+    masks = _ball(high - low, flips) << low
+    used, leading = np.bitwise_count(masks), np.bitwise_count(masks & (2**_HALF - 1))
+    return [
+        masks[(used <= left) & (leading <= max(leading_flips - (flips - left), 0))]
+        for left in range(flips + 1)
+    ]
 
 
 def _ball(bits: int, flips: int) -> np.ndarray:
@@ -129,7 +194,3 @@ def _ball(bits: int, flips: int) -> np.ndarray:
         lower = layers[-1][:, None]
         layers.append((lower | singles)[singles > lower])
     return np.concatenate(layers)
-
-
-def _ball_size(bits: int, flips: int) -> int:
-    return sum(comb(bits, each) for each in range(flips + 1))

@@ -7,12 +7,13 @@ import re
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from flatbed.llm import jobs
 from flatbed.llm.hamming_balls import link_fingerprints
-from flatbed.llm.simhash import drop_near_duplicates
+from flatbed.llm.simhash import drop_near_duplicates, group_near_duplicates
 from flatbed.session import local_table
 from tests.llm.support import prose, table_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
@@ -35,6 +36,10 @@ def groups_within(values: list[int], radius: int) -> list[list[int]]:
     return sorted(map(sorted, connected_groups(pairs)))
 
 
+def signed(values: list[int]) -> list[int]:
+    return sorted({value - 2**64 * (value >> 63) for value in values})
+
+
 def test_fingerprints_and_groups_match_brute_force(spark, corpus):
     docs = table_rows(corpus, "documents")
     values = [fingerprint(doc["text"]) for doc in docs]
@@ -67,6 +72,56 @@ def test_crowded_and_chained_fingerprints_are_linked_exactly(spark, radius, shar
     assert sorted(map(sorted, connected_groups(indexes))) == groups_within(values, radius)
 
 
+@pytest.mark.parametrize(
+    ("radius", "shard_variants"),
+    [(0, 20), (1, 200), (2, 2000), (3, 8000), (4, 8000), (4, 1 << 30), (5, 1 << 19), (6, 1 << 20)],
+)
+def test_pairs_are_linked_however_their_differences_fall_in_the_halves(
+    spark, radius, shard_variants
+):
+    draw, values = random.Random(radius), []
+    for distance in range(radius + 2):
+        for low in [*range(distance + 1)] * 6:
+            bits = draw.sample(range(32), low) + draw.sample(range(32, 64), distance - low)
+            values += [value := draw.getrandbits(64), value ^ sum(1 << bit for bit in bits)]
+    values = signed(values)
+    table = local_table(spark, list(zip(values)), "fingerprint bigint")
+
+    edges = rows_of(link_fingerprints(table, radius, shard_variants))
+
+    indexes = [tuple(map(values.index, edge)) for edge in [*edges, *zip(values, values)]]
+    assert sorted(map(sorted, connected_groups(indexes))) == groups_within(values, radius)
+
+
+def test_doubling_the_fingerprints_adds_two_shuffled_rows_to_each(spark, monkeypatch):
+    draw = random.Random(0)
+    monkeypatch.setattr(
+        "flatbed.llm.hamming_balls._link_shard",
+        lambda shard, radius: pa.table({"a": [len(shard)], "b": [0]}),
+    )
+
+    def rows_each(count: int) -> float:
+        values = signed([draw.getrandbits(64) for _ in range(count)])
+        table = local_table(spark, list(zip(values)), "fingerprint bigint")
+        return sum(rows for rows, _ in rows_of(link_fingerprints(table, 4, 16_000))) / count
+
+    fewer, more = rows_each(2000), rows_each(4000)
+
+    assert fewer <= 22
+    assert more <= fewer + 2
+
+
+def test_null_empty_and_repeated_rows_each_get_a_group(spark):
+    text, other = prose(1, 50), prose(2, 50)
+    grouped = [(3, text, 3), (3, text, 3), (None, text, 3), (None, other, None)]
+    grouped += [(3, None, 2), (2, "", 2), (7, " ", 2), (None, None, 2)]
+    docs = local_table(spark, [row[:2] for row in grouped], "doc_id bigint, text string")
+
+    expected = [(doc, *signed([fingerprint(words)]), group) for doc, words, group in grouped]
+    assert_same_rows(group_near_duplicates(docs), expected)
+    assert group_near_duplicates(docs.limit(0)).isEmpty()
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other, third = prose(1, 3000), prose(2, 50), prose(3, 50)
     stays = [(1, long), (4, None), (6, other), (6, third), (None, "no id")]
